@@ -233,7 +233,7 @@ class Registry:
         pointers = self._few_rows([(version.model_name, version.model_id)], _POINTER_SCHEMA)
         if keep_other_names:
             others = self._pointers.read().where(F.col("model_name") != version.model_name)
-            pointers = pointers.unionByName(others)
+            pointers = materialize(pointers.unionByName(others))
         self._pointers.replace(pointers)
 
     def publish_newest(self) -> DataFrame:

@@ -28,7 +28,9 @@ def tree_rules(examples: Examples, depth: int = 5, leaf_rows: int = 20) -> DataF
     The root is node 1. Node n sends values up to its threshold to node 2n, others to 2n + 1.
     """
     spark = examples.rows.sparkSession
-    with training_set(examples) as training:
+    # Equal means and deviations can differ in their last bit, and no rule should split on that.
+    rounded = F.transform("inputs", lambda value: F.round(value, 10))
+    with training_set(examples.with_column("inputs", rounded)) as training:
         counts = training.counts
         if not counts.has_both:
             return small_table(spark, [(1, None, None, counts.total, counts.positives)], _NODE_SCHEMA)

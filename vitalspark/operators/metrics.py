@@ -12,15 +12,8 @@ from vitalspark.schema import PATIENT
 # Risks have six decimals, so a band holds at most 1,000 different ones and a group 1,001 bands.
 _BANDS = 1000
 
-COUNT_COLUMNS = (
-    "patients",
-    "readmitted",
-    "flagged",
-    "true_positives",
-    "false_positives",
-    "true_negatives",
-    "false_negatives",
-)
+_CONFUSION_COUNTS = ("true_positives", "false_positives", "true_negatives", "false_negatives")
+_COUNTS = ("patients", "readmitted", "flagged", *_CONFUSION_COUNTS)
 
 
 def highest_risks(predictions: DataFrame, name: str = "risk") -> DataFrame:
@@ -80,15 +73,16 @@ def risk_metrics(judged: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def metrics_for_each(groups: DataFrame, judged: DataFrame, key: str) -> DataFrame:
     """``risk_metrics`` beside every row of ``groups``; one without patients has counts of 0."""
-    return groups.join(risk_metrics(judged, [key]), key, "left").fillna(0, COUNT_COLUMNS)
+    return groups.join(risk_metrics(judged, [key]), key, "left").fillna(0, _COUNTS)
 
 
 def compare_scorers(judged: DataFrame, scorers: Sequence[str]) -> DataFrame:
-    """One row of ``risk_metrics`` for each of several risk columns, named in ``scorer``."""
+    """Confusion counts, ratios and ROC area for each of several risk columns, named in ``scorer``."""
     names = small_table(judged.sparkSession, [(name,) for name in scorers], "scorer string")
     risks = F.map_from_arrays(F.lit(list(scorers)), F.array(*scorers).cast("array<double>"))
     stacked = judged.select("outcome", F.explode(risks).alias("scorer", "risk"))
-    return metrics_for_each(names, stacked, "scorer")
+    ratios = ["accuracy", "precision_score", "recall_score", "f1_score", "roc_area"]
+    return metrics_for_each(names, stacked, "scorer").select("scorer", *_CONFUSION_COUNTS, *ratios)
 
 
 def _negatives_below(group: Sequence[str], order: str) -> Column:

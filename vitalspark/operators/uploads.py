@@ -48,29 +48,31 @@ def parse_uploads(lines: DataFrame, uploads: DataFrame | None = None) -> DataFra
         for name, data_type in NEEDED_TYPES.items()
     }
     accepted = [F.when(F.col("status") == OK, F.col(name)).alias(name) for name in NEEDED_TYPES]
+    # Emitting the result through a generator keeps Spark from pushing a caller's filter into the
+    # parsing, where it would split the record again for every field.
+    parsed = F.inline(F.array(F.struct("status", *accepted)))
     return (
         records.withColumn("fields", csv_fields.split_fields(F.col("line_text")))
         .withColumns(texts)
         .withColumns(present)
         .withColumns(typed)
         .withColumn("status", _status())
-        .select(*kept, "status", *accepted)
+        .select(*kept, parsed)
     )
 
 
 def _layouts(lines: DataFrame) -> DataFrame:
-    """For each readable header, its width and where each needed column first stands (0: absent)."""
-    headers = (
+    """Each header's width and where each needed column first stands; null if it is unreadable."""
+    places = {name: F.array_position("names", name.upper()) for name in NEEDED_TYPES}
+    layout = F.struct(F.size("names").alias("width"), *(at.alias(name) for name, at in places.items()))
+    complete = F.least(*(places[name] for name in SCORING_COLUMNS)) > 0
+    readable = csv_fields.is_well_quoted(F.col("line_text"), F.col("fields")) & complete
+    return (
         lines.where(F.col("line_no") == HEADER_LINE)
         .withColumn("fields", csv_fields.split_fields(F.col("line_text")))
-        .where(csv_fields.is_well_quoted(F.col("line_text"), F.col("fields")))
         .withColumn("names", F.transform("fields", csv_fields.unquote))
+        .select("upload_id", F.when(readable, layout).alias("layout"))
     )
-    places = [F.array_position("names", name.upper()).alias(name) for name in NEEDED_TYPES]
-    layouts = headers.select(
-        "upload_id", F.struct(F.size("names").alias("width"), *places).alias("layout")
-    )
-    return layouts.where(F.least(*(f"layout.{name}" for name in SCORING_COLUMNS)) > 0)
 
 
 def _bound_text(name: str) -> Column:

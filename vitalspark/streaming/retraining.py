@@ -20,7 +20,7 @@ from vitalspark.operators.feed import deliveries
 from vitalspark.operators.patients import summarize
 from vitalspark.schema import TRAINING_COLUMNS
 from vitalspark.sources.inputs import TRAINING
-from vitalspark.streaming.runner import FIRST_BATCH, LiveTable, start_batches
+from vitalspark.streaming.runner import BATCH_PREFIX, LiveTable, start_batches
 
 
 def retrain_on_upload(
@@ -39,7 +39,7 @@ def retrain_on_upload(
 
     def update(rows: DataFrame, batch: str) -> None:
         if mirror.apply(rows, read_lines(), batch):
-            version = _batch_version(model_name, folder, batch)
+            version = Version(model_name, _id_prefix(folder) + batch)
             refit_and_publish(summarize(mirror.rows()), registry, version)
 
     def scores() -> DataFrame:
@@ -59,7 +59,7 @@ def retrain_on_append(
     model_name: str = MODEL_NAME,
     interval: str | None = None,
 ) -> LiveTable:
-    """Publish a new model after the first batch, and after every later one that adds training rows.
+    """Publish a new model after every batch that adds training rows, or at the end if none did.
 
     ``history`` is summarised once, and no fit reads it again. Reads as the feature rows of all
     rows so far, scored by the published model.
@@ -67,17 +67,28 @@ def retrain_on_append(
     summary = SummaryStore(feed.sparkSession, folder)
     summary.merge(history, "history")
 
+    def refit(batch: str) -> None:
+        refit_and_publish(summary.read(), registry, Version(model_name, _id_prefix(folder) + batch))
+
     def update(rows: DataFrame, batch: str) -> None:
-        if batch == FIRST_BATCH or not rows.isEmpty():
+        if not rows.isEmpty():
             summary.merge(rows, batch)
-            refit_and_publish(summary.read(), registry, _batch_version(model_name, folder, batch))
+            refit(batch)
+
+    def ensure_trained() -> None:
+        from_a_batch = F.col("model_id").startswith(_id_prefix(folder) + BATCH_PREFIX)
+        if registry.catalog().versions.where(from_a_batch).isEmpty():
+            refit("history")
+
+    def scores() -> DataFrame:
+        return score_history(summary.read(), _published(registry, model_name))
 
-    query = start_batches(deliveries(feed, TRAINING, TRAINING_COLUMNS), update, folder, interval)
-    return LiveTable(query, lambda: score_history(summary.read(), _published(registry, model_name)))
+    rows = deliveries(feed, TRAINING, TRAINING_COLUMNS)
+    return LiveTable(start_batches(rows, update, folder, interval), scores, ensure_trained)
 
 
-def _batch_version(model_name: str, folder: str, batch: str) -> Version:
-    return Version(model_name, f"model.{uuid.uuid5(uuid.NAMESPACE_URL, f'{folder}#{batch}')}")
+def _id_prefix(folder: str) -> str:
+    return f"model.{uuid.uuid5(uuid.NAMESPACE_URL, folder)}."
 
 
 def _published(registry: Registry, model_name: str) -> Classifier:

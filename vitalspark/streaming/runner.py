@@ -8,10 +8,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from vitalspark.runtime import cached, scratch_folder
+from vitalspark.runtime import materialize, scratch_folder
 
-_BATCH_NAME = "stream-{}"
-FIRST_BATCH = _BATCH_NAME.format(0)
+BATCH_PREFIX = "stream-"
 
 # State grows with the delivered rows, so it is kept on disk and only its changes are uploaded.
 _STATE_DEFAULTS = {
@@ -28,10 +27,13 @@ class LiveTable:
 
     query: StreamingQuery
     read: Callable[[], DataFrame]
+    on_end: Callable[[], None] | None = None
 
     def result(self) -> DataFrame:
         """Wait for the stream to end, raising its error if it failed, and read the table."""
         self.query.awaitTermination()
+        if self.on_end:
+            self.on_end()
         return self.read()
 
 
@@ -50,9 +52,7 @@ def start_batches(
 
     def handle_batch(rows: DataFrame, number: int) -> None:
         # Stateful steps must run exactly once, however often the handler reads the rows, if at all.
-        with cached(rows):
-            rows.count()
-            handle(rows, _BATCH_NAME.format(number))
+        handle(materialize(rows), f"{BATCH_PREFIX}{number}")
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").foreachBatch(handle_batch).trigger(**trigger)
