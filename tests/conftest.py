@@ -44,7 +44,8 @@ def large_dir():
 
 @pytest.fixture(scope="session")
 def awkward_dir(tmp_path_factory):
-    return sample_data.write_tables(tmp_path_factory.mktemp("awkward"), sample_data.awkward_tables())
+    folder = tmp_path_factory.mktemp("awkward")
+    return sample_data.write_tables(folder, sample_data.awkward_tables())
 
 
 @pytest.fixture(scope="session")

@@ -80,6 +80,8 @@ _TEXTS = [
     "\n",
     "\r",
     "\t",
+    "nul\x00byte",
+    "\ufeffmark\u2028\x85",
     "霧 🏠",
     'long "note", \\ \n' * 400,
     None,

@@ -96,7 +96,8 @@ def test_recalibration_finds_the_minimum(spark, risks, outcomes):
     hessian = (x.T * p * (1 - p)) @ x / len(y) + 2e-6 * np.eye(2)
     assert np.abs(np.linalg.solve(hessian, gradient)).max() < 1e-5
     losses = [np.logaddexp(0, (1 - 2 * y) * logit).mean() for logit in (x[:, 0], x @ line)]
-    assert [fit.patients, fit.log_loss_before, fit.log_loss_after] == pytest.approx([len(y), *losses])
+    assert [fit.log_loss_before, fit.log_loss_after] == pytest.approx(losses)
+    assert fit.patients == len(y)
 
 
 def test_recalibration_lowers_the_loss_and_needs_patients(spark, small_dir, empty_dir):
@@ -122,13 +123,16 @@ def test_importance_agrees_with_shuffling_in_numpy(spark):
     area, drops = roc_area(values @ weights, outcomes), {"ABSENT": 0}
     for code, part in zip("ABC", (values * weights).T):
         shuffled = (values @ weights - part + draw.permutation(part) for _ in range(60))
-        drops[code] = pytest.approx(area - np.mean([roc_area(z, outcomes) for z in shuffled]), abs=0.02)
+        left = np.mean([roc_area(logits, outcomes) for logits in shuffled])
+        drops[code] = pytest.approx(area - left, abs=0.02)
     assert result == [(code, pytest.approx(area, abs=1e-5), drops[code]) for code in sorted(drops)]
-    assert sorted(as_rows(code_importance(observations(spark, rows[::-1]), reports, model))) == result
+    rerun = code_importance(observations(spark, rows[::-1]), reports, model)
+    assert sorted(as_rows(rerun)) == result
 
 
 def test_importance_lists_the_models_codes_with_or_without_patients(spark, awkward_dir, empty_dir):
-    drops = {row[0]: row[2] for row in accuracy.permutation_importance(spark, awkward_dir).collect()}
+    rows = accuracy.permutation_importance(spark, awkward_dir).collect()
+    drops = {row.observation_code: row.roc_area_drop for row in rows}
     assert drops["RETIRED"] == 0 and "BP_READING" not in drops
     nobody = as_rows(accuracy.permutation_importance(spark, empty_dir))
     assert sorted(nobody) == [(code, None, None) for code in sorted(drops)]

@@ -114,8 +114,12 @@ def test_feature_table_equals_a_plain_loop(spark, rows, partitions):
         if code != "READ" and (name != "std" or len(sample) > 1)
     }
     names = sorted({name for _, name in cells})
+
+    def values_of(patient):
+        return [cells.get((patient, name), 0.0) for name in names]
+
     expected = [
-        (patient, label or 0, age or 0, gender or "0", *(cells.get((patient, n), 0.0) for n in names))
+        (patient, label or 0, age or 0, gender or "0", *values_of(patient))
         for patient in {patient for patient, _ in values}
         for label in {row[5] for row in rows if row[0] == patient}
         for age, gender in {row[1:3] for row in rows if row[0] == patient}
@@ -158,7 +162,9 @@ def test_too_many_codes_fail_instead_of_being_cut_off(spark, monkeypatch):
 
 def test_any_table_can_play_the_observation_roles(spark):
     rows = [("p1", 30, "F", 8867, 71, "yes"), ("p2", 31, "M", 8867, 80, "no")]
-    table = small_table(spark, rows, "id string, years int, sex string, loinc int, `v.1` int, y string")
+    table = small_table(
+        spark, rows, "id string, years int, sex string, loinc int, `v.1` int, y string"
+    )
     roles = dict(patient="id", age="years", gender="sex", code="loinc", value="v.1", label="y")
     wide = feature_table(summarize(as_observations(table, **roles, positive_label="yes")))
     assert sorted(as_rows(wide)) == [("p1", 1, 30, "F", 71, 71, 71), ("p2", 0, 31, "M", 80, 80, 80)]

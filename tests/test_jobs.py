@@ -61,7 +61,9 @@ def test_training_leaves_a_snapshot_one_version_and_its_pointer(spark, trained,
     assert re.fullmatch(r"Readmission Model \d{4}_\d\d:\d\d:\d\d_UTC", version.display_name)
     assert run.leaderboard.winner.family in version.description
     assert as_rows(catalog.pointers) == [("Readmission", version.model_id)]
-    snapshot = spark.read.csv(f"{output}/training_snapshot", header=True, multiLine=True, escape='"')
+    snapshot = spark.read.csv(
+        f"{output}/training_snapshot", header=True, multiLine=True, escape='"'
+    )
     assert snapshot.count() == DataFolder(spark, medium_dir).training().count()
 
 
@@ -69,7 +71,9 @@ def test_a_separate_scoring_run_predicts_later_outcomes(spark, trained, medium_d
     run, output = trained
     results = run_scoring(spark, f"{medium_dir}/infer_observations.parquet", output)
     wanted = f"SELECT patient_num, age, gender_name FROM {shared.scores('infer_observations')}"
-    assert_same_rows(results.select("patient_num", "age", "gender_name"), run_sql(wanted, medium_dir))
+    assert_same_rows(
+        results.select("patient_num", "age", "gender_name"), run_sql(wanted, medium_dir)
+    )
     judged = results.toPandas().merge(run_sql(shared.OUTCOMES, medium_dir).to_pandas())
     assert set(judged.model_id) == {run.version.model_id}
     assert roc_area(judged.probability, judged.outcome) > 0.7
@@ -201,7 +205,8 @@ def test_retraining_on_the_grown_history_reports_its_verdict(spark, medium_dir):
     judged = run_sql(f"SELECT patient_num, outcome, risk FROM {shared.judged()}", medium_dir)
     assert_same_rows(result.select("patient_num", "outcome", "published_risk"), judged)
     rows = result.toPandas()
-    candidate, published = (roc_area(rows[f"{n}_risk"], rows.outcome) for n in ("candidate", "published"))
+    candidate = roc_area(rows.candidate_risk, rows.outcome)
+    published = roc_area(rows.published_risk, rows.outcome)
     assert candidate > 0.7
     assert set(rows.promoted) == {candidate > published}
 

@@ -74,7 +74,8 @@ def test_elimination_halves_down_to_the_ten_strongest(spark, small_dir):
     for _, step in learning.feature_elimination(spark, small_dir).toPandas().groupby("round_no"):
         assert set(step.input_name) == remaining
         optimum = ridge_optimum(inputs[step.input_name], labels)
-        assert step.weight.tolist() == pytest.approx([optimum[n] for n in step.input_name], abs=2e-4)
+        expected = [optimum[name] for name in step.input_name]
+        assert step.weight.tolist() == pytest.approx(expected, abs=2e-4)
         remaining = set(step.input_name[step.kept])
         assert len(remaining) == max(10, -(-len(step) // 2))
         assert not (step.weight[~step.kept].abs() > step.weight[step.kept].abs().min()).any()
@@ -179,8 +180,11 @@ def test_quarterly_retraining_beats_chance(spark, medium_dir):
     ],
     ids=lambda candidate: candidate.family,
 )
-def test_a_registered_model_predicts_as_it_did_before_saving(spark, awkward_dir, tmp_path, candidate):
-    data, registry, version = DataFolder(spark, awkward_dir), Registry(spark, str(tmp_path)), Version()
+def test_a_registered_model_predicts_as_it_did_before_saving(
+    spark, awkward_dir, tmp_path, candidate
+):
+    data = DataFolder(spark, awkward_dir)
+    registry, version = Registry(spark, str(tmp_path)), Version()
     classifier = fit_classifier(prepare_examples(summarize(data.training())), candidate)
     registry.register(version, classifier, "round trip")
     patients = summarize(data.inference().replace("Male", "Never seen"), labelled=False)

@@ -1,4 +1,4 @@
-"""Incremental and streaming jobs that are stopped part of the way, repeated, or fed out of order."""
+"""Incremental and streaming jobs that are stopped, repeated, or fed out of order."""
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -12,15 +12,13 @@ from tests.support import (
     stop_before_completing,
 )
 from vitalspark.jobs.ingest import BucketMirror
-from vitalspark.models.registry import Catalog, Registry
+from vitalspark.models.registry import Registry
 from vitalspark.plans import incremental, incremental_sql, streams, streams_sql
 from vitalspark.plans import shared_sql as shared
 from vitalspark.sources.inputs import DataFolder
 from vitalspark.streaming import feed
-from vitalspark.streaming.outcomes import monitor_outcomes
 from vitalspark.streaming.retraining import retrain_on_append, retrain_on_upload
 from vitalspark.streaming.runner import replay
-from vitalspark.streaming.uploads import mirror_buckets
 
 GROWN_TRAINING = shared.with_feed("train_observations", "training")
 UPLOADED_TRAINING = f"(FROM {shared.CURRENT_ROWS} WHERE bucket_name = 'training')"
@@ -31,6 +29,10 @@ def data(spark, awkward_dir):
     return DataFolder(spark, awkward_dir)
 
 
+def replayed(data, table, tmp_path, batches=3):
+    return replay(data.spark, data.path(table), str(tmp_path / "replay"), batches)
+
+
 def stop_and_resume(start, table):
     """Stop a stream during its second write to a table, then start it again and let it finish."""
     with stop_before_completing(table, 2), pytest.raises(StreamingQueryException, match="Stopped"):
@@ -76,33 +78,25 @@ def test_late_and_repeated_notices_change_nothing(spark, data, tmp_path):
     ids=["rows", "statistics", "codes"],
 )
 def test_feed_tables_resume(spark, data, tmp_path, job, table, sql):
-    stream = replay(spark, data.path("observation_feed"), batches=4)
+    stream = replayed(data, "observation_feed", tmp_path, batches=4)
     assert_matches_sql(stop_and_resume(lambda: job(stream, str(tmp_path)), table), sql, data.root)
 
 
-def test_scoring_resumes_after_the_statistics_of_a_batch_were_merged(spark, data, tmp_path):
-    stream, model = replay(spark, data.path("observation_feed")), Catalog.in_folder(data).published()
-    result = stop_and_resume(
-        lambda: feed.rescore_patients(stream, model, str(tmp_path)), "READMISSION_ANALYSIS"
-    )
-    assert_matches_sql(result, streams_sql.STREAM_PATIENT_SCORING, data.root)
-
-
-def test_upload_ingest_resumes(spark, data, tmp_path):
-    stream, lines = replay(spark, data.path("upload_events")), data.read("upload_lines")
-    result = stop_and_resume(lambda: mirror_buckets(stream, lambda: lines, str(tmp_path)), "uploads")
-    assert_matches_sql(result, streams_sql.STREAM_UPLOAD_INGEST, data.root)
-
-
-def test_outcome_monitor_resumes(spark, data, tmp_path):
-    stream = replay(spark, data.path("outcome_reports"), batches=4)
-    risks = Catalog.in_folder(data).published().risks(data.inference())
-    result = stop_and_resume(lambda: monitor_outcomes(stream, risks, str(tmp_path)), "weekly_accuracy")
-    assert_matches_sql(result, streams_sql.STREAM_OUTCOME_MONITOR, data.root)
+@pytest.mark.parametrize(
+    "query, table",
+    [
+        (streams.stream_patient_scoring, "READMISSION_ANALYSIS"),
+        (streams.stream_upload_ingest, "uploads"),
+        (streams.stream_outcome_monitor, "weekly_accuracy"),
+    ],
+)
+def test_a_stopped_query_resumes_from_its_output_folder(spark, awkward_dir, tmp_path, query, table):
+    result = stop_and_resume(lambda: query(spark, awkward_dir, str(tmp_path)), table)
+    assert_matches_sql(result, getattr(streams_sql, query.__name__.upper()), awkward_dir)
 
 
 def test_retraining_on_appends_registers_one_model_per_batch(spark, data, tmp_path):
-    stream, folder = replay(spark, data.path("observation_feed"), batches=2), str(tmp_path)
+    stream, folder = replayed(data, "observation_feed", tmp_path, batches=2), str(tmp_path)
     registry = Registry(spark, folder)
     scores = stop_and_resume(
         lambda: retrain_on_append(stream, data.training(), registry, folder), "MODELS_INFO"
@@ -145,6 +139,8 @@ def test_the_last_streamed_model_beats_chance_on_the_holdout(spark, medium_dir):
     assert held_out_area(streams.stream_retrain_on_append(spark, medium_dir)) > 0.7
 
 
-@pytest.mark.parametrize("query", [streams.stream_retrain_on_append, streams.stream_retrain_on_upload])
+@pytest.mark.parametrize(
+    "query", [streams.stream_retrain_on_append, streams.stream_retrain_on_upload]
+)
 def test_retraining_without_patients_gives_no_rows(spark, empty_dir, query):
     assert query(spark, empty_dir).count() == 0

@@ -8,6 +8,7 @@ from vitalspark.jobs.scoring import RESULTS_TABLE, run_scoring
 from vitalspark.jobs.training import run_training
 from vitalspark.models.registry import MODEL_NAME, Registry
 from vitalspark.session import build_session
+from vitalspark.sources.warehouse import CatalogTable
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -22,6 +23,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     train.set_defaults(run=_train)
     score = commands.add_parser("score", parents=[common], help="apply the published model")
     score.add_argument("--registry", help="output folder of the training run (default: output)")
+    score.add_argument("--results-table", help="catalog table to replace, instead of one in output")
     score.set_defaults(run=_score)
 
     options = parser.parse_args(arguments)
@@ -42,7 +44,9 @@ def _train(options: argparse.Namespace) -> None:
 def _score(options: argparse.Namespace) -> None:
     spark = build_session()
     catalog = Registry(spark, options.registry or options.output).catalog()
+    table = CatalogTable(spark, options.results_table) if options.results_table else None
     results = run_scoring(
-        spark, options.source, options.output, options.model_name, options.format, catalog
+        spark, options.source, options.output, options.model_name, options.format, catalog, table
     )
-    print(f"Stored {results.count()} predictions in {options.output}/{RESULTS_TABLE}")
+    destination = options.results_table or f"{options.output}/{RESULTS_TABLE}"
+    print(f"Stored {results.count()} predictions in {destination}")

@@ -19,7 +19,7 @@ def count_classes(observations: DataFrame) -> ClassCounts:
 
 
 def publish_baseline(observations: DataFrame, registry: Registry, version: Version) -> None:
-    """Publish a model without terms, whose odds are those of the classes, each counted one higher."""
+    """Publish a model without terms, whose odds are (positives + 1) to (negatives + 1)."""
     counts = count_classes(observations)
     model = LogisticModel(math.log((counts.positives + 1) / (counts.negatives + 1)), {})
     registry.register(version, model, "Predicts the majority class of the training rows")

@@ -76,7 +76,8 @@ def _ask(endpoint: Endpoint, rows_per_request: int):
 def embedded_service(published: StoredModel) -> Iterator[Endpoint]:
     """Serve a logistic model from the executors themselves, where no host is available."""
     model = published.logistic()
-    deployment = SparkSession.active().sparkContext.broadcast((model.intercept, dict(model.weights)))
+    context = SparkSession.active().sparkContext
+    deployment = context.broadcast((model.intercept, dict(model.weights)))
 
     def endpoint(payloads: list[str]) -> list[float]:
         intercept, weights = deployment.value

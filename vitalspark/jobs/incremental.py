@@ -2,62 +2,90 @@
 
 Every step takes a batch name and is skipped by a table that already holds it. So a batch that
 stopped half way is finished by applying it again, which must happen before the next batch.
-A step scans the stored tables, but shuffles and writes only the patients that the batch touches.
+A step scans the stored summary once, and writes only the patients that the batch touches.
 """
 
+from abc import ABC, abstractmethod
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitalspark.jobs.scoring import results_table
 from vitalspark.models.registry import StoredModel
 from vitalspark.operators.features import discover_features, feature_table, features_of, fill_zero
+from vitalspark.operators.joins import broadcast_if_small
 from vitalspark.operators.patients import PatientSummary, distinct_patients, summarize
-from vitalspark.operators.statistics import PAIR, merge_statistics
+from vitalspark.operators.statistics import code_statistics, merge_statistics
 from vitalspark.runtime import concurrently
-from vitalspark.schema import PATIENT
+from vitalspark.schema import LABEL, PATIENT, SCORING_COLUMNS, TRAINING_COLUMNS, require_columns
 from vitalspark.sources.stored_table import StoredTable
 
 
-class StatisticsStore:
-    """The statistics of every patient and code over all batches so far."""
+class MergedTable(ABC):
+    """Rows per patient that are reduced from observations, and can be combined batch by batch."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._table = StoredTable(spark, path, key=PAIR)
+        self._table = StoredTable(spark, path, key=[PATIENT])
 
-    def merge(self, added: DataFrame, batch: str) -> None:
-        """Take in the statistics of a batch: update known pairs and insert new ones."""
-        if self._table.exists():
-            added = merge_statistics(self.read().join(added, PAIR, "left_semi"), added)
-        self._table.add(added, batch)
+    def merge(self, observations: DataFrame, batch: str) -> DataFrame:
+        """Take in a batch, and return all rows of its patients as they are afterwards."""
+        rows = self._reduce(observations)
+        if self._table.exists() and not self._table.holds(batch):
+            touched = broadcast_if_small(distinct_patients(observations))
+            rows = self._combine(self.read().join(touched, PATIENT, "left_semi"), rows)
+        self._table.add(rows, batch)
+        return self._table.read_batch(batch)
 
     def read(self) -> DataFrame:
         return self._table.read()
 
+    @abstractmethod
+    def _reduce(self, observations: DataFrame) -> DataFrame: ...
+
+    @abstractmethod
+    def _combine(self, earlier: DataFrame, added: DataFrame) -> DataFrame: ...
+
+
+class StatisticsStore(MergedTable):
+    """The statistics of every patient and code over all batches so far."""
+
+    def _reduce(self, observations: DataFrame) -> DataFrame:
+        return code_statistics(observations)
+
+    def _combine(self, earlier: DataFrame, added: DataFrame) -> DataFrame:
+        return merge_statistics(earlier, added)
+
+
+class DetailStore(MergedTable):
+    """The different ages, genders and labels of every patient over all batches so far."""
+
+    def _reduce(self, observations: DataFrame) -> DataFrame:
+        return summarize(observations, labelled=LABEL in observations.columns).details
+
+    def _combine(self, earlier: DataFrame, added: DataFrame) -> DataFrame:
+        return earlier.unionByName(added).distinct()
+
 
 class SummaryStore:
     """The ``PatientSummary`` of all batches so far."""
 
     def __init__(self, spark: SparkSession, folder: str, labelled: bool = True):
-        self._spark = spark
-        self._labelled = labelled
-        self._statistics = StatisticsStore(spark, f"{folder}/statistics")
-        self._details = StoredTable(spark, f"{folder}/details", key=[PATIENT])
-
-    def merge(self, observations: DataFrame, batch: str) -> None:
-        """Take in a batch of observations."""
-        added = summarize(observations, self._labelled)
-        details = added.details
-        if self._details.exists():
-            earlier = self._details.read().join(details, PATIENT, "left_semi")
-            details = earlier.unionByName(details).distinct()
-        writes = [
-            lambda: self._statistics.merge(added.statistics, batch),
-            lambda: self._details.add(details, batch),
-        ]
-        concurrently(self._spark, writes)
+        self._columns = TRAINING_COLUMNS if labelled else SCORING_COLUMNS
+        self._tables = (
+            StatisticsStore(spark, f"{folder}/statistics"),
+            DetailStore(spark, f"{folder}/details"),
+        )
+
+    def merge(self, observations: DataFrame, batch: str) -> PatientSummary:
+        """Take in a batch of observations, and return the whole summary of its patients."""
+        require_columns(observations, self._columns)
+        rows = observations.select(*self._columns)
+        merges = [partial(table.merge, rows, batch) for table in self._tables]
+        return PatientSummary(*concurrently(rows.sparkSession, merges))
 
     def read(self) -> PatientSummary:
-        return PatientSummary(self._statistics.read(), self._details.read())
+        return PatientSummary(*(table.read() for table in self._tables))
 
 
 class FeatureStore:
@@ -69,11 +97,8 @@ class FeatureStore:
 
     def refresh(self, observations: DataFrame, batch: str) -> None:
         """Replace or insert the rows of the batch's patients, adding columns for new features."""
-        self._summary.merge(observations, batch)
-        touched, known = self._summary.read(), []
-        if self._table.exists():
-            touched = touched.only(distinct_patients(observations)).materialized()
-            known = features_of(self._table.read())
+        touched = self._summary.merge(observations, batch)
+        known = features_of(self._table.read()) if self._table.exists() else []
         features = sorted({*known, *discover_features(touched.statistics)})
         self._table.add(feature_table(touched, features), batch)
 
@@ -95,11 +120,8 @@ class ScoreStore:
 
         ``rescored`` is false on the rows of the first batch and true on those of later ones.
         """
-        self._summary.merge(observations, batch)
-        touched, is_update = self._summary.read(), self._results.exists()
-        if is_update:
-            touched = touched.only(distinct_patients(observations))
-        self._results.add(self._model.predict(touched).withColumn("rescored", F.lit(is_update)), batch)
+        predictions = self._model.predict(self._summary.merge(observations, batch))
+        self._results.add(predictions.withColumn("rescored", F.lit(self._results.exists())), batch)
 
     def read(self) -> DataFrame:
         return self._results.read()

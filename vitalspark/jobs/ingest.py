@@ -80,7 +80,8 @@ class BucketMirror:
         latest = current_uploads(known.unionByName(notices.select(*known.columns)))
         newer = materialize(latest.join(known, "upload_id", "left_anti"))
         if not newer.isEmpty():
-            rows = parse_uploads(lines, newer).where(F.col("status") == OK).drop("status", "line_text")
+            accepted = parse_uploads(lines, newer).where(F.col("status") == OK)
+            rows = accepted.drop("status", "line_text")
             headers = newer.withColumn("line_no", F.lit(HEADER_LINE))
             self._table.add(rows.unionByName(headers, allowMissingColumns=True), batch)
         return self._table.holds(batch)

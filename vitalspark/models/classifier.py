@@ -35,7 +35,7 @@ _FAMILIES = {
 }
 
 # Input values per training partition: fewer are not worth a task, more crowd a task's memory.
-_MIN_PARTITION_CELLS = 500_000
+_MIN_PARTITION_CELLS = 250_000
 _MAX_PARTITION_CELLS = 16_000_000
 
 
@@ -80,7 +80,7 @@ class Classifier:
         return scored.select(*rows.columns, vector_to_array("class_probabilities")[1].alias(name))
 
     def apply(self, rows: DataFrame) -> DataFrame:
-        """Replace the ``inputs`` and ``label`` of encoded rows by a probability and a prediction."""
+        """Replace ``inputs`` and ``label`` by a probability and a prediction."""
         scored = self.with_probability(rows).drop("inputs", "label")
         return scored.withColumn("prediction", is_flagged("probability").cast("int"))
 
@@ -129,7 +129,8 @@ class ClassCounts:
     @classmethod
     def of(cls, rows: DataFrame) -> "ClassCounts":
         """Count by the 0/1 column ``label``."""
-        return cls(*rows.agg(F.count_if(F.col("label") == 1), F.count_if(F.col("label") == 0)).first())
+        label = F.col("label")
+        return cls(*rows.agg(F.count_if(label == 1), F.count_if(label == 0)).first())
 
     @property
     def total(self) -> int:

@@ -1,8 +1,9 @@
 """Why a patient got their prediction."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from operator import ge, lt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vitalspark.functions.risk import is_flagged
@@ -63,21 +64,21 @@ def explain_predictions(
     slot_places = F.lit([places[factor] for factor in slot_factors])
     typical, step = F.lit(list(typical_inputs)), F.col("step")
 
+    def mixed(is_own: Callable[[Column, Column], Column]) -> Column:
+        """Own inputs where ``is_own(place of the factor, step)``, else typical ones."""
+        return F.transform(
+            "own",
+            lambda own, slot: F.when(is_own(slot_places[slot], step), own).otherwise(typical[slot]),
+        )
+
     row_key = [PATIENT, AGE, GENDER]
     steps = classifier.encode(summary.with_filled_attributes()).select(
         *row_key,
         F.col("inputs").alias("own"),
         F.explode(F.sequence(F.lit(0), F.lit(len(factors)))).alias("step"),
     )
-    # At each step the factors before it are the patient's own, or else those from it onwards.
-    for name, own_first in (("own_before", True), ("own_onwards", False)):
-        mixed = F.transform(
-            "own",
-            lambda value, slot: F.when((slot_places[slot] < step) == own_first, value).otherwise(
-                typical[slot]
-            ),
-        )
-        steps = classifier.with_probability(steps.withColumn("inputs", mixed), name)
+    steps = classifier.with_probability(steps.withColumn("inputs", mixed(lt)), "own_before")
+    steps = classifier.with_probability(steps.withColumn("inputs", mixed(ge)), "own_onwards")
 
     walk = Window.partitionBy(*row_key).orderBy("step")
     gained = F.lead("own_before").over(walk) - F.col("own_before")

@@ -15,9 +15,8 @@ from vitalspark.operators.features import (
     join_features,
 )
 from vitalspark.operators.patients import PatientSummary
-from vitalspark.operators.statistics import is_measured
 from vitalspark.runtime import collect_bounded, concurrently, materialize
-from vitalspark.schema import AGE, GENDER, LABEL, PATIENT
+from vitalspark.schema import AGE, GENDER, LABEL
 
 AGE_INPUT = "AGE"
 GENDER_PREFIX = "GENDER_NAME="
@@ -42,8 +41,7 @@ class InputLayout:
     @classmethod
     def discover(cls, summary: PatientSummary) -> "InputLayout":
         """The inputs that the measured patients of a summary give."""
-        measured = summary.statistics.where(is_measured())
-        genders = summary.details.join(measured, PATIENT, "left_semi").select(filled(GENDER))
+        genders = summary.measured_details().select(filled(GENDER))
         gender_rows, features = concurrently(
             genders.sparkSession,
             [
@@ -56,8 +54,9 @@ class InputLayout:
     @classmethod
     def from_names(cls, names: list[str]) -> "InputLayout":
         """The layout whose ``names`` these are."""
-        genders = (name.removeprefix(GENDER_PREFIX) for name in names if name.startswith(GENDER_PREFIX))
-        return cls(tuple(genders), tuple(filter(None, map(Feature.parse, names))))
+        gender_inputs = (name for name in names if name.startswith(GENDER_PREFIX))
+        genders = tuple(name.removeprefix(GENDER_PREFIX) for name in gender_inputs)
+        return cls(genders, tuple(filter(None, map(Feature.parse, names))))
 
     @property
     def names(self) -> list[str]:
@@ -65,7 +64,7 @@ class InputLayout:
         return [AGE_INPUT, *genders, *(feature.name for feature in self.features)]
 
     def encode(self, table: DataFrame) -> DataFrame:
-        """Pack a filled feature table's inputs into the array ``inputs``, which knows their names."""
+        """Pack a filled feature table's inputs into one array, which carries their names."""
         columns = [feature.column for feature in self.features]
         genders = ((F.col(GENDER) == gender).cast("double") for gender in self.genders)
         inputs = F.array(F.col(AGE).cast("double"), *genders, *columns)

@@ -13,7 +13,7 @@ from vitalspark.errors import SizeLimitError
 from vitalspark.functions.risk import as_risk, sigmoid
 from vitalspark.functions.values import filled
 from vitalspark.models.inputs import AGE_INPUT, GENDER_PREFIX, MAX_INPUTS
-from vitalspark.operators.features import STATISTICS, Feature, defined_features
+from vitalspark.operators.features import LEAKAGE_MARK, STATISTICS, Feature
 from vitalspark.operators.patients import PatientSummary, distinct_attributes
 from vitalspark.operators.statistics import PAIR, is_measured, value_statistics
 from vitalspark.runtime import small_table
@@ -64,15 +64,10 @@ class LogisticModel:
             (code, *(self.weights.get(Feature(statistic, code).name) for statistic in STATISTICS))
             for code in self.codes
         ]
-        columns = {column: f"weight_{column}" for column in STATISTICS.values()}
-        schema = ", ".join([f"{CODE} string", *(f"{weight} double" for weight in columns.values())])
+        schema = ", ".join([f"{CODE} string", *(f"weight_{each} double" for each in STATISTICS)])
         weights = small_table(statistics.sparkSession, rows, schema)
-        logit = sum(
-            F.coalesce(F.col(column) * F.col(weight), F.lit(0.0))
-            for column, weight in columns.items()
-        )
         weighted = statistics.join(F.broadcast(weights), CODE, "left")
-        return weighted.select(*statistics.columns, logit.alias(name))
+        return weighted.select(*statistics.columns, _code_logit().alias(name))
 
     def predict(self, summary: PatientSummary) -> DataFrame:
         """A prediction and probability for each recorded age and gender of a measured patient."""
@@ -117,48 +112,61 @@ def compared_risks(
         statistics = model.with_code_logit(statistics, name)
         logit = F.max(F.col("attributes")[position]) + F.sum(name)
         risks.append(as_risk(sigmoid(logit)).alias(name))
-    patients = statistics.groupBy(*by, PATIENT).agg(*risks, F.bool_or(is_measured()).alias("scored"))
-    return patients.where("scored").drop("scored")
+    scored = F.bool_or(is_measured()).alias("scored")
+    return statistics.groupBy(*by, PATIENT).agg(*risks, scored).where("scored").drop("scored")
 
 
-def patient_risks(observations: DataFrame, model: LogisticModel, by: Sequence[str] = ()) -> DataFrame:
+def patient_risks(
+    observations: DataFrame, model: LogisticModel, by: Sequence[str] = ()
+) -> DataFrame:
     """Each measured patient's ``risk``, taken separately within the groups of ``by``."""
     return compared_risks(observations, {"risk": model}, by)
 
 
-def catalog_risks(summary: PatientSummary, versions: DataFrame, terms: DataFrame) -> DataFrame:
-    """Each measured patient's ``risk`` under every logistic version, by ``model_id``.
+def catalog_risks(summary: PatientSummary, intercepts: DataFrame, terms: DataFrame) -> DataFrame:
+    """Each measured patient's ``risk`` under many models, which ``model_no`` tells apart.
 
-    Inputs and terms are joined by name, the intercept being one more input, so the catalog may be
-    of any size: Spark broadcasts it only while it is small, and the sums then need no shuffle.
+    Inputs and terms are joined by name, the intercept being one more input. So the models may be
+    any number: Spark broadcasts them only while they are small, and the sums then need no shuffle.
     """
-    intercepts = versions.where(F.col("intercept").isNotNull()).select(
-        "model_id", F.lit("").alias("feature_name"), F.col("intercept").alias("weight")
-    )
-    weights = intercepts.union(terms.where(F.col("feature_name") != "").select(*intercepts.columns))
-    logit = F.sum(F.col("weight") * F.col("feature_value"))
-
-    statistics = summary.statistics.where(is_measured()).repartition(PATIENT)
     from_codes = (
-        defined_features(statistics)
-        .where(~F.col("excluded"))
-        .join(weights, "feature_name")
-        .groupBy(PATIENT, "model_id")
-        .agg(logit.alias("code_logit"))
+        summary.statistics.where(is_measured())
+        .repartition(PATIENT)
+        .join(_code_weights(terms), CODE)
+        .groupBy(PATIENT, "model_no")
+        .agg(F.sum(_code_logit()).alias("code_logit"))
     )
-    names = F.array(F.lit(""), F.lit(AGE_INPUT), F.concat(F.lit(GENDER_PREFIX), filled(GENDER)))
+    unnamed = F.lit("").alias("feature_name")
+    weights = terms.where(F.col("feature_name") != "").select("model_no", "feature_name", "weight")
+    weights = weights.union(intercepts.select("model_no", unnamed, "intercept"))
+    names = F.array(unnamed, F.lit(AGE_INPUT), F.concat(F.lit(GENDER_PREFIX), filled(GENDER)))
     inputs = F.map_from_arrays(names, F.array(F.lit(1), filled(AGE), F.lit(1)))
     from_attributes = (
-        distinct_attributes(summary.details)
-        .join(statistics, PATIENT, "left_semi")
-        .select("*", F.explode(inputs).alias("feature_name", "feature_value"))
+        distinct_attributes(summary.measured_details().repartition(PATIENT))
+        .select("*", F.explode(inputs).alias("feature_name", "input"))
         .join(weights, "feature_name")
-        .groupBy(PATIENT, "model_id", AGE, GENDER)
-        .agg(logit.alias("attribute_logit"))
-    )
-    highest = F.max("attribute_logit") + F.coalesce(F.sum("code_logit"), F.lit(0.0))
-    return (
-        from_attributes.unionByName(from_codes, allowMissingColumns=True)
-        .groupBy(PATIENT, "model_id")
-        .agg(as_risk(sigmoid(highest)).alias("risk"))
+        .groupBy(PATIENT, "model_no", AGE, GENDER)
+        .agg(F.sum(F.col("weight") * F.col("input")).alias("attribute_logit"))
+        .groupBy(PATIENT, "model_no")
+        .agg(F.max("attribute_logit").alias("attribute_logit"))
     )
+    logit = F.col("attribute_logit") + F.zeroifnull("code_logit")
+    scored = from_attributes.join(from_codes, [PATIENT, "model_no"], "left")
+    return scored.select(PATIENT, "model_no", as_risk(sigmoid(logit)).alias("risk"))
+
+
+def _code_weights(terms: DataFrame) -> DataFrame:
+    """Per model and code that does not leak, the weight of each statistic."""
+    pattern = rf"(?s)\A({'|'.join(STATISTICS)})_(.*)"
+    statistic, code = (F.regexp_extract("feature_name", pattern, group) for group in (1, 2))
+    weights = [
+        F.max(F.when(statistic == name, F.col("weight"))).alias(f"weight_{name}")
+        for name in STATISTICS
+    ]
+    usable = terms.where((statistic != "") & ~code.contains(LEAKAGE_MARK))
+    return usable.groupBy("model_no", code.alias(CODE)).agg(*weights)
+
+
+def _code_logit() -> Column:
+    products = (F.col(column) * F.col(f"weight_{name}") for name, column in STATISTICS.items())
+    return sum(map(F.zeroifnull, products))

@@ -126,20 +126,22 @@ class Catalog:
     def challenger(self, model_name: str, published_id: str) -> StoredModel | None:
         """The newest version of a name other than the published one."""
         others = (F.col("model_name") == model_name) & (F.col("model_id") != published_id)
-        newest = self.versions.where(others).orderBy(F.desc("created_at"), F.desc("model_id")).first()
+        newest_first = [F.desc("created_at"), F.desc("model_id")]
+        newest = self.versions.where(others).orderBy(newest_first).first()
         return self.load(newest.model_id) if newest else None
 
     def pointer_status(self) -> DataFrame:
-        """For each pointer: whether its version exists, its size, and how many newer ones there are."""
+        """For each pointer: whether its version exists, its size, and the newer versions."""
         pointed = F.col("model_id").alias("latest_model_id")
         term_counts = self.terms.groupBy(pointed).agg(F.count("*").alias("term_count"))
-        siblings = self.versions.select("model_name", F.col("created_at").alias("sibling_created_at"))
+        siblings = self.versions.select("model_name", F.col("created_at").alias("sibling_time"))
+        targets = self.versions.select(pointed, "created_at")
         in_catalog = F.col("created_at").isNotNull()
         return (
-            self.pointers.join(self.versions.select(pointed, "created_at"), "latest_model_id", "left")
+            self.pointers.join(targets, "latest_model_id", "left")
             .join(siblings, "model_name", "left")
             .groupBy("model_name", "latest_model_id", "created_at")
-            .agg(F.count_if(F.col("sibling_created_at") > F.col("created_at")).alias("newer"))
+            .agg(F.count_if(F.col("sibling_time") > F.col("created_at")).alias("newer"))
             .join(term_counts, "latest_model_id", "left")
             .select(
                 "model_name",
@@ -183,26 +185,30 @@ class Registry:
             spark, f"{root}/MODELS_INFO", empty_schema=_POINTER_SCHEMA
         )
 
+    @classmethod
+    def copy_of(cls, catalog: Catalog, root: str) -> "Registry":
+        """A registry that starts with a copy of existing tables, unless one is already there."""
+        registry = cls(catalog.versions.sparkSession, root)
+        if not registry._pointers.exists():
+            copies = [
+                lambda: registry._terms.replace(catalog.terms),
+                lambda: registry._versions.replace(catalog.versions),
+            ]
+            concurrently(registry.spark, copies)
+            registry._pointers.replace(catalog.pointers)
+        return registry
+
     def catalog(self) -> Catalog:
         """The tables as they are now."""
         return Catalog(self._versions.read(), self._terms.read(), self._pointers.read())
 
-    def start_from(self, catalog: Catalog) -> None:
-        """Fill a new registry with a copy of existing tables. One already in use is left alone."""
-        if self._versions.exists():
-            return
-        copies = [
-            lambda: self._terms.replace(catalog.terms),
-            lambda: self._pointers.replace(catalog.pointers),
-        ]
-        concurrently(self.spark, copies)
-        self._versions.replace(catalog.versions)
-
     def holds(self, version: Version) -> bool:
         """Whether the catalog has the version's id."""
         return not self._versions.read().where(F.col("model_id") == version.model_id).isEmpty()
 
-    def register(self, version: Version, model: Classifier | LogisticModel, description: str) -> None:
+    def register(
+        self, version: Version, model: Classifier | LogisticModel, description: str
+    ) -> None:
         """Save a model and append its catalog row, unless the catalog already has its id."""
         if self.holds(version):
             return
@@ -214,7 +220,7 @@ class Registry:
             model.save(self.spark, artifact_path)
         if logistic and logistic.weights:
             terms = [(version.model_id, name, weight) for name, weight in logistic.weights.items()]
-            self._terms.add(self._few_rows(terms, _TERM_SCHEMA), attempt)
+            self._terms.add(small_table(self.spark, terms, _TERM_SCHEMA), attempt)
         row = (
             version.model_id,
             version.model_name,
@@ -224,13 +230,14 @@ class Registry:
             logistic and logistic.intercept,
             artifact_path,
         )
-        self._versions.add(self._few_rows([row], _VERSION_SCHEMA), version.model_id)
+        self._versions.add(small_table(self.spark, [row], _VERSION_SCHEMA), version.model_id)
 
     def publish(self, version: Version, keep_other_names: bool = False) -> None:
         """Point a registered version's name at it. By default that becomes the only pointer."""
         if not self.holds(version):
             raise ModelNotFoundError(f"register {version.model_id!r} before publishing it")
-        pointers = self._few_rows([(version.model_name, version.model_id)], _POINTER_SCHEMA)
+        pointer = (version.model_name, version.model_id)
+        pointers = small_table(self.spark, [pointer], _POINTER_SCHEMA)
         if keep_other_names:
             others = self._pointers.read().where(F.col("model_name") != version.model_name)
             pointers = materialize(pointers.unionByName(others))
@@ -241,7 +248,3 @@ class Registry:
         changes = materialize(self.catalog().pointers_to_newest())
         self._pointers.replace(changes.select("model_name", "latest_model_id"))
         return self._pointers.read().join(changes.drop("latest_model_id"), "model_name")
-
-    def _few_rows(self, rows: list[tuple], schema: str) -> DataFrame:
-        """One model's rows, which make a single small file."""
-        return small_table(self.spark, rows, schema).coalesce(1)

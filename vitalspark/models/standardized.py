@@ -38,12 +38,12 @@ class _RidgeProblem:
         """The intercept and weights at the optimum, using only the named inputs."""
         slots = {name: slot for slot, name in enumerate(self.training.layout.names)}
         chosen = F.lit([slots[name] for name in names])
-        inputs = F.transform(chosen, lambda slot: F.col("inputs")[slot])
+        vector = array_to_vector(F.transform(chosen, lambda slot: F.col("inputs")[slot]))
         # Spark's penalty is half of regParam times the squared weights.
         learner = LogisticRegression(
             regParam=2 * self.penalty, standardization=False, tol=1e-7, maxIter=1000
         )
-        model = learner.fit(self.training.rows.select("label", array_to_vector(inputs).alias("features")))
+        model = learner.fit(self.training.rows.select("label", vector.alias("features")))
         return model.intercept, dict(zip(names, model.coefficients.toArray().tolist(), strict=True))
 
 
@@ -65,7 +65,9 @@ def logistic_weights(examples: Examples, penalty: float = WEIGHT_PENALTY) -> Dat
     return small_table(examples.rows.sparkSession, rows, "input_name string, weight double")
 
 
-def eliminate_inputs(examples: Examples, keep: int = 10, penalty: float = WEIGHT_PENALTY) -> DataFrame:
+def eliminate_inputs(
+    examples: Examples, keep: int = 10, penalty: float = WEIGHT_PENALTY
+) -> DataFrame:
     """Refit on the stronger half of the inputs until ``keep`` remain; one row per fit and input."""
     rows = []
     with _ridge_problem(examples, penalty) as problem:

@@ -19,7 +19,7 @@ from vitalspark.runtime import collect_bounded, scratch_folder, small_table
 
 BOOSTING = {"maxIter": 25, "maxDepth": 3, "stepSize": 0.3, "minInstancesPerNode": 20}
 
-_NODE_SCHEMA = "node_id int, input_name string, threshold double, row_count bigint, positives bigint"
+_NODE_SCHEMA = "node_id int, input_name string, threshold double, row_count long, positives long"
 
 
 def tree_rules(examples: Examples, depth: int = 5, leaf_rows: int = 20) -> DataFrame:
@@ -33,7 +33,8 @@ def tree_rules(examples: Examples, depth: int = 5, leaf_rows: int = 20) -> DataF
     with training_set(examples.with_column("inputs", rounded)) as training:
         counts = training.counts
         if not counts.has_both:
-            return small_table(spark, [(1, None, None, counts.total, counts.positives)], _NODE_SCHEMA)
+            root = (1, None, None, counts.total, counts.positives)
+            return small_table(spark, [root], _NODE_SCHEMA)
         settings = {"maxDepth": depth, "minInstancesPerNode": leaf_rows}
         tree = training.fit(Candidate(TREE, settings))
     # PySpark exposes a tree's nodes only through the table that it saves.

@@ -6,10 +6,11 @@ from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from itertools import product
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
-from vitalspark.functions.values import FILL_VALUES, filled
+from vitalspark.functions.values import FILL_VALUES
 from vitalspark.operators.ordering import running_totals
 from vitalspark.operators.patients import (
     PatientSummary,
@@ -73,9 +74,10 @@ class Feature:
         digest = hashlib.sha256(self.code.encode()).hexdigest()
         return f"{self.statistic}_{readable:.24}__{digest:.12}"
 
-    def attach(self, value: Column) -> Column:
-        """Make a value this feature's column. The exact name travels in the column's metadata."""
-        return value.alias(self.column, metadata={_NAME_KEY: self.name})
+    @property
+    def field(self) -> StructField:
+        """The feature in a schema. Its exact name travels in the metadata, also through Parquet."""
+        return StructField(self.column, DoubleType(), metadata={_NAME_KEY: self.name})
 
 
 def panel_features(codes: Iterable[str]) -> list[Feature]:
@@ -136,17 +138,17 @@ def discover_features(statistics: DataFrame, keep_leaking: bool = False) -> list
 def pivot_statistics(statistics: DataFrame, features: Sequence[Feature]) -> DataFrame:
     """One row per measured patient and one column per feature, null where they lack it.
 
-    Other codes give no column, but a patient who has only those still gets a row.
+    Other codes give no column, but a patient who has only those still gets a row. The narrow rows
+    are brought together first, because a pivot on its own would shuffle wide, nearly empty ones.
     """
     measured = statistics.where(is_measured())
     codes = sorted({feature.code for feature in features})
     if not codes:
         return measured.select(PATIENT).distinct()
-    wide = measured.groupBy(PATIENT).pivot(CODE, codes).agg(*map(F.max, STATISTICS.values()))
+    by_code = measured.repartition(PATIENT).groupBy(PATIENT).pivot(CODE, codes)
     columns = [Feature(statistic, code).column for code, statistic in product(codes, STATISTICS)]
-    return wide.toDF(PATIENT, *columns).select(
-        PATIENT, *(feature.attach(F.col(feature.column)) for feature in features)
-    )
+    wide = by_code.agg(*map(F.max, STATISTICS.values())).toDF(PATIENT, *columns)
+    return wide.to(StructType([measured.schema[PATIENT], *(feature.field for feature in features)]))
 
 
 def join_features(summary: PatientSummary, features: Sequence[Feature] | None = None) -> DataFrame:
@@ -167,17 +169,13 @@ def join_features(summary: PatientSummary, features: Sequence[Feature] | None =
 
 def fill_zero(table: DataFrame, keep_unknown_labels: bool = False) -> DataFrame:
     """Replace missing features, ages and labels by 0, and missing genders by '0'."""
-    zero = F.lit(0.0)
-    fills = {name: filled(name).alias(name) for name in FILL_VALUES}
-    if keep_unknown_labels:
-        del fills[LABEL]
-    for feature in features_of(table):
-        fills[feature.column] = feature.attach(F.coalesce(feature.column, zero))
-    return table.select(*(fills.get(name, name) for name in table.columns))
+    untouched = (PATIENT, LABEL) if keep_unknown_labels else (PATIENT,)
+    fills = {name: FILL_VALUES.get(name, 0) for name in table.columns if name not in untouched}
+    return table.fillna(fills).to(table.schema)
 
 
 def feature_table(summary: PatientSummary, features: Sequence[Feature] | None = None) -> DataFrame:
-    """Patient, label (if the summary has it), age, gender and the features, with nothing missing."""
+    """Patient, label (if the summary has it), age, gender and the zero-filled features."""
     return fill_zero(join_features(summary, features))
 
 

@@ -10,6 +10,17 @@ ROWS_PER_PIECE = 1_000_000
 MAX_HOT_KEYS = 10_000
 
 
+def fits_broadcast(table: DataFrame, limit: int = BROADCAST_BYTES) -> bool:
+    """Whether a table measures at most ``limit`` bytes as JSON, so that long texts count too."""
+    (size,) = table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()
+    return (size or 0) <= limit
+
+
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """Mark a table for broadcast if it is small, which Spark would see only after a shuffle."""
+    return F.broadcast(table) if fits_broadcast(table) else table
+
+
 def join_lookup(
     rows: DataFrame,
     lookup: DataFrame,
@@ -19,12 +30,10 @@ def join_lookup(
 ) -> DataFrame:
     """An inner, left, semi or anti join that no hot key slows down.
 
-    The lookup is measured. A small one is broadcast, so the rows are not shuffled at all; beyond
-    ``broadcast_bytes`` the join is salted.
+    A small lookup is broadcast, so the rows are not shuffled at all; a larger one is salted.
     """
     lookup = materialize(lookup)
-    (size,) = lookup.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()
-    if (size or 0) <= broadcast_bytes:
+    if fits_broadcast(lookup, broadcast_bytes):
         return rows.join(F.broadcast(lookup), key, how)
     return salted_join(rows, lookup, key, how)
 

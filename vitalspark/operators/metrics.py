@@ -77,7 +77,7 @@ def metrics_for_each(groups: DataFrame, judged: DataFrame, key: str) -> DataFram
 
 
 def compare_scorers(judged: DataFrame, scorers: Sequence[str]) -> DataFrame:
-    """Confusion counts, ratios and ROC area for each of several risk columns, named in ``scorer``."""
+    """Confusion counts, ratios and ROC area of several risk columns, named in ``scorer``."""
     names = small_table(judged.sparkSession, [(name,) for name in scorers], "scorer string")
     risks = F.map_from_arrays(F.lit(list(scorers)), F.array(*scorers).cast("array<double>"))
     stacked = judged.select("outcome", F.explode(risks).alias("scorer", "risk"))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vitalspark.functions.values import filled, is_usable
-from vitalspark.operators.statistics import code_statistics
+from vitalspark.operators.statistics import code_statistics, is_measured
 from vitalspark.runtime import concurrently, materialize
 from vitalspark.schema import (
     AGE,
@@ -43,19 +43,14 @@ class PatientSummary:
         fills = {name: filled(name) for name in (AGE, GENDER)}
         return PatientSummary(self.statistics, self.details.withColumns(fills))
 
-    def only(self, patients: DataFrame) -> "PatientSummary":
-        """The summary of the given patients."""
-        return self._filtered(patients, "left_semi")
+    def measured_details(self) -> DataFrame:
+        """The details of the patients who have a usable row."""
+        return self.details.join(self.statistics.where(is_measured()), PATIENT, "left_semi")
 
     def without(self, patients: DataFrame) -> "PatientSummary":
         """The summary of everyone but the given patients."""
-        return self._filtered(patients, "left_anti")
-
-    def _filtered(self, patients: DataFrame, how: str) -> "PatientSummary":
-        keys = patients.select(PATIENT)
-        return PatientSummary(
-            self.statistics.join(keys, PATIENT, how), self.details.join(keys, PATIENT, how)
-        )
+        tables = (self.statistics, self.details)
+        return PatientSummary(*(table.join(patients, PATIENT, "left_anti") for table in tables))
 
 
 def summarize(observations: DataFrame, labelled: bool = True) -> PatientSummary:

@@ -40,11 +40,11 @@ def code_statistics(observations: DataFrame, by: Sequence[str] = ()) -> DataFram
 
 
 def merge_statistics(earlier: DataFrame, added: DataFrame) -> DataFrame:
-    """The statistics of every pair in ``added``, over its earlier and its added values together."""
+    """The statistics that one computation over the values of both tables would give."""
     old, new = F.col("old"), F.col("new")
     packed = F.struct(*STATISTIC_COLUMNS)
     pairs = added.select(*PAIR, packed.alias("new")).join(
-        earlier.select(*PAIR, packed.alias("old")), PAIR, "left"
+        earlier.select(*PAIR, packed.alias("old")), PAIR, "full"
     )
     count = old.value_count + new.value_count
     gap = new.obs_mean - old.obs_mean
@@ -60,7 +60,9 @@ def merge_statistics(earlier: DataFrame, added: DataFrame) -> DataFrame:
         (old.obs_mean + gap * F.try_divide(new.value_count, count)).alias("obs_mean"),
         F.sqrt(F.try_divide(squares, count - 1)).alias("obs_std"),
     )
-    merged = F.when(old.obs_mean.isNull(), new).when(new.obs_mean.isNull(), old).otherwise(both)
+    merged = (
+        F.when(gap.isNotNull(), both).when(old.value_count > 0, old).otherwise(F.coalesce(new, old))
+    )
     return pairs.select(*PAIR, merged.alias("merged")).select(*PAIR, "merged.*")
 
 
@@ -72,11 +74,8 @@ def accumulate_statistics(periods: DataFrame, period: str) -> DataFrame:
     in_order = Window.partitionBy(*PAIR).orderBy(period)
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     count, mean, total = F.col("value_count"), F.col("obs_mean"), F.col("count_so_far")
-    running = periods.withColumns(
-        {
-            "count_so_far": F.sum(count).over(so_far),
-            "mean_so_far": F.try_divide(F.sum(count * mean).over(so_far), F.sum(count).over(so_far)),
-        }
+    running = periods.withColumn("count_so_far", F.sum(count).over(so_far)).withColumn(
+        "mean_so_far", F.try_divide(F.sum(count * mean).over(so_far), total)
     )
     gap = F.coalesce(mean - F.lag("mean_so_far").over(in_order), F.lit(0.0))
     squares = squares_within(count, F.col("obs_std")) + squares_between(total - count, count, gap)

@@ -64,7 +64,8 @@ def parse_uploads(lines: DataFrame, uploads: DataFrame | None = None) -> DataFra
 def _layouts(lines: DataFrame) -> DataFrame:
     """Each header's width and where each needed column first stands; null if it is unreadable."""
     places = {name: F.array_position("names", name.upper()) for name in NEEDED_TYPES}
-    layout = F.struct(F.size("names").alias("width"), *(at.alias(name) for name, at in places.items()))
+    width = F.size("names").alias("width")
+    layout = F.struct(width, *(place.alias(name) for name, place in places.items()))
     complete = F.least(*(places[name] for name in SCORING_COLUMNS)) > 0
     readable = csv_fields.is_well_quoted(F.col("line_text"), F.col("fields")) & complete
     return (

@@ -45,7 +45,8 @@ def subgroup_performance(spark: SparkSession, data_dir: str) -> DataFrame:
 def catalog_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored version, judged on the same patients."""
     data = DataFolder(spark, data_dir)
-    return accuracy.by_version(data.inference(), data.read("outcome_reports"), Catalog.in_folder(data))
+    catalog = Catalog.in_folder(data)
+    return accuracy.by_version(data.inference(), data.read("outcome_reports"), catalog)
 
 
 def early_warning_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,14 +14,16 @@ def high_risk_worklist(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each town's twenty highest-risk patients among those predicted to return."""
     data = DataFolder(spark, data_dir)
     observations = data.inference()
-    return care.worklist(Catalog.in_folder(data).published().risks(observations), observations)
+    risks = Catalog.in_folder(data).published().risks(observations)
+    return care.worklist(risks, observations)
 
 
 def expected_readmissions(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many scored patients are expected back, by town and condition."""
     data = DataFolder(spark, data_dir)
     observations = data.inference()
-    return care.expected_returns(Catalog.in_folder(data).published().risks(observations), observations)
+    risks = Catalog.in_folder(data).published().risks(observations)
+    return care.expected_returns(risks, observations)
 
 
 def prediction_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,7 +40,7 @@ def daily_risk_trajectory(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def model_swap_impact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The patients whose alert would change under the newest unpublished version, if there is one."""
+    """The patients whose alert would change under the newest unpublished version, if any."""
     data = DataFolder(spark, data_dir)
     catalog = Catalog.in_folder(data)
     published = catalog.published()

@@ -64,9 +64,11 @@ def patient_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return feature_table(_training_summary(spark, data_dir))
 
 
-def training_feature_table(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
-    """Replace the wide feature table stored at ``path``, and read it back cell by cell."""
-    table = StoredTable(spark, path or scratch_folder(spark, "features"))
+def training_feature_table(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Replace the wide feature table stored at ``output``, and read it back cell by cell."""
+    table = StoredTable(spark, output or scratch_folder(spark, "features"))
     table.replace(patient_features(spark, data_dir))
     return feature_cells(table.read(), ROW_COLUMNS).drop("feature_no")
 
@@ -92,10 +94,11 @@ def aligned_scoring_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return feature_cells(wide, [PATIENT]).fillna(0, "feature_value")
 
 
-def encoded_model_input(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
-    """Store label and numeric inputs, without the patient, at ``path``, and describe each input."""
-    dataset = StoredTable(spark, path or scratch_folder(spark, "examples"))
-    dataset.replace(encode_examples(_training_summary(spark, data_dir)).rows.select("label", "inputs"))
+def encoded_model_input(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Store label and numeric inputs, without the patient, and describe each input."""
+    dataset = StoredTable(spark, output or scratch_folder(spark, "examples"))
+    examples = encode_examples(_training_summary(spark, data_dir))
+    dataset.replace(examples.rows.select("label", "inputs"))
     return describe_inputs(dataset.read())
 
 

@@ -12,7 +12,7 @@ from vitalspark.models.registry import Catalog
 from vitalspark.operators.features import feature_cells
 from vitalspark.operators.feed import deliveries
 from vitalspark.operators.outcomes import ADDED, RELABELLED, label_history
-from vitalspark.operators.statistics import PAIR, code_statistics
+from vitalspark.operators.statistics import PAIR
 from vitalspark.runtime import materialize, scratch_folder
 from vitalspark.schema import LABEL, PATIENT, ROW_COLUMNS, SCORING_COLUMNS, TRAINING_COLUMNS, VALUE
 from vitalspark.sources.inputs import INFERENCE, TRAINING, DataFolder
@@ -25,7 +25,7 @@ def upload_replace_merge(
     output: str | None = None,
     second_run: datetime = datetime(2025, 2, 1),
 ) -> DataFrame:
-    """Mirror the buckets in two scheduled runs, the first taking the notices before ``second_run``."""
+    """Mirror the buckets in two runs, the first taking the notices before ``second_run``."""
     data = DataFolder(spark, data_dir)
     notices, lines = data.read("upload_events"), data.read("upload_lines")
     mirror = BucketMirror(spark, output or scratch_folder(spark, "uploads"))
@@ -44,11 +44,11 @@ def incremental_statistics_merge(
     """Store the extract's statistics, then merge the training feed into them in two batches."""
     data = DataFolder(spark, data_dir)
     store = StatisticsStore(spark, output or scratch_folder(spark, "statistics"))
-    store.merge(code_statistics(data.training()), "extract")
+    store.merge(data.training(), "extract")
     delivered = deliveries(data.read("observation_feed"), TRAINING, ["loaded_at", *PAIR, VALUE])
     early = F.col("loaded_at") < wall_time(second_batch)
-    store.merge(code_statistics(delivered.where(early)), f"before {second_batch}")
-    store.merge(code_statistics(delivered.where(~early)), f"since {second_batch}")
+    store.merge(materialize(delivered.where(early)), f"before {second_batch}")
+    store.merge(materialize(delivered.where(~early)), f"since {second_batch}")
     return store.read()
 
 

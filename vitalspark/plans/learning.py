@@ -18,7 +18,9 @@ def _examples(spark: SparkSession, data_dir: str) -> Examples:
     return prepare_examples(summarize(DataFolder(spark, data_dir).training()))
 
 
-def _saved_and_loaded(spark: SparkSession, classifier: Classifier, folder: str | None) -> Classifier:
+def _saved_and_loaded(
+    spark: SparkSession, classifier: Classifier, folder: str | None
+) -> Classifier:
     folder = folder or scratch_folder(spark, "model")
     classifier.save(spark, folder)
     return Classifier.load(spark, folder)

@@ -93,7 +93,8 @@ HAVING 1000 * count(*) >= (SELECT count(patient_num) FROM train_observations)
 FEATURE_DRIFT = f"""
 WITH train AS {shared.feature_values("train_observations")},
 infer AS {shared.feature_values("infer_observations")},
-features AS (SELECT DISTINCT feature_name FROM (FROM train UNION ALL FROM infer) WHERE NOT excluded),
+features AS (
+    SELECT DISTINCT feature_name FROM (FROM train UNION ALL FROM infer) WHERE NOT excluded),
 train_side AS (
     SELECT feature_name, count(feature_value) AS patients, avg(coalesce(feature_value, 0)) AS mean,
         stddev_samp(coalesce(feature_value, 0)) AS deviation
@@ -109,7 +110,8 @@ SELECT feature_name,
     coalesce(t.patients, 0) AS train_patients, coalesce(i.patients, 0) AS infer_patients,
     t.mean AS train_mean, i.mean AS infer_mean,
     if(t.deviation >= 1e-9, (i.mean - t.mean) / t.deviation, NULL) AS mean_shift
-FROM features LEFT JOIN train_side t USING (feature_name) LEFT JOIN infer_side i USING (feature_name)
+FROM features LEFT JOIN train_side t USING (feature_name)
+LEFT JOIN infer_side i USING (feature_name)
 """
 
 MEASUREMENT_DRIFT = f"""

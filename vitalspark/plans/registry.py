@@ -19,7 +19,10 @@ def resolve_latest_models(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def publish_baseline_model(
-    spark: SparkSession, data_dir: str, output: str | None = None, version: Version = BASELINE_VERSION
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    version: Version = BASELINE_VERSION,
 ) -> DataFrame:
     """Register and publish the majority baseline, and list the catalog afterwards."""
     data = DataFolder(spark, data_dir)
@@ -42,6 +45,4 @@ def publish_pointers_by_name(
 
 
 def _copy_of_catalog(data: DataFolder, output: str | None) -> Registry:
-    registry = Registry(data.spark, output or scratch_folder(data.spark, "registry"))
-    registry.start_from(Catalog.in_folder(data))
-    return registry
+    return Registry.copy_of(Catalog.in_folder(data), output or scratch_folder(data.spark, "models"))

@@ -17,7 +17,8 @@ SELECT *, model_id = 'model.baseline' AS published FROM (
     UNION ALL
     SELECT 'model.baseline', 'Readmission', 'Readmission Model 0601_08:30:00_UTC',
         TIMESTAMP '2025-06-01 08:30:00',
-        ln((count(*) FILTER (readmission_flg = 1) + 1) / (count(*) FILTER (readmission_flg <> 1) + 1))
+        ln((count(*) FILTER (readmission_flg = 1) + 1)
+            / (count(*) FILTER (readmission_flg <> 1) + 1))
     FROM {shared.feature_rows("train_observations")}
     HAVING 'model.baseline' NOT IN (SELECT model_id FROM model_catalog))
 """

@@ -13,7 +13,8 @@ from vitalspark.sources.inputs import INFERENCE, DataFolder
 def scoring_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Score the inference extract and replace the results table."""
     data, output = DataFolder(spark, data_dir), output or scratch_folder(spark, "scoring")
-    return run_scoring(spark, data.path("infer_observations"), output, catalog=Catalog.in_folder(data))
+    source = data.path("infer_observations")
+    return run_scoring(spark, source, output, catalog=Catalog.in_folder(data))
 
 
 def scoring_job_from_uploads(
@@ -22,14 +23,16 @@ def scoring_job_from_uploads(
     """Score the CSV files now in the inference bucket and replace the results table."""
     data, output = DataFolder(spark, data_dir), output or scratch_folder(spark, "scoring")
     model = Catalog.in_folder(data).published()
-    records = ingest_bucket(
-        data.read("upload_events"), data.read("upload_lines"), INFERENCE, f"{output}/scoring_records"
-    )
+    notices, lines = data.read("upload_events"), data.read("upload_lines")
+    records = ingest_bucket(notices, lines, INFERENCE, f"{output}/scoring_records")
     return score(records.accepted, model, output)
 
 
 def hosted_endpoint_scoring(
-    spark: SparkSession, data_dir: str, output: str | None = None, service: Service = embedded_service
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    service: Service = embedded_service,
 ) -> DataFrame:
     """Score the inference extract by sending JSON payloads to a service deployed for this run."""
     data = DataFolder(spark, data_dir)

@@ -82,7 +82,8 @@ CURRENT_ROWS = f"""(
 
 def delivered(dataset: str) -> str:
     """Each row of the feed for one dataset, once."""
-    return f"(SELECT DISTINCT ON (feed_id) * FROM observation_feed WHERE dataset_name = '{dataset}')"
+    return f"""(
+        SELECT DISTINCT ON (feed_id) * FROM observation_feed WHERE dataset_name = '{dataset}')"""
 
 
 def with_feed(extract: str, dataset: str) -> str:

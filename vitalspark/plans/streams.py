@@ -1,4 +1,7 @@
-"""Each streaming job run to the end of a replayed input table."""
+"""Each streaming job run to the end of a replayed input table.
+
+Given the ``output`` folder of a run that was stopped, a query carries on where that one left off.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,58 +15,78 @@ from vitalspark.streaming.runner import replay
 from vitalspark.streaming.uploads import mirror_buckets
 
 
-def _stream(data: DataFolder, table: str) -> DataFrame:
-    return replay(data.spark, data.path(table))
+def _replayed(data: DataFolder, table: str, output: str | None) -> tuple[DataFrame, str]:
+    output = output or scratch_folder(data.spark, "stream")
+    return replay(data.spark, data.path(table), f"{output}/replay"), output
 
 
-def stream_append_training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_append_training_rows(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """The table of delivered training rows, each appended exactly once."""
-    delivered = _stream(DataFolder(spark, data_dir), "observation_feed")
-    return feed.append_training_rows(delivered, scratch_folder(spark, "stream")).result()
+    delivered, output = _replayed(DataFolder(spark, data_dir), "observation_feed", output)
+    return feed.append_training_rows(delivered, output).result()
 
 
-def stream_patient_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_patient_statistics(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Each patient's statistics per code, kept current as measurements arrive."""
-    delivered = _stream(DataFolder(spark, data_dir), "observation_feed")
-    return feed.track_statistics(delivered, scratch_folder(spark, "stream")).result()
+    delivered, output = _replayed(DataFolder(spark, data_dir), "observation_feed", output)
+    return feed.track_statistics(delivered, output).result()
 
 
-def stream_daily_code_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_daily_code_monitor(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Volume, usable rows, late rows and mean value of the feed per day and code."""
-    delivered = _stream(DataFolder(spark, data_dir), "observation_feed")
-    return feed.monitor_codes(delivered, scratch_folder(spark, "stream")).result()
+    delivered, output = _replayed(DataFolder(spark, data_dir), "observation_feed", output)
+    return feed.monitor_codes(delivered, output).result()
 
 
-def stream_patient_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_patient_scoring(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """The results table, with patients rescored whenever new measurements arrive."""
     data = DataFolder(spark, data_dir)
-    model, delivered = Catalog.in_folder(data).published(), _stream(data, "observation_feed")
-    return feed.rescore_patients(delivered, model, scratch_folder(spark, "stream")).result()
+    model = Catalog.in_folder(data).published()
+    delivered, output = _replayed(data, "observation_feed", output)
+    return feed.rescore_patients(delivered, model, output).result()
 
 
-def stream_upload_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_upload_ingest(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """What is stored for each object after loading CSV extracts as their notices arrive."""
-    data, folder = DataFolder(spark, data_dir), scratch_folder(spark, "stream")
-    notices = _stream(data, "upload_events")
-    return mirror_buckets(notices, lambda: data.read("upload_lines"), folder).result()
+    data = DataFolder(spark, data_dir)
+    notices, output = _replayed(data, "upload_events", output)
+    return mirror_buckets(notices, lambda: data.read("upload_lines"), output).result()
 
 
-def stream_outcome_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_outcome_monitor(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """The published model's hits and misses per week, as reports and corrections arrive."""
-    data, folder = DataFolder(spark, data_dir), scratch_folder(spark, "stream")
+    data = DataFolder(spark, data_dir)
     risks = Catalog.in_folder(data).published().risks(data.inference())
-    return monitor_outcomes(_stream(data, "outcome_reports"), risks, folder).result()
+    reports, output = _replayed(data, "outcome_reports", output)
+    return monitor_outcomes(reports, risks, output).result()
 
 
-def stream_retrain_on_upload(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_retrain_on_upload(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Retrain whenever the training bucket changes, and score its rows with the last model."""
-    data, folder = DataFolder(spark, data_dir), scratch_folder(spark, "stream")
-    notices, registry = _stream(data, "upload_events"), Registry(spark, folder)
-    return retrain_on_upload(notices, lambda: data.read("upload_lines"), registry, folder).result()
+    data = DataFolder(spark, data_dir)
+    notices, output = _replayed(data, "upload_events", output)
+    registry = Registry(spark, output)
+    return retrain_on_upload(notices, lambda: data.read("upload_lines"), registry, output).result()
 
 
-def stream_retrain_on_append(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_retrain_on_append(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Retrain whenever training rows are delivered, and score all rows with the last model."""
-    data, folder = DataFolder(spark, data_dir), scratch_folder(spark, "stream")
-    delivered, registry = _stream(data, "observation_feed"), Registry(spark, folder)
-    return retrain_on_append(delivered, data.training(), registry, folder).result()
+    data = DataFolder(spark, data_dir)
+    delivered, output = _replayed(data, "observation_feed", output)
+    return retrain_on_append(delivered, data.training(), Registry(spark, output), output).result()

@@ -8,7 +8,8 @@ STREAM_APPEND_TRAINING_ROWS = f"SELECT * EXCLUDE (dataset_name) FROM {shared.del
 STREAM_PATIENT_STATISTICS = """
 SELECT dataset_name, patient_num, observation_code, count(v) AS value_count, min(v) AS obs_min,
     max(v) AS obs_max, avg(v) AS obs_mean, stddev_samp(v) AS obs_std
-FROM (SELECT DISTINCT ON (feed_id) *, if(isfinite(obsv_value_numeric), obsv_value_numeric, NULL) AS v
+FROM (SELECT DISTINCT ON (feed_id) *,
+          if(isfinite(obsv_value_numeric), obsv_value_numeric, NULL) AS v
       FROM observation_feed)
 WHERE patient_num IS NOT NULL AND observation_code IS NOT NULL
 GROUP BY ALL

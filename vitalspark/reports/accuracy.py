@@ -15,7 +15,7 @@ from vitalspark.operators.metrics import metrics_for_each, risk_histogram, risk_
 from vitalspark.operators.ordering import ranked, running_totals
 from vitalspark.operators.outcomes import with_outcomes
 from vitalspark.operators.patients import summarize
-from vitalspark.runtime import small_table
+from vitalspark.runtime import materialize, small_table
 from vitalspark.schema import GENDER, PATIENT
 
 _ALERT_COUNTS = ("patients", "readmitted", "flagged", "true_positives")
@@ -62,11 +62,12 @@ def decile_calibration(judged: DataFrame) -> DataFrame:
 def by_subgroup(judged: DataFrame, observations: DataFrame) -> DataFrame:
     """Accuracy per gender, condition and age band. A patient is in every group their rows name."""
     dimensions = [GENDER, "condition_name", "age_band"]
-    recorded = observations.withColumn("age_band", age_band()).select(PATIENT, *dimensions).distinct()
+    banded = observations.withColumn("age_band", age_band())
+    recorded = banded.select(PATIENT, *dimensions).distinct()
     values = F.array(*(F.col(name).cast("string") for name in dimensions))
-    groups = F.explode(F.map_from_arrays(F.lit(dimensions), values)).alias("dimension", "group_value")
-    members = recorded.join(judged, PATIENT).select(PATIENT, "risk", "outcome", groups).distinct()
     key = ["dimension", "group_value"]
+    groups = F.explode(F.map_from_arrays(F.lit(dimensions), values)).alias(*key)
+    members = recorded.join(judged, PATIENT).select(PATIENT, "risk", "outcome", groups).distinct()
     return risk_metrics(members, key).select(*key, *_ALERT_COUNTS, "mean_risk", "roc_area")
 
 
@@ -88,7 +89,11 @@ def by_horizon(
 
 def by_version(observations: DataFrame, reports: DataFrame, catalog: Catalog) -> DataFrame:
     """The accuracy of every logistic version in the catalog, on the same patients."""
-    summary = summarize(observations, labelled=False)
-    judged = with_outcomes(catalog_risks(summary, catalog.versions, catalog.terms), reports)
-    metrics = metrics_for_each(catalog.versions, judged, "model_id")
-    return metrics.select("model_id", "model_name", "patients", "accuracy", "brier_score", "roc_area")
+    logistic = catalog.versions.where(F.col("intercept").isNotNull())
+    # Every patient is grouped with every version, and a number is far cheaper for that than an id.
+    versions = materialize(logistic.withColumn("model_no", F.monotonically_increasing_id()))
+    terms = catalog.terms.join(versions, "model_id")
+    risks = catalog_risks(summarize(observations, labelled=False).materialized(), versions, terms)
+    metrics = metrics_for_each(versions, with_outcomes(risks, reports), "model_no")
+    measures = ["patients", "accuracy", "brier_score", "roc_area"]
+    return metrics.select("model_id", "model_name", *measures)

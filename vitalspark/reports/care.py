@@ -16,7 +16,9 @@ def worklist(risks: DataFrame, observations: DataFrame, per_town: int = 20) -> D
     details = latest_details(observations, ["residence", "patient_name", "condition_name"])
     flagged = risks.where(is_flagged()).join(details, PATIENT)
     listed = top_per_group(flagged, ["residence"], [F.desc("risk"), PATIENT], per_town, "risk_rank")
-    return listed.select(PATIENT, "residence", "risk_rank", "patient_name", "condition_name", "risk")
+    return listed.select(
+        PATIENT, "residence", "risk_rank", "patient_name", "condition_name", "risk"
+    )
 
 
 def expected_returns(risks: DataFrame, observations: DataFrame) -> DataFrame:
@@ -44,7 +46,8 @@ def changed_alerts(
     observations: DataFrame, published: LogisticModel, challenger: LogisticModel
 ) -> DataFrame:
     """The patients whom exactly one of two models flags."""
-    risks = compared_risks(observations, {"published_risk": published, "challenger_risk": challenger})
+    models = {"published_risk": published, "challenger_risk": challenger}
+    risks = compared_risks(observations, models)
     change = F.when(is_flagged("challenger_risk"), "newly_flagged").otherwise("no_longer_flagged")
     differing = risks.where(is_flagged("published_risk") != is_flagged("challenger_risk"))
     return differing.withColumn("change_kind", change)

@@ -30,6 +30,7 @@ def feature_shift(training: DataFrame, inference: DataFrame) -> DataFrame:
         having, train_size - having, F.try_divide("train_sum", having)
     )
     deviation = F.sqrt(F.try_divide(squares, F.lit(train_size - 1)))
+    shift = F.when(deviation >= NEGLIGIBLE, (infer_mean - train_mean) / deviation)
     presence = (
         F.when(having == 0, "inference_only")
         .when(F.col("infer_patients") == 0, "training_only")
@@ -45,7 +46,7 @@ def feature_shift(training: DataFrame, inference: DataFrame) -> DataFrame:
             "infer_patients",
             train_mean.alias("train_mean"),
             infer_mean.alias("infer_mean"),
-            F.when(deviation >= NEGLIGIBLE, (infer_mean - train_mean) / deviation).alias("mean_shift"),
+            shift.alias("mean_shift"),
         )
     )
 
@@ -79,7 +80,10 @@ def value_shift(training: DataFrame, inference: DataFrame) -> DataFrame:
         values(training, True)
         .union(values(inference, False))
         .groupBy(CODE, VALUE)
-        .agg(F.count_if("is_training").alias("train"), F.count_if(~F.col("is_training")).alias("infer"))
+        .agg(
+            F.count_if("is_training").alias("train"),
+            F.count_if(~F.col("is_training")).alias("infer"),
+        )
     )
     return (
         running_totals(counts, [VALUE], ["train", "infer"], group=[CODE])

@@ -4,7 +4,7 @@ from itertools import product
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.stat import Correlation
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vitalspark.functions.values import NEGLIGIBLE, age_band, is_positive
@@ -32,13 +32,8 @@ def rate_cube(observations: DataFrame) -> DataFrame:
         .agg(*(F.bool_or(flag).alias(name) for name, flag in flags.items()))
         .withColumns({name: F.bool_or(name).over(Window.partitionBy(PATIENT)) for name in flags})
     )
-    groups = [
-        F.struct(
-            F.lit(rolled_up).alias("rolled_up"),
-            *(F.when(F.lit(keep), F.col(name)).alias(name) for name, keep in zip(_CUBE_COLUMNS, kept)),
-        )
-        for rolled_up, kept in enumerate(product([True, False], repeat=len(_CUBE_COLUMNS)))
-    ]
+    subsets = product([True, False], repeat=len(_CUBE_COLUMNS))
+    groups = [_cube_group(rolled_up, kept) for rolled_up, kept in enumerate(subsets)]
     return (
         memberships.select(PATIENT, *flags, F.inline(F.array(*groups)))
         .distinct()
@@ -52,6 +47,13 @@ def rate_cube(observations: DataFrame) -> DataFrame:
     )
 
 
+def _cube_group(rolled_up: int, kept: tuple[bool, ...]) -> Column:
+    values = [
+        F.when(F.lit(keep), F.col(name)).alias(name) for name, keep in zip(_CUBE_COLUMNS, kept)
+    ]
+    return F.struct(F.lit(rolled_up).alias("rolled_up"), *values)
+
+
 def correlations(feature_table: DataFrame) -> DataFrame:
     """The Pearson correlation of every two of label, age and the features; null if one is constant.
 
@@ -59,15 +61,18 @@ def correlations(feature_table: DataFrame) -> DataFrame:
     """
     columns = {feature.name: feature.column for feature in features_of(feature_table)}
     columns = dict(sorted({**columns, AGE.upper(): AGE, LABEL.upper(): LABEL}.items()))
-    rows = materialize(feature_table.select(F.array(*columns.values()).cast("array<double>").alias("values")))
+    values = F.array(*columns.values()).cast("array<double>")
+    rows = materialize(feature_table.select(values.alias("values")))
     moments = array_moments(rows, "values", len(columns))
     varying = [deviation >= NEGLIGIBLE for _, deviation in moments]
     matrix = [[None] * len(columns)] * len(columns)
     if any(varying):
-        vectors = rows.select(array_to_vector(standardized(F.col("values"), moments)).alias("values"))
-        matrix = Correlation.corr(vectors, "values").first()[0].toArray().clip(-1, 1).tolist()
+        vector = array_to_vector(standardized(F.col("values"), moments))
+        (pearson,) = Correlation.corr(rows.select(vector.alias("vector")), "vector").first()
+        matrix = pearson.toArray().clip(-1, 1).tolist()
 
-    table = small_table(rows.sparkSession, zip(columns, matrix), "first_name string, row array<double>")
+    schema = "first_name string, row array<double>"
+    table = small_table(rows.sparkSession, zip(columns, matrix), schema)
     partners = F.explode(F.map_from_arrays(F.lit(list(columns)), "row"))
     return (
         table.select("first_name", partners.alias("second_name", "correlation"))

@@ -29,23 +29,22 @@ def code_importance(
     features from the patient a random number of places on. That is a true permutation, and one
     equi-join serves all codes and shuffles.
     """
-    codes = small_table(observations.sparkSession, enumerate(model.codes), f"slot int, {CODE} string")
+    spark = observations.sparkSession
+    codes = small_table(spark, enumerate(model.codes), f"slot int, {CODE} string")
     judged = with_outcomes(_logit_parts(observations, model, codes), reports)
     ring = materialize(ranked(judged, [F.xxhash64(PATIENT, F.lit(seed)), PATIENT]))
     actual = risk_metrics(ring.withColumn("risk", as_risk(sigmoid(F.col("logit")))))
     size, area = actual.select("patients", "roc_area").first()
 
     distances = random.Random(seed).choices(range(max(size, 1)), k=shuffles)
+    receivers = [(F.col("rank") + distance) % F.col("row_count") + 1 for distance in distances]
     donors = ring.select(
-        "rank",
-        "row_count",
-        F.col("parts").alias("donated"),
-        F.posexplode(F.lit(distances)).alias("shuffle", "distance"),
-    ).withColumn("rank", (F.col("rank") + F.col("distance")) % F.col("row_count") + 1)
+        F.col("parts").alias("donated"), F.posexplode(F.array(*receivers)).alias("shuffle", "rank")
+    )
     change = F.zeroifnull(F.col("donated")[F.col("slot")]) - F.zeroifnull("part")
     shuffled = (
         ring.join(donors, "rank")
-        .select("outcome", "logit", "shuffle", "donated", F.posexplode("parts").alias("slot", "part"))
+        .select("*", F.posexplode("parts").alias("slot", "part"))
         .withColumn("risk", as_risk(sigmoid(F.col("logit") + change)))
     )
     roc_area = F.lit(area).cast("double")

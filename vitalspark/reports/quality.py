@@ -27,7 +27,7 @@ def column_profile(extracts: Mapping[str, DataFrame]) -> DataFrame:
     """Rows, missing values and the exact number of other values in every column of each extract.
 
     Each row becomes one narrow cell per column, with a slot for each data type. That takes one
-    scan and shuffles only distinct values, where a distinct count per column would repeat whole rows.
+    scan and shuffles only distinct values, where distinct counts would repeat whole rows.
     """
     rows = stack_extracts(extracts)
     fields = [field for field in rows.schema if field.name != EXTRACT]
@@ -83,9 +83,10 @@ def code_coverage(extracts: Mapping[str, DataFrame]) -> DataFrame:
             F.count_if("has_zero").alias("zero_value_patients"),
         )
     )
-    sizes = rows.where(is_usable()).groupBy(EXTRACT).agg(F.count_distinct(PATIENT).alias("patients"))
-    filled_share = 1 - F.col("measured_patients") / F.col("patients")
-    return per_code.join(sizes, EXTRACT, "left").withColumn("filled_share", filled_share).drop("patients")
+    sizes = rows.where(is_usable()).groupBy(EXTRACT).agg(F.count_distinct(PATIENT).alias("size"))
+    filled_share = 1 - F.col("measured_patients") / F.col("size")
+    sized = per_code.join(sizes, EXTRACT, "left")
+    return sized.withColumn("filled_share", filled_share).drop("size")
 
 
 def conflicting_patients(observations: DataFrame) -> DataFrame:
@@ -158,13 +159,16 @@ def flooding_patients(observations: DataFrame, one_in: int = 1000) -> DataFrame:
 def value_quantiles(
     extracts: Mapping[str, DataFrame], percentiles: Sequence[int] = (1, 5, 25, 50, 75, 95, 99)
 ) -> DataFrame:
-    """Percentiles of each code's usable values, from mergeable sketches with a rank error of 0.01%."""
+    """Percentiles of each code's usable values, from sketches with a rank error of 0.01%."""
     shares = [percentile / 100 for percentile in percentiles]
     sketched = (
         stack_extracts(extracts)
         .where(is_usable())
         .groupBy(EXTRACT, CODE)
-        .agg(F.count("*").alias("value_count"), F.percentile_approx(VALUE, shares, 10_000).alias("values"))
+        .agg(
+            F.count("*").alias("value_count"),
+            F.percentile_approx(VALUE, shares, 10_000).alias("values"),
+        )
     )
     quantiles = F.explode(F.map_from_arrays(F.lit(list(percentiles)), "values"))
     return sketched.select("*", quantiles.alias("percentile_no", "quantile_value")).select(
@@ -183,7 +187,9 @@ def monthly_patient_counts(observations: DataFrame) -> DataFrame:
     return (
         observations.where(is_usable() & F.col("observed_at").isNotNull())
         .groupBy(month, CODE)
-        .agg(F.count("*").alias("row_count"), F.theta_sketch_agg(PATIENT, size_bits).alias("sketch"))
+        .agg(
+            F.count("*").alias("row_count"), F.theta_sketch_agg(PATIENT, size_bits).alias("sketch")
+        )
         .cube("month_start", CODE)
         .agg(
             F.sum("row_count").alias("row_count"),
@@ -194,12 +200,12 @@ def monthly_patient_counts(observations: DataFrame) -> DataFrame:
 
 def upload_validation(notices: DataFrame, lines: DataFrame) -> DataFrame:
     """For every upload, whether it is in force and how many of its records have each status."""
-    headers = lines.select("upload_id").distinct()
+    # A file without records is counted too, through a row that has no status.
+    files = lines.select("upload_id").distinct()
     statuses = parse_uploads(lines).select("upload_id", "status")
+    per_status = [F.count_if(F.col("status") == name).alias(f"{name}_lines") for name in STATUSES]
     counts = (
-        statuses.unionByName(headers, allowMissingColumns=True)
-        .groupBy("upload_id")
-        .agg(*(F.count_if(F.col("status") == status).alias(f"{status}_lines") for status in STATUSES))
+        statuses.unionByName(files, allowMissingColumns=True).groupBy("upload_id").agg(*per_status)
     )
     current = current_uploads(notices).select("upload_id", F.lit(True).alias("is_current"))
     announced = notices.select("upload_id", *OBJECT).distinct().join(current, "upload_id", "left")

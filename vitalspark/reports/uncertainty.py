@@ -60,7 +60,7 @@ def _risk_strata(judged: DataFrame) -> DataFrame:
 
 
 def _metrics(cells: np.ndarray, flagged: np.ndarray, ordered_within: np.ndarray) -> dict:
-    """The metrics of one or many sets of counts, given per stratum for positives, then negatives."""
+    """The metrics of one or many sets of counts: positives per stratum, then negatives."""
     positives, negatives = np.split(cells, 2, axis=-1)
     hits, clear = positives @ flagged, negatives @ (1 - flagged)
     ordered = (positives * (_below(negatives) + ordered_within * negatives)).sum(-1)

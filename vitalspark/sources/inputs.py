@@ -11,7 +11,9 @@ TRAINING = "training"
 INFERENCE = "inference"
 
 
-def read_observations(spark: SparkSession, location: str, file_format: str = "parquet") -> DataFrame:
+def read_observations(
+    spark: SparkSession, location: str, file_format: str = "parquet"
+) -> DataFrame:
     """Observations from 'csv' files, a catalog 'table', or files in any other Spark format."""
     if file_format == "csv":
         return read_extract(spark, location)
@@ -22,7 +24,7 @@ def read_observations(spark: SparkSession, location: str, file_format: str = "pa
 
 @dataclass(frozen=True)
 class DataFolder:
-    """A folder that holds each input table as a Parquet file or folder named ``<table>.parquet``."""
+    """A folder with each input table as a Parquet file or folder named ``<table>.parquet``."""
 
     spark: SparkSession
     root: str

@@ -7,7 +7,7 @@ a marker file names it. Nothing is changed in place or deleted. A table has one
 
 import hashlib
 import json
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -51,9 +51,9 @@ class StoredTable:
         """Whether the write with this batch name has been completed."""
         return any(self._markers(_digest(batch)))
 
-    def replace(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
+    def replace(self, rows: DataFrame, partition_by: Sequence[str] = (), **options: object) -> None:
         """Make these rows and columns the whole table. They may be derived from the table."""
-        self._write(rows, _WHOLE, partition_by)
+        self._write(rows, _WHOLE, partition_by, **options)
 
     def add(self, rows: DataFrame, batch: str) -> None:
         """Append or upsert rows, writing only those. A batch that is already held is skipped.
@@ -73,17 +73,33 @@ class StoredTable:
             if self.empty_schema is None:
                 raise StorageError(f"no table is stored at {self.path}")
             return small_table(self.spark, [], self.empty_schema)
-        schema = json.loads(files.read_text(self.spark, f"{self.path}/_markers/{markers[0]}"))
-        versions = [marker.partition(".")[0] for marker in markers]
-        rows = (
-            self.spark.read.schema(StructType.fromJson(schema).add(_VERSION, "long"))
-            .option("basePath", self.path)
-            .parquet(*(f"{self.path}/{_VERSION}={version}" for version in versions))
-        )
-        if self.key and len(versions) > 1:
-            rows = self._without_replaced(rows, oldest=int(versions[-1]))
+        rows = self._scan(markers)
+        if self.key and len(markers) > 1:
+            rows = self._without_replaced(rows, oldest=_version_of(markers[-1]))
         return rows.drop(_VERSION)
 
+    def read_batch(self, batch: str) -> DataFrame:
+        """The rows that were added as one batch."""
+        markers = list(self._markers(_digest(batch)))
+        if not markers:
+            raise StorageError(f"{self.path} holds no batch {batch!r}")
+        return self._scan(markers).drop(_VERSION)
+
+    def live_folders(self) -> list[str]:
+        """The folders that ``read`` scans, newest first."""
+        return [self._folder(_version_of(marker)) for marker in self._live_markers()]
+
+    def obsolete_folders(self) -> list[str]:
+        """Folders from before the last whole write, to expire once no running job reads them."""
+        oldest = min(map(_version_of, self._live_markers()), default=0)
+        return [self._folder(version) for version in self._started_versions() if version < oldest]
+
+    def _scan(self, markers: Sequence[str]) -> DataFrame:
+        newest = json.loads(files.read_text(self.spark, f"{self.path}/_markers/{markers[0]}"))
+        reader = self.spark.read.schema(StructType.fromJson(newest).add(_VERSION, "long"))
+        folders = (self._folder(_version_of(marker)) for marker in markers)
+        return reader.option("basePath", self.path).parquet(*folders)
+
     def _without_replaced(self, rows: DataFrame, oldest: int) -> DataFrame:
         # Only the upserted keys are aggregated. Should they be too many to broadcast, rebalancing
         # gives the join a shuffle of its own, which lets Spark split a key with very many rows.
@@ -96,14 +112,23 @@ class StoredTable:
         same_key = [F.col(name).eqNullSafe(F.col(f"new_{name}")) for name in self.key]
         return rows.join(upserted, [*same_key, F.col(_VERSION) < F.col("new_version")], "left_anti")
 
-    def _write(self, rows: DataFrame, kind: str, partition_by: Sequence[str] = ()) -> None:
+    def _write(
+        self, rows: DataFrame, kind: str, partition_by: Sequence[str] = (), **options: object
+    ) -> None:
         # Counting folders rather than markers steps over whatever a stopped write left behind.
-        last = next(files.matching_names(self.spark, f"{self.path}/{_VERSION}=*"), None)
-        version = f"{int(last.partition('=')[2]) + 1 if last else 1:010d}"
-        rows.write.partitionBy(*partition_by).parquet(f"{self.path}/{_VERSION}={version}")
-        files.write_text(self.spark, f"{self.path}/_markers/{version}.{kind}", rows.schema.json())
+        version = next(self._started_versions(), 0) + 1
+        rows.write.options(**options).partitionBy(*partition_by).parquet(self._folder(version))
+        marker = f"{self.path}/_markers/{version:010d}.{kind}"
+        files.write_text(self.spark, marker, rows.schema.json())
+
+    def _folder(self, version: int) -> str:
+        return f"{self.path}/{_VERSION}={version:010d}"
+
+    def _started_versions(self) -> Iterator[int]:
+        names = files.matching_names(self.spark, f"{self.path}/{_VERSION}=*")
+        return (int(name.partition("=")[2]) for name in names)
 
-    def _markers(self, ending: str = ""):
+    def _markers(self, ending: str = "") -> Iterator[str]:
         return files.matching_names(self.spark, f"{self.path}/_markers/[0-9]*{ending}")
 
     def _live_markers(self) -> list[str]:
@@ -116,5 +141,9 @@ class StoredTable:
         return live
 
 
+def _version_of(marker: str) -> int:
+    return int(marker.partition(".")[0])
+
+
 def _digest(batch: str) -> str:
     return hashlib.sha256(batch.encode()).hexdigest()[:32]

@@ -24,7 +24,7 @@ def append_training_rows(feed: DataFrame, folder: str, interval: str | None = No
 
 
 def track_statistics(feed: DataFrame, folder: str, interval: str | None = None) -> LiveTable:
-    """Keep the statistics per dataset, patient and code, writing only those that a batch changes."""
+    """Keep the statistics per dataset, patient and code, writing only those that change."""
     key = ["dataset_name", *PAIR]
     table = StoredTable(feed.sparkSession, f"{folder}/statistics", key)
     statistics = code_statistics(deliveries(feed, None, [*key, VALUE]), by=["dataset_name"])

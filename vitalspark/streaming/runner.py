@@ -8,7 +8,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from vitalspark.runtime import materialize, scratch_folder
+from vitalspark.runtime import is_local, materialize
+from vitalspark.sources.stored_table import StoredTable
 
 BATCH_PREFIX = "stream-"
 
@@ -56,21 +57,27 @@ def start_batches(
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").foreachBatch(handle_batch).trigger(**trigger)
-    with _default_settings(stream.sparkSession, _STATE_DEFAULTS):
+    spark, defaults = stream.sparkSession, dict(_STATE_DEFAULTS)
+    if is_local(spark):
+        # Every shuffle partition opens a state store, and Spark never merges small ones.
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    with _default_settings(spark, defaults):
         return writer.start(checkpointLocation=f"{folder}/progress")
 
 
-def replay(spark: SparkSession, path: str, batches: int = 3) -> DataFrame:
+def replay(spark: SparkSession, path: str, copy_path: str, batches: int = 3) -> DataFrame:
     """A Parquet table as a stream of about ``batches`` micro-batches, for backfills.
 
-    A batch consists of whole files, so a table with too few is first copied into smaller ones.
+    A batch consists of whole files. A table with too few is copied, once and unchanged, into
+    smaller files at ``copy_path``; any other is read where it lies.
     """
     table = spark.read.parquet(path)
     if len(table.inputFiles()) < batches:
-        path = scratch_folder(spark, "replay")
-        table.write.option("maxRecordsPerFile", math.ceil(table.count() / batches)).parquet(path)
-        table = spark.read.schema(table.schema).parquet(path)
-    files_per_batch = max(1, math.ceil(len(table.inputFiles()) / batches))
+        copy = StoredTable(spark, copy_path)
+        if not copy.exists():
+            copy.replace(table, maxRecordsPerFile=math.ceil(table.count() / batches))
+        table, (path,) = copy.read(), copy.live_folders()
+    files_per_batch = math.ceil(len(table.inputFiles()) / batches)
     reader = spark.readStream.schema(table.schema).option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(path)
 
