@@ -121,6 +121,14 @@ def test_boosting_stops_early_when_there_is_nothing_to_learn(spark):
     assert 1 <= tree_count(boosted) < BOOSTING["maxIter"] / 2
 
 
+@pytest.mark.parametrize("family", [families.LOGISTIC, families.TREE])
+def test_an_absurd_reading_fails_neither_the_fit_nor_a_prediction(spark, family):
+    faults = [(0, 50, "F", "A", value, 0) for value in (1.7e308, 1.7e308, -1.7e308, 1.0)]
+    summary = summarize(noise(spark, 40).union(observations(spark, faults)))
+    classifier = fit_classifier(prepare_examples(summary), Candidate(family))
+    assert classifier.predict(summary).where("probability BETWEEN 0 AND 1").count() == 40
+
+
 def test_out_of_fold_predictions_cover_every_row(spark, medium_dir):
     scores = learning.out_of_fold_predictions(spark, medium_dir)
     expected = run_sql(shared.feature_rows("train_observations"), medium_dir)

@@ -6,6 +6,7 @@ from types import SimpleNamespace
 import pytest
 
 from vitalspark.errors import StorageError
+from vitalspark.operators.features import PACKED
 from vitalspark.plans import accuracy, care, extracts, features, quality
 from vitalspark.runtime import materialize, shared_folder
 
@@ -45,9 +46,8 @@ def test_no_cross_join_python_step_or_single_partition(spark, small_dir, query):
 
 
 def test_statistics_read_three_columns_and_combine_rows_before_one_shuffle(spark, small_dir):
-    after_shuffle, before_shuffle = plan_of(
-        features.patient_code_statistics(spark, small_dir)
-    ).split("Exchange")
+    plan = plan_of(features.patient_code_statistics(spark, small_dir))
+    after_shuffle, before_shuffle = plan.split("Exchange")
     assert "partial_count" in before_shuffle and "partial_count" not in after_shuffle
     assert "PushedFilters: [IsNotNull(patient_num), IsNotNull(observation_code)]" in before_shuffle
     columns = "patient_num:bigint,observation_code:string,obsv_value_numeric:double"
@@ -56,7 +56,8 @@ def test_statistics_read_three_columns_and_combine_rows_before_one_shuffle(spark
 
 def test_wide_rows_are_never_shuffled(spark, small_dir):
     plan = plan_of(features.pivot_stats(spark, small_dir))
-    assert "Exchange" not in plan.partition("partial_pivotfirst")[0]
+    after_shuffle, before_shuffle = plan.split("Exchange hashpartitioning")
+    assert PACKED in after_shuffle and PACKED not in before_shuffle
 
 
 @pytest.mark.parametrize("query", [care.model_swap_impact, care.daily_risk_trajectory])

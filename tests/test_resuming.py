@@ -33,11 +33,11 @@ def replayed(data, table, tmp_path, batches=3):
     return replay(data.spark, data.path(table), str(tmp_path / "replay"), batches)
 
 
-def stop_and_resume(start, table):
+def stop_and_resume(run, table):
     """Stop a stream during its second write to a table, then start it again and let it finish."""
     with stop_before_completing(table, 2), pytest.raises(StreamingQueryException, match="Stopped"):
-        start().result()
-    return start().result()
+        run()
+    return run()
 
 
 @pytest.mark.parametrize(
@@ -79,7 +79,8 @@ def test_late_and_repeated_notices_change_nothing(spark, data, tmp_path):
 )
 def test_feed_tables_resume(spark, data, tmp_path, job, table, sql):
     stream = replayed(data, "observation_feed", tmp_path, batches=4)
-    assert_matches_sql(stop_and_resume(lambda: job(stream, str(tmp_path)), table), sql, data.root)
+    result = stop_and_resume(lambda: job(stream, str(tmp_path)).result(), table)
+    assert_matches_sql(result, sql, data.root)
 
 
 @pytest.mark.parametrize(
@@ -99,7 +100,7 @@ def test_retraining_on_appends_registers_one_model_per_batch(spark, data, tmp_pa
     stream, folder = replayed(data, "observation_feed", tmp_path, batches=2), str(tmp_path)
     registry = Registry(spark, folder)
     scores = stop_and_resume(
-        lambda: retrain_on_append(stream, data.training(), registry, folder), "MODELS_INFO"
+        lambda: retrain_on_append(stream, data.training(), registry, folder).result(), "MODELS_INFO"
     )
     assert_scores_feature_rows(scores, GROWN_TRAINING, data.root)
     _, last = registry.catalog().versions.orderBy("created_at").collect()

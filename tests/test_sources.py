@@ -20,7 +20,7 @@ from vitalspark.sources import stored_table
 from vitalspark.sources.csv_files import read_extract, write_snapshot
 from vitalspark.sources.payloads import write_payloads
 from vitalspark.sources.stored_table import StoredTable
-from vitalspark.sources.warehouse import JdbcTable
+from vitalspark.sources.warehouse import CatalogTable, JdbcTable
 
 LINE_SCHEMA = "upload_id bigint, line_no bigint, line_text string"
 NO_VALUES = (None,) * 6
@@ -90,12 +90,26 @@ def test_snapshot_is_ordinary_csv(spark, tmp_path):
         assert list(csv.reader(file)) == [[*TRAINING_COLUMNS], ["1", "", ' "a"\\,\n', "", "", "0"]]
 
 
-def test_an_export_never_replaces_other_files(spark, tmp_path):
-    (tmp_path / "notes.txt").write_text("keep")
-    for target in (tmp_path, tmp_path / "notes.txt"):
+def test_an_export_replaces_nothing_but_an_earlier_export(spark, tmp_path):
+    rows = observations(spark, [(1, 2, "F", "HR", 3.0, 0)])
+    foreign, annotated = str(tmp_path / "foreign"), str(tmp_path / "annotated")
+    rows.write.csv(foreign)
+    write_snapshot(rows, annotated)
+    (tmp_path / "annotated" / "notes.txt").write_text("keep")
+    before = sorted(tmp_path.rglob("*"))
+    for target in (foreign, annotated, f"{annotated}/notes.txt"):
         with pytest.raises(StorageError, match="earlier export"):
-            write_snapshot(observations(spark, []), str(target))
-    assert (tmp_path / "notes.txt").read_text() == "keep"
+            write_snapshot(rows, target)
+        with pytest.raises(StorageError, match="earlier export"):
+            CatalogTable(spark, "misplaced", target).replace(rows)
+    assert sorted(tmp_path.rglob("*")) == before
+
+
+def test_a_snapshot_is_not_overwritten_while_it_is_the_input(spark, tmp_path):
+    write_snapshot(observations(spark, [(1, 2, "F", "HR", 3.0, 0)]), str(tmp_path))
+    with pytest.raises(StorageError, match="read from it"):
+        write_snapshot(read_extract(spark, str(tmp_path)), str(tmp_path))
+    assert read_extract(spark, str(tmp_path)).count() == 1
 
 
 def test_payloads_are_json_lines_without_the_patient_inside(spark, tmp_path):
@@ -138,7 +152,7 @@ def test_upserts_are_folded_without_forgetting_their_batches(spark, tmp_path, mo
     for number in (0, 1, 2, 1):
         table.add(pairs(spark, ("shared", number), (str(number), number)), f"batch {number}")
     assert_same_rows(table.read(), [("shared", 2), ("0", 0), ("1", 1), ("2", 2)])
-    assert len({path.rpartition("/")[0] for path in table.read().inputFiles()}) == 1
+    assert (len(table.live_folders()), len(table.obsolete_folders())) == (1, 3)
 
 
 def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from vitalspark.jobs.scoring import results_table
 from vitalspark.models.registry import StoredModel
-from vitalspark.operators.features import discover_features, feature_table, features_of, fill_zero
+from vitalspark.operators.features import discover_features, feature_table, features_of
 from vitalspark.operators.joins import broadcast_if_small
 from vitalspark.operators.patients import PatientSummary, distinct_patients, summarize
 from vitalspark.operators.statistics import code_statistics, merge_statistics
@@ -104,7 +104,8 @@ class FeatureStore:
 
     def read(self) -> DataFrame:
         """The table. Rows that were written before a feature existed have 0 for it."""
-        return fill_zero(self._table.read())
+        table = self._table.read()
+        return table.fillna(0).to(table.schema)
 
 
 class ScoreStore:

@@ -13,12 +13,12 @@ from pyspark.sql import functions as F
 
 from vitalspark.functions.risk import is_flagged
 from vitalspark.functions.sampling import SEED
-from vitalspark.models.inputs import Examples, InputLayout
+from vitalspark.models.inputs import Examples, InputLayout, bound_inputs
 from vitalspark.models.logistic import LogisticModel
-from vitalspark.operators.features import Feature, feature_table
+from vitalspark.operators.features import Feature, feature_rows
 from vitalspark.operators.patients import PatientSummary
 from vitalspark.runtime import cached
-from vitalspark.schema import AGE, GENDER, LABEL, PATIENT, ROW_COLUMNS
+from vitalspark.schema import AGE, GENDER, PATIENT, ROW_COLUMNS
 from vitalspark.sources import files
 
 LOGISTIC = "logistic_regression"
@@ -85,13 +85,12 @@ class Classifier:
         return scored.withColumn("prediction", is_flagged("probability").cast("int"))
 
     def encode(self, summary: PatientSummary) -> DataFrame:
-        """New patients with exactly the training inputs. Their labels are ignored."""
-        unlabelled = PatientSummary(summary.statistics, summary.details.drop(LABEL))
-        return self.layout.encode(feature_table(unlabelled, self.features))
+        """The feature rows of any patients, with exactly the inputs of the training rows."""
+        return bound_inputs(self.layout.encode(feature_rows(summary, self.features)))
 
     def predict(self, summary: PatientSummary) -> DataFrame:
         """A prediction and probability for each recorded age and gender of a measured patient."""
-        scored = self.apply(self.encode(summary))
+        scored = self.apply(self.encode(summary.unlabelled()))
         return scored.select(PATIENT, AGE, GENDER, "prediction", "probability")
 
     def as_logistic(self) -> LogisticModel | None:
@@ -154,6 +153,11 @@ class TrainingSet:
     rows: DataFrame
     counts: ClassCounts
 
+    @property
+    def vectors(self) -> DataFrame:
+        """The rows with the ``features`` column that Spark ML reads."""
+        return self.rows.withColumn("features", array_to_vector("inputs"))
+
     def fit(self, candidate: Candidate) -> Classifier:
         """Fit a candidate. Without both classes there is nothing to learn but the majority."""
         if candidate.family == BASELINE or not self.counts.has_both:
@@ -161,8 +165,7 @@ class TrainingSet:
         estimator_type, _ = _FAMILIES[candidate.family]
         seed = {} if candidate.family == LOGISTIC else {"seed": SEED}
         estimator = estimator_type(**{**seed, **candidate.parameters})
-        model = estimator.fit(self.rows.withColumn("features", array_to_vector("inputs")))
-        return Classifier(self.layout, candidate.family, model)
+        return Classifier(self.layout, candidate.family, estimator.fit(self.vectors))
 
 
 @contextmanager

@@ -6,15 +6,17 @@ from operator import ge, lt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from vitalspark.functions.arrays import constant_array
 from vitalspark.functions.risk import is_flagged
 from vitalspark.functions.values import NEGLIGIBLE
 from vitalspark.models.classifier import Classifier
+from vitalspark.models.inputs import array_moments
 from vitalspark.models.logistic import LogisticModel
-from vitalspark.operators.features import feature_cells, fill_zero, pivot_statistics
+from vitalspark.operators.features import PACKED, feature_cells, feature_vectors, fill_zero
 from vitalspark.operators.metrics import highest_risks
 from vitalspark.operators.ordering import top_per_group
 from vitalspark.operators.patients import PatientSummary
-from vitalspark.runtime import materialize, small_table
+from vitalspark.runtime import materialize
 from vitalspark.schema import AGE, GENDER, PATIENT
 
 
@@ -24,19 +26,15 @@ def strongest_reasons(summary: PatientSummary, model: LogisticModel, count: int
     A contribution is the weight times the gap between the patient's value and the mean value.
     """
     summary = summary.materialized()
-    wide = materialize(fill_zero(pivot_statistics(summary.statistics, model.features)))
-    weights = small_table(
-        wide.sparkSession,
-        [(number, model.weights[feature.name]) for number, feature in enumerate(model.features, 1)],
-        "feature_no int, weight double",
-    )
-    means = feature_cells(wide, []).groupBy("feature_no").agg(F.avg("feature_value").alias("mean"))
-    risks = highest_risks(model.predict(summary))
-    # There is one mean per term of the model, whose size is limited.
+    vectors = materialize(fill_zero(feature_vectors(summary.statistics, model.features)))
+    moments = array_moments(vectors, PACKED, len(model.features))
+    slot = F.col("feature_no") - 1
+    mean = constant_array((mean for mean, _ in moments), "double")[slot]
+    weight = constant_array((model.weights[each.name] for each in model.features), "double")[slot]
+    flagged = highest_risks(model.predict(summary)).where(is_flagged())
     raising = (
-        feature_cells(wide.join(risks.where(is_flagged()), PATIENT, "left_semi"), [PATIENT])
-        .join(F.broadcast(means.join(weights, "feature_no")), "feature_no")
-        .withColumn("contribution", F.col("weight") * (F.col("feature_value") - F.col("mean")))
+        feature_cells(vectors.join(flagged, PATIENT, "left_semi"))
+        .withColumn("contribution", weight * (F.col("feature_value") - mean))
         .where(F.col("contribution") > NEGLIGIBLE)
     )
     order = [F.desc("contribution"), "feature_no"]
@@ -61,8 +59,8 @@ def explain_predictions(
     slot_factors += [("measurement", feature.code) for feature in layout.features]
     factors = sorted(set(slot_factors))
     places = {factor: place for place, factor in enumerate(factors)}
-    slot_places = F.lit([places[factor] for factor in slot_factors])
-    typical, step = F.lit(list(typical_inputs)), F.col("step")
+    slot_places = constant_array((places[factor] for factor in slot_factors), "int")
+    typical, step = constant_array(typical_inputs, "double"), F.col("step")
 
     def mixed(is_own: Callable[[Column, Column], Column]) -> Column:
         """Own inputs where ``is_own(place of the factor, step)``, else typical ones."""
@@ -72,7 +70,10 @@ def explain_predictions(
         )
 
     row_key = [PATIENT, AGE, GENDER]
-    steps = classifier.encode(summary.with_filled_attributes()).select(
+    rows = classifier.encode(summary.unlabelled().with_filled_attributes())
+    # Each row is scored dozens of times, so Spark must not merge partitions by their small size.
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    steps = rows.repartition(partitions, *row_key).select(
         *row_key,
         F.col("inputs").alias("own"),
         F.explode(F.sequence(F.lit(0), F.lit(len(factors)))).alias("step"),
@@ -80,13 +81,14 @@ def explain_predictions(
     steps = classifier.with_probability(steps.withColumn("inputs", mixed(lt)), "own_before")
     steps = classifier.with_probability(steps.withColumn("inputs", mixed(ge)), "own_onwards")
 
+    factor = F.get(constant_array(factors, "array<string>"), step)
     walk = Window.partitionBy(*row_key).orderBy("step")
     gained = F.lead("own_before").over(walk) - F.col("own_before")
     lost = F.col("own_onwards") - F.lead("own_onwards").over(walk)
     explained = steps.select(
         *row_key,
-        F.get(F.lit([kind for kind, _ in factors]), step).alias("factor_kind"),
-        F.get(F.lit([name for _, name in factors]), step).alias("factor_name"),
+        factor[0].alias("factor_kind"),
+        factor[1].alias("factor_name"),
         ((gained + lost) / 2).alias("contribution"),
         F.first("own_onwards").over(walk).alias("probability"),
         F.first("own_before").over(walk).alias("typical_probability"),

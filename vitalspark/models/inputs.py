@@ -5,9 +5,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from vitalspark.functions.arrays import constant_array
 from vitalspark.functions.values import filled, is_positive
 from vitalspark.operators.features import (
     MAX_CODES,
+    PACKED,
     STATISTICS,
     Feature,
     discover_features,
@@ -24,6 +26,9 @@ GENDER_PREFIX = "GENDER_NAME="
 MAX_GENDERS = 10_000
 MAX_INPUTS = 1 + MAX_GENDERS + len(STATISTICS) * MAX_CODES
 
+# Far beyond any measurement, yet small enough for sums of squares to stay finite.
+INPUT_LIMIT = 1e100
+
 _NAMES_KEY = "input_names"
 
 
@@ -63,13 +68,15 @@ class InputLayout:
         genders = (GENDER_PREFIX + gender for gender in self.genders)
         return [AGE_INPUT, *genders, *(feature.name for feature in self.features)]
 
-    def encode(self, table: DataFrame) -> DataFrame:
-        """Pack a filled feature table's inputs into one array, which carries their names."""
-        columns = [feature.column for feature in self.features]
-        genders = ((F.col(GENDER) == gender).cast("double") for gender in self.genders)
-        inputs = F.array(F.col(AGE).cast("double"), *genders, *columns)
-        others = table.drop(*columns).columns
-        return table.select(*others, inputs.alias("inputs", metadata={_NAMES_KEY: self.names}))
+    def encode(self, rows: DataFrame) -> DataFrame:
+        """Turn filled feature rows' packed values into ``inputs``, which carry their names."""
+        genders = F.transform(
+            constant_array(self.genders, "string"),
+            lambda gender: (F.col(GENDER) == gender).cast("double"),
+        )
+        inputs = F.concat(F.array(F.col(AGE).cast("double")), genders, PACKED)
+        named = inputs.alias("inputs", metadata={_NAMES_KEY: self.names})
+        return rows.select("*", named).drop(PACKED)
 
 
 @dataclass(frozen=True)
@@ -102,12 +109,19 @@ def encode_examples(summary: PatientSummary, keep_unknown_labels: bool = False)
 def prepare_examples(summary: PatientSummary, keep_unknown_labels: bool = False) -> Examples:
     """Encode and checkpoint the examples, so that no fit has to build them again."""
     examples = encode_examples(summary, keep_unknown_labels)
-    return Examples(examples.layout, materialize(examples.rows))
+    return Examples(examples.layout, materialize(bound_inputs(examples.rows)))
+
+
+def bound_inputs(rows: DataFrame) -> DataFrame:
+    """Keep inputs finite. An absurd reading overflows a deviation, which would fail a fit."""
+    lowest, highest = F.lit(-INPUT_LIMIT), F.lit(INPUT_LIMIT)
+    bounded = F.transform("inputs", lambda value: F.greatest(F.least(value, highest), lowest))
+    return rows.withColumn("inputs", bounded)
 
 
 def describe_inputs(rows: DataFrame) -> DataFrame:
     """The range and sums of every input of encoded rows, also of rows read back from Parquet."""
-    names = F.lit(rows.schema["inputs"].metadata[_NAMES_KEY])
+    names = constant_array(rows.schema["inputs"].metadata[_NAMES_KEY], "string")
     measures = {
         "row_count": F.count("*"),
         "min_value": F.min("value"),

@@ -11,6 +11,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from vitalspark.functions.arrays import constant_array, pick
 from vitalspark.functions.values import NEGLIGIBLE
 from vitalspark.models.classifier import TrainingSet, training_set
 from vitalspark.models.inputs import Examples
@@ -22,8 +23,9 @@ WEIGHT_PENALTY = 0.005
 
 def standardized(values: Column, moments: Sequence[tuple[float, float]]) -> Column:
     """An array with mean 0 and deviation 1 in every slot; a slot that does not vary becomes 0."""
-    means = F.lit([mean for mean, _ in moments])
-    scales = F.lit([1 / spread if spread >= NEGLIGIBLE else 0.0 for _, spread in moments])
+    means = constant_array((mean for mean, _ in moments), "double")
+    inverses = (1 / deviation if deviation >= NEGLIGIBLE else 0.0 for _, deviation in moments)
+    scales = constant_array(inverses, "double")
     return F.transform(values, lambda value, slot: (value - means[slot]) * scales[slot])
 
 
@@ -37,8 +39,7 @@ class _RidgeProblem:
     def solve(self, names: Sequence[str]) -> tuple[float, dict[str, float]]:
         """The intercept and weights at the optimum, using only the named inputs."""
         slots = {name: slot for slot, name in enumerate(self.training.layout.names)}
-        chosen = F.lit([slots[name] for name in names])
-        vector = array_to_vector(F.transform(chosen, lambda slot: F.col("inputs")[slot]))
+        vector = array_to_vector(pick(F.col("inputs"), (slots[name] for name in names)))
         # Spark's penalty is half of regParam times the squared weights.
         learner = LogisticRegression(
             regParam=2 * self.penalty, standardization=False, tol=1e-7, maxIter=1000

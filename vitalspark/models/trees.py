@@ -2,13 +2,13 @@
 
 from collections.abc import Iterator, Mapping, Sequence
 
+from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from vitalspark.functions.sampling import fold_number
+from vitalspark.functions.sampling import SEED, fold_number
 from vitalspark.models.classifier import (
     BOOSTED,
-    TREE,
     Candidate,
     ClassCounts,
     Classifier,
@@ -35,11 +35,13 @@ def tree_rules(examples: Examples, depth: int = 5, leaf_rows: int = 20) -> DataF
         if not counts.has_both:
             root = (1, None, None, counts.total, counts.positives)
             return small_table(spark, [root], _NODE_SCHEMA)
-        settings = {"maxDepth": depth, "minInstancesPerNode": leaf_rows}
-        tree = training.fit(Candidate(TREE, settings))
+        # On 0/1 labels, variance picks the same splits as Gini impurity. Spark's classifier would
+        # then merge leaves with the same majority, and so hide the gap between 5% and 40% risk.
+        learner = DecisionTreeRegressor(maxDepth=depth, minInstancesPerNode=leaf_rows, seed=SEED)
+        tree = learner.fit(training.vectors)
     # PySpark exposes a tree's nodes only through the table that it saves.
     folder = scratch_folder(spark, "tree")
-    tree.model.write().session(spark).save(folder)
+    tree.write().session(spark).save(folder)
     saved = collect_bounded(spark.read.parquet(f"{folder}/data"), 2 ** (depth + 1), "nodes")
     rows = _numbered_nodes({node.id: node for node in saved}, examples.layout.names)
     return small_table(spark, rows, _NODE_SCHEMA)
@@ -49,7 +51,7 @@ def _numbered_nodes(
     saved: Mapping[int, Row], names: Sequence[str], saved_id: int = 0, node_id: int = 1
 ) -> Iterator[tuple]:
     node = saved[saved_id]
-    positives = round(node.impurityStats[1])
+    _, positives, _ = map(round, node.impurityStats)
     if node.leftChild < 0:
         yield node_id, None, None, node.rawCount, positives
         return

@@ -1,4 +1,8 @@
-"""From statistics per patient and code to the wide feature table, and back to single cells."""
+"""From statistics per patient and code to one row of features per patient.
+
+Features travel *packed* in one array column, which keeps plans small when there are thousands of
+codes. They are spread into one column each only where a *wide* table is the result.
+"""
 
 import hashlib
 import re
@@ -6,11 +10,13 @@ from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from itertools import product
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from vitalspark.functions.values import FILL_VALUES
+from vitalspark.errors import SizeLimitError
+from vitalspark.functions.arrays import collect_slots, constant_array, with_value
+from vitalspark.functions.values import FILL_VALUES, filled
 from vitalspark.operators.ordering import running_totals
 from vitalspark.operators.patients import (
     PatientSummary,
@@ -18,7 +24,7 @@ from vitalspark.operators.patients import (
     labels_with_attributes,
 )
 from vitalspark.operators.statistics import is_measured
-from vitalspark.runtime import collect_bounded
+from vitalspark.runtime import collect_bounded, small_table
 from vitalspark.schema import CODE, LABEL, PATIENT
 
 # The prefix of each feature name, and the column of the statistics table that it stands for.
@@ -32,10 +38,12 @@ STATISTICS = {
 # Codes that contain this text may record the readmission itself, so no model gets to see them.
 LEAKAGE_MARK = "READ"
 
-# Features become columns, so their codes must fit in a query plan. Spark's pivot has this limit.
+# Every row holds every feature, and the list of codes is broadcast. Spark's pivot has this limit.
 MAX_CODES = 10_000
 
+PACKED = "feature_values"
 _NAME_KEY = "feature_name"
+_NAMES_KEY = "feature_names"
 
 
 @dataclass(frozen=True, order=True)
@@ -86,9 +94,12 @@ def panel_features(codes: Iterable[str]) -> list[Feature]:
 
 
 def features_of(table: DataFrame) -> list[Feature]:
-    """The features of a wide table, also of one read back from Parquet, in column order."""
-    fields = (field for field in table.schema if _NAME_KEY in field.metadata)
-    return [Feature.parse(field.metadata[_NAME_KEY]) for field in fields]
+    """The features of a packed or wide table in order, also of one read back from Parquet."""
+    if PACKED in table.columns:
+        names = table.schema[PACKED].metadata[_NAMES_KEY]
+    else:
+        names = [field.metadata[_NAME_KEY] for field in table.schema if _NAME_KEY in field.metadata]
+    return list(map(Feature.parse, names))
 
 
 def defined_features(statistics: DataFrame) -> DataFrame:
@@ -135,27 +146,38 @@ def discover_features(statistics: DataFrame, keep_leaking: bool = False) -> list
     return sorted(feature for feature in features if keep_leaking or not feature.leaks)
 
 
-def pivot_statistics(statistics: DataFrame, features: Sequence[Feature]) -> DataFrame:
-    """One row per measured patient and one column per feature, null where they lack it.
+def feature_vectors(statistics: DataFrame, features: Sequence[Feature]) -> DataFrame:
+    """One packed row per measured patient, with null for a feature that they lack.
 
-    Other codes give no column, but a patient who has only those still gets a row. The narrow rows
-    are brought together first, because a pivot on its own would shuffle wide, nearly empty ones.
+    Other codes give no value, but a patient who has only those still gets a row.
     """
-    measured = statistics.where(is_measured())
     codes = sorted({feature.code for feature in features})
-    if not codes:
-        return measured.select(PATIENT).distinct()
-    by_code = measured.repartition(PATIENT).groupBy(PATIENT).pivot(CODE, codes)
-    columns = [Feature(statistic, code).column for code, statistic in product(codes, STATISTICS)]
-    wide = by_code.agg(*map(F.max, STATISTICS.values())).toDF(PATIENT, *columns)
-    return wide.to(StructType([measured.schema[PATIENT], *(feature.field for feature in features)]))
+    slots = {code: slot for slot, code in enumerate(codes)}
+    places = [(slots[each.code], list(STATISTICS).index(each.statistic)) for each in features]
+    per_code = collect_slots("slot", F.array(*STATISTICS.values()), len(codes))
+    values = with_value(
+        per_code,
+        lambda table: F.transform(
+            constant_array(places, "array<int>"), lambda place: table[place[0]][place[1]]
+        ),
+    )
+    measured = with_code_slots(statistics.where(is_measured()), codes)
+    return measured.groupBy(PATIENT).agg(_packed(values, features))
+
+
+def with_code_slots(rows: DataFrame, codes: Sequence[str]) -> DataFrame:
+    """Add each row's ``slot``, the place of its code in a list, or null for any other code."""
+    if len(codes) > MAX_CODES:
+        raise SizeLimitError(f"found more than {MAX_CODES} measurement codes")
+    slots = small_table(rows.sparkSession, enumerate(codes), f"slot int, {CODE} string")
+    return rows.join(F.broadcast(slots), CODE, "left")
 
 
 def join_features(summary: PatientSummary, features: Sequence[Feature] | None = None) -> DataFrame:
-    """The feature table before the zero fill. Patients without a usable row are left out.
+    """The packed feature rows before the zero fill. Patients without a usable row are left out.
 
-    Pass the ``features`` that a model was trained on to get exactly those columns. Without them,
-    they are found in the data, which is read once for finding and building both.
+    Pass the ``features`` that a model was trained on to get exactly those. Without them, they are
+    found in the data, which is read once for both finding and building.
     """
     if features is None:
         summary = summary.materialized()
@@ -164,29 +186,55 @@ def join_features(summary: PatientSummary, features: Sequence[Feature] | None =
         rows = labels_with_attributes(summary.details)
     else:
         rows = distinct_attributes(summary.details)
-    return rows.join(pivot_statistics(summary.statistics, features), PATIENT)
+    return rows.join(feature_vectors(summary.statistics, features), PATIENT)
 
 
-def fill_zero(table: DataFrame, keep_unknown_labels: bool = False) -> DataFrame:
-    """Replace missing features, ages and labels by 0, and missing genders by '0'."""
-    untouched = (PATIENT, LABEL) if keep_unknown_labels else (PATIENT,)
-    fills = {name: FILL_VALUES.get(name, 0) for name in table.columns if name not in untouched}
-    return table.fillna(fills).to(table.schema)
+def fill_zero(rows: DataFrame, keep_unknown_labels: bool = False) -> DataFrame:
+    """In packed rows, replace missing features, ages and labels by 0, and genders by '0'."""
+    fills = {name: filled(name) for name in FILL_VALUES if name in rows.columns}
+    if keep_unknown_labels:
+        del fills[LABEL]
+    fills[PACKED] = F.transform(PACKED, lambda value: F.coalesce(value, F.lit(0.0)))
+    return rows.withColumns(fills).withMetadata(PACKED, rows.schema[PACKED].metadata)
 
 
-def feature_table(summary: PatientSummary, features: Sequence[Feature] | None = None) -> DataFrame:
-    """Patient, label (if the summary has it), age, gender and the zero-filled features."""
+def feature_rows(summary: PatientSummary, features: Sequence[Feature] | None = None) -> DataFrame:
+    """Patient, label (if the summary has it), age, gender and the packed features, all filled."""
     return fill_zero(join_features(summary, features))
 
 
-def feature_cells(table: DataFrame, keep: Sequence[str]) -> DataFrame:
-    """A wide table with one row per cell: ``feature_no`` from 1, name and value."""
+def feature_table(summary: PatientSummary, features: Sequence[Feature] | None = None) -> DataFrame:
+    """The feature rows with one column per feature."""
+    return spread(feature_rows(summary, features))
+
+
+def spread(rows: DataFrame) -> DataFrame:
+    """Packed rows as a wide table."""
+    features, others = features_of(rows), rows.drop(PACKED).schema
+    columns = (f"{PACKED}[{slot}] AS {feature.column}" for slot, feature in enumerate(features))
+    schema = StructType([*others, *(feature.field for feature in features)])
+    return rows.selectExpr("*", *columns).to(schema)
+
+
+def pack(table: DataFrame) -> DataFrame:
+    """A wide table as packed rows."""
     features = features_of(table)
-    values = F.array(*(feature.column for feature in features)).cast("array<double>")
-    names = F.lit([feature.name for feature in features]).cast("array<string>")
-    return table.select(*keep, F.posexplode(values).alias("slot", "feature_value")).select(
-        *keep,
+    others = [field.name for field in table.schema if _NAME_KEY not in field.metadata]
+    values = F.expr(f"array({', '.join(feature.column for feature in features)})")
+    return table.select(*others, _packed(values.cast("array<double>"), features))
+
+
+def feature_cells(rows: DataFrame) -> DataFrame:
+    """Packed rows with one row per value: ``feature_no`` from 1, name and value."""
+    names = constant_array((feature.name for feature in features_of(rows)), "string")
+    others = rows.drop(PACKED).columns
+    return rows.select(*others, F.posexplode(PACKED).alias("slot", "feature_value")).select(
+        *others,
         (F.col("slot") + 1).alias("feature_no"),
         F.get(names, "slot").alias("feature_name"),
         "feature_value",
     )
+
+
+def _packed(values: Column, features: Sequence[Feature]) -> Column:
+    return values.alias(PACKED, metadata={_NAMES_KEY: [feature.name for feature in features]})

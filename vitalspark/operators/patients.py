@@ -38,6 +38,10 @@ class PatientSummary:
         actions = [lambda: materialize(self.statistics), lambda: materialize(self.details)]
         return PatientSummary(*concurrently(self.details.sparkSession, actions))
 
+    def unlabelled(self) -> "PatientSummary":
+        """The summary without its labels, which then cannot multiply rows."""
+        return PatientSummary(self.statistics, self.details.drop(LABEL))
+
     def with_filled_attributes(self) -> "PatientSummary":
         """Fill missing ages and genders first, so that rows which the fill makes equal merge."""
         fills = {name: filled(name) for name in (AGE, GENDER)}

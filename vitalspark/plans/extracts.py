@@ -21,16 +21,16 @@ def preview_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return preview(rows, ["observed_at", PATIENT, CODE, VALUE, AGE, GENDER, LABEL])
 
 
-def csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def csv_ingest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Parse every uploaded file, store accepted and rejected records, and list both."""
     lines = DataFolder(spark, data_dir).read("upload_lines")
-    stored = ingest(lines, scratch_folder(spark, "records"))
+    stored = ingest(lines, output or scratch_folder(spark, "records"))
     return stored.records.select("upload_id", "line_no", "status", *TRAINING_COLUMNS)
 
 
-def csv_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+def csv_snapshot(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Snapshot the training extract over a snapshot of the inference extract, and read it back."""
-    data, folder = DataFolder(spark, data_dir), scratch_folder(spark, "snapshot")
+    data, folder = DataFolder(spark, data_dir), output or scratch_folder(spark, "snapshot")
     training = data.training()
     write_snapshot(data.inference(), folder)
     write_snapshot(training, folder)
@@ -52,8 +52,10 @@ def warehouse_table_replace(
     return destination.read()
 
 
-def scoring_payload_export(spark: SparkSession, data_dir: str) -> DataFrame:
+def scoring_payload_export(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Export the inference feature table as JSON lines, and list the members of each payload."""
-    folder = scratch_folder(spark, "payloads")
+    folder = output or scratch_folder(spark, "payloads")
     write_payloads(feature_table(summarize(DataFolder(spark, data_dir).inference())), folder)
     return read_payload_members(spark, folder)

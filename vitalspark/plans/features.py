@@ -11,13 +11,16 @@ from vitalspark.operators.features import (
     feature_cells,
     feature_inventory,
     feature_table,
+    feature_vectors,
+    fill_zero,
     join_features,
+    pack,
     panel_features,
-    pivot_statistics,
+    spread,
 )
 from vitalspark.operators.statistics import code_statistics
 from vitalspark.runtime import materialize, scratch_folder
-from vitalspark.schema import PATIENT, ROW_COLUMNS
+from vitalspark.schema import PATIENT
 from vitalspark.sources.inputs import DataFolder
 from vitalspark.sources.stored_table import StoredTable
 
@@ -51,12 +54,12 @@ def patient_outcome_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
 def pivot_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per measured patient and a column per statistic and code, leaking codes included."""
     statistics = materialize(patient_code_statistics(spark, data_dir))
-    return pivot_statistics(statistics, discover_features(statistics, keep_leaking=True))
+    return spread(feature_vectors(statistics, discover_features(statistics, keep_leaking=True)))
 
 
 def join_wide_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feature table before the zero fill, in which "not measured" is still null."""
-    return join_features(_training_summary(spark, data_dir))
+    return spread(join_features(_training_summary(spark, data_dir)))
 
 
 def patient_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,7 +73,7 @@ def training_feature_table(
     """Replace the wide feature table stored at ``output``, and read it back cell by cell."""
     table = StoredTable(spark, output or scratch_folder(spark, "features"))
     table.replace(patient_features(spark, data_dir))
-    return feature_cells(table.read(), ROW_COLUMNS).drop("feature_no")
+    return feature_cells(pack(table.read())).drop("feature_no")
 
 
 def vital_sign_table(
@@ -90,8 +93,7 @@ def aligned_scoring_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each inference patient's value for exactly the features of the training extract."""
     data = DataFolder(spark, data_dir)
     features = discover_features(code_statistics(data.training()))
-    wide = pivot_statistics(code_statistics(data.inference()), features)
-    return feature_cells(wide, [PATIENT]).fillna(0, "feature_value")
+    return feature_cells(fill_zero(feature_vectors(code_statistics(data.inference()), features)))
 
 
 def encoded_model_input(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -9,12 +9,12 @@ from vitalspark.functions.values import wall_time
 from vitalspark.jobs.incremental import FeatureStore, ScoreStore, StatisticsStore
 from vitalspark.jobs.ingest import BucketMirror
 from vitalspark.models.registry import Catalog
-from vitalspark.operators.features import feature_cells
+from vitalspark.operators.features import feature_cells, pack
 from vitalspark.operators.feed import deliveries
 from vitalspark.operators.outcomes import ADDED, RELABELLED, label_history
 from vitalspark.operators.statistics import PAIR
 from vitalspark.runtime import materialize, scratch_folder
-from vitalspark.schema import LABEL, PATIENT, ROW_COLUMNS, SCORING_COLUMNS, TRAINING_COLUMNS, VALUE
+from vitalspark.schema import LABEL, PATIENT, SCORING_COLUMNS, TRAINING_COLUMNS, VALUE
 from vitalspark.sources.inputs import INFERENCE, TRAINING, DataFolder
 from vitalspark.sources.stored_table import StoredTable
 
@@ -61,7 +61,7 @@ def incremental_feature_refresh(
     store.refresh(data.training(), "extract")
     delivered = deliveries(data.read("observation_feed"), TRAINING, TRAINING_COLUMNS)
     store.refresh(materialize(delivered), "feed")
-    return feature_cells(store.read(), ROW_COLUMNS).drop("feature_no")
+    return feature_cells(pack(store.read())).drop("feature_no")
 
 
 def incremental_rescore_upsert(

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vitalspark.operators.features import feature_table
+from vitalspark.operators.features import feature_rows
 from vitalspark.operators.patients import summarize
 from vitalspark.reports import drift, history, quality
 from vitalspark.sources.inputs import DataFolder
@@ -68,7 +68,7 @@ def measurement_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The correlation of every two numeric columns of the training feature table."""
-    return history.correlations(feature_table(summarize(DataFolder(spark, data_dir).training())))
+    return history.correlations(feature_rows(summarize(DataFolder(spark, data_dir).training())))
 
 
 def readmission_rate_cube(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,15 +2,17 @@
 
 from itertools import product
 
+import numpy as np
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.stat import Correlation
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from vitalspark.functions.arrays import constant_array
 from vitalspark.functions.values import NEGLIGIBLE, age_band, is_positive
 from vitalspark.models.inputs import array_moments
 from vitalspark.models.standardized import standardized
-from vitalspark.operators.features import features_of
+from vitalspark.operators.features import PACKED, features_of
 from vitalspark.runtime import materialize, small_table
 from vitalspark.schema import AGE, GENDER, LABEL, PATIENT
 
@@ -54,28 +56,26 @@ def _cube_group(rolled_up: int, kept: tuple[bool, ...]) -> Column:
     return F.struct(F.lit(rolled_up).alias("rolled_up"), *values)
 
 
-def correlations(feature_table: DataFrame) -> DataFrame:
+def correlations(feature_rows: DataFrame) -> DataFrame:
     """The Pearson correlation of every two of label, age and the features; null if one is constant.
 
     Tasks add up one matrix of products, whose size depends on the features and not on the rows.
     """
-    columns = {feature.name: feature.column for feature in features_of(feature_table)}
-    columns = dict(sorted({**columns, AGE.upper(): AGE, LABEL.upper(): LABEL}.items()))
-    values = F.array(*columns.values()).cast("array<double>")
-    rows = materialize(feature_table.select(values.alias("values")))
-    moments = array_moments(rows, "values", len(columns))
-    varying = [deviation >= NEGLIGIBLE for _, deviation in moments]
-    matrix = [[None] * len(columns)] * len(columns)
-    if any(varying):
+    names = [LABEL.upper(), AGE.upper(), *(feature.name for feature in features_of(feature_rows))]
+    values = F.concat(F.array(LABEL, AGE).cast("array<double>"), PACKED)
+    rows = materialize(feature_rows.select(values.alias("values")))
+    moments = array_moments(rows, "values", len(names))
+    matrix = np.full((len(names), len(names)), np.nan)
+    if any(deviation >= NEGLIGIBLE for _, deviation in moments):
         vector = array_to_vector(standardized(F.col("values"), moments))
         (pearson,) = Correlation.corr(rows.select(vector.alias("vector")), "vector").first()
-        matrix = pearson.toArray().clip(-1, 1).tolist()
+        matrix = pearson.toArray().clip(-1, 1)
 
     schema = "first_name string, row array<double>"
-    table = small_table(rows.sparkSession, zip(columns, matrix), schema)
-    partners = F.explode(F.map_from_arrays(F.lit(list(columns)), "row"))
+    partners = F.explode(F.map_from_arrays(constant_array(names, "string"), "row"))
     return (
-        table.select("first_name", partners.alias("second_name", "correlation"))
+        small_table(rows.sparkSession, zip(names, matrix), schema)
+        .select("first_name", partners.alias("second_name", "correlation"))
         .where(F.col("first_name") < F.col("second_name"))
-        .replace(float("nan"), None)
+        .replace(np.nan, None)
     )

@@ -5,9 +5,11 @@ import random
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vitalspark.functions.arrays import collect_slots
 from vitalspark.functions.risk import as_risk, sigmoid
 from vitalspark.functions.sampling import SEED
 from vitalspark.models.logistic import LogisticModel, scoring_statistics
+from vitalspark.operators.features import with_code_slots
 from vitalspark.operators.metrics import risk_metrics
 from vitalspark.operators.ordering import ranked
 from vitalspark.operators.outcomes import with_outcomes
@@ -29,9 +31,7 @@ def code_importance(
     features from the patient a random number of places on. That is a true permutation, and one
     equi-join serves all codes and shuffles.
     """
-    spark = observations.sparkSession
-    codes = small_table(spark, enumerate(model.codes), f"slot int, {CODE} string")
-    judged = with_outcomes(_logit_parts(observations, model, codes), reports)
+    judged = with_outcomes(_logit_parts(observations, model), reports)
     ring = materialize(ranked(judged, [F.xxhash64(PATIENT, F.lit(seed)), PATIENT]))
     actual = risk_metrics(ring.withColumn("risk", as_risk(sigmoid(F.col("logit")))))
     size, area = actual.select("patients", "roc_area").first()
@@ -53,26 +53,23 @@ def code_importance(
         .groupBy("slot")
         .agg(F.avg(roc_area - F.col("roc_area")).alias("drop"))
     )
+    codes = small_table(ring.sparkSession, enumerate(model.codes), f"slot int, {CODE} string")
     # Rounding hides the order in which the shuffles were added up, so that reruns agree exactly.
     return codes.join(drops, "slot", "left").select(
         CODE, roc_area.alias("roc_area"), F.round("drop", 12).alias("roc_area_drop")
     )
 
 
-def _logit_parts(observations: DataFrame, model: LogisticModel, codes: DataFrame) -> DataFrame:
+def _logit_parts(observations: DataFrame, model: LogisticModel) -> DataFrame:
     """Each measured patient's log-odds, and in ``parts`` what each code of the model adds to it."""
     statistics = model.with_code_logit(scoring_statistics(observations, [model.attribute_logit()]))
-    # Only the model's own codes are listed, once each, so a list is no longer than the model.
-    entry = F.when(F.col("slot").isNotNull(), F.struct("slot", "code_logit"))
-    patients = (
-        statistics.join(F.broadcast(codes), CODE, "left")
+    return (
+        with_code_slots(statistics, model.codes)
         .groupBy(PATIENT)
         .agg(
             (F.max(F.col("attributes")[0]) + F.sum("code_logit")).alias("logit"),
-            F.map_from_entries(F.collect_list(entry)).alias("by_slot"),
+            collect_slots("slot", F.col("code_logit"), len(model.codes)).alias("parts"),
             F.bool_or(is_measured()).alias("scored"),
         )
+        .where("scored")
     )
-    slots = F.lit(list(range(len(model.codes)))).cast("array<int>")
-    parts = F.transform(slots, lambda slot: F.try_element_at("by_slot", slot))
-    return patients.where("scored").select(PATIENT, "logit", parts.alias("parts"))

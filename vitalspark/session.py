@@ -10,7 +10,10 @@ _SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Recording the Python call site of every expression slows down building wide plans.
+    # Fits and micro-batches repeat the same generated code. These let it be compiled only once.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Recording the Python call site of every expression slows down building plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

@@ -3,7 +3,7 @@
 import uuid
 from collections.abc import Iterator
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from vitalspark.errors import StorageError
 
@@ -45,12 +45,22 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         raise StorageError(f"could not create {path}")
 
 
-def require_replaceable(spark: SparkSession, folder: str, extension: str) -> None:
-    """Refuse to export over anything but the part files of an earlier export of the same kind."""
+def claim_export_folder(rows: DataFrame, folder: str) -> None:
+    """Make sure that overwriting a folder with these rows destroys nothing but an earlier export.
+
+    The first export needs a new or empty folder, and leaves a hidden claim file beside it. Later
+    ones need that claim, and refuse a folder that holds other files or that the rows are read from.
+    """
+    spark = rows.sparkSession
     file_system, location = _locate(spark, folder)
-    if file_system.isFile(location):
-        raise StorageError(f"{folder} is a file, not an earlier export")
-    for name in matching_names(spark, f"{folder}/*"):
-        is_part = name.startswith("part-") and name.endswith(extension)
-        if not is_part and name not in ("_SUCCESS", "_temporary"):
-            raise StorageError(f"{folder} holds {name}, which is not part of an earlier export")
+    location = file_system.makeQualified(location)
+    claim = f"{location.getParent()}/_{location.getName()}.export"
+    claimed = file_system.exists(_locate(spark, claim)[1])
+    names = set(matching_names(spark, f"{folder}/*"))
+    only_parts = all(name.startswith(("part-", "_")) for name in names)
+    if file_system.isFile(location) or (names and not (claimed and only_parts)):
+        raise StorageError(f"{folder} holds something other than an earlier export")
+    if names and any(source.rpartition("/")[2] in names for source in rows.inputFiles()):
+        raise StorageError(f"{folder} cannot be replaced by rows that are read from it")
+    if not claimed:
+        write_text(spark, claim, "The next export overwrites the folder of this name.\n")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from vitalspark.operators.features import features_of
 from vitalspark.schema import AGE, GENDER, LABEL, PATIENT
-from vitalspark.sources.files import require_replaceable
+from vitalspark.sources.files import claim_export_folder
 
 PAYLOAD_DECIMALS = 10
 
@@ -25,7 +25,7 @@ def payload(feature_table: DataFrame) -> Column:
 
 def write_payloads(feature_table: DataFrame, folder: str) -> None:
     """Replace the export in a folder by one JSON line per feature row."""
-    require_replaceable(feature_table.sparkSession, folder, ".txt")
+    claim_export_folder(feature_table, folder)
     # The JSON writer rejects names that differ only in case, which ``to_json`` accepts.
     line = F.to_json(F.struct(PATIENT, payload(feature_table).alias("payload")))
     feature_table.select(line).write.mode("overwrite").text(folder)

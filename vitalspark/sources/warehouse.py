@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from vitalspark.errors import StorageError
 from vitalspark.runtime import materialize, scratch_folder
+from vitalspark.sources.files import claim_export_folder
 
 
 class Table(Protocol):
@@ -35,8 +36,11 @@ class CatalogTable:
         return cls(spark, f"{purpose}_{uuid.uuid4().hex}", scratch_folder(spark, purpose))
 
     def replace(self, rows: DataFrame) -> None:
-        options = {"path": self.location} if self.location else {}
-        rows.write.saveAsTable(self.name, mode="overwrite", **options)
+        writer = rows.write.mode("overwrite")
+        if self.location:
+            claim_export_folder(rows, self.location)
+            writer = writer.option("path", self.location)
+        writer.saveAsTable(self.name)
 
     def read(self) -> DataFrame:
         return self.spark.table(self.name)

@@ -1,6 +1,7 @@
 """Starting streams, and replaying a stored table as one."""
 
 import math
+import threading
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -20,6 +21,7 @@ _STATE_DEFAULTS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_STARTING = threading.Lock()
 
 
 @dataclass(frozen=True)
@@ -61,7 +63,7 @@ def start_batches(
     if is_local(spark):
         # Every shuffle partition opens a state store, and Spark never merges small ones.
         defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-    with _default_settings(spark, defaults):
+    with _STARTING, _default_settings(spark, defaults):
         return writer.start(checkpointLocation=f"{folder}/progress")
 
 
