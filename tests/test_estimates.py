@@ -9,7 +9,7 @@ from vitalspark.plans import accuracy, quality
 from vitalspark.plans import shared_sql as shared
 from vitalspark.reports.calibration import recalibrate
 from vitalspark.reports.importance import code_importance
-from vitalspark.reports.quality import monthly_patient_counts
+from vitalspark.reports.quality import monthly_patient_counts, value_quantiles
 from vitalspark.reports.uncertainty import confidence_intervals
 from vitalspark.runtime import small_table
 
@@ -33,6 +33,15 @@ def test_quantiles_are_real_values_at_nearly_the_right_rank(spark, request, fold
         assert (values < quantile).sum() <= (share + 0.001) * count + 1
 
 
+def test_quantiles_stay_close_once_the_sketches_have_to_compress(spark):
+    rows = spark.range(0, 2_000_000, numPartitions=9).selectExpr(
+        "1 AS patient_num", "'A' AS observation_code", "double(id) AS obsv_value_numeric"
+    )
+    for row in value_quantiles({"all": rows}).collect():
+        assert row.value_count == 2_000_000
+        assert row.quantile_value == pytest.approx(row.percentile_no * 20_000, abs=2000)
+
+
 def test_patient_estimates_are_close_and_ignore_repeats_and_order(spark):
     rows = spark.range(300_000).selectExpr(
         "id AS patient_num",

@@ -20,9 +20,10 @@ from vitalspark.cli import main
 from vitalspark.errors import MissingColumnError, ModelNotFoundError
 from vitalspark.jobs.scoring import results_table, run_scoring, score
 from vitalspark.jobs.training import challenge_published, run_training, train
+from vitalspark.models.catalog import Catalog
 from vitalspark.models.classifier import LOGISTIC, Candidate
 from vitalspark.models.logistic import LogisticModel
-from vitalspark.models.registry import Catalog, Registry, Version
+from vitalspark.models.registry import Registry, Version
 from vitalspark.operators.patients import summarize
 from vitalspark.plans import registry as registry_plans
 from vitalspark.plans import shared_sql as shared

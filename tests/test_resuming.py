@@ -13,12 +13,14 @@ from tests.support import (
 )
 from vitalspark.jobs.ingest import BucketMirror
 from vitalspark.models.registry import Registry
+from vitalspark.operators.feed import deliveries
 from vitalspark.plans import incremental, incremental_sql, streams, streams_sql
 from vitalspark.plans import shared_sql as shared
 from vitalspark.sources.inputs import DataFolder
+from vitalspark.sources.stored_table import StoredTable
 from vitalspark.streaming import feed
 from vitalspark.streaming.retraining import retrain_on_append, retrain_on_upload
-from vitalspark.streaming.runner import replay
+from vitalspark.streaming.runner import replay, start_batches
 
 GROWN_TRAINING = shared.with_feed("train_observations", "training")
 UPLOADED_TRAINING = f"(FROM {shared.CURRENT_ROWS} WHERE bucket_name = 'training')"
@@ -83,6 +85,33 @@ def test_feed_tables_resume(spark, data, tmp_path, job, table, sql):
     assert_matches_sql(result, sql, data.root)
 
 
+def test_copies_of_one_delivery_are_thinned_out_before_the_shuffle(spark, tmp_path):
+    feed_id = F.when(F.col("id") % 100 == 0, F.col("id")).otherwise(0).alias("feed_id")
+    spark.range(0, 90_000, numPartitions=3).select(feed_id).write.parquet(str(tmp_path / "feed"))
+    stream = spark.readStream.schema("feed_id bigint").parquet(str(tmp_path / "feed"))
+    table = StoredTable(spark, str(tmp_path / "table"))
+    query = start_batches(deliveries(stream, None, ["feed_id"]), table.add, str(tmp_path))
+    query.awaitTermination()
+    assert table.read().count() == 900
+    (state,) = query.lastProgress.stateOperators
+    assert state.customMetrics["numDroppedDuplicateRows"] < 20
+
+
+def test_a_stream_with_an_interval_keeps_taking_new_files(spark, data, tmp_path):
+    rows, inbox = data.read("observation_feed"), str(tmp_path / "inbox")
+    rows.where("feed_id % 2 = 0").write.parquet(inbox)
+    stream = spark.readStream.schema(rows.schema).parquet(inbox)
+    live = feed.append_training_rows(stream, str(tmp_path / "output"), interval="100 milliseconds")
+    try:
+        live.query.processAllAvailable()
+        assert {row.feed_id % 2 for row in live.read().collect()} == {0}
+        rows.write.parquet(inbox, mode="append")
+        live.query.processAllAvailable()
+    finally:
+        live.query.stop()
+    assert_matches_sql(live.read(), streams_sql.STREAM_APPEND_TRAINING_ROWS, data.root)
+
+
 @pytest.mark.parametrize(
     "query, table",
     [

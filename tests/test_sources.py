@@ -11,7 +11,7 @@ from vitalspark.errors import StorageError
 from vitalspark.jobs.ingest import ingest
 from vitalspark.operators.features import feature_table
 from vitalspark.operators.patients import summarize
-from vitalspark.operators.uploads import parse_uploads
+from vitalspark.operators.uploads import MAX_LISTED_UPLOADS, parse_uploads
 from vitalspark.plans.extracts import warehouse_table_replace
 from vitalspark.plans.extracts_sql import WAREHOUSE_TABLE_REPLACE
 from vitalspark.runtime import small_table
@@ -67,6 +67,15 @@ def test_ingest_keeps_rejected_lines_apart_and_a_rerun_replaces_both(spark, tmp_
     assert as_rows(second.rejected) == [(1, 1, "7", "bad_header")]
 
 
+@pytest.mark.parametrize("count", [0, 2, MAX_LISTED_UPLOADS + 1])
+def test_only_the_wanted_uploads_are_parsed_however_many_they_are(spark, count):
+    files = range(MAX_LISTED_UPLOADS + 5)
+    lines = [(n, 0, HEADER) for n in files] + [(n, 1, f"{n},2,F,HR,3,0") for n in files]
+    wanted = spark.range(count).toDF("upload_id")
+    parsed = parse_uploads(small_table(spark, lines, LINE_SCHEMA), wanted)
+    assert_same_rows(parsed.select("patient_num"), wanted)
+
+
 def test_extract_files_bind_by_name(spark, tmp_path):
     (tmp_path / "a.csv").write_text('NOTE.1,AGE,PATIENT_NUM\r\n"a ""b"",\nc",70.0,1\r\nN/A,,2\r\n')
     extract = read_extract(spark, str(tmp_path))

@@ -6,7 +6,8 @@ from collections.abc import Sequence
 from vitalspark.errors import VitalSparkError
 from vitalspark.jobs.scoring import RESULTS_TABLE, run_scoring
 from vitalspark.jobs.training import run_training
-from vitalspark.models.registry import MODEL_NAME, Registry
+from vitalspark.models.catalog import MODEL_NAME
+from vitalspark.models.registry import Registry
 from vitalspark.session import build_session
 from vitalspark.sources.warehouse import CatalogTable
 

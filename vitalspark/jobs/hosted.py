@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitalspark.functions.risk import is_flagged
-from vitalspark.models.registry import StoredModel
+from vitalspark.models.catalog import StoredModel
 from vitalspark.operators.features import feature_table
 from vitalspark.operators.patients import summarize
 from vitalspark.schema import AGE, GENDER, PATIENT

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitalspark.jobs.scoring import results_table
-from vitalspark.models.registry import StoredModel
+from vitalspark.models.catalog import StoredModel
 from vitalspark.operators.features import discover_features, feature_table, features_of
 from vitalspark.operators.joins import broadcast_if_small
 from vitalspark.operators.patients import PatientSummary, distinct_patients, summarize

@@ -1,7 +1,9 @@
 """Measurements that are delivered after an extract was taken."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,5 +18,17 @@ def deliveries(feed: DataFrame, dataset: str | None, columns: Sequence[str]) ->
     if dataset is not None:
         feed = feed.where(F.col("dataset_name") == dataset)
     rows = feed.select(F.col("feed_id").alias("delivery"), *columns)
-    once = rows.dropDuplicates(["delivery"]) if feed.isStreaming else rows.distinct()
-    return once.drop("delivery")
+    if feed.isStreaming:
+        return _without_nearby_copies(rows).dropDuplicates(["delivery"]).drop("delivery")
+    return rows.distinct().drop("delivery")
+
+
+def _without_nearby_copies(rows: DataFrame) -> DataFrame:
+    """Thin out copies in each task. A stream would shuffle every copy of a row to the same task."""
+
+    def first_of_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            _, first = np.unique(batch["delivery"], return_index=True)
+            yield batch.take(first)
+
+    return rows.mapInArrow(first_of_each, rows.schema)

@@ -9,6 +9,7 @@ from vitalspark.schema import NEEDED_TYPES, SCORING_COLUMNS
 
 OBJECT = ["bucket_name", "object_name"]
 HEADER_LINE = 0
+MAX_LISTED_UPLOADS = 100
 
 OK = "ok"
 BAD_HEADER = "bad_header"
@@ -33,6 +34,8 @@ def parse_uploads(lines: DataFrame, uploads: DataFrame | None = None) -> DataFra
     record has only nulls. Given ``uploads``, with one row per ``upload_id``, only those files are
     parsed and their records carry its columns.
     """
+    if uploads is not None:
+        lines = _skip_other_files(lines, uploads)
     records = lines.where((F.col("line_no") != HEADER_LINE) & (F.col("line_text") != ""))
     if uploads is None:
         records = join_lookup(records, _layouts(lines), "upload_id", "left")
@@ -61,6 +64,14 @@ def parse_uploads(lines: DataFrame, uploads: DataFrame | None = None) -> DataFra
     )
 
 
+def _skip_other_files(lines: DataFrame, uploads: DataFrame) -> DataFrame:
+    """Name a few uploads in a filter, with which the scan skips the rest. Many are just joined."""
+    wanted = uploads.select("upload_id").take(MAX_LISTED_UPLOADS + 1)
+    if len(wanted) > MAX_LISTED_UPLOADS:
+        return lines
+    return lines.where(F.col("upload_id").isin([row.upload_id for row in wanted]))
+
+
 def _layouts(lines: DataFrame) -> DataFrame:
     """Each header's width and where each needed column first stands; null if it is unreadable."""
     places = {name: F.array_position("names", name.upper()) for name in NEEDED_TYPES}

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitalspark.jobs.baseline import count_classes
-from vitalspark.models.registry import Catalog
+from vitalspark.models.catalog import Catalog
 from vitalspark.operators.metrics import compare_scorers
 from vitalspark.operators.outcomes import with_outcomes
 from vitalspark.reports import accuracy

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vitalspark.models.catalog import MODEL_NAME, Catalog
 from vitalspark.models.explanations import strongest_reasons
-from vitalspark.models.registry import MODEL_NAME, Catalog
 from vitalspark.operators.patients import summarize
 from vitalspark.reports import care
 from vitalspark.sources.inputs import DataFolder

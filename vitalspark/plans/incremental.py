@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from vitalspark.functions.values import wall_time
 from vitalspark.jobs.incremental import FeatureStore, ScoreStore, StatisticsStore
 from vitalspark.jobs.ingest import BucketMirror
-from vitalspark.models.registry import Catalog
+from vitalspark.models.catalog import Catalog
 from vitalspark.operators.features import feature_cells, pack
 from vitalspark.operators.feed import deliveries
 from vitalspark.operators.outcomes import ADDED, RELABELLED, label_history

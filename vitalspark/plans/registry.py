@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitalspark.jobs.baseline import publish_baseline
-from vitalspark.models.registry import Catalog, Registry, Version
+from vitalspark.models.catalog import Catalog
+from vitalspark.models.registry import Registry, Version
 from vitalspark.runtime import scratch_folder
 from vitalspark.sources.inputs import DataFolder
 

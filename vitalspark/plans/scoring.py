@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from vitalspark.jobs.hosted import Service, embedded_service, score_through_service
 from vitalspark.jobs.ingest import ingest_bucket
 from vitalspark.jobs.scoring import results_table, run_scoring, score
-from vitalspark.models.registry import Catalog
+from vitalspark.models.catalog import Catalog
 from vitalspark.runtime import scratch_folder
 from vitalspark.sources.inputs import INFERENCE, DataFolder
 

@@ -5,7 +5,8 @@ Given the ``output`` folder of a run that was stopped, a query carries on where
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vitalspark.models.registry import Catalog, Registry
+from vitalspark.models.catalog import Catalog
+from vitalspark.models.registry import Registry
 from vitalspark.runtime import scratch_folder
 from vitalspark.sources.inputs import DataFolder
 from vitalspark.streaming import feed

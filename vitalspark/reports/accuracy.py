@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vitalspark.functions.values import age_band
+from vitalspark.models.catalog import Catalog
 from vitalspark.models.logistic import LogisticModel, catalog_risks, patient_risks
-from vitalspark.models.registry import Catalog
 from vitalspark.operators.metrics import metrics_for_each, risk_histogram, risk_metrics
 from vitalspark.operators.ordering import ranked, running_totals
 from vitalspark.operators.outcomes import with_outcomes

@@ -16,6 +16,8 @@ from vitalspark.schema import CODE, PATIENT, VALUE, quoted
 
 EXTRACT = "extract_name"
 
+_SKETCH_MERGE_GROUPS = 512
+
 
 def stack_extracts(extracts: Mapping[str, DataFrame]) -> DataFrame:
     """Several named extracts as one table, told apart by ``extract_name``."""
@@ -159,20 +161,27 @@ def flooding_patients(observations: DataFrame, one_in: int = 1000) -> DataFrame:
 def value_quantiles(
     extracts: Mapping[str, DataFrame], percentiles: Sequence[int] = (1, 5, 25, 50, 75, 95, 99)
 ) -> DataFrame:
-    """Percentiles of each code's usable values, from sketches with a rank error of 0.01%."""
-    shares = [percentile / 100 for percentile in percentiles]
-    sketched = (
+    """Percentiles of each code's usable values.
+
+    They come from KLL sketches, which are exact up to 16,384 values. Beyond that each is a real
+    value whose rank is off by about 0.02% at most, and may differ that much from run to run.
+    """
+    size = 16_384
+    merged = (
         stack_extracts(extracts)
         .where(is_usable())
+        .withColumn("merge_group", _merge_group())
+        .groupBy(EXTRACT, CODE, "merge_group")
+        .agg(F.kll_sketch_agg_double(VALUE, size).alias("sketch"))
         .groupBy(EXTRACT, CODE)
-        .agg(
-            F.count("*").alias("value_count"),
-            F.percentile_approx(VALUE, shares, 10_000).alias("values"),
-        )
+        .agg(F.kll_merge_agg_double("sketch", size).alias("sketch"))
     )
-    quantiles = F.explode(F.map_from_arrays(F.lit(list(percentiles)), "values"))
-    return sketched.select("*", quantiles.alias("percentile_no", "quantile_value")).select(
-        EXTRACT, CODE, "percentile_no", "value_count", "quantile_value"
+    values = F.kll_sketch_get_quantile_double("sketch", F.lit([each / 100 for each in percentiles]))
+    quantiles = F.explode(F.map_from_arrays(F.lit(list(percentiles)), values))
+    return (
+        merged.withColumn("value_count", F.kll_sketch_get_n_double("sketch"))
+        .select("*", quantiles.alias("percentile_no", "quantile_value"))
+        .select(EXTRACT, CODE, "percentile_no", "value_count", "quantile_value")
     )
 
 
@@ -186,7 +195,8 @@ def monthly_patient_counts(observations: DataFrame) -> DataFrame:
     month = F.trunc(F.col("observed_at").cast("date"), "month").alias("month_start")
     return (
         observations.where(is_usable() & F.col("observed_at").isNotNull())
-        .groupBy(month, CODE)
+        .withColumn("merge_group", _merge_group())
+        .groupBy(month, CODE, "merge_group")
         .agg(
             F.count("*").alias("row_count"), F.theta_sketch_agg(PATIENT, size_bits).alias("sketch")
         )
@@ -198,6 +208,11 @@ def monthly_patient_counts(observations: DataFrame) -> DataFrame:
     )
 
 
+def _merge_group() -> Column:
+    """Share out the tasks' sketches, so that no single task merges all those of a common code."""
+    return F.spark_partition_id() % _SKETCH_MERGE_GROUPS
+
+
 def upload_validation(notices: DataFrame, lines: DataFrame) -> DataFrame:
     """For every upload, whether it is in force and how many of its records have each status."""
     # A file without records is counted too, through a row that has no status.

@@ -13,6 +13,12 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def absolute_path(spark: SparkSession, path: str) -> str:
+    """A path with its file system, so that it means the same from any working directory."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def matching_names(spark: SparkSession, pattern: str) -> Iterator[str]:
     """The names of the files and folders that match a glob pattern, in descending order."""
     file_system, location = _locate(spark, pattern)
@@ -53,11 +59,11 @@ def claim_export_folder(rows: DataFrame, folder: str) -> None:
     """
     spark = rows.sparkSession
     file_system, location = _locate(spark, folder)
-    location = file_system.makeQualified(location)
-    claim = f"{location.getParent()}/_{location.getName()}.export"
+    parent, _, name = absolute_path(spark, folder).rpartition("/")
+    claim = f"{parent}/_{name}.export"
     claimed = file_system.exists(_locate(spark, claim)[1])
     names = set(matching_names(spark, f"{folder}/*"))
-    only_parts = all(name.startswith(("part-", "_")) for name in names)
+    only_parts = all(each.startswith(("part-", "_")) for each in names)
     if file_system.isFile(location) or (names and not (claimed and only_parts)):
         raise StorageError(f"{folder} holds something other than an earlier export")
     if names and any(source.rpartition("/")[2] in names for source in rows.inputFiles()):

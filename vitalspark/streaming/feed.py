@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from vitalspark.functions.values import is_usable
 from vitalspark.jobs.incremental import ScoreStore
-from vitalspark.models.registry import StoredModel
+from vitalspark.models.catalog import StoredModel
 from vitalspark.operators.feed import deliveries
 from vitalspark.operators.statistics import PAIR, code_statistics
 from vitalspark.schema import CODE, OBSERVATION_COLUMNS, SCORING_COLUMNS, VALUE

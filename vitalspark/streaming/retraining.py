@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 from vitalspark.jobs.incremental import SummaryStore
 from vitalspark.jobs.ingest import BucketMirror
 from vitalspark.jobs.training import refit_and_publish, score_history
+from vitalspark.models.catalog import MODEL_NAME
 from vitalspark.models.classifier import Classifier
 from vitalspark.models.inputs import InputLayout
-from vitalspark.models.registry import MODEL_NAME, Registry, Version
+from vitalspark.models.registry import Registry, Version
 from vitalspark.operators.feed import deliveries
 from vitalspark.operators.patients import summarize
 from vitalspark.schema import TRAINING_COLUMNS

@@ -48,9 +48,9 @@ def start_batches(
 ) -> StreamingQuery:
     """Call ``handle(rows, batch)`` with the new or updated rows of every micro-batch.
 
-    Progress is kept under ``folder``. After a stop, the unfinished batch comes again with the same
-    rows and name, which a ``StoredTable`` uses to write it once. With an ``interval`` such as
-    '1 minute' the stream keeps running; without, it ends when the present input is done.
+    Progress is kept under ``folder``, which no other stream may use. After a stop, the unfinished
+    batch comes again with the same rows and name, so a ``StoredTable`` writes it once. With an
+    ``interval`` such as '1 minute' the stream keeps running; without, it ends with its input.
     """
 
     def handle_batch(rows: DataFrame, number: int) -> None:
