@@ -19,15 +19,18 @@ from tests.support import (
 from vitalspark.cli import main
 from vitalspark.errors import MissingColumnError, ModelNotFoundError
 from vitalspark.jobs.scoring import results_table, run_scoring, score
-from vitalspark.jobs.training import challenge_published, run_training, train
+from vitalspark.jobs.training import TrainingSettings, challenge_published, run_training, train
 from vitalspark.models.catalog import Catalog
-from vitalspark.models.classifier import LOGISTIC, Candidate
+from vitalspark.models.classifier import LOGISTIC, TREE, Candidate, fit_classifier
+from vitalspark.models.inputs import prepare_examples
 from vitalspark.models.logistic import LogisticModel
 from vitalspark.models.registry import Registry, Version
 from vitalspark.operators.patients import summarize
 from vitalspark.plans import registry as registry_plans
 from vitalspark.plans import shared_sql as shared
 from vitalspark.plans import training as training_plans
+from vitalspark.reports.accuracy import by_horizon, by_version
+from vitalspark.reports.care import changed_alerts
 from vitalspark.sources.csv_files import write_snapshot
 from vitalspark.sources.inputs import DataFolder
 from vitalspark.sources.warehouse import CatalogTable, JdbcTable
@@ -80,6 +83,41 @@ def test_a_separate_scoring_run_predicts_later_outcomes(spark, trained, medium_d
     assert roc_area(judged.probability, judged.outcome) > 0.7
 
 
+def test_reports_compare_a_tree_with_logistic_versions(spark, awkward_dir, tmp_path):
+    data = DataFolder(spark, awkward_dir)
+    registry, version = Registry.copy_of(Catalog.in_folder(data), str(tmp_path)), Version()
+    tree = fit_classifier(prepare_examples(summarize(data.training())), Candidate(TREE))
+    registry.register(version, tree, "tree")
+    catalog, rows, reports = registry.catalog(), data.inference(), data.read("outcome_reports")
+    stored = catalog.load(version.model_id)
+
+    def risks(known):
+        predictions = tree.predict(summarize(known)).toPandas()
+        return predictions.groupby("patient_num").probability.max().round(6).reset_index()
+
+    def area(known):
+        judged = risks(known).merge(run_sql(shared.OUTCOMES, awkward_dir).to_pandas())
+        return pytest.approx(roc_area(judged.probability, judged.outcome))
+
+    versions = {row.model_id: row.roc_area for row in by_version(rows, reports, catalog).collect()}
+    assert len(versions) == 7 and versions[version.model_id] == area(rows)
+    for row in by_horizon(rows, reports, stored, [3, 14]).collect():
+        assert row.roc_area == area(rows.where(F.col("days_since_discharge") <= row.horizon_days))
+    both = risks(rows).merge(run_sql(shared.risks(), awkward_dir).to_pandas())
+    changed = both[(both.probability > 0.5) != (both.risk > 0.5)]
+    alerts = changed_alerts(rows, catalog.published(), stored).toPandas()
+    assert sorted(alerts.patient_num) == sorted(changed.patient_num) != []
+
+
+def test_training_can_leave_unknown_labels_out(spark, tmp_path):
+    rows = [(n, 50, "F", "HR", 70.0, 1 if n % 4 == 0 else None) for n in range(80)]
+    settings = TrainingSettings(known_labels_only=True, test_share=0.5)
+    run = train(observations(spark, rows), str(tmp_path), settings=settings)
+    assert as_rows(run.scores.groupBy("probability").count()) == [(1.0, 80)]
+    assert 30 <= run.scores.where("side = 'test'").count() <= 50
+    assert {row.accuracy for row in run.holdout_metrics().collect()} == {1.0}
+
+
 def test_held_out_labels_do_not_influence_the_model(spark, trained, medium_dir, tmp_path):
     run, _ = trained
     held_out = run.scores.where("side = 'test'").select("patient_num", "side").distinct()
@@ -223,3 +261,9 @@ def test_command_line_trains_and_scores_csv_files(spark, tmp_path, capsys, monke
     printed = capsys.readouterr()
     assert "no model is published" in printed.err
     assert "Stored 30 predictions" in printed.out
+
+    for _ in range(2):
+        main(["score", source, models, "--format", "csv", "--results-table", "risks"])
+        assert spark.table("risks").count() == 30
+        # Without a metastore, the next run finds the files but not the table.
+        spark.sql("DROP TABLE risks")

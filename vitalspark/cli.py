@@ -3,11 +3,14 @@
 import argparse
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
+
 from vitalspark.errors import VitalSparkError
 from vitalspark.jobs.scoring import RESULTS_TABLE, run_scoring
-from vitalspark.jobs.training import run_training
+from vitalspark.jobs.training import TrainingSettings, run_training
 from vitalspark.models.catalog import MODEL_NAME
 from vitalspark.models.registry import Registry
+from vitalspark.models.selection import FULL_SEARCH, QUICK_SEARCH
 from vitalspark.session import build_session
 from vitalspark.sources.warehouse import CatalogTable
 
@@ -21,6 +24,13 @@ def main(arguments: Sequence[str] | None = None) -> None:
     common.add_argument("--model-name", default=MODEL_NAME, help="default: %(default)s")
     commands = parser.add_subparsers(required=True)
     train = commands.add_parser("train", parents=[common], help="fit and publish a model")
+    train.add_argument("--full-search", action="store_true", help="cross-validate more candidates")
+    train.add_argument(
+        "--known-labels-only", action="store_true", help="do not count unknown labels as 0"
+    )
+    train.add_argument(
+        "--keep-other-names", action="store_true", help="keep the pointers of other model names"
+    )
     train.set_defaults(run=_train)
     score = commands.add_parser("score", parents=[common], help="apply the published model")
     score.add_argument("--registry", help="output folder of the training run (default: output)")
@@ -30,13 +40,20 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = parser.parse_args(arguments)
     try:
         options.run(options)
-    except VitalSparkError as error:
+    except (VitalSparkError, AnalysisException) as error:
         parser.exit(1, f"{parser.prog}: {error}\n")
 
 
 def _train(options: argparse.Namespace) -> None:
     spark = build_session()
-    run = run_training(spark, options.source, options.output, options.model_name, options.format)
+    settings = TrainingSettings(
+        search=FULL_SEARCH if options.full_search else QUICK_SEARCH,
+        known_labels_only=options.known_labels_only,
+        keep_other_names=options.keep_other_names,
+    )
+    run = run_training(
+        spark, options.source, options.output, options.model_name, options.format, settings
+    )
     run.leaderboard.to_table(spark).show(truncate=False)
     run.holdout_metrics().show()
     print(f"Published {run.version.model_id} as {run.version.model_name}")
@@ -45,9 +62,10 @@ def _train(options: argparse.Namespace) -> None:
 def _score(options: argparse.Namespace) -> None:
     spark = build_session()
     catalog = Registry(spark, options.registry or options.output).catalog()
-    table = CatalogTable(spark, options.results_table) if options.results_table else None
+    name = options.results_table
+    table = CatalogTable(spark, name, f"{options.output}/tables/{name}") if name else None
     results = run_scoring(
         spark, options.source, options.output, options.model_name, options.format, catalog, table
     )
-    destination = options.results_table or f"{options.output}/{RESULTS_TABLE}"
+    destination = name or f"{options.output}/{RESULTS_TABLE}"
     print(f"Stored {results.count()} predictions in {destination}")

@@ -1,6 +1,8 @@
 """Looking up model versions, and which one is in use under each name."""
 
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
@@ -8,10 +10,11 @@ from pyspark.sql import functions as F
 from vitalspark.errors import ModelNotFoundError
 from vitalspark.models.classifier import Classifier
 from vitalspark.models.inputs import MAX_INPUTS
-from vitalspark.models.logistic import LogisticModel, patient_risks
+from vitalspark.models.logistic import LogisticModel, logistic_risks
 from vitalspark.operators.metrics import highest_risks
 from vitalspark.operators.patients import PatientSummary, summarize
 from vitalspark.runtime import collect_bounded
+from vitalspark.schema import PATIENT
 from vitalspark.sources.inputs import DataFolder
 
 MODEL_NAME = "Readmission"
@@ -36,11 +39,9 @@ class StoredModel:
         """The rows of the results table: the model's predictions, with its id."""
         return self.model.predict(summary).withColumn("model_id", F.lit(self.model_id))
 
-    def risks(self, observations: DataFrame) -> DataFrame:
-        """One ``risk`` per measured patient."""
-        if isinstance(self.model, LogisticModel):
-            return patient_risks(observations, self.model)
-        return highest_risks(self.model.predict(summarize(observations, labelled=False)))
+    def risks(self, observations: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+        """Each measured patient's ``risk``, taken separately within the groups of ``by``."""
+        return risks_under({"risk": self}, observations, by)
 
     def logistic(self) -> LogisticModel:
         """The model, for a use that reads its weights."""
@@ -49,6 +50,21 @@ class StoredModel:
         return self.model
 
 
+def risks_under(
+    models: Mapping[str, StoredModel], observations: DataFrame, by: Sequence[str] = ()
+) -> DataFrame:
+    """Each measured patient's risk under one or more models of any family, a named column each."""
+    if all(isinstance(stored.model, LogisticModel) for stored in models.values()):
+        logistic = {name: stored.model for name, stored in models.items()}
+        return logistic_risks(observations, logistic, by)
+    # Within each group, a patient is scored as if they were a patient of their own.
+    regrouped = observations.dropna(subset=PATIENT).withColumn(PATIENT, F.struct(*by, PATIENT))
+    summary = summarize(regrouped, labelled=False)
+    risks = (highest_risks(stored.predict(summary), name) for name, stored in models.items())
+    joined = reduce(lambda left, right: left.join(right, PATIENT), risks)
+    return joined.select(f"{PATIENT}.*", *models)
+
+
 @dataclass(frozen=True)
 class Catalog:
     """The three model tables, for reading. They may come from files or from a warehouse."""

@@ -92,6 +92,10 @@ class Examples:
     def with_column(self, name: str, value: Column) -> "Examples":
         return Examples(self.layout, self.rows.withColumn(name, value))
 
+    def ready_to_fit(self) -> "Examples":
+        """The examples with finite inputs, checkpointed so that no fit has to build them again."""
+        return Examples(self.layout, materialize(bound_inputs(self.rows)))
+
     def moments(self) -> list[tuple[float, float]]:
         """The mean and sample deviation of each input, in order."""
         return array_moments(self.rows, "inputs", len(self.layout.names))
@@ -107,9 +111,8 @@ def encode_examples(summary: PatientSummary, keep_unknown_labels: bool = False)
 
 
 def prepare_examples(summary: PatientSummary, keep_unknown_labels: bool = False) -> Examples:
-    """Encode and checkpoint the examples, so that no fit has to build them again."""
-    examples = encode_examples(summary, keep_unknown_labels)
-    return Examples(examples.layout, materialize(bound_inputs(examples.rows)))
+    """The encoded examples, ready to fit."""
+    return encode_examples(summary, keep_unknown_labels).ready_to_fit()
 
 
 def bound_inputs(rows: DataFrame) -> DataFrame:

@@ -101,7 +101,7 @@ def scoring_statistics(
     return known.groupBy(*by, *PAIR).agg(*value_statistics(), highest)
 
 
-def compared_risks(
+def logistic_risks(
     observations: DataFrame, models: Mapping[str, LogisticModel], by: Sequence[str] = ()
 ) -> DataFrame:
     """Each measured patient's risk under several models, one named column each, in one scan."""
@@ -116,13 +116,6 @@ def compared_risks(
     return statistics.groupBy(*by, PATIENT).agg(*risks, scored).where("scored").drop("scored")
 
 
-def patient_risks(
-    observations: DataFrame, model: LogisticModel, by: Sequence[str] = ()
-) -> DataFrame:
-    """Each measured patient's ``risk``, taken separately within the groups of ``by``."""
-    return compared_risks(observations, {"risk": model}, by)
-
-
 def catalog_risks(summary: PatientSummary, intercepts: DataFrame, terms: DataFrame) -> DataFrame:
     """Each measured patient's ``risk`` under many models, which ``model_no`` tells apart.
 

@@ -3,14 +3,14 @@
 from collections.abc import Sequence
 from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vitalspark.functions.sampling import fold_number
 from vitalspark.models.classifier import RANDOM_FOREST, Candidate, fit_classifier, training_set
-from vitalspark.models.inputs import Examples, prepare_examples
+from vitalspark.models.inputs import Examples, encode_examples, prepare_examples
 from vitalspark.operators.patients import summarize
-from vitalspark.runtime import collect_bounded, concurrently, materialize
+from vitalspark.runtime import collect_bounded, concurrently
 from vitalspark.schema import LABEL, PATIENT, ROW_COLUMNS
 
 # Four quarters for each year that a timestamp can name.
@@ -32,10 +32,10 @@ def quarterly_backtest(observations: DataFrame, candidate: Candidate = RANDOM_FO
 
     A patient belongs to the quarter of their latest observation; undated patients are left out.
     """
-    examples = prepare_examples(summarize(observations))
+    examples = encode_examples(summarize(observations))
     last_quarter = F.trunc(F.max("observed_at").cast("date"), "quarter").alias("quarter_start")
     dated = observations.groupBy(PATIENT).agg(last_quarter).dropna()
-    examples = Examples(examples.layout, materialize(examples.rows.join(dated, PATIENT)))
+    examples = Examples(examples.layout, examples.rows.join(dated, PATIENT)).ready_to_fit()
 
     quarter = F.col("quarter_start")
     found = collect_bounded(examples.rows.select(quarter).distinct(), _MAX_QUARTERS, "quarters")
@@ -48,10 +48,9 @@ def quarterly_backtest(observations: DataFrame, candidate: Candidate = RANDOM_FO
 def predict_open_cases(observations: DataFrame, candidate: Candidate = RANDOM_FOREST) -> DataFrame:
     """Fit on recorded labels only, and score the patients who have no label on any row."""
     examples = prepare_examples(summarize(observations), keep_unknown_labels=True)
-    classifier = fit_classifier(examples.where(F.col(LABEL).isNotNull()), candidate)
-    known_labels = F.count(LABEL).over(Window.partitionBy(PATIENT))
-    still_open = examples.rows.withColumn("known", known_labels).where(F.col("known") == 0)
-    return classifier.apply(still_open.drop("known", LABEL))
+    known = examples.where(F.col(LABEL).isNotNull())
+    unknown = examples.rows.where(F.col(LABEL).isNull()).drop(LABEL)
+    return fit_classifier(known, candidate).apply(unknown.join(known.rows, PATIENT, "left_anti"))
 
 
 def _score_splits(

@@ -44,6 +44,7 @@ def model_swap_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     data = DataFolder(spark, data_dir)
     catalog = Catalog.in_folder(data)
     published = catalog.published()
+    # Without another version the model is compared with itself, which changes no alert.
     challenger = catalog.challenger(MODEL_NAME, published.model_id) or published
-    changed = care.changed_alerts(data.inference(), published.logistic(), challenger.logistic())
+    changed = care.changed_alerts(data.inference(), published, challenger)
     return changed.withColumn("challenger_id", F.lit(challenger.model_id))

@@ -9,17 +9,25 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vitalspark.functions.values import age_band
-from vitalspark.models.catalog import Catalog
-from vitalspark.models.logistic import LogisticModel, catalog_risks, patient_risks
-from vitalspark.operators.metrics import metrics_for_each, risk_histogram, risk_metrics
+from vitalspark.models.catalog import Catalog, StoredModel
+from vitalspark.models.logistic import catalog_risks
+from vitalspark.operators.metrics import (
+    highest_risks,
+    metrics_for_each,
+    risk_histogram,
+    risk_metrics,
+)
 from vitalspark.operators.ordering import ranked, running_totals
 from vitalspark.operators.outcomes import with_outcomes
 from vitalspark.operators.patients import summarize
-from vitalspark.runtime import materialize, small_table
+from vitalspark.runtime import collect_bounded, materialize, small_table
 from vitalspark.schema import GENDER, PATIENT
 
 _ALERT_COUNTS = ("patients", "readmitted", "flagged", "true_positives")
 
+# Each saved Spark ML model is loaded and becomes a branch of the plan.
+MAX_LOADED_VERSIONS = 1000
+
 
 def roc_curve(judged: DataFrame) -> DataFrame:
     """Every point of the ROC and precision-recall curves: one row per distinct risk."""
@@ -74,26 +82,30 @@ def by_subgroup(judged: DataFrame, observations: DataFrame) -> DataFrame:
 def by_horizon(
     observations: DataFrame,
     reports: DataFrame,
-    model: LogisticModel,
+    model: StoredModel,
     horizons: Sequence[int] = (0, 3, 7, 14, 30),
 ) -> DataFrame:
     """Accuracy if only the rows up to each number of days after discharge were known."""
     known_by = observations.withColumn("horizon_days", F.explode(F.lit(list(horizons)))).where(
         F.col("days_since_discharge") <= F.col("horizon_days")
     )
-    judged = with_outcomes(patient_risks(known_by, model, ["horizon_days"]), reports)
+    judged = with_outcomes(model.risks(known_by, ["horizon_days"]), reports)
     listed = small_table(judged.sparkSession, [(days,) for days in horizons], "horizon_days int")
     metrics = metrics_for_each(listed, judged, "horizon_days")
     return metrics.select("horizon_days", *_ALERT_COUNTS, "roc_area")
 
 
 def by_version(observations: DataFrame, reports: DataFrame, catalog: Catalog) -> DataFrame:
-    """The accuracy of every logistic version in the catalog, on the same patients."""
-    logistic = catalog.versions.where(F.col("intercept").isNotNull())
+    """The accuracy of every version in the catalog, on the same patients."""
     # Every patient is grouped with every version, and a number is far cheaper for that than an id.
-    versions = materialize(logistic.withColumn("model_no", F.monotonically_increasing_id()))
-    terms = catalog.terms.join(versions, "model_id")
-    risks = catalog_risks(summarize(observations, labelled=False).materialized(), versions, terms)
+    versions = materialize(catalog.versions.withColumn("model_no", F.monotonically_increasing_id()))
+    summary = summarize(observations, labelled=False).materialized()
+    logistic = versions.where(F.col("intercept").isNotNull())
+    risks = catalog_risks(summary, logistic, catalog.terms.join(logistic, "model_id"))
+    others = versions.where(F.col("intercept").isNull()).select("model_id", "model_no")
+    for model_id, number in collect_bounded(others, MAX_LOADED_VERSIONS, "versions without terms"):
+        loaded = highest_risks(catalog.load(model_id).predict(summary))
+        risks = risks.unionByName(loaded.withColumn("model_no", F.lit(number)))
     metrics = metrics_for_each(versions, with_outcomes(risks, reports), "model_no")
     measures = ["patients", "accuracy", "brier_score", "roc_area"]
     return metrics.select("model_id", "model_name", *measures)

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vitalspark.functions.risk import as_risk, is_flagged, sigmoid
-from vitalspark.models.logistic import LogisticModel, compared_risks, scoring_statistics
+from vitalspark.models.catalog import StoredModel, risks_under
+from vitalspark.models.logistic import LogisticModel, scoring_statistics
 from vitalspark.operators.ordering import top_per_group
 from vitalspark.operators.patients import latest_details
 from vitalspark.operators.statistics import PAIR, accumulate_statistics, is_measured
@@ -43,11 +44,11 @@ def expected_returns(risks: DataFrame, observations: DataFrame) -> DataFrame:
 
 
 def changed_alerts(
-    observations: DataFrame, published: LogisticModel, challenger: LogisticModel
+    observations: DataFrame, published: StoredModel, challenger: StoredModel
 ) -> DataFrame:
     """The patients whom exactly one of two models flags."""
     models = {"published_risk": published, "challenger_risk": challenger}
-    risks = compared_risks(observations, models)
+    risks = risks_under(models, observations)
     change = F.when(is_flagged("challenger_risk"), "newly_flagged").otherwise("no_longer_flagged")
     differing = risks.where(is_flagged("published_risk") != is_flagged("challenger_risk"))
     return differing.withColumn("change_kind", change)

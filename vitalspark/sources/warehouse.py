@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from vitalspark.errors import StorageError
 from vitalspark.runtime import materialize, scratch_folder
-from vitalspark.sources.files import claim_export_folder
+from vitalspark.sources.files import absolute_path, claim_export_folder
 
 
 class Table(Protocol):
@@ -39,7 +39,7 @@ class CatalogTable:
         writer = rows.write.mode("overwrite")
         if self.location:
             claim_export_folder(rows, self.location)
-            writer = writer.option("path", self.location)
+            writer = writer.option("path", absolute_path(self.spark, self.location))
         writer.saveAsTable(self.name)
 
     def read(self) -> DataFrame:
