@@ -17,6 +17,7 @@ from tests.support import (
     roc_area,
     run_sql,
 )
+from vitalspark.functions.sampling import fold_number
 from vitalspark.models import classifier as families
 from vitalspark.models.classifier import Candidate, fit_classifier
 from vitalspark.models.explanations import explain_predictions
@@ -140,8 +141,16 @@ def test_out_of_fold_predictions_cover_every_row(spark, medium_dir):
 
 
 def test_out_of_fold_models_cannot_memorise_labels(spark):
-    rows = out_of_fold(noise(spark)).toPandas()
-    assert roc_area(rows.probability, rows.readmission_flg) == pytest.approx(0.5, abs=0.1)
+    patients = noise(spark, 3000)
+    scores = out_of_fold(patients)
+    rows = scores.toPandas()
+    assert roc_area(rows.probability, rows.readmission_flg) == pytest.approx(0.5, abs=0.05)
+
+    label = F.col("readmission_flg")
+    flipped = F.when(fold_number(3) == 0, 1 - label).otherwise(label)
+    rescored = out_of_fold(patients.withColumn("readmission_flg", flipped))
+    before, after = (t.where("fold_no = 0").drop("readmission_flg") for t in (scores, rescored))
+    assert_same_rows(after, before)
 
 
 def test_unknown_labels_are_not_trained_as_negative(spark):

@@ -10,14 +10,17 @@ from vitalspark.operators.joins import join_lookup, salted_join
 from vitalspark.operators.metrics import risk_metrics
 from vitalspark.operators.ordering import ranked, running_totals
 from vitalspark.runtime import small_table
+from vitalspark.sources.stored_table import StoredTable
 
 
 @contextmanager
 def as_if_large(spark):
-    """Keep every shuffle partition and broadcast nothing unasked, as happens with large tables."""
+    """Lower Spark's size thresholds, so that small tables are planned like large ones."""
     settings = {
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
         "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
     }
     for name, value in settings.items():
         spark.conf.set(name, value)
@@ -58,6 +61,17 @@ def test_salting_spreads_hot_and_null_keys_over_tasks(spark, skewed_rows, lookup
     assert tasks[1] == 1
 
 
+def test_a_hot_key_of_an_upserted_table_is_split_when_it_is_read(spark, tmp_path):
+    rows = spark.range(0, 30_000, numPartitions=8).selectExpr("if(id % 5 = 0, id, 1) AS key", "id")
+    table = StoredTable(spark, str(tmp_path), key=["key"])
+    table.add(rows, "all")
+    table.add(rows.where("key % 10 = 0"), "some again")
+    with as_if_large(spark):
+        execution = table.read()._jdf.queryExecution()
+        assert execution.toRdd().count() == 30_000
+        assert "skew=true" in execution.executedPlan().toString()
+
+
 def test_running_totals_carry_over_between_slices(spark):
     draw = random.Random(3)
     groups = {"hot": 400, "cold": 30, "single": 1}

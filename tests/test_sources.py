@@ -1,5 +1,6 @@
 import csv
 import json
+from itertools import product
 
 import pytest
 from pyspark.errors import PySparkException
@@ -9,7 +10,7 @@ from tests.sample_data import HEADER
 from tests.support import as_rows, assert_matches_sql, assert_same_rows, observations
 from vitalspark.errors import StorageError
 from vitalspark.jobs.ingest import ingest
-from vitalspark.operators.features import feature_table
+from vitalspark.operators.features import feature_rows
 from vitalspark.operators.patients import summarize
 from vitalspark.operators.uploads import MAX_LISTED_UPLOADS, parse_uploads
 from vitalspark.plans.extracts import warehouse_table_replace
@@ -58,6 +59,26 @@ def test_each_record_gets_the_first_status_that_applies(spark):
     assert {row[0]: row[1:] for row in rows} == cases
 
 
+def test_every_short_mix_of_quotes_and_commas_splits_as_it_was_written(spark):
+    def texts(longest):
+        return ["".join(t) for size in range(longest + 1) for t in product('",a', repeat=size)]
+
+    # Each way to write a field, and so each valid ending of up to two fields, with what it means.
+    spellings = {'"' + text.replace('"', '""') + '"': text or None for text in texts(4)}
+    spellings |= {"a" * size: "a" * size or None for size in range(7)}
+    meanings = {written: (text, None) for written, text in spellings.items()}
+    meanings |= {f"{a},{b}": (spellings[a], spellings[b]) for a, b in product(spellings, repeat=2)}
+
+    header = "PATIENT_NUM,AGE,OBSV_VALUE_NUMERIC,GENDER_NAME,OBSERVATION_CODE"
+    parsed = parse_uploads(upload(spark, header, *(f"1,2,3,{ending}" for ending in texts(6))))
+    rows = parsed.collect()
+    assert len(rows) == len(texts(6))
+    for row in rows:
+        meaning = meanings.get(row.line_text.removeprefix("1,2,3,"))
+        expected = ("ok", *meaning) if meaning else ("bad_record", None, None)
+        assert (row.status, row.gender_name, row.observation_code) == expected, row.line_text
+
+
 def test_ingest_keeps_rejected_lines_apart_and_a_rerun_replaces_both(spark, tmp_path):
     first = ingest(upload(spark, HEADER, "1,2,F,HR,3,0", "1,old,F,HR,3,0"), str(tmp_path))
     assert as_rows(first.accepted) == [(1, 2, "F", "HR", 3.0, 0)]
@@ -101,7 +122,7 @@ def test_snapshot_is_ordinary_csv(spark, tmp_path):
 
 def test_an_export_replaces_nothing_but_an_earlier_export(spark, tmp_path):
     rows = observations(spark, [(1, 2, "F", "HR", 3.0, 0)])
-    foreign, annotated = str(tmp_path / "foreign"), str(tmp_path / "annotated")
+    foreign, annotated = str(tmp_path / "foreign [1]"), str(tmp_path / "annotated")
     rows.write.csv(foreign)
     write_snapshot(rows, annotated)
     (tmp_path / "annotated" / "notes.txt").write_text("keep")
@@ -124,7 +145,7 @@ def test_a_snapshot_is_not_overwritten_while_it_is_the_input(spark, tmp_path):
 def test_payloads_are_json_lines_without_the_patient_inside(spark, tmp_path):
     for patient in (8, 9):
         rows = observations(spark, [(patient, None, None, 'h"r', 1 / 3, None)])
-        write_payloads(feature_table(summarize(rows)), str(tmp_path))
+        write_payloads(feature_rows(summarize(rows)), str(tmp_path))
     lines = [line for part in tmp_path.glob("part-*") for line in part.read_text().splitlines()]
     features = {f'OBS_{name}_h"r': 0.3333333333 for name in ("MAX", "MEAN", "MIN")}
     payload = {"READMISSION_FLG": 0, "AGE": 0, "GENDER_NAME": "0", **features}

@@ -17,8 +17,8 @@ def with_value(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
-def collect_slots(slot: str, value: Column, size: int) -> Column:
-    """Aggregate a group into an array of ``size`` with each value at its slot, and null elsewhere.
+def collect_slots(slot: str, value: Column, size: int, default: Column) -> Column:
+    """Aggregate a group into an array of ``size`` with each value at its slot, else the default.
 
     Rows without a slot are passed over, and a slot may occur once per group. So no more than
     ``size`` values are ever collected.
@@ -27,10 +27,23 @@ def collect_slots(slot: str, value: Column, size: int) -> Column:
     slots = constant_array(range(size), "int")
     return with_value(
         F.map_from_entries(entries),
-        lambda found: F.transform(slots, lambda each: F.try_element_at(found, each)),
+        lambda found: F.transform(
+            slots, lambda each: F.coalesce(F.try_element_at(found, each), default)
+        ),
     )
 
 
 def pick(values: Column, slots: Iterable[int]) -> Column:
     """The elements of an array at the given slots."""
     return F.transform(constant_array(slots, "int"), lambda slot: values[slot])
+
+
+def round_elements(values: Column, decimals: int) -> Column:
+    """Round an array of doubles, by plain arithmetic where that is precise; ``round`` is slow."""
+    scale = 10.0**decimals
+
+    def rounded(value: Column) -> Column:
+        precise = F.abs(value) < 2**52 / scale
+        return F.when(precise, F.rint(value * scale) / scale).otherwise(F.round(value, decimals))
+
+    return F.transform(values, rounded)

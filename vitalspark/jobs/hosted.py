@@ -6,15 +6,15 @@ from contextlib import AbstractContextManager, contextmanager
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitalspark.functions.risk import is_flagged
 from vitalspark.models.catalog import StoredModel
-from vitalspark.operators.features import feature_table
+from vitalspark.operators.features import feature_rows
 from vitalspark.operators.patients import summarize
 from vitalspark.schema import AGE, GENDER, PATIENT
-from vitalspark.sources.payloads import payload
+from vitalspark.sources.payloads import with_payload
 from vitalspark.sources.warehouse import Table
 
 # Called on executors with JSON payloads; answers with one probability for each, in order.
@@ -37,8 +37,8 @@ def score_through_service(
     no patient number. A failed request fails its task, which Spark retries. The deployment is
     removed whether or not the job succeeds.
     """
-    table = feature_table(summarize(observations, labelled=False), published.model.features)
-    requests = table.select(PATIENT, AGE, GENDER, F.to_json(payload(table)).alias("payload"))
+    rows = feature_rows(summarize(observations, labelled=False), published.model.features)
+    requests = with_payload(rows).withColumn("payload", F.to_json("payload"))
     if connections:
         requests = requests.repartition(connections, PATIENT)
     with service(published) as endpoint:
@@ -56,7 +56,7 @@ def score_through_service(
     return results.read()
 
 
-def _ask(endpoint: Endpoint, rows_per_request: int):
+def _ask(endpoint: Endpoint, rows_per_request: int) -> Callable[[str], Column]:
     @F.pandas_udf("double")
     def ask(payloads: pd.Series) -> pd.Series:
         answers = []
@@ -66,7 +66,10 @@ def _ask(endpoint: Endpoint, rows_per_request: int):
             if len(answer) != len(request):
                 raise ValueError(f"the service gave {len(answer)} answers to {len(request)} rows")
             answers.extend(answer)
-        return pd.Series(answers, dtype="float64")
+        probabilities = pd.Series(answers, dtype="float64")
+        if not probabilities.between(0, 1).all():
+            raise ValueError("the service gave an answer that is not a probability")
+        return probabilities
 
     # Marked like this, the call is never repeated for each use of its result.
     return ask.asNondeterministic()

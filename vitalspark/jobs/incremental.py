@@ -33,7 +33,7 @@ class MergedTable(ABC):
         rows = self._reduce(observations)
         if self._table.exists() and not self._table.holds(batch):
             touched = broadcast_if_small(distinct_patients(observations))
-            rows = self._combine(self.read().join(touched, PATIENT, "left_semi"), rows)
+            rows = self._combine(self._table.read(touched), rows)
         self._table.add(rows, batch)
         return self._table.read_batch(batch)
 

@@ -35,7 +35,7 @@ _FAMILIES = {
 }
 
 # Input values per training partition: fewer are not worth a task, more crowd a task's memory.
-_MIN_PARTITION_CELLS = 250_000
+_MIN_PARTITION_CELLS = 400_000
 _MAX_PARTITION_CELLS = 16_000_000
 
 
@@ -178,9 +178,8 @@ def training_set(examples: Examples) -> Iterator[TrainingSet]:
     counts = ClassCounts.of(examples.rows)
     cells = counts.total * len(examples.layout.names)
     cores = examples.rows.sparkSession.sparkContext.defaultParallelism
-    partitions = max(
-        1, min(cores, cells // _MIN_PARTITION_CELLS), math.ceil(cells / _MAX_PARTITION_CELLS)
-    )
+    worthwhile = min(cores, 2 + cells // _MIN_PARTITION_CELLS)
+    partitions = max(worthwhile, math.ceil(cells / _MAX_PARTITION_CELLS))
     arranged = examples.rows.repartition(partitions, PATIENT).sortWithinPartitions(*ROW_COLUMNS)
     with cached(arranged) as rows:
         yield TrainingSet(examples.layout, rows, counts)

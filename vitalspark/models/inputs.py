@@ -87,9 +87,11 @@ class Examples:
     rows: DataFrame
 
     def where(self, condition: Column) -> "Examples":
+        """The examples that meet a condition."""
         return Examples(self.layout, self.rows.where(condition))
 
     def with_column(self, name: str, value: Column) -> "Examples":
+        """The examples with a column added or replaced."""
         return Examples(self.layout, self.rows.withColumn(name, value))
 
     def ready_to_fit(self) -> "Examples":

@@ -6,6 +6,7 @@ from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from vitalspark.functions.arrays import round_elements
 from vitalspark.functions.sampling import SEED, fold_number
 from vitalspark.models.classifier import (
     BOOSTED,
@@ -29,7 +30,7 @@ def tree_rules(examples: Examples, depth: int = 5, leaf_rows: int = 20) -> DataF
     """
     spark = examples.rows.sparkSession
     # Equal means and deviations can differ in their last bit, and no rule should split on that.
-    rounded = F.transform("inputs", lambda value: F.round(value, 10))
+    rounded = round_elements(F.col("inputs"), 10)
     with training_set(examples.with_column("inputs", rounded)) as training:
         counts = training.counts
         if not counts.has_both:

@@ -15,17 +15,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from vitalspark.errors import SizeLimitError
-from vitalspark.functions.arrays import collect_slots, constant_array, with_value
+from vitalspark.functions.arrays import collect_slots, constant_array, pick, with_value
 from vitalspark.functions.values import FILL_VALUES, filled
 from vitalspark.operators.ordering import running_totals
 from vitalspark.operators.patients import (
     PatientSummary,
     distinct_attributes,
     labels_with_attributes,
+    summarize,
 )
 from vitalspark.operators.statistics import is_measured
 from vitalspark.runtime import collect_bounded, small_table
-from vitalspark.schema import CODE, LABEL, PATIENT
+from vitalspark.schema import CODE, LABEL, PATIENT, TRAINING_COLUMNS, require_columns
 
 # The prefix of each feature name, and the column of the statistics table that it stands for.
 STATISTICS = {
@@ -152,17 +153,14 @@ def feature_vectors(statistics: DataFrame, features: Sequence[Feature]) -> DataF
     Other codes give no value, but a patient who has only those still gets a row.
     """
     codes = sorted({feature.code for feature in features})
-    slots = {code: slot for slot, code in enumerate(codes)}
-    places = [(slots[each.code], list(STATISTICS).index(each.statistic)) for each in features]
-    per_code = collect_slots("slot", F.array(*STATISTICS.values()), len(codes))
-    values = with_value(
-        per_code,
-        lambda table: F.transform(
-            constant_array(places, "array<int>"), lambda place: table[place[0]][place[1]]
-        ),
-    )
+    grid = (Feature(statistic, code) for code, statistic in product(codes, STATISTICS))
+    places = {feature: place for place, feature in enumerate(grid)}
+    unmeasured = constant_array([None] * len(STATISTICS), "double")
+    per_code = collect_slots("slot", F.array(*STATISTICS.values()), len(codes), unmeasured)
+    values = with_value(F.flatten(per_code), lambda cells: pick(cells, map(places.get, features)))
     measured = with_code_slots(statistics.where(is_measured()), codes)
-    return measured.groupBy(PATIENT).agg(_packed(values, features))
+    # A patient's few rows lie in different tasks, so collecting before the shuffle would not help.
+    return measured.repartition(PATIENT).groupBy(PATIENT).agg(_packed(values, features))
 
 
 def with_code_slots(rows: DataFrame, codes: Sequence[str]) -> DataFrame:
@@ -194,8 +192,13 @@ def fill_zero(rows: DataFrame, keep_unknown_labels: bool = False) -> DataFrame:
     fills = {name: filled(name) for name in FILL_VALUES if name in rows.columns}
     if keep_unknown_labels:
         del fills[LABEL]
-    fills[PACKED] = F.transform(PACKED, lambda value: F.coalesce(value, F.lit(0.0)))
-    return rows.withColumns(fills).withMetadata(PACKED, rows.schema[PACKED].metadata)
+    values = F.transform(PACKED, lambda value: F.coalesce(value, F.lit(0.0)))
+    return map_features(rows.withColumns(fills), values)
+
+
+def map_features(rows: DataFrame, values: Column) -> DataFrame:
+    """Packed rows with other values for the same features."""
+    return rows.withColumn(PACKED, values).withMetadata(PACKED, rows.schema[PACKED].metadata)
 
 
 def feature_rows(summary: PatientSummary, features: Sequence[Feature] | None = None) -> DataFrame:
@@ -208,6 +211,18 @@ def feature_table(summary: PatientSummary, features: Sequence[Feature] | None =
     return spread(feature_rows(summary, features))
 
 
+def panel_table(observations: DataFrame, codes: Sequence[str]) -> DataFrame:
+    """The labelled feature table of a fixed panel of codes.
+
+    Other codes only show that a patient was measured, so they are summarised as if they were one.
+    """
+    require_columns(observations, TRAINING_COLUMNS)
+    outside_panel = max(codes, default="") + "+"
+    code = F.col(CODE)
+    code = F.when(code.isNull() | code.isin(*codes), code).otherwise(outside_panel)
+    return feature_table(summarize(observations.withColumn(CODE, code)), panel_features(codes))
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Packed rows as a wide table."""
     features, others = features_of(rows), rows.drop(PACKED).schema

@@ -10,6 +10,7 @@ from vitalspark.schema import NEEDED_TYPES, SCORING_COLUMNS
 OBJECT = ["bucket_name", "object_name"]
 HEADER_LINE = 0
 MAX_LISTED_UPLOADS = 100
+_LINES_PER_CHUNK = 10_000
 
 OK = "ok"
 BAD_HEADER = "bad_header"
@@ -34,14 +35,20 @@ def parse_uploads(lines: DataFrame, uploads: DataFrame | None = None) -> DataFra
     record has only nulls. Given ``uploads``, with one row per ``upload_id``, only those files are
     parsed and their records carry its columns.
     """
-    if uploads is not None:
-        lines = _skip_other_files(lines, uploads)
-    records = lines.where((F.col("line_no") != HEADER_LINE) & (F.col("line_text") != ""))
     if uploads is None:
-        records = join_lookup(records, _layouts(lines), "upload_id", "left")
-    else:
-        layouts = uploads.join(_layouts(lines), "upload_id", "left")
-        records = join_lookup(records, layouts, "upload_id")
+        return _parse(join_lookup(_records(lines), _layouts(lines), "upload_id", "left"))
+    lines = _skip_other_files(lines, uploads)
+    layouts = uploads.join(_layouts(lines), "upload_id", "left")
+    records = join_lookup(_records(lines), layouts, "upload_id")
+    # The wanted files may lie in a few input splits, and parsing costs far more than moving.
+    return _parse(records.repartition("upload_id", F.floor(F.col("line_no") / _LINES_PER_CHUNK)))
+
+
+def _records(lines: DataFrame) -> DataFrame:
+    return lines.where((F.col("line_no") != HEADER_LINE) & (F.col("line_text") != ""))
+
+
+def _parse(records: DataFrame) -> DataFrame:
     kept = [name for name in records.columns if name != "layout"]
 
     texts = {f"{name}_text": _bound_text(name) for name in NEEDED_TYPES}

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from vitalspark.functions.values import finite_value
 from vitalspark.jobs.ingest import ingest
-from vitalspark.operators.features import feature_table
+from vitalspark.operators.features import feature_rows
 from vitalspark.operators.ordering import preview
 from vitalspark.operators.patients import distinct_patients, summarize
 from vitalspark.runtime import scratch_folder
@@ -57,5 +57,5 @@ def scoring_payload_export(
 ) -> DataFrame:
     """Export the inference feature table as JSON lines, and list the members of each payload."""
     folder = output or scratch_folder(spark, "payloads")
-    write_payloads(feature_table(summarize(DataFolder(spark, data_dir).inference())), folder)
+    write_payloads(feature_rows(summarize(DataFolder(spark, data_dir).inference())), folder)
     return read_payload_members(spark, folder)

@@ -15,7 +15,7 @@ from vitalspark.operators.features import (
     fill_zero,
     join_features,
     pack,
-    panel_features,
+    panel_table,
     spread,
 )
 from vitalspark.operators.statistics import code_statistics
@@ -80,7 +80,7 @@ def vital_sign_table(
     spark: SparkSession, data_dir: str, panel: tuple[str, ...] = VITAL_SIGNS
 ) -> DataFrame:
     """The feature table for a fixed panel of codes, so that its columns never change."""
-    table = feature_table(_training_summary(spark, data_dir), panel_features(panel))
+    table = panel_table(DataFolder(spark, data_dir).training(), panel)
     return table.toDF(*(name.lower() for name in table.columns))
 
 

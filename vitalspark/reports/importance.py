@@ -41,7 +41,7 @@ def code_importance(
     donors = ring.select(
         F.col("parts").alias("donated"), F.posexplode(F.array(*receivers)).alias("shuffle", "rank")
     )
-    change = F.zeroifnull(F.col("donated")[F.col("slot")]) - F.zeroifnull("part")
+    change = F.col("donated")[F.col("slot")] - F.col("part")
     shuffled = (
         ring.join(donors, "rank")
         .select("*", F.posexplode("parts").alias("slot", "part"))
@@ -68,7 +68,7 @@ def _logit_parts(observations: DataFrame, model: LogisticModel) -> DataFrame:
         .groupBy(PATIENT)
         .agg(
             (F.max(F.col("attributes")[0]) + F.sum("code_logit")).alias("logit"),
-            collect_slots("slot", F.col("code_logit"), len(model.codes)).alias("parts"),
+            collect_slots("slot", F.col("code_logit"), len(model.codes), F.lit(0.0)).alias("parts"),
             F.bool_or(is_measured()).alias("scored"),
         )
         .where("scored")

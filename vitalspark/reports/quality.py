@@ -56,9 +56,10 @@ def column_profile(extracts: Mapping[str, DataFrame]) -> DataFrame:
             F.count_if(~F.col("missing")).alias("distinct_count"),
         )
     )
+    column_names = [field.name.lower() for field in fields]
     every_column = small_table(
         rows.sparkSession,
-        [(name, number, field.name) for name in extracts for number, field in enumerate(fields)],
+        [(name, *column) for name in extracts for column in enumerate(column_names)],
         f"{EXTRACT} string, column_no int, column_name string",
     )
     return every_column.join(counts, [EXTRACT, "column_no"], "left").drop("column_no").fillna(0)

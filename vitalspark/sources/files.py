@@ -1,5 +1,6 @@
 """Small control files and folder listings, on any file system that Spark can reach."""
 
+import re
 import uuid
 from collections.abc import Iterator
 
@@ -19,9 +20,10 @@ def absolute_path(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
-def matching_names(spark: SparkSession, pattern: str) -> Iterator[str]:
-    """The names of the files and folders that match a glob pattern, in descending order."""
-    file_system, location = _locate(spark, pattern)
+def matching_names(spark: SparkSession, folder: str, pattern: str) -> Iterator[str]:
+    """The names in a folder that match a glob pattern, in descending order."""
+    literal_folder = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", folder)
+    file_system, location = _locate(spark, f"{literal_folder}/{pattern}")
     for status in reversed(file_system.globStatus(location) or []):
         yield status.getPath().getName()
 
@@ -62,7 +64,7 @@ def claim_export_folder(rows: DataFrame, folder: str) -> None:
     parent, _, name = absolute_path(spark, folder).rpartition("/")
     claim = f"{parent}/_{name}.export"
     claimed = file_system.exists(_locate(spark, claim)[1])
-    names = set(matching_names(spark, f"{folder}/*"))
+    names = set(matching_names(spark, folder, "*"))
     only_parts = all(each.startswith(("part-", "_")) for each in names)
     if file_system.isFile(location) or (names and not (claimed and only_parts)):
         raise StorageError(f"{folder} holds something other than an earlier export")

@@ -4,31 +4,36 @@ Each line is ``{"patient_num": ..., "payload": {...}}``. The payload can be sent
 identifying anyone, and the answer can still be matched to its patient.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
-from vitalspark.operators.features import features_of
-from vitalspark.schema import AGE, GENDER, LABEL, PATIENT
+from vitalspark.functions.arrays import round_elements
+from vitalspark.operators.features import PACKED, features_of, map_features, spread
+from vitalspark.schema import GENDER, PATIENT
 from vitalspark.sources.files import claim_export_folder
 
 PAYLOAD_DECIMALS = 10
 
 
-def payload(feature_table: DataFrame) -> Column:
-    """A struct of everything in a feature row but the patient, under the exact input names."""
-    leading = [name for name in (LABEL, AGE, GENDER) if name in feature_table.columns]
-    members = [F.col(name).alias(name.upper()) for name in leading]
-    for feature in features_of(feature_table):
-        members.append(F.round(feature.column, PAYLOAD_DECIMALS).alias(feature.name))
-    return F.struct(*members)
+def with_payload(feature_rows: DataFrame) -> DataFrame:
+    """Add a ``payload`` struct of all that a packed row holds but the patient, by exact name."""
+    features = features_of(feature_rows)
+    rounded = round_elements(F.col(PACKED), PAYLOAD_DECIMALS)
+    table = spread(map_features(feature_rows, rounded))
+    members = table.drop(PATIENT).schema
+    leading = [name.upper() for name in feature_rows.drop(PATIENT, PACKED).columns]
+    names = [*leading, *(feature.name for feature in features)]
+    named = [StructField(name, member.dataType) for name, member in zip(names, members)]
+    return table.withColumn("payload", F.struct(*members.names).cast(StructType(named)))
 
 
-def write_payloads(feature_table: DataFrame, folder: str) -> None:
+def write_payloads(feature_rows: DataFrame, folder: str) -> None:
     """Replace the export in a folder by one JSON line per feature row."""
-    claim_export_folder(feature_table, folder)
+    claim_export_folder(feature_rows, folder)
     # The JSON writer rejects names that differ only in case, which ``to_json`` accepts.
-    line = F.to_json(F.struct(PATIENT, payload(feature_table).alias("payload")))
-    feature_table.select(line).write.mode("overwrite").text(folder)
+    lines = with_payload(feature_rows).select(F.to_json(F.struct(PATIENT, "payload")))
+    lines.write.mode("overwrite").text(folder)
 
 
 def read_payload_members(spark: SparkSession, folder: str) -> DataFrame:

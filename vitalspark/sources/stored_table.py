@@ -66,14 +66,16 @@ class StoredTable:
         if self.key and len(self._live_markers()) > MAX_PENDING_UPSERTS:
             self.replace(self.read())
 
-    def read(self) -> DataFrame:
-        """The table as it is now; later writes do not change the result."""
+    def read(self, keys: DataFrame | None = None) -> DataFrame:
+        """The table as it is now, or its rows with the given keys; later writes change neither."""
         markers = self._live_markers()
         if not markers:
             if self.empty_schema is None:
                 raise StorageError(f"no table is stored at {self.path}")
             return small_table(self.spark, [], self.empty_schema)
         rows = self._scan(markers)
+        if keys is not None:
+            rows = rows.join(keys, self.key, "left_semi")
         if self.key and len(markers) > 1:
             rows = self._without_replaced(rows, oldest=_version_of(markers[-1]))
         return rows.drop(_VERSION)
@@ -125,11 +127,11 @@ class StoredTable:
         return f"{self.path}/{_VERSION}={version:010d}"
 
     def _started_versions(self) -> Iterator[int]:
-        names = files.matching_names(self.spark, f"{self.path}/{_VERSION}=*")
+        names = files.matching_names(self.spark, self.path, f"{_VERSION}=*")
         return (int(name.partition("=")[2]) for name in names)
 
     def _markers(self, ending: str = "") -> Iterator[str]:
-        return files.matching_names(self.spark, f"{self.path}/_markers/[0-9]*{ending}")
+        return files.matching_names(self.spark, f"{self.path}/_markers", f"[0-9]*{ending}")
 
     def _live_markers(self) -> list[str]:
         """The markers from the newest back to the last write of the whole table."""
