@@ -104,8 +104,10 @@ def _split(members: DataFrame, large: DataFrame, rule: JoinRule, task_shingles:
     members = splittable_join(members, large, "region")
     order = [F.xxhash64("node", "region"), "node"]
     drawn = top_per_group(members.where("resident"), ["region"], order, PIVOT_CANDIDATES, "draw")
+    # Naming the columns anew lets Spark tell the two sides apart.
+    keys = ("region", "piece")
     pieces, candidates = (
-        table.select("region", piece.alias("piece"), *_MEMBER).groupBy("region", "piece")
+        table.select("region", piece, *_MEMBER).toDF(*keys, *_MEMBER).groupBy(*keys)
         for table, piece in ((members, own_piece), (checkpointed(drawn), F.explode(all_pieces)))
     )
     return pieces.cogroup(candidates).applyInArrow(route, _ROUTED)
