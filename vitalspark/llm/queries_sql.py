@@ -4,52 +4,53 @@ _LOWERED = (
     "translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
 )
 _WORDS = rf"regexp_extract_all({_LOWERED}, '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+')"
-_DOCUMENT_WORDS = f"""
-docs AS MATERIALIZED (SELECT row_number() OVER () AS row_id, doc_id, {_WORDS} AS w FROM documents)
+_SPACED_WORDS = rf"regexp_extract_all({_LOWERED}, '[^\x20\x09-\x0D]+')"
+
+# One row per document, and one per word with the ten words that begin there.
+_PLACES = """
+docs AS MATERIALIZED (
+    SELECT row_number() OVER () AS row_id, doc_id, {words} AS w, len(w) AS n_words FROM documents
+),
+places AS MATERIALIZED (
+    SELECT row_id, start, list(word) OVER (
+        PARTITION BY row_id ORDER BY start ROWS BETWEEN CURRENT ROW AND 9 FOLLOWING
+    ) AS ahead
+    FROM (SELECT row_id, unnest(range(n_words)) AS start, unnest(w) AS word FROM docs)
+)
 """
 
 BASE_LICENSE_PHRASES = f"""
-WITH {_DOCUMENT_WORDS},
-phrases(label, phrase) AS (
-    VALUES ('cc-by', ['cc', 'by']),
-           ('gpl', ['general', 'public', 'license']),
-           ('reserved', ['all', 'rights', 'reserved'])
-),
-places AS (
-    SELECT row_id, label,
-           unnest([i for i in range(len(w)) if w[i + 1 : i + len(phrase)] = phrase]) AS start
-    FROM docs, phrases
+WITH {_PLACES.format(words=_WORDS)},
+found AS (
+    SELECT row_id, start,
+           CASE WHEN ahead[:2] = ['cc', 'by'] THEN 'cc-by'
+                WHEN ahead[:3] = ['general', 'public', 'license'] THEN 'gpl'
+                WHEN ahead[:3] = ['all', 'rights', 'reserved'] THEN 'reserved' END AS label
+    FROM places WHERE label IS NOT NULL
 )
-SELECT doc_id, len(w) AS n_words, count(start) AS n_base,
-       min(start) AS first_word, max(start) AS last_word,
+SELECT doc_id, n_words, count(start) AS n_base, min(start) AS first_word, max(start) AS last_word,
        coalesce(string_agg(DISTINCT label, ',' ORDER BY label), '') AS base_labels
-FROM docs LEFT JOIN places USING (row_id)
-GROUP BY row_id, doc_id, len(w)
+FROM docs LEFT JOIN found USING (row_id)
+GROUP BY row_id, doc_id, n_words
 """
 
 BENCHMARK_CONTAMINATION = f"""
-WITH {_DOCUMENT_WORDS},
-items AS (SELECT item_id::VARCHAR AS item, {_WORDS} AS w FROM benchmark),
-windows AS (
+WITH {_PLACES.format(words=_WORDS)},
+windows AS MATERIALIZED (
     SELECT item, least(len(w), 10) AS n,
-           unnest([array_to_string(w[i + 1 : i + 10], ' ')
-                   for i in range(greatest(len(w) - 9, 1))]) AS words
-    FROM items WHERE len(w) > 0
-),
-places AS (
-    SELECT row_id, n, unnest(range(len(w) - n + 1)) AS start,
-           unnest([array_to_string(w[i + 1 : i + n], ' ') for i in range(len(w) - n + 1)]) AS words
-    FROM docs, (SELECT DISTINCT n FROM windows)
+           unnest([w[i + 1 : i + 10] for i in range(greatest(len(w) - 9, 1))]) AS words
+    FROM (SELECT item_id::VARCHAR AS item, {_WORDS} AS w FROM benchmark) WHERE len(w) > 0
 ),
 hits AS (
     SELECT row_id, item, unnest(range(start, start + n)) AS hit
-    FROM places JOIN windows USING (n, words)
+    FROM (SELECT row_id, start, n, ahead[:n] AS words FROM places, (SELECT DISTINCT n FROM windows))
+    JOIN windows USING (n, words)
 )
-SELECT doc_id, len(w) AS n_words, count(DISTINCT hit) AS n_hit, count(DISTINCT item) AS n_items,
+SELECT doc_id, n_words, count(DISTINCT hit) AS n_hit, count(DISTINCT item) AS n_items,
        sha256(coalesce(string_agg(DISTINCT item, ',' ORDER BY item), '')) AS items_sha256,
        count(hit) > 0 AS contaminated
 FROM docs LEFT JOIN hits USING (row_id)
-GROUP BY row_id, doc_id, len(w)
+GROUP BY row_id, doc_id, n_words
 """
 
 EXACT_COPIES = f"""
@@ -59,14 +60,12 @@ FROM (SELECT doc_id, sha256({_LOWERED}) AS text_sha256 FROM documents)
 WINDOW copies AS (PARTITION BY text_sha256)
 """
 
-JACCARD_GROUPS = rf"""
-WITH RECURSIVE sets AS MATERIALIZED (
-    SELECT row_number() OVER () AS row_id, doc_id,
-           list_distinct([array_to_string(w[i + 1 : i + 5], ' ')
-                          for i in range(greatest(len(w) - 4, least(len(w), 1)))]) AS shingles
-    FROM (SELECT doc_id, regexp_extract_all({_LOWERED}, '[^\x20\x09-\x0D]+') AS w FROM documents)
+JACCARD_GROUPS = f"""
+WITH RECURSIVE {_PLACES.format(words=_SPACED_WORDS)},
+postings AS MATERIALIZED (
+    SELECT *, count(*) OVER (PARTITION BY row_id) AS n
+    FROM (SELECT DISTINCT row_id, ahead[:5] AS shingle FROM places WHERE len(ahead) >= 5 OR start = 0)
 ),
-postings AS (SELECT row_id, len(shingles) AS n, unnest(shingles) AS shingle FROM sets),
 links AS MATERIALIZED (
     SELECT a.row_id AS here, b.row_id AS there
     FROM postings a JOIN postings b USING (shingle)
@@ -74,11 +73,12 @@ links AS MATERIALIZED (
     HAVING 100 * count(*) >= 75 * (a.n + b.n - count(*))
 ),
 reached(row_id, other_id) AS (
-    SELECT row_id, doc_id FROM sets
+    SELECT row_id, doc_id FROM docs
     UNION
     SELECT there, other_id FROM reached JOIN links ON here = row_id
 )
-SELECT doc_id, len(shingles) AS n_shingles, min(other_id) AS component_id
-FROM sets JOIN reached USING (row_id)
-GROUP BY row_id, doc_id, len(shingles)
+SELECT doc_id, coalesce(n, 0) AS n_shingles, min(other_id) AS component_id
+FROM docs JOIN reached USING (row_id)
+LEFT JOIN (SELECT DISTINCT row_id, n FROM postings) USING (row_id)
+GROUP BY row_id, doc_id, n
 """
