@@ -3,6 +3,7 @@
 from collections.abc import Iterable, Sequence
 from pathlib import Path
 from random import Random
+from string import ascii_lowercase
 
 import duckdb
 import pyarrow as pa
@@ -12,9 +13,16 @@ from pyspark.sql import functions as F
 from vitalspark.runtime import small_table
 
 
-def prose(seed: int, words: int, letters: str = "abcdefghijklmnopqrstuvwxyz") -> str:
+def prose(seed: int | str, words: int) -> str:
+    """Random words, hardly any of which comes twice."""
     random = Random(seed)
-    return " ".join("".join(random.choices(letters, k=random.randint(3, 8))) for _ in range(words))
+    lengths = (random.randint(3, 8) for _ in range(words))
+    return " ".join("".join(random.choices(ascii_lowercase, k=length)) for length in lengths)
+
+
+def speech(seed: int, words: int, language: str) -> str:
+    """A text in a language that consists of 500 random words."""
+    return " ".join(Random(seed).choices(prose(language, 500).split(), k=words))
 
 
 def edited(text: str, seed: int, changes: int) -> str:

@@ -4,27 +4,24 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from tests.llm.corpus import assert_columns_survive, documents, prose, with_clashing_columns
+from tests.llm.corpus import assert_columns_survive, documents, speech, with_clashing_columns
 from tests.support import as_rows, assert_same_rows
 from vitalspark.llm.language_id import LanguageModel
 from vitalspark.llm.queries import language_id
 from vitalspark.runtime import small_table
 
-# Two made-up languages, told apart by their letters.
-LETTERS = {"aa": "abcd", "bb": "wxyz"}
-
 
 @pytest.fixture(scope="module")
 def model(spark):
-    rows = [(n, prose(n, 200, LETTERS[lang]), lang) for n, lang in enumerate(["aa", "bb"] * 20)]
+    rows = [(n, speech(n, 200, lang), lang) for n, lang in enumerate(["aa", "bb"] * 20)]
     rows += [(None, None, "cc"), (1, "123", "dd"), (1, "unlabelled", None), rows[1]]
     return LanguageModel.fit(small_table(spark, rows, "doc_id long, text string, lang string"), 10)
 
 
 def test_the_whole_text_decides_and_narrow_margins_are_rejected(spark, model):
     cases = {
-        prose(100, 50, LETTERS["aa"]).upper(): ("aa", False),
-        f"{prose(101, 5000, LETTERS['aa'])} {prose(102, 40_000, LETTERS['bb'])}": ("bb", False),
+        speech(100, 50, "aa").upper(): ("aa", False),
+        f"{speech(101, 5000, 'aa')} {speech(102, 40_000, 'bb')}": ("bb", False),
         "日本語": ("bb", True),
         "12 + 3 → 15 😀": ("und", True),
         "": ("und", True),

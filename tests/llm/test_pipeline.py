@@ -2,19 +2,17 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 import corpus_pipeline
-from tests.llm.corpus import ODD_ROWS, edited, prose
-
-LETTERS = {"aa": "abcd", "bb": "wxyz"}
+from tests.llm.corpus import ODD_ROWS, edited, speech
 
 
 def test_every_stage_takes_effect_and_leaves_clean_documents_alone(spark, tmp_path):
     languages = ["aa", "bb"] * 60
-    clean = [(n, prose(n, 150, LETTERS[lang]), lang) for n, lang in enumerate(languages)]
-    item = prose(500, 12, LETTERS["aa"])
+    clean = [(n, speech(n, 150, lang), lang) for n, lang in enumerate(languages)]
+    item = speech(500, 12, "aa")
     planted = [
         (200, clean[0][1], "aa"),
         (201, edited(clean[1][1], 1, 2), "bb"),
-        (202, f"{prose(501, 150, LETTERS['aa'])} {item}", "aa"),
+        (202, f"{speech(501, 150, 'aa')} {item}", "aa"),
         *((doc_id, text, None) for doc_id, text in ODD_ROWS),
         clean[2],
     ]
