@@ -4,6 +4,7 @@ import math
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from itertools import count
+from pathlib import Path
 from unittest import mock
 
 import duckdb
@@ -28,7 +29,9 @@ def observations(spark: SparkSession, rows: Iterable[Sequence]) -> DataFrame:
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as connection:
         for table in FIELDS:
-            connection.execute(f"CREATE VIEW {table} AS FROM '{data_dir}/{table}.parquet'")
+            path = Path(data_dir, f"{table}.parquet")
+            parts = path / "*.parquet" if path.is_dir() else path
+            connection.execute(f"CREATE VIEW {table} AS FROM '{parts}'")
         return connection.sql(sql).to_arrow_table()
 
 
@@ -75,6 +78,22 @@ def assert_scores_feature_rows(scores: DataFrame, observations_sql: str, data_di
     assert scores.where(valid & (F.col("side") == holdout_side())).count() == expected.num_rows
 
 
+def reports_of(spark: SparkSession, outcomes: Iterable[int]) -> DataFrame:
+    """One outcome report for each patient from 0 on."""
+    schema = "report_id bigint, patient_num bigint, readmission_flg int, reported_at int"
+    return small_table(spark, [(n, n, int(each), 0) for n, each in enumerate(outcomes)], schema)
+
+
+@contextmanager
+def setting(spark: SparkSession, name: str, value: object) -> Iterator[None]:
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 class Stopped(Exception):
     """Stands in for a process that dies."""
 

@@ -1,21 +1,28 @@
 """Incremental and streaming jobs that are stopped, repeated, or fed out of order."""
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from tests import sample_data
 from tests.support import (
     Stopped,
     assert_matches_sql,
+    assert_same_rows,
     assert_scores_feature_rows,
     held_out_area,
     stop_before_completing,
 )
 from vitalspark.jobs.ingest import BucketMirror
-from vitalspark.models.registry import Registry
+from vitalspark.models.catalog import Catalog
+from vitalspark.models.registry import Registry, Version
 from vitalspark.operators.feed import deliveries
+from vitalspark.operators.patients import summarize
 from vitalspark.plans import incremental, incremental_sql, streams, streams_sql
 from vitalspark.plans import shared_sql as shared
+from vitalspark.schema import SCORING_COLUMNS
 from vitalspark.sources.inputs import DataFolder
 from vitalspark.sources.stored_table import StoredTable
 from vitalspark.streaming import feed
@@ -61,6 +68,84 @@ def test_a_stopped_merge_can_be_repeated(spark, awkward_dir, tmp_path, query, ta
         assert_matches_sql(query(spark, awkward_dir, output), sql, awkward_dir)
 
 
+def growing(tmp_path, table):
+    """A data folder whose table has two files, and a function that delivers the rest as a third."""
+    tables = sample_data.awkward_tables()
+    (tmp_path / "data" / f"{table}.parquet").mkdir(parents=True)
+
+    def write(name, rows, part=""):
+        fields = sample_data.FIELDS[name]
+        records = pa.Table.from_pylist([dict(zip(fields, row)) for row in rows], pa.schema(fields))
+        pq.write_table(records, tmp_path / "data" / f"{name}.parquet{part}")
+
+    rows = tables.pop(table)
+    for name, others in tables.items():
+        write(name, others)
+    write(table, rows[0::3], "/first.parquet")
+    write(table, rows[1::3], "/second.parquet")
+    return str(tmp_path / "data"), lambda: write(table, rows[2::3] + rows[:9], "/third.parquet")
+
+
+@pytest.mark.parametrize(
+    "query, table, stop_at",
+    [
+        (incremental.incremental_statistics_merge, "observation_feed", None),
+        (incremental.incremental_statistics_merge, "observation_feed", "statistics"),
+        (incremental.incremental_feature_refresh, "observation_feed", "features"),
+        (incremental.incremental_rescore_upsert, "observation_feed", None),
+        (streams.stream_append_training_rows, "observation_feed", None),
+        (streams.stream_patient_statistics, "observation_feed", "statistics"),
+        (streams.stream_daily_code_monitor, "observation_feed", None),
+        (streams.stream_patient_scoring, "observation_feed", None),
+        (streams.stream_upload_ingest, "upload_events", None),
+        (streams.stream_outcome_monitor, "outcome_reports", "judged_patients"),
+    ],
+)
+def test_a_later_run_takes_in_what_arrived_meanwhile(spark, tmp_path, query, table, stop_at):
+    (data_dir, deliver), output = growing(tmp_path, table), str(tmp_path / "output")
+    if stop_at:
+        with stop_before_completing(stop_at, 2), pytest.raises((Stopped, StreamingQueryException)):
+            query(spark, data_dir, output)
+    else:
+        query(spark, data_dir, output)
+    deliver()
+    sql = (vars(incremental_sql) | vars(streams_sql))[query.__name__.upper()]
+    assert_matches_sql(query(spark, data_dir, output), sql, data_dir)
+
+
+@pytest.mark.parametrize(
+    "query, table, rows",
+    [
+        (streams.stream_retrain_on_append, "observation_feed", GROWN_TRAINING),
+        (streams.stream_retrain_on_upload, "upload_events", UPLOADED_TRAINING),
+    ],
+    ids=["append", "upload"],
+)
+def test_a_later_run_retrains_on_what_arrived_meanwhile(spark, tmp_path, query, table, rows):
+    (data_dir, deliver), output = growing(tmp_path, table), str(tmp_path / "output")
+    query(spark, data_dir, output)
+    deliver()
+    assert_scores_feature_rows(query(spark, data_dir, output), rows, data_dir)
+
+
+def test_a_running_stream_rescores_everyone_when_the_pointer_moves(spark, data, tmp_path):
+    rows, inbox, folder = data.read("observation_feed"), str(tmp_path / "in"), str(tmp_path / "out")
+    registry = Registry.copy_of(Catalog.in_folder(data), folder)
+    rows.write.parquet(inbox)
+    stream = spark.readStream.schema(rows.schema).parquet(inbox)
+    live = feed.rescore_patients(stream, lambda: registry.catalog().published(), folder, "1 second")
+    try:
+        live.query.processAllAvailable()
+        assert {row.model_id for row in live.read().collect()} == {"m.live"}
+        registry.publish(Version(model_id="m.old"))
+        rows.limit(1).write.parquet(inbox, mode="append")
+        live.query.processAllAvailable()
+    finally:
+        live.query.stop()
+    patients = summarize(deliveries(rows, "inference", SCORING_COLUMNS), labelled=False)
+    assert_same_rows(live.read(), registry.catalog().load("m.old").predict(patients))
+
+
 def test_late_and_repeated_notices_change_nothing(spark, data, tmp_path):
     notices, lines = data.read("upload_events"), data.read("upload_lines")
     mirror = BucketMirror(spark, str(tmp_path))

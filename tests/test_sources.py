@@ -1,5 +1,6 @@
 import csv
 import json
+from datetime import date, datetime
 from itertools import product
 
 import pytest
@@ -7,7 +8,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tests.sample_data import HEADER
-from tests.support import as_rows, assert_matches_sql, assert_same_rows, observations
+from tests.support import as_rows, assert_matches_sql, assert_same_rows, observations, setting
 from vitalspark.errors import StorageError
 from vitalspark.jobs.ingest import ingest
 from vitalspark.operators.features import feature_rows
@@ -18,10 +19,11 @@ from vitalspark.plans.extracts_sql import WAREHOUSE_TABLE_REPLACE
 from vitalspark.runtime import small_table
 from vitalspark.schema import TRAINING_COLUMNS
 from vitalspark.sources import stored_table
-from vitalspark.sources.csv_files import read_extract, write_snapshot
+from vitalspark.sources.csv_files import parse_extract, read_extract, write_snapshot
+from vitalspark.sources.inputs import read_observations
 from vitalspark.sources.payloads import write_payloads
 from vitalspark.sources.stored_table import StoredTable
-from vitalspark.sources.warehouse import CatalogTable, JdbcTable
+from vitalspark.sources.warehouse import CatalogTable, FolderTable, JdbcTable
 
 LINE_SCHEMA = "upload_id bigint, line_no bigint, line_text string"
 NO_VALUES = (None,) * 6
@@ -112,6 +114,40 @@ def test_extract_with_a_damaged_number_or_another_header_fails(spark, tmp_path,
         read_extract(spark, str(tmp_path)).collect()
 
 
+def test_one_file_with_quoted_line_breaks_is_read_by_many_tasks(spark, tmp_path):
+    notes = ["".join(letters) for letters in product('a",\n', repeat=4)] + ["x\r\n\n" * 400]
+    with (tmp_path / "a.csv").open("w", newline="") as file:
+        csv.writer(file).writerows([("A", "PATIENT_NUM", "B"), *zip(notes, range(999), notes[::-1])])
+    with setting(spark, "spark.sql.files.maxPartitionBytes", 700):
+        extract = read_extract(spark, str(tmp_path))
+    assert extract.rdd.getNumPartitions() > 10
+    assert_same_rows(extract, zip(notes, range(999), notes[::-1]))
+
+
+def test_unreadable_records_are_set_aside_and_further_columns_typed(spark, tmp_path):
+    # Made-up records, some of them damaged on purpose.
+    lines = [
+        "PATIENT_NUM,RESIDENCE,ONSET_DATE,OBSERVED_AT,DAYS_SINCE_DISCHARGE",
+        '1,stray " quote',
+        '2,"two\nlines",2024-01-02,2024-03-10 02:30:00,-3',
+        "three",
+        "4,,soon,later,some",
+        "5,,,,,",
+        '6,"cut off',
+    ]
+    (tmp_path / "a.csv").write_text("\n".join(lines))
+    extract = parse_extract(spark, str(tmp_path)).stored()
+    typed = (2, "two\nlines", date(2024, 1, 2), datetime(2024, 3, 10, 2, 30), -3)
+    assert_same_rows(extract.accepted, [typed, (4, None, None, None, None)])
+    assert_same_rows(
+        extract.rejected.select("line_no", "line_text"),
+        [(1, lines[1]), (4, lines[3]), (6, lines[5]), (7, lines[6])],
+    )
+    assert all(name.endswith(".parquet") for name in extract.accepted.inputFiles())
+    with pytest.raises(StorageError, match="a.csv, line"):
+        read_observations(spark, str(tmp_path), "csv", ["patient_num"])
+
+
 def test_snapshot_is_ordinary_csv(spark, tmp_path):
     rows = observations(spark, [(1, None, ' "a"\\,\n', "", float("nan"), 0)])
     write_snapshot(rows.coalesce(1), str(tmp_path))
@@ -185,8 +221,36 @@ def test_upserts_are_folded_without_forgetting_their_batches(spark, tmp_path, mo
     assert (len(table.live_folders()), len(table.obsolete_folders())) == (1, 3)
 
 
-def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):
-    table = StoredTable(spark, str(tmp_path))
+def test_small_upserts_neither_read_nor_rewrite_a_large_history(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(stored_table, "MAX_PENDING_UPSERTS", 2)
+    table = StoredTable(spark, str(tmp_path), key=["id"])
+    table.add(spark.range(0, 400_000, 1, 1).selectExpr("id * 7919 % 400000 AS id", "0 AS n"), "all")
+    history, wanted = table.live_folders(), spark.range(123_456, 123_457)
+    with setting(spark, "spark.sql.adaptive.enabled", False):
+        one = table.read(wanted)
+        assert one.collect() == [(123_456, 0)]
+    scan = one._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert 0 < scan.metrics().apply("numOutputRows").value() <= 20_000
+
+    for number in (1, 2, 3):
+        table.add(wanted.withColumn("n", F.lit(number)), f"batch {number}")
+    assert table.live_folders()[1:] == history
+    assert table.read().agg(F.count("*"), F.sum("n")).first() == (400_000, 3)
+
+
+def test_a_result_folder_takes_the_place_only_of_an_earlier_result(spark, tmp_path):
+    pairs(spark, ("foreign", 1)).write.parquet(str(tmp_path / "results"))
+    with pytest.raises(StorageError, match="earlier result"):
+        FolderTable(spark, str(tmp_path), "results").replace(pairs(spark))
+
+
+@pytest.mark.parametrize("kind", ["stored", "folder", "catalog"])
+def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path, kind):
+    table = {
+        "stored": StoredTable(spark, str(tmp_path)),
+        "folder": FolderTable(spark, str(tmp_path), "results"),
+        "catalog": CatalogTable(spark, "failing_results"),
+    }[kind]
     table.replace(pairs(spark, ("old", 1)))
     failing = spark.range(100).select(F.assert_true(F.col("id") < 99).cast("string").alias("key"))
     with pytest.raises(PySparkException):

@@ -1,18 +1,24 @@
 """The training and scoring jobs on the command line."""
 
 import argparse
+import json
 from collections.abc import Sequence
+from pathlib import Path
 
 from pyspark.errors import AnalysisException
+from pyspark.sql import SparkSession
 
 from vitalspark.errors import VitalSparkError
-from vitalspark.jobs.scoring import RESULTS_TABLE, run_scoring
-from vitalspark.jobs.training import TrainingSettings, run_training
+from vitalspark.jobs.scoring import RESULTS_TABLE, SCORING_REJECTS, run_scoring
+from vitalspark.jobs.training import TRAINING_REJECTS, TrainingSettings, run_training
 from vitalspark.models.catalog import MODEL_NAME
 from vitalspark.models.registry import Registry
 from vitalspark.models.selection import FULL_SEARCH, QUICK_SEARCH
 from vitalspark.session import build_session
-from vitalspark.sources.warehouse import CatalogTable
+from vitalspark.sources.warehouse import CatalogTable, FolderTable, JdbcTable, Table
+
+# Some databases cannot compare the long text type that Spark would choose.
+_POINTER_TYPES = "model_name VARCHAR(400), latest_model_id VARCHAR(400)"
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -22,50 +28,79 @@ def main(arguments: Sequence[str] | None = None) -> None:
     common.add_argument("output", help="folder for the snapshot and for the models or results")
     common.add_argument("--format", default="parquet", help="parquet (default), csv, table, ...")
     common.add_argument("--model-name", default=MODEL_NAME, help="default: %(default)s")
+    common.add_argument("--pointer-table", help="SQL table that names the published models")
+    common.add_argument(
+        "--jdbc",
+        type=Path,
+        metavar="FILE",
+        help="JSON file with the url and options of a database that holds the SQL tables",
+    )
     commands = parser.add_subparsers(required=True)
     train = commands.add_parser("train", parents=[common], help="fit and publish a model")
-    train.add_argument("--full-search", action="store_true", help="cross-validate more candidates")
+    train.add_argument(
+        "--quick-search", action="store_true", help="try three candidates on one validation split"
+    )
     train.add_argument(
         "--known-labels-only", action="store_true", help="do not count unknown labels as 0"
     )
     train.add_argument(
         "--keep-other-names", action="store_true", help="keep the pointers of other model names"
     )
+    train.add_argument("--run-id", help="retries with the same id register only one version")
     train.set_defaults(run=_train)
     score = commands.add_parser("score", parents=[common], help="apply the published model")
     score.add_argument("--registry", help="output folder of the training run (default: output)")
-    score.add_argument("--results-table", help="catalog table to replace, instead of one in output")
+    score.add_argument("--results-table", help="SQL table to replace, instead of one in output")
     score.set_defaults(run=_score)
 
     options = parser.parse_args(arguments)
     try:
-        options.run(options)
+        options.run(build_session(), options)
     except (VitalSparkError, AnalysisException) as error:
         parser.exit(1, f"{parser.prog}: {error}\n")
 
 
-def _train(options: argparse.Namespace) -> None:
-    spark = build_session()
+def _train(spark: SparkSession, options: argparse.Namespace) -> None:
     settings = TrainingSettings(
-        search=FULL_SEARCH if options.full_search else QUICK_SEARCH,
+        search=QUICK_SEARCH if options.quick_search else FULL_SEARCH,
         known_labels_only=options.known_labels_only,
         keep_other_names=options.keep_other_names,
     )
-    run = run_training(
-        spark, options.source, options.output, options.model_name, options.format, settings
-    )
+    places = options.source, options.output, options.model_name, options.format
+    run = run_training(spark, *places, settings, _pointers(spark, options), options.run_id)
+    _report_rejects(spark, options, TRAINING_REJECTS)
     run.leaderboard.to_table(spark).show(truncate=False)
     run.holdout_metrics().show()
     print(f"Published {run.version.model_id} as {run.version.model_name}")
 
 
-def _score(options: argparse.Namespace) -> None:
-    spark = build_session()
-    catalog = Registry(spark, options.registry or options.output).catalog()
-    name = options.results_table
-    table = CatalogTable(spark, name, f"{options.output}/tables/{name}") if name else None
-    results = run_scoring(
-        spark, options.source, options.output, options.model_name, options.format, catalog, table
-    )
-    destination = name or f"{options.output}/{RESULTS_TABLE}"
+def _score(spark: SparkSession, options: argparse.Namespace) -> None:
+    registry = Registry(spark, options.registry or options.output, _pointers(spark, options))
+    table = _sql_table(spark, options, options.results_table)
+    places = options.source, options.output, options.model_name, options.format
+    results = run_scoring(spark, *places, registry.catalog(), table)
+    _report_rejects(spark, options, SCORING_REJECTS)
+    destination = options.results_table or f"{options.output}/{RESULTS_TABLE}"
     print(f"Stored {results.count()} predictions in {destination}")
+
+
+def _pointers(spark: SparkSession, options: argparse.Namespace) -> Table | None:
+    return _sql_table(spark, options, options.pointer_table, createTableColumnTypes=_POINTER_TYPES)
+
+
+def _sql_table(
+    spark: SparkSession, options: argparse.Namespace, name: str | None, **jdbc_defaults: str
+) -> Table | None:
+    """The named table of the database if one is given, or else of the session's catalog."""
+    if name is None:
+        return None
+    if options.jdbc is None:
+        return CatalogTable(spark, name, f"{options.output}/tables/{name}")
+    settings = jdbc_defaults | json.loads(options.jdbc.read_text())
+    return JdbcTable(spark, settings.pop("url"), name, settings)
+
+
+def _report_rejects(spark: SparkSession, options: argparse.Namespace, name: str) -> None:
+    rejects = FolderTable(spark, options.output, name)
+    if options.format == "csv" and (count := rejects.read().count()):
+        print(f"Set {count} unreadable records aside in {rejects.path}")

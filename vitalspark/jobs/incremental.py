@@ -2,26 +2,47 @@
 
 Every step takes a batch name and is skipped by a table that already holds it. So a batch that
 stopped half way is finished by applying it again, which must happen before the next batch.
-A step scans the stored summary once, and writes only the patients that the batch touches.
+A step writes only the patients that the batch touches, and a small one reads only their pages.
 """
 
 from abc import ABC, abstractmethod
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitalspark.jobs.scoring import results_table
+from vitalspark.jobs.scoring import RESULTS_TABLE
 from vitalspark.models.catalog import StoredModel
 from vitalspark.operators.features import discover_features, feature_table, features_of
 from vitalspark.operators.joins import broadcast_if_small
 from vitalspark.operators.patients import PatientSummary, distinct_patients, summarize
 from vitalspark.operators.statistics import code_statistics, merge_statistics
-from vitalspark.runtime import concurrently
+from vitalspark.runtime import concurrently, materialize
 from vitalspark.schema import LABEL, PATIENT, SCORING_COLUMNS, TRAINING_COLUMNS, require_columns
 from vitalspark.sources.stored_table import StoredTable
 
 
+def apply_new_deliveries(
+    delivered: DataFrame, folder: str, apply: Callable[[DataFrame, str], object]
+) -> None:
+    """Call ``apply(rows, batch)`` with the rows whose ``feed_id`` no earlier call has taken.
+
+    Each batch is logged under ``folder`` before it is applied. The last one is applied again first,
+    in case it was stopped, so rows that have arrived since never change what a batch name means.
+    """
+    log = StoredTable(delivered.sparkSession, f"{folder}/deliveries")
+    logged = log.batch_count()
+    last, following = (f"deliveries {number}" for number in (logged, logged + 1))
+    if logged:
+        apply(log.read_batch(last), last)
+        delivered = delivered.join(log.read(), "feed_id", "left_anti")
+    new = materialize(delivered)
+    if not new.isEmpty():
+        log.add(new, following)
+        apply(new, following)
+
+
 class MergedTable(ABC):
     """Rows per patient that are reduced from observations, and can be combined batch by batch."""
 
@@ -109,20 +130,37 @@ class FeatureStore:
 
 
 class ScoreStore:
-    """The results table, kept current by rescoring only patients with new rows."""
+    """The results table, kept current by rescoring only patients with new rows.
+
+    ``published`` is asked for the model at every step. All stored rows always come from one model:
+    when it changes, everyone is rescored from the stored summary.
+    """
 
-    def __init__(self, spark: SparkSession, folder: str, model: StoredModel):
-        self._model = model
+    def __init__(self, spark: SparkSession, folder: str, published: Callable[[], StoredModel]):
+        self._published = published
         self._summary = SummaryStore(spark, folder, labelled=False)
-        self._results = results_table(spark, folder)
+        self._results = StoredTable(spark, f"{folder}/{RESULTS_TABLE}", key=[PATIENT])
 
     def rescore(self, observations: DataFrame, batch: str) -> None:
         """Score the batch's patients on their whole history, and upsert their rows.
 
-        ``rescored`` is false on the rows of the first batch and true on those of later ones.
+        ``rescored`` is false on the rows of the first batch and true on all written later.
         """
-        predictions = self._model.predict(self._summary.merge(observations, batch))
-        self._results.add(predictions.withColumn("rescored", F.lit(self._results.exists())), batch)
+        model = self._published()
+        touched = self._summary.merge(observations, batch)
+        self._switch_to(model)
+        rescored = F.lit(self._results.exists())
+        self._results.add(model.predict(touched).withColumn("rescored", rescored), batch)
+
+    def follow_pointer(self) -> None:
+        """Rescore everyone if another model has been published since the last step."""
+        self._switch_to(self._published())
 
     def read(self) -> DataFrame:
         return self._results.read()
+
+    def _switch_to(self, model: StoredModel) -> None:
+        stored = self._results.exists() and self._results.read().select("model_id").first()
+        if stored and stored.model_id != model.model_id:
+            everyone = model.predict(self._summary.read())
+            self._results.replace(everyone.withColumn("rescored", F.lit(True)))

@@ -106,6 +106,7 @@ class Registry:
         pointer = (version.model_name, version.model_id)
         pointers = small_table(self.spark, [pointer], POINTER_SCHEMA)
         if keep_other_names:
+            self._pointers.create(pointers)
             others = self._pointers.read().where(F.col("model_name") != version.model_name)
             pointers = materialize(pointers.unionByName(others))
         self._pointers.replace(pointers)

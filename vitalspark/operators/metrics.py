@@ -12,8 +12,8 @@ from vitalspark.schema import PATIENT
 # Risks have six decimals, so a band holds at most 1,000 different ones and a group 1,001 bands.
 _BANDS = 1000
 
-_CONFUSION_COUNTS = ("true_positives", "false_positives", "true_negatives", "false_negatives")
-_COUNTS = ("patients", "readmitted", "flagged", *_CONFUSION_COUNTS)
+CONFUSION_COUNTS = ("true_positives", "false_positives", "true_negatives", "false_negatives")
+_COUNTS = ("patients", "readmitted", "flagged", *CONFUSION_COUNTS)
 
 
 def highest_risks(predictions: DataFrame, name: str = "risk") -> DataFrame:
@@ -82,7 +82,7 @@ def compare_scorers(judged: DataFrame, scorers: Sequence[str]) -> DataFrame:
     risks = F.map_from_arrays(F.lit(list(scorers)), F.array(*scorers).cast("array<double>"))
     stacked = judged.select("outcome", F.explode(risks).alias("scorer", "risk"))
     ratios = ["accuracy", "precision_score", "recall_score", "f1_score", "roc_area"]
-    return metrics_for_each(names, stacked, "scorer").select("scorer", *_CONFUSION_COUNTS, *ratios)
+    return metrics_for_each(names, stacked, "scorer").select("scorer", *CONFUSION_COUNTS, *ratios)
 
 
 def _negatives_below(group: Sequence[str], order: str) -> Column:

@@ -1,4 +1,8 @@
-"""Stored tables brought up to date with later uploads, deliveries and outcome reports."""
+"""Stored tables brought up to date with later uploads, deliveries and outcome reports.
+
+A run into an earlier run's ``output`` takes in whatever has arrived since. The extract that a table
+starts from is read only the first time.
+"""
 
 from datetime import datetime
 
@@ -6,14 +10,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitalspark.functions.values import wall_time
-from vitalspark.jobs.incremental import FeatureStore, ScoreStore, StatisticsStore
+from vitalspark.jobs.incremental import (
+    FeatureStore,
+    ScoreStore,
+    StatisticsStore,
+    apply_new_deliveries,
+)
 from vitalspark.jobs.ingest import BucketMirror
 from vitalspark.models.catalog import Catalog
 from vitalspark.operators.features import feature_cells, pack
 from vitalspark.operators.feed import deliveries
 from vitalspark.operators.outcomes import ADDED, RELABELLED, label_history
 from vitalspark.operators.statistics import PAIR
-from vitalspark.runtime import materialize, scratch_folder
+from vitalspark.runtime import scratch_folder
 from vitalspark.schema import LABEL, PATIENT, SCORING_COLUMNS, TRAINING_COLUMNS, VALUE
 from vitalspark.sources.inputs import INFERENCE, TRAINING, DataFolder
 from vitalspark.sources.stored_table import StoredTable
@@ -42,13 +51,13 @@ def incremental_statistics_merge(
     second_batch: datetime = datetime(2025, 3, 1),
 ) -> DataFrame:
     """Store the extract's statistics, then merge the training feed into them in two batches."""
-    data = DataFolder(spark, data_dir)
-    store = StatisticsStore(spark, output or scratch_folder(spark, "statistics"))
+    data, output = DataFolder(spark, data_dir), output or scratch_folder(spark, "statistics")
+    store = StatisticsStore(spark, f"{output}/statistics")
     store.merge(data.training(), "extract")
-    delivered = deliveries(data.read("observation_feed"), TRAINING, ["loaded_at", *PAIR, VALUE])
-    early = F.col("loaded_at") < wall_time(second_batch)
-    store.merge(materialize(delivered.where(early)), f"before {second_batch}")
-    store.merge(materialize(delivered.where(~early)), f"since {second_batch}")
+    feed, early = data.read("observation_feed"), F.col("loaded_at") < wall_time(second_batch)
+    for period in (early, ~early):
+        delivered = deliveries(feed.where(period), TRAINING, ["feed_id", *PAIR, VALUE])
+        apply_new_deliveries(delivered, output, store.merge)
     return store.read()
 
 
@@ -56,11 +65,11 @@ def incremental_feature_refresh(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Store the wide feature table, refresh it with the training feed, and list its cells."""
-    data = DataFolder(spark, data_dir)
-    store = FeatureStore(spark, output or scratch_folder(spark, "features"))
+    data, output = DataFolder(spark, data_dir), output or scratch_folder(spark, "features")
+    store = FeatureStore(spark, output)
     store.refresh(data.training(), "extract")
-    delivered = deliveries(data.read("observation_feed"), TRAINING, TRAINING_COLUMNS)
-    store.refresh(materialize(delivered), "feed")
+    delivered = deliveries(data.read("observation_feed"), TRAINING, ["feed_id", *TRAINING_COLUMNS])
+    apply_new_deliveries(delivered, output, store.refresh)
     return feature_cells(pack(store.read())).drop("feature_no")
 
 
@@ -68,12 +77,11 @@ def incremental_rescore_upsert(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Store the inference extract's scores, then rescore only the patients in the feed."""
-    data = DataFolder(spark, data_dir)
-    model = Catalog.in_folder(data).published()
-    store = ScoreStore(spark, output or scratch_folder(spark, "scores"), model)
+    data, output = DataFolder(spark, data_dir), output or scratch_folder(spark, "scores")
+    store = ScoreStore(spark, output, Catalog.in_folder(data).published)
     store.rescore(data.inference(), "extract")
-    delivered = deliveries(data.read("observation_feed"), INFERENCE, SCORING_COLUMNS)
-    store.rescore(materialize(delivered), "feed")
+    delivered = deliveries(data.read("observation_feed"), INFERENCE, ["feed_id", *SCORING_COLUMNS])
+    apply_new_deliveries(delivered, output, store.rescore)
     return store.read()
 
 

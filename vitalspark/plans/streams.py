@@ -50,9 +50,9 @@ def stream_patient_scoring(
 ) -> DataFrame:
     """The results table, with patients rescored whenever new measurements arrive."""
     data = DataFolder(spark, data_dir)
-    model = Catalog.in_folder(data).published()
     delivered, output = _replayed(data, "observation_feed", output)
-    return feed.rescore_patients(delivered, model, output).result()
+    live = feed.rescore_patients(delivered, lambda: Catalog.in_folder(data).published(), output)
+    return live.result()
 
 
 def stream_upload_ingest(

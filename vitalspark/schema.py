@@ -24,15 +24,15 @@ NEEDED_TYPES = {
 }
 SCORING_COLUMNS = (PATIENT, AGE, GENDER, CODE, VALUE)
 TRAINING_COLUMNS = (*SCORING_COLUMNS, LABEL)
-OBSERVATION_COLUMNS = (
-    *TRAINING_COLUMNS,
-    "patient_name",
-    "residence",
-    "condition_name",
-    "onset_date",
-    "observed_at",
-    "days_since_discharge",
-)
+OPTIONAL_TYPES = {
+    "patient_name": "string",
+    "residence": "string",
+    "condition_name": "string",
+    "onset_date": "date",
+    "observed_at": "timestamp_ntz",
+    "days_since_discharge": "int",
+}
+OBSERVATION_COLUMNS = (*TRAINING_COLUMNS, *OPTIONAL_TYPES)
 
 # The columns that stand before the features in a feature table.
 ROW_COLUMNS = (PATIENT, LABEL, AGE, GENDER)

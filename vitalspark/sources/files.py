@@ -8,6 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from vitalspark.errors import StorageError
 
+# Column metadata that says where rows came from, for those whose plan no longer shows it.
+READ_FROM = "read_from"
+
 
 def _locate(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
@@ -28,6 +31,26 @@ def matching_names(spark: SparkSession, folder: str, pattern: str) -> Iterator[s
         yield status.getPath().getName()
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    file_system, location = _locate(spark, path)
+    return file_system.exists(location)
+
+
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes in a file, or in all files under a folder."""
+    file_system, location = _locate(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file or folder a name that is still free."""
+    file_system, location = _locate(spark, path)
+    _, target = _locate(spark, new_path)
+    file_system.mkdirs(target.getParent())
+    if file_system.exists(target) or not file_system.rename(location, target):
+        raise StorageError(f"could not rename {path} to {new_path}")
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
     file_system, location = _locate(spark, path)
@@ -63,12 +86,14 @@ def claim_export_folder(rows: DataFrame, folder: str) -> None:
     file_system, location = _locate(spark, folder)
     parent, _, name = absolute_path(spark, folder).rpartition("/")
     claim = f"{parent}/_{name}.export"
-    claimed = file_system.exists(_locate(spark, claim)[1])
+    claimed = exists(spark, claim)
     names = set(matching_names(spark, folder, "*"))
     only_parts = all(each.startswith(("part-", "_")) for each in names)
     if file_system.isFile(location) or (names and not (claimed and only_parts)):
         raise StorageError(f"{folder} holds something other than an earlier export")
-    if names and any(source.rpartition("/")[2] in names for source in rows.inputFiles()):
+    origins = {field.metadata.get(READ_FROM) for field in rows.schema}
+    is_origin = any(f"{origin}/".startswith(f"{parent}/{name}/") for origin in origins)
+    if names and (is_origin or any(each.rpartition("/")[2] in names for each in rows.inputFiles())):
         raise StorageError(f"{folder} cannot be replaced by rows that are read from it")
     if not claimed:
         write_text(spark, claim, "The next export overwrites the folder of this name.\n")

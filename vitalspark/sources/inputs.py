@@ -1,10 +1,14 @@
 """Where input tables come from."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vitalspark.sources.csv_files import read_extract
+from vitalspark.errors import StorageError
+from vitalspark.schema import SCORING_COLUMNS, require_columns
+from vitalspark.sources.csv_files import parse_extract
+from vitalspark.sources.warehouse import Table
 
 # What the two extracts are called in the feed, in bucket names and in reports.
 TRAINING = "training"
@@ -12,11 +16,27 @@ INFERENCE = "inference"
 
 
 def read_observations(
-    spark: SparkSession, location: str, file_format: str = "parquet"
+    spark: SparkSession,
+    location: str,
+    file_format: str = "parquet",
+    needed: Sequence[str] = SCORING_COLUMNS,
+    rejects: Table | None = None,
 ) -> DataFrame:
-    """Observations from 'csv' files, a catalog 'table', or files in any other Spark format."""
+    """Observations from 'csv' files, a catalog 'table', or files in any other Spark format.
+
+    CSV files are parsed once, and their unreadable records replace the table ``rejects``. They fail
+    the job if there is no such table or no readable record, as does a missing ``needed`` column.
+    """
     if file_format == "csv":
-        return read_extract(spark, location)
+        extract = parse_extract(spark, location)
+        require_columns(extract.accepted, needed)
+        extract = extract.stored()
+        example = extract.rejected.first()
+        if example and (rejects is None or extract.accepted.isEmpty()):
+            raise StorageError(f"{example.file}, line {example.line_no}: {example.problem}")
+        if rejects is not None:
+            rejects.replace(extract.rejected)
+        return extract.accepted
     if file_format == "table":
         return spark.table(location)
     return spark.read.load(location, format=file_format)

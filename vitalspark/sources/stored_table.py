@@ -1,12 +1,14 @@
 """Parquet tables that a stopped job cannot leave half written.
 
 Overwriting a folder destroys the old rows before the new ones exist, and appending to one doubles
-rows when a job is run again. So each write goes to a new ``version=N`` folder, and counts only once
-a marker file names it. Nothing is changed in place or deleted. A table has one writer at a time.
+rows when a job is run again. So each write goes to a new folder, and counts only once a marker file
+names it. These folders are hidden, so that a plain reader cannot mix them up. Nothing is changed in
+place or deleted. A table has one writer at a time.
 """
 
 import hashlib
 import json
+import math
 from collections.abc import Iterator, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,11 +19,13 @@ from vitalspark.errors import StorageError
 from vitalspark.runtime import small_table
 from vitalspark.sources import files
 
-# Upserts are merged when the table is read; this many of them are folded into one version.
+# Changes are merged when the table is read; beyond this many, the newest are folded into one.
 MAX_PENDING_UPSERTS = 16
+# Up to this many wanted keys are handed to the scan, which then skips the pages of all others.
+MAX_LISTED_KEYS = 1000
 
 _VERSION = "version"
-_WHOLE, _CHANGE = "whole", "change"
+_WHOLE, _CHANGE, _FOLD = "whole", "change", "fold"
 
 
 class StoredTable:
@@ -51,9 +55,14 @@ class StoredTable:
         """Whether the write with this batch name has been completed."""
         return any(self._markers(_digest(batch)))
 
-    def replace(self, rows: DataFrame, partition_by: Sequence[str] = (), **options: object) -> None:
+    def create(self, rows: DataFrame) -> None:
+        """Store these rows unless the table exists."""
+        if not self.exists():
+            self.replace(rows)
+
+    def replace(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
         """Make these rows and columns the whole table. They may be derived from the table."""
-        self._write(rows, _WHOLE, partition_by, **options)
+        self._write(rows, _WHOLE, partition_by)
 
     def add(self, rows: DataFrame, batch: str) -> None:
         """Append or upsert rows, writing only those. A batch that is already held is skipped.
@@ -63,8 +72,13 @@ class StoredTable:
         if self.holds(batch):
             return
         self._write(rows, f"{_CHANGE}.{_digest(batch)}")
-        if self.key and len(self._live_markers()) > MAX_PENDING_UPSERTS:
-            self.replace(self.read())
+        markers = self._live_markers()
+        if len(markers) > MAX_PENDING_UPSERTS:
+            self._fold(markers)
+
+    def batch_count(self) -> int:
+        """How many batches have ever been added."""
+        return sum(1 for _ in self._markers(f".{_CHANGE}.*"))
 
     def read(self, keys: DataFrame | None = None) -> DataFrame:
         """The table as it is now, or its rows with the given keys; later writes change neither."""
@@ -73,12 +87,7 @@ class StoredTable:
             if self.empty_schema is None:
                 raise StorageError(f"no table is stored at {self.path}")
             return small_table(self.spark, [], self.empty_schema)
-        rows = self._scan(markers)
-        if keys is not None:
-            rows = rows.join(keys, self.key, "left_semi")
-        if self.key and len(markers) > 1:
-            rows = self._without_replaced(rows, oldest=_version_of(markers[-1]))
-        return rows.drop(_VERSION)
+        return self._merge(markers, keys)
 
     def read_batch(self, batch: str) -> DataFrame:
         """The rows that were added as one batch."""
@@ -92,15 +101,41 @@ class StoredTable:
         return [self._folder(_version_of(marker)) for marker in self._live_markers()]
 
     def obsolete_folders(self) -> list[str]:
-        """Folders from before the last whole write, to expire once no running job reads them."""
-        oldest = min(map(_version_of, self._live_markers()), default=0)
-        return [self._folder(version) for version in self._started_versions() if version < oldest]
+        """Folders that later writes have replaced, to expire once no unfinished job needs them."""
+        live = set(map(_version_of, self._live_markers()))
+        passed = (version for version in self._started_versions() if version < max(live, default=0))
+        return [self._folder(version) for version in passed if version not in live]
+
+    def _merge(self, markers: Sequence[str], keys: DataFrame | None = None) -> DataFrame:
+        rows = self._scan(markers)
+        if keys is not None:
+            listed = [row[0] for row in keys.select(self.key[0]).take(MAX_LISTED_KEYS + 1)]
+            if len(listed) <= MAX_LISTED_KEYS:
+                rows = rows.where(F.col(self.key[0]).isin(listed))
+            rows = rows.join(keys, self.key, "left_semi")
+        if self.key and len(markers) > 1:
+            rows = self._without_replaced(rows, oldest=_version_of(markers[-1]))
+        return rows.drop(_VERSION)
+
+    def _fold(self, markers: Sequence[str]) -> None:
+        """Merge the newest versions, but none that is larger than all newer ones together.
+
+        So small batches leave a large history alone, and a row is rewritten only a few times.
+        """
+        sizes = [files.size(self.spark, self._folder(_version_of(each))) for each in markers]
+        taken = 2
+        while taken < len(sizes) and sizes[taken] <= sum(sizes[:taken]):
+            taken += 1
+        rows = self._merge(markers[:taken])
+        rows = rows.repartitionByRange(*self.key) if self.key else rows
+        newest_untouched = max(map(_version_of, markers[taken:]), default=0)
+        self._write(rows, f"{_FOLD}.{newest_untouched + 1}")
 
     def _scan(self, markers: Sequence[str]) -> DataFrame:
         newest = json.loads(files.read_text(self.spark, f"{self.path}/_markers/{markers[0]}"))
         reader = self.spark.read.schema(StructType.fromJson(newest).add(_VERSION, "long"))
         folders = (self._folder(_version_of(marker)) for marker in markers)
-        return reader.option("basePath", self.path).parquet(*folders)
+        return reader.option("basePath", f"{self.path}/_versions").parquet(*folders)
 
     def _without_replaced(self, rows: DataFrame, oldest: int) -> DataFrame:
         # Only the upserted keys are aggregated. Should they be too many to broadcast, rebalancing
@@ -114,32 +149,36 @@ class StoredTable:
         same_key = [F.col(name).eqNullSafe(F.col(f"new_{name}")) for name in self.key]
         return rows.join(upserted, [*same_key, F.col(_VERSION) < F.col("new_version")], "left_anti")
 
-    def _write(
-        self, rows: DataFrame, kind: str, partition_by: Sequence[str] = (), **options: object
-    ) -> None:
+    def _write(self, rows: DataFrame, kind: str, partition_by: Sequence[str] = ()) -> None:
         # Counting folders rather than markers steps over whatever a stopped write left behind.
         version = next(self._started_versions(), 0) + 1
-        rows.write.options(**options).partitionBy(*partition_by).parquet(self._folder(version))
+        rows = rows.sortWithinPartitions(*self.key) if self.key else rows
+        rows.write.partitionBy(*partition_by).parquet(self._folder(version))
         marker = f"{self.path}/_markers/{version:010d}.{kind}"
         files.write_text(self.spark, marker, rows.schema.json())
 
     def _folder(self, version: int) -> str:
-        return f"{self.path}/{_VERSION}={version:010d}"
+        return f"{self.path}/_versions/{_VERSION}={version:010d}"
 
     def _started_versions(self) -> Iterator[int]:
-        names = files.matching_names(self.spark, self.path, f"{_VERSION}=*")
+        names = files.matching_names(self.spark, f"{self.path}/_versions", f"{_VERSION}=*")
         return (int(name.partition("=")[2]) for name in names)
 
     def _markers(self, ending: str = "") -> Iterator[str]:
         return files.matching_names(self.spark, f"{self.path}/_markers", f"[0-9]*{ending}")
 
     def _live_markers(self) -> list[str]:
-        """The markers from the newest back to the last write of the whole table."""
-        live = []
+        """The markers from the newest back to the last whole write, except those since folded."""
+        live, folded_from = [], math.inf
         for marker in self._markers():
+            if _version_of(marker) >= folded_from:
+                continue
             live.append(marker)
-            if marker.endswith(_WHOLE):
+            _, kind, *detail = marker.split(".")
+            if kind == _WHOLE:
                 break
+            if kind == _FOLD:
+                folded_from = int(detail[0])
         return live
 
 

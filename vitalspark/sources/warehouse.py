@@ -1,7 +1,7 @@
-"""SQL tables that a job replaces, rows and columns alike, and reads back."""
+"""Tables that a job replaces, rows and columns alike, and that anyone can read."""
 
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, field
 from typing import Protocol
 
@@ -9,11 +9,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from vitalspark.errors import StorageError
 from vitalspark.runtime import materialize, scratch_folder
-from vitalspark.sources.files import absolute_path, claim_export_folder
+from vitalspark.sources import files
+
+_RESULT_MARK = "_RESULT"
 
 
 class Table(Protocol):
-    """A destination for results: a ``CatalogTable``, a ``JdbcTable`` or a ``StoredTable``."""
+    """A destination for results: one of the classes below, or a ``StoredTable``."""
+
+    def create(self, rows: DataFrame) -> None:
+        """Create the table with these rows, unless it exists."""
 
     def replace(self, rows: DataFrame) -> None:
         """Create the table, or replace its rows and columns."""
@@ -22,6 +27,58 @@ class Table(Protocol):
         """Scan the table."""
 
 
+@dataclass(frozen=True)
+class FolderTable:
+    """A plain Parquet folder ``name`` under ``parent``, which never holds more than one result.
+
+    New rows are written to a hidden draft, which then takes the folder's name; the old rows are
+    kept under ``_previous``. Object stores do not rename in one step, so prefer a SQL table there.
+    """
+
+    spark: SparkSession
+    parent: str
+    name: str
+
+    @property
+    def path(self) -> str:
+        return f"{self.parent}/{self.name}"
+
+    def create(self, rows: DataFrame) -> None:
+        if self._current() is None:
+            self.replace(rows)
+
+    def replace(self, rows: DataFrame) -> None:
+        is_taken = files.exists(self.spark, self.path)
+        if is_taken and not files.exists(self.spark, f"{self.path}/{_RESULT_MARK}"):
+            raise StorageError(f"{self.path} holds something other than an earlier result")
+        draft = f"{self.parent}/_drafts/{self.name}/{uuid.uuid4().hex}"
+        rows.write.parquet(draft)
+        files.write_text(self.spark, f"{draft}/{_RESULT_MARK}", "The next run replaces this.\n")
+        if is_taken:
+            number = int(next(self._previous_names(), 0)) + 1
+            files.rename(self.spark, self.path, f"{self._previous}/{number:010d}")
+        files.rename(self.spark, draft, self.path)
+
+    def read(self) -> DataFrame:
+        folder = self._current()
+        if folder is None:
+            raise StorageError(f"no table is stored at {self.path}")
+        return self.spark.read.parquet(folder)
+
+    @property
+    def _previous(self) -> str:
+        return f"{self.parent}/_previous/{self.name}"
+
+    def _previous_names(self) -> Iterator[str]:
+        return files.matching_names(self.spark, self._previous, "[0-9]*")
+
+    def _current(self) -> str | None:
+        """The folder, or the last result if a job stopped just between its two renames."""
+        if files.exists(self.spark, self.path):
+            return self.path
+        return next((f"{self._previous}/{name}" for name in self._previous_names()), None)
+
+
 @dataclass(frozen=True)
 class CatalogTable:
     """A table in the session's SQL catalog, with its files at ``location`` if one is given."""
@@ -36,11 +93,16 @@ class CatalogTable:
         return cls(spark, f"{purpose}_{uuid.uuid4().hex}", scratch_folder(spark, purpose))
 
     def replace(self, rows: DataFrame) -> None:
-        writer = rows.write.mode("overwrite")
+        """Compute the rows first, so that a failure in them leaves the old table in place."""
+        options = {}
         if self.location:
-            claim_export_folder(rows, self.location)
-            writer = writer.option("path", absolute_path(self.spark, self.location))
-        writer.saveAsTable(self.name)
+            files.claim_export_folder(rows, self.location)
+            options["path"] = files.absolute_path(self.spark, self.location)
+        materialize(rows).write.saveAsTable(self.name, mode="overwrite", **options)
+
+    def create(self, rows: DataFrame) -> None:
+        if not self.spark.catalog.tableExists(self.name):
+            self.replace(rows)
 
     def read(self) -> DataFrame:
         return self.spark.table(self.name)
@@ -74,6 +136,9 @@ class JdbcTable:
         if stored != expected:
             raise StorageError(f"{self.name} holds {stored} rows, not {expected}; replace it again")
 
+    def create(self, rows: DataFrame) -> None:
+        rows.write.jdbc(self.url, self.name, mode="ignore", properties=dict(self.options))
+
     def read(self) -> DataFrame:
         return self.spark.read.jdbc(
             self.url, self.name, properties=dict(self.options), **self._ranges()

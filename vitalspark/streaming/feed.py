@@ -1,5 +1,7 @@
 """Tables that follow the stream of delivered measurements."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -51,13 +53,14 @@ def monitor_codes(feed: DataFrame, folder: str, interval: str | None = None) ->
 
 
 def rescore_patients(
-    feed: DataFrame, model: StoredModel, folder: str, interval: str | None = None
+    feed: DataFrame, published: Callable[[], StoredModel], folder: str, interval: str | None = None
 ) -> LiveTable:
     """Rescore the patients of each batch on all their rows so far, and upsert the results.
 
+    Every batch asks ``published`` for the model, so a new one takes over without a restart.
     To start from an extract, first pass it to a ``ScoreStore`` in the same folder.
     """
-    scores = ScoreStore(feed.sparkSession, folder, model)
+    scores = ScoreStore(feed.sparkSession, folder, published)
     rows = deliveries(feed, INFERENCE, SCORING_COLUMNS)
     query = start_batches(rows, scores.rescore, folder, interval)
-    return LiveTable(query, lambda: scores.read().drop("rescored"))
+    return LiveTable(query, lambda: scores.read().drop("rescored"), scores.follow_pointer)

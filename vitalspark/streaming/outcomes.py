@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vitalspark.functions.risk import accuracy, confusion_counts
+from vitalspark.operators.joins import broadcast_if_small
+from vitalspark.operators.metrics import CONFUSION_COUNTS
 from vitalspark.operators.outcomes import latest_outcomes
 from vitalspark.runtime import materialize
 from vitalspark.schema import PATIENT
@@ -16,17 +18,32 @@ def monitor_outcomes(
 ) -> LiveTable:
     """Keep confusion counts and accuracy per week of each patient's deciding report.
 
-    The stream's state is the latest report per patient. Patients are upserted and the weeks
-    counted from them, so a correction leaves its old week without any count being retracted.
+    The stream's state is the latest report per patient. A batch adds its patients to their weeks
+    and takes them out of those they were counted in before, so nobody else is counted again.
     """
-    spark, risks = reports.sparkSession, materialize(risks)
+    spark = reports.sparkSession
+    scored = StoredTable(spark, f"{folder}/risks", key=[PATIENT])
+    scored.replace(risks)
     judged = StoredTable(spark, f"{folder}/judged_patients", key=[PATIENT])
-    weeks = StoredTable(spark, f"{folder}/weekly_accuracy")
-    monday = F.trunc(F.col("reported_at").cast("date"), "week").alias("week_start")
+    weeks = StoredTable(spark, f"{folder}/weekly_accuracy", key=["week_start"])
 
     def update(outcomes: DataFrame, batch: str) -> None:
-        judged.add(outcomes.join(risks, PATIENT), batch)
-        counts = judged.read().groupBy(monday).agg(*confusion_counts())
-        weeks.replace(counts.withColumn("accuracy", accuracy()))
+        patients = broadcast_if_small(outcomes.select(PATIENT))
+        now = materialize(outcomes.join(scored.read(patients), PATIENT))
+        counts = _weekly_counts(now)
+        if judged.exists():
+            before = _weekly_counts(judged.read(patients))
+            retracted = before.withColumns({name: -F.col(name) for name in CONFUSION_COUNTS})
+            counts = counts.union(retracted).union(weeks.read().drop("accuracy"))
+        sums = (F.sum(name).alias(name) for name in CONFUSION_COUNTS)
+        # The weeks come first: they need the patients as they were before this batch.
+        weeks.add(counts.groupBy("week_start").agg(*sums).withColumn("accuracy", accuracy()), batch)
+        judged.add(now, batch)
+
+    query = start_batches(latest_outcomes(reports), update, folder, interval)
+    return LiveTable(query, lambda: weeks.read().where(F.col("accuracy").isNotNull()))
 
-    return LiveTable(start_batches(latest_outcomes(reports), update, folder, interval), weeks.read)
+
+def _weekly_counts(judged: DataFrame) -> DataFrame:
+    monday = F.trunc(F.col("reported_at").cast("date"), "week").alias("week_start")
+    return judged.groupBy(monday).agg(*confusion_counts())

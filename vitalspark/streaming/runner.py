@@ -2,17 +2,21 @@
 
 import math
 import threading
+import uuid
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from vitalspark.operators.joins import broadcast_if_small
 from vitalspark.runtime import is_local, materialize
-from vitalspark.sources.stored_table import StoredTable
+from vitalspark.sources import files
 
 BATCH_PREFIX = "stream-"
+_SOURCE = "replayed_file"
 
 # State grows with the delivered rows, so it is kept on disk and only its changes are uploaded.
 _STATE_DEFAULTS = {
@@ -70,18 +74,32 @@ def start_batches(
 def replay(spark: SparkSession, path: str, copy_path: str, batches: int = 3) -> DataFrame:
     """A Parquet table as a stream of about ``batches`` micro-batches, for backfills.
 
-    A batch consists of whole files. A table with too few is copied, once and unchanged, into
-    smaller files at ``copy_path``; any other is read where it lies.
+    A batch consists of whole files, however large. So each call copies the files that are new or
+    changed since the last into smaller ones at ``copy_path``, and the stream reads those. To follow
+    a folder where it lies, give a job ``spark.readStream`` instead.
     """
-    table = spark.read.parquet(path)
-    if len(table.inputFiles()) < batches:
-        copy = StoredTable(spark, copy_path)
-        if not copy.exists():
-            copy.replace(table, maxRecordsPerFile=math.ceil(table.count() / batches))
-        table, (path,) = copy.read(), copy.live_folders()
-    files_per_batch = math.ceil(len(table.inputFiles()) / batches)
-    reader = spark.readStream.schema(table.schema).option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(path)
+    table, ready = spark.read.parquet(path), f"{copy_path}/ready"
+    copies = [f"{ready}/{name}" for name in files.matching_names(spark, ready, "[0-9]*")]
+    about = F.col("_metadata")
+    changed_at = F.unix_micros(about.file_modification_time)
+    source = F.concat_ws(" ", about.file_path, about.file_size, changed_at).alias(_SOURCE)
+    rows = table.select("*", source)
+    unseen = rows.select(_SOURCE).distinct()
+    if copies:
+        seen = spark.read.parquet(*(f"{copy}/_sources/list" for copy in copies))
+        unseen = unseen.subtract(seen)
+    unseen = materialize(unseen)
+    if not (copies and unseen.isEmpty()):
+        new = rows.join(broadcast_if_small(unseen), _SOURCE, "left_semi").drop(_SOURCE)
+        # The rows and the list of their sources appear in one step, so none is lost or doubled.
+        draft = f"{copy_path}/drafts/{uuid.uuid4().hex}"
+        new.write.option("maxRecordsPerFile", math.ceil(new.count() / batches)).parquet(draft)
+        unseen.write.parquet(f"{draft}/_sources/list")
+        copies.insert(0, f"{ready}/{len(copies):010d}")
+        files.rename(spark, draft, copies[0])
+    newest_files = sum(1 for _ in files.matching_names(spark, copies[0], "part-*"))
+    reader = spark.readStream.option("maxFilesPerTrigger", math.ceil(newest_files / batches))
+    return reader.schema(table.schema).parquet(ready, recursiveFileLookup=True)
 
 
 @contextmanager
