@@ -7,10 +7,9 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.sample_data import CODES, INF, NAN
-from tests.support import as_rows, assert_same_rows, observations
+from tests.support import as_rows, assert_same_rows, observations, setting
 from vitalspark.errors import MissingColumnError, SizeLimitError
 from vitalspark.functions.sampling import fold_number, holdout_side
-from vitalspark.operators import features as feature_operators
 from vitalspark.operators.features import Feature, feature_table, features_of, panel_features
 from vitalspark.operators.patients import summarize
 from vitalspark.operators.statistics import code_statistics, merge_statistics
@@ -153,13 +152,19 @@ def test_missing_columns_are_named(spark):
         summarize(observations(spark, []).drop("age", "readmission_flg"))
 
 
-def test_too_many_codes_fail_instead_of_being_cut_off(spark, monkeypatch):
-    monkeypatch.setattr(feature_operators, "MAX_CODES", 2)
+def test_too_many_codes_fail_instead_of_being_cut_off(spark):
     rows = observations(spark, [(1, 1, "F", code, 1.0, 0) for code in "ABC"])
-    with pytest.raises(SizeLimitError, match="more than 2 measurement codes"):
+    refused = pytest.raises(SizeLimitError, match="more than 2 measurement codes")
+    with setting(spark, "spark.sql.pivotMaxValues", 2), refused:
         feature_table(summarize(rows))
 
 
+def test_excluded_codes_do_not_count_towards_the_limit(spark):
+    codes = ["HR", *(f"READ_{number}" for number in range(10_000))]
+    table = feature_table(summarize(observations(spark, [(1, 1, "F", c, 1.0, 0) for c in codes])))
+    assert {feature.code for feature in features_of(table)} == {"HR"}
+
+
 def test_any_table_can_play_the_observation_roles(spark):
     rows = [("p1", 30, "F", 8867, 71, "yes"), ("p2", 31, "M", 8867, 80, "no")]
     table = small_table(

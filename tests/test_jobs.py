@@ -1,10 +1,13 @@
 """Training, publishing and scoring from end to end, including what a stop leaves behind."""
 
+import json
 import re
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from tests import sample_data
 from tests.support import (
     Stopped,
     as_rows,
@@ -18,7 +21,7 @@ from tests.support import (
 )
 from vitalspark.cli import main
 from vitalspark.errors import MissingColumnError, ModelNotFoundError
-from vitalspark.jobs.scoring import results_table, run_scoring, score
+from vitalspark.jobs.scoring import run_scoring, score
 from vitalspark.jobs.training import TrainingSettings, challenge_published, run_training, train
 from vitalspark.models.catalog import Catalog
 from vitalspark.models.classifier import LOGISTIC, TREE, Candidate, fit_classifier
@@ -29,6 +32,7 @@ from vitalspark.operators.patients import summarize
 from vitalspark.plans import registry as registry_plans
 from vitalspark.plans import shared_sql as shared
 from vitalspark.plans import training as training_plans
+from vitalspark.plans.scoring import scoring_job
 from vitalspark.reports.accuracy import by_horizon, by_version
 from vitalspark.reports.care import changed_alerts
 from vitalspark.sources.csv_files import write_snapshot
@@ -52,7 +56,8 @@ def test_training_scores_every_row_and_beats_chance_on_the_holdout(trained, medi
     run, _ = trained
     assert_scores_feature_rows(run.scores, "train_observations", medium_dir)
     assert held_out_area(run.scores) > 0.65
-    assert len({candidate.family for candidate in run.leaderboard.candidates}) >= 3
+    assert len({candidate.family for candidate in run.leaderboard.candidates[1:]}) == 4
+    assert (TrainingSettings().search.folds, TrainingSettings().search.held_out_folds) == (3, 3)
     metrics = {row.scorer: row for row in run.holdout_metrics().collect()}
     assert metrics["model"].roc_area == pytest.approx(held_out_area(run.scores), abs=1e-3)
     assert (metrics["baseline"].roc_area, metrics["baseline"].true_positives) == (0.5, 0)
@@ -83,7 +88,8 @@ def test_a_separate_scoring_run_predicts_later_outcomes(spark, trained, medium_d
     assert roc_area(judged.probability, judged.outcome) > 0.7
 
 
-def test_reports_compare_a_tree_with_logistic_versions(spark, awkward_dir, tmp_path):
+def test_reports_compare_a_tree_with_logistic_versions(spark, awkward_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr("vitalspark.reports.accuracy.VERSIONS_AT_ONCE", 4)
     data = DataFolder(spark, awkward_dir)
     registry, version = Registry.copy_of(Catalog.in_folder(data), str(tmp_path)), Version()
     tree = fit_classifier(prepare_examples(summarize(data.training())), Candidate(TREE))
@@ -155,14 +161,16 @@ def test_training_writes_nothing_if_a_column_is_missing(spark, tmp_path):
 
 @pytest.mark.parametrize("step", ["artifacts", "MODEL_CATALOG", "MODELS_INFO"])
 def test_a_stopped_training_run_keeps_the_old_model_and_a_rerun_finishes(spark, tmp_path, step):
-    registry, old, new = Registry(spark, str(tmp_path)), Version(), Version()
+    source, output = str(tmp_path / "source"), str(tmp_path / "output")
+    one_class(spark, 1).write.parquet(source)
+    registry, old = Registry(spark, output), Version()
     registry.register(old, CONSTANT, "old")
     registry.publish(old)
     with stop_before_completing(step), pytest.raises(Stopped):
-        train(one_class(spark, 1), str(tmp_path), new)
+        run_training(spark, source, output, run_id="monday")
     assert registry.catalog().published().model == CONSTANT
-    train(one_class(spark, 1), str(tmp_path), new)
-    assert registry.catalog().resolve() == new.model_id
+    run_training(spark, source, output, run_id="monday")
+    assert registry.catalog().resolve() == "model.monday"
     assert registry.catalog().versions.count() == 2
 
 
@@ -177,10 +185,20 @@ def test_scoring_needs_no_label_and_keeps_old_results_when_it_fails(spark, awkwa
         score(data.inference().drop("age"), catalog.published(), output)
     with stop_before_completing("READMISSION_ANALYSIS"), pytest.raises(Stopped):
         run_scoring(spark, source, output, catalog=catalog)
-    assert_same_rows(results_table(spark, output).read(), old)
+    assert_same_rows(spark.read.parquet(f"{output}/READMISSION_ANALYSIS"), old)
 
     expected = catalog.published().predict(summarize(data.inference()))
     assert_same_rows(run_scoring(spark, source, output, catalog=catalog), expected)
+    assert_same_rows(spark.read.parquet(f"{output}/READMISSION_ANALYSIS"), expected)
+
+
+def test_a_model_table_without_its_weights_fails_before_any_write(spark, tmp_path):
+    data_dir = sample_data.write_tables(tmp_path, sample_data.model_tables())
+    terms = tmp_path / "model_terms.parquet"
+    pq.write_table(pq.read_table(terms).drop_columns("weight"), terms)
+    with pytest.raises(MissingColumnError, match="lacks weight"):
+        scoring_job(spark, data_dir, str(tmp_path / "output"))
+    assert not (tmp_path / "output").exists()
 
 
 @pytest.mark.parametrize("kind", ["stored", "catalog", "jdbc"])
@@ -198,7 +216,7 @@ def test_publishing_replaces_all_pointers_or_only_its_own(spark, tmp_path, kind)
         registry.publish(first)
     for version in (first, second):
         registry.register(version, CONSTANT, "constant")
-    registry.publish(first)
+    registry.publish(first, keep_other_names=True)
     registry.publish(second, keep_other_names=True)
     assert [registry.catalog().resolve(name) for name in ("Cardiac", "Readmission")] == ["a", "b"]
     registry.publish(second)
@@ -267,3 +285,23 @@ def test_command_line_trains_and_scores_csv_files(spark, tmp_path, capsys, monke
         assert spark.table("risks").count() == 30
         # Without a metastore, the next run finds the files but not the table.
         spark.sql("DROP TABLE risks")
+
+
+@pytest.mark.parametrize("warehouse", ["catalog", "jdbc"])
+def test_both_commands_meet_in_a_warehouse(spark, tmp_path, capsys, monkeypatch, warehouse):
+    monkeypatch.setattr("vitalspark.cli.build_session", lambda: spark)
+    source, connection = tmp_path / "extract.csv", tmp_path / "connection.json"
+    # The second record is damaged on purpose.
+    source.write_text(f"{sample_data.HEADER}\n1,50,F,HR,70,1\n2,50,F,HR,high,1\n3,50,F,HR,80,1\n")
+    url = "jdbc:derby:memory:commands;create=true"
+    connection.write_text(json.dumps({"url": url}))
+    common = [str(source), str(tmp_path / "output"), "--format", "csv", "--pointer-table", "in_use"]
+    common += ["--jdbc", str(connection)] if warehouse == "jdbc" else []
+    main(["train", *common, "--keep-other-names", "--run-id", "first"])
+    main(["score", *common, "--results-table", "scored"])
+
+    assert capsys.readouterr().out.count("Set 1 unreadable records aside") == 2
+    read = spark.table if warehouse == "catalog" else lambda name: spark.read.jdbc(url, name)
+    assert as_rows(read("in_use")) == [("Readmission", "model.first")]
+    scored = read("scored").select("patient_num", "model_id")
+    assert_same_rows(scored, [(1, "model.first"), (3, "model.first")])

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tests import sample_data
 from tests.support import (
+    Stopped,
     as_rows,
     assert_same_rows,
     assert_scores_feature_rows,
@@ -16,12 +17,14 @@ from tests.support import (
     observations,
     roc_area,
     run_sql,
+    setting,
+    stop_before_completing,
 )
 from vitalspark.functions.sampling import fold_number
 from vitalspark.models import classifier as families
-from vitalspark.models.classifier import Candidate, fit_classifier
+from vitalspark.models.classifier import Candidate, Classifier, fit_classifier
 from vitalspark.models.explanations import explain_predictions
-from vitalspark.models.inputs import prepare_examples
+from vitalspark.models.inputs import InputLayout, prepare_examples
 from vitalspark.models.registry import Registry, Version
 from vitalspark.models.trees import BOOSTING, fit_boosted_trees, tree_count
 from vitalspark.models.validation import out_of_fold, predict_open_cases
@@ -31,6 +34,18 @@ from vitalspark.plans import shared_sql as shared
 from vitalspark.schema import ROW_COLUMNS
 from vitalspark.sources.inputs import DataFolder
 
+EVERY_FAMILY = pytest.mark.parametrize(
+    "candidate",
+    [
+        Candidate(families.LOGISTIC, {"regParam": 0.1, "maxIter": 10}),
+        Candidate(families.TREE),
+        Candidate(families.FOREST, {"numTrees": 3}),
+        Candidate(families.BOOSTED, {"maxIter": 2}),
+        Candidate(families.BASELINE),
+    ],
+    ids=lambda candidate: candidate.family,
+)
+
 
 def input_matrix(data_dir: str) -> tuple[pd.DataFrame, np.ndarray]:
     """The model inputs and labels, built without Spark."""
@@ -110,11 +125,14 @@ def test_leaderboard_selects_the_best_of_several_families(spark, medium_dir):
 
 
 @pytest.mark.parametrize("query", [learning.random_forest_model, learning.boosted_trees_model])
-def test_ensembles_beat_chance_on_the_holdout(spark, medium_dir, tmp_path, query):
+def test_ensembles_replace_an_earlier_model_and_beat_chance(
+    spark, empty_dir, medium_dir, tmp_path, query
+):
+    query(spark, empty_dir, str(tmp_path))
     scores = query(spark, medium_dir, str(tmp_path))
     assert_scores_feature_rows(scores, "train_observations", medium_dir)
     assert held_out_area(scores) > 0.7
-    assert "OBS_MAX_HR " in (tmp_path / "inputs.json").read_text()
+    assert "OBS_MAX_HR " in max(tmp_path.glob("*/inputs.json")).read_text()
 
 
 def test_boosting_stops_early_when_there_is_nothing_to_learn(spark):
@@ -122,12 +140,39 @@ def test_boosting_stops_early_when_there_is_nothing_to_learn(spark):
     assert 1 <= tree_count(boosted) < BOOSTING["maxIter"] / 2
 
 
-@pytest.mark.parametrize("family", [families.LOGISTIC, families.TREE])
-def test_an_absurd_reading_fails_neither_the_fit_nor_a_prediction(spark, family):
+@EVERY_FAMILY
+def test_an_absurd_reading_gets_the_same_probability_before_and_after_saving(
+    spark, tmp_path, candidate
+):
     faults = [(0, 50, "F", "A", value, 0) for value in (1.7e308, 1.7e308, -1.7e308, 1.0)]
-    summary = summarize(noise(spark, 40).union(observations(spark, faults)))
-    classifier = fit_classifier(prepare_examples(summary), Candidate(family))
-    assert classifier.predict(summary).where("probability BETWEEN 0 AND 1").count() == 40
+    summary = summarize(noise(spark, 40).union(observations(spark, faults))).materialized()
+    classifier = fit_classifier(prepare_examples(summary), candidate)
+    predictions = classifier.predict(summary).collect()
+    assert sum(0 <= row.probability <= 1 for row in predictions) == 40
+    registry, version = Registry(spark, str(tmp_path)), Version()
+    registry.register(version, classifier, "absurd")
+    assert_same_rows(registry.catalog().load(version.model_id).model.predict(summary), predictions)
+
+
+def test_a_stopped_save_leaves_the_earlier_model_in_force(spark, tmp_path):
+    first, second = (Classifier(InputLayout((), ()), constant=share) for share in (0.0, 1.0))
+    folder = str(tmp_path / "model")
+    first.save(spark, folder)
+    with stop_before_completing("model"), pytest.raises(Stopped):
+        second.save(spark, folder)
+    assert Classifier.load(spark, folder) == first
+    second.save(spark, folder)
+    assert Classifier.load(spark, folder) == second
+
+
+def test_a_forest_does_not_depend_on_the_size_of_the_cluster(spark, monkeypatch):
+    def predictions(cores):
+        monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", cores)
+        with setting(spark, "spark.sql.shuffle.partitions", cores):
+            summary = summarize(noise(spark).repartition(cores))
+            return as_rows(fit_classifier(prepare_examples(summary)).predict(summary))
+
+    assert_same_rows(predictions(1), predictions(7))
 
 
 def test_out_of_fold_predictions_cover_every_row(spark, medium_dir):
@@ -186,17 +231,7 @@ def test_quarterly_retraining_beats_chance(spark, medium_dir):
     assert roc_area(rows.probability, rows.readmission_flg) > 0.7
 
 
-@pytest.mark.parametrize(
-    "candidate",
-    [
-        Candidate(families.LOGISTIC, {"regParam": 0.1, "maxIter": 10}),
-        Candidate(families.TREE),
-        Candidate(families.FOREST, {"numTrees": 3}),
-        Candidate(families.BOOSTED, {"maxIter": 2}),
-        Candidate(families.BASELINE),
-    ],
-    ids=lambda candidate: candidate.family,
-)
+@EVERY_FAMILY
 def test_a_registered_model_predicts_as_it_did_before_saving(
     spark, awkward_dir, tmp_path, candidate
 ):
@@ -233,6 +268,30 @@ def test_explanations_credit_only_the_code_that_the_model_uses(spark):
     )
 
 
+def test_logistic_explanations_equal_switching_the_factors_by_hand(spark):
+    summary = summarize(noise(spark, 30))
+    examples = prepare_examples(summary)
+    fitted = fit_classifier(examples, Candidate(families.LOGISTIC, {"regParam": 0.1}))
+    typical = np.array([mean for mean, _ in examples.moments()])
+    own = np.array(examples.rows.where("patient_num = 3").first().inputs)
+    codes = np.array(["", "", *(feature.code for feature in fitted.features)])
+
+    def probability(own_codes):
+        inputs = np.where(np.isin(codes, list(own_codes)), own, typical)
+        return 1 / (1 + np.exp(-fitted.model.intercept - fitted.model.coefficients.dot(inputs)))
+
+    def contribution(code):
+        paths = (order[: order.index(code) + 1] for order in ("ABCDE", "EDCBA"))
+        return float(np.mean([probability(path) - probability(path[:-1]) for path in paths]))
+
+    explained = explain_predictions(summary, fitted, typical.tolist())
+    assert "UDF" not in explained._jdf.queryExecution().optimizedPlan().toString()
+    assert_same_rows(
+        explained.where("patient_num = 3").select("factor_name", "contribution"),
+        [("age", 0.0), ("gender_name", 0.0), *((code, contribution(code)) for code in "ABCDE")],
+    )
+
+
 @pytest.mark.parametrize(
     "query",
     [

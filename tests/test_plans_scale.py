@@ -1,10 +1,14 @@
 """Properties of the physical plans that decide whether a query holds up on large, skewed tables."""
 
 import re
+from itertools import pairwise
 from types import SimpleNamespace
+from unittest import mock
 
 import pytest
+from pyspark.sql.classic.dataframe import DataFrame
 
+from tests.support import setting
 from vitalspark.errors import StorageError
 from vitalspark.operators.features import PACKED
 from vitalspark.plans import accuracy, care, extracts, features, quality
@@ -15,6 +19,19 @@ def plan_of(table) -> str:
     return table._jdf.queryExecution().executedPlan().toString()
 
 
+def plans_behind(query, spark, data_dir) -> str:
+    """The plans of a query's result and of all its checkpoints."""
+    plans, checkpoint = [], DataFrame.checkpoint
+
+    def recording(table):
+        plans.append(plan_of(table))
+        return checkpoint(table)
+
+    with mock.patch.object(DataFrame, "checkpoint", recording):
+        plans.append(plan_of(query(spark, data_dir)))
+    return "\n".join(plans)
+
+
 @pytest.mark.parametrize(
     "query",
     [
@@ -41,8 +58,26 @@ def plan_of(table) -> str:
     ],
 )
 def test_no_cross_join_python_step_or_single_partition(spark, small_dir, query):
-    plan = plan_of(query(spark, small_dir))
-    assert not re.findall(r"Cartesian|NestedLoop|EvalPython|InPandas|SinglePartition", plan)
+    plan = plans_behind(query, spark, small_dir)
+    assert not re.findall(r"Cartesian|NestedLoop|EvalPython|InPandas|InArrow|SinglePartition", plan)
+
+
+def test_a_backtest_shuffles_on_no_code_or_input_name(spark, small_dir):
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", -1):
+        plan = plans_behind(accuracy.catalog_backtest, spark, small_dir)
+    assert set(re.findall(r"hashpartitioning\((\w+)", plan)) == {"patient_num", "model_no"}
+
+
+@pytest.mark.parametrize("query", [accuracy.early_warning_accuracy, quality.approx_patient_counts])
+def test_raw_rows_go_straight_into_a_hash_aggregate(spark, small_dir, query):
+    steps = [line.lstrip(" :+-") for line in plan_of(query(spark, small_dir)).splitlines()]
+    steps = [step for step in steps if not step.startswith(("Project", "Filter"))]
+    readers = [step for step, below in pairwise(steps) if re.match("FileScan.*obsv_value", below)]
+    assert readers and all(step.startswith("HashAggregate") for step in readers)
+
+
+def test_correlations_stay_distributed(spark, small_dir):
+    assert "hashpartitioning(first" in plan_of(quality.feature_correlations(spark, small_dir))
 
 
 def test_statistics_read_three_columns_and_combine_rows_before_one_shuffle(spark, small_dir):

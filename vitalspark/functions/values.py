@@ -13,6 +13,18 @@ FILL_VALUES = {LABEL: 0, AGE: 0, GENDER: "0"}
 # A deviation or contribution below this is rounding noise.
 NEGLIGIBLE = 1e-9
 
+# Far beyond any measurement, yet small enough for sums of squares to stay finite.
+INPUT_LIMIT = 1e100
+
+
+def bounded(number: Column) -> Column:
+    """A model input, kept finite by the one rule that every fit and prediction uses.
+
+    Null is 0. Values beyond ``INPUT_LIMIT`` count as that limit, as does the NaN that a statistic
+    becomes when an absurd reading makes it overflow.
+    """
+    return F.greatest(F.least(F.nvl(number, F.lit(0.0)), F.lit(INPUT_LIMIT)), F.lit(-INPUT_LIMIT))
+
 
 def is_finite(number: Column) -> Column:
     """False for NaN and the infinities; Spark orders NaN above infinity."""

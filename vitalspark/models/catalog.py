@@ -6,6 +6,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from vitalspark.errors import ModelNotFoundError
 from vitalspark.models.classifier import Classifier
@@ -14,7 +15,7 @@ from vitalspark.models.logistic import LogisticModel, logistic_risks
 from vitalspark.operators.metrics import highest_risks
 from vitalspark.operators.patients import PatientSummary, summarize
 from vitalspark.runtime import collect_bounded
-from vitalspark.schema import PATIENT
+from vitalspark.schema import PATIENT, require_columns
 from vitalspark.sources.inputs import DataFolder
 
 MODEL_NAME = "Readmission"
@@ -26,6 +27,7 @@ VERSION_SCHEMA = (
     "model_id string, model_name string, display_name string, description string,"
     " created_at timestamp_ntz, intercept double, artifact_path string"
 )
+_OPTIONAL = ("display_name", "description", "artifact_path")
 
 
 @dataclass(frozen=True)
@@ -76,11 +78,16 @@ class Catalog:
     @classmethod
     def in_folder(cls, data: DataFolder) -> "Catalog":
         """The tables ``model_catalog``, ``model_terms`` and ``models_info`` of a data folder."""
-        return cls(
-            data.read("model_catalog", VERSION_SCHEMA),
-            data.read("model_terms", TERM_SCHEMA),
-            data.read("models_info", POINTER_SCHEMA),
-        )
+        schemas = {
+            "model_catalog": VERSION_SCHEMA,
+            "model_terms": TERM_SCHEMA,
+            "models_info": POINTER_SCHEMA,
+        }
+        # Reading with a schema would turn a missing column into nulls.
+        for table, schema in schemas.items():
+            needed = [name for name in StructType.fromDDL(schema).names if name not in _OPTIONAL]
+            require_columns(data.read(table), needed)
+        return cls(*(data.read(table, schema) for table, schema in schemas.items()))
 
     def resolve(self, model_name: str = MODEL_NAME) -> str:
         """The id of the version published under a name."""
@@ -96,13 +103,21 @@ class Catalog:
 
     def load(self, model_id: str) -> StoredModel:
         """A version, in the form that is cheapest to apply."""
-        version = self._version(model_id)
-        if version.intercept is None:
-            spark = self.versions.sparkSession
-            return StoredModel(model_id, Classifier.load(spark, version.artifact_path))
-        terms = self.terms.where(F.col("model_id") == model_id).select("feature_name", "weight")
-        weights = dict(collect_bounded(terms, MAX_INPUTS, "terms"))
-        return StoredModel(model_id, LogisticModel(version.intercept, weights))
+        return self.load_all([self._version(model_id)])[0]
+
+    def load_all(self, versions: Sequence[Row]) -> list[StoredModel]:
+        """The models of some catalog rows, whose terms are fetched together."""
+        weights = {each.model_id: {} for each in versions if each.intercept is not None}
+        terms = self.terms.where(F.col("model_id").isin(list(weights)))
+        for term in collect_bounded(terms, len(weights) * MAX_INPUTS, "terms"):
+            weights[term.model_id][term.feature_name] = term.weight
+
+        def model_of(version: Row) -> LogisticModel | Classifier:
+            if version.intercept is None:
+                return Classifier.load(self.versions.sparkSession, version.artifact_path)
+            return LogisticModel(version.intercept, weights[version.model_id])
+
+        return [StoredModel(version.model_id, model_of(version)) for version in versions]
 
     def load_classifier(self, model_id: str) -> Classifier:
         """The saved Spark ML form of a version that a training job registered."""

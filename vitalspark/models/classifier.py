@@ -34,9 +34,13 @@ _FAMILIES = {
     BOOSTED: (classification.GBTClassifier, classification.GBTClassificationModel),
 }
 
+_SAVES = "[0-9]" * 6
+
 # Input values per training partition: fewer are not worth a task, more crowd a task's memory.
 _MIN_PARTITION_CELLS = 400_000
 _MAX_PARTITION_CELLS = 16_000_000
+# The number of partitions that a fit may use before its size forces more.
+PARTITIONS_SETTING, _DEFAULT_PARTITIONS = "spark.vitalspark.training.partitions", "8"
 
 
 @dataclass(frozen=True)
@@ -69,6 +73,19 @@ class Classifier:
         """The measurement features that the model reads."""
         return self.layout.features
 
+    @property
+    def codes(self) -> list[str]:
+        """The measurement codes that the model reads."""
+        return sorted({feature.code for feature in self.features})
+
+    @property
+    def used_slots(self) -> list[int]:
+        """The inputs that can change a prediction: those with a weight, or that a tree splits on."""
+        if self.model is None:
+            return []
+        effects = self.model.coefficients if self.family == LOGISTIC else self.model.featureImportances
+        return effects.toArray().nonzero()[0].tolist()
+
     def with_probability(self, rows: DataFrame, name: str = "probability") -> DataFrame:
         """Add the probability of label 1 to rows that have ``inputs`` in this layout."""
         if self.model is None:
@@ -101,7 +118,13 @@ class Classifier:
         return LogisticModel(self.model.intercept, dict(weights))
 
     def save(self, spark: SparkSession, folder: str) -> None:
-        """Write to a new folder. The input list comes last, so it marks a complete model."""
+        """Make this the model of a folder.
+
+        Every save gets a numbered subfolder, and the input list comes last to mark it complete. So
+        a save that stops leaves the earlier model in force.
+        """
+        latest = int(next(files.matching_names(spark, folder, _SAVES), 0))
+        folder = f"{folder}/{latest + 1:06d}"
         if self.model is not None:
             self.model.write().session(spark).save(f"{folder}/model")
         manifest = {"family": self.family, "constant": self.constant, "inputs": self.layout.names}
@@ -109,7 +132,9 @@ class Classifier:
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "Classifier":
-        """Read what ``save`` wrote."""
+        """Read the last complete model that ``save`` wrote."""
+        saves = (f"{folder}/{name}" for name in files.matching_names(spark, folder, _SAVES))
+        folder = next((each for each in saves if files.exists(spark, f"{each}/inputs.json")), folder)
         manifest = json.loads(files.read_text(spark, f"{folder}/inputs.json"))
         layout, family = InputLayout.from_names(manifest["inputs"]), manifest["family"]
         if family == BASELINE:
@@ -172,13 +197,13 @@ class TrainingSet:
 def training_set(examples: Examples) -> Iterator[TrainingSet]:
     """Cache examples for one or more fits, in partitions sized for iterative learning.
 
-    Tree learners draw random numbers by row position. Sorting makes the positions, and so the
-    model, depend on these examples alone and not on the rows they were filtered from.
+    Tree learners draw random numbers by row position. Hashing and sorting make the positions, and so
+    the model, depend only on these examples and ``PARTITIONS_SETTING``, never on the cluster.
     """
     counts = ClassCounts.of(examples.rows)
     cells = counts.total * len(examples.layout.names)
-    cores = examples.rows.sparkSession.sparkContext.defaultParallelism
-    worthwhile = min(cores, 2 + cells // _MIN_PARTITION_CELLS)
+    wanted = int(examples.rows.sparkSession.conf.get(PARTITIONS_SETTING, _DEFAULT_PARTITIONS))
+    worthwhile = min(wanted, 2 + cells // _MIN_PARTITION_CELLS)
     partitions = max(worthwhile, math.ceil(cells / _MAX_PARTITION_CELLS))
     arranged = examples.rows.repartition(partitions, PATIENT).sortWithinPartitions(*ROW_COLUMNS)
     with cached(arranged) as rows:

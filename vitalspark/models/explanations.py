@@ -1,5 +1,6 @@
 """Why a patient got their prediction."""
 
+from collections import defaultdict
 from collections.abc import Callable, Sequence
 from operator import ge, lt
 
@@ -7,9 +8,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vitalspark.functions.arrays import constant_array
-from vitalspark.functions.risk import is_flagged
+from vitalspark.functions.risk import is_flagged, sigmoid
 from vitalspark.functions.values import NEGLIGIBLE
-from vitalspark.models.classifier import Classifier
+from vitalspark.models.classifier import LOGISTIC, Classifier
 from vitalspark.models.inputs import array_moments
 from vitalspark.models.logistic import LogisticModel
 from vitalspark.operators.features import PACKED, feature_cells, feature_vectors, fill_zero
@@ -19,6 +20,8 @@ from vitalspark.operators.patients import PatientSummary
 from vitalspark.runtime import materialize
 from vitalspark.schema import AGE, GENDER, PATIENT
 
+_ROW_KEY = (PATIENT, AGE, GENDER)
+
 
 def strongest_reasons(summary: PatientSummary, model: LogisticModel, count: int = 3) -> DataFrame:
     """For each flagged patient, the features that raise their log-odds most above the average.
@@ -52,45 +55,81 @@ def explain_predictions(
     the patient's own values one after another, and each is credited with the change it causes.
     That is done in one order and in its reverse and averaged, which gives the Shapley value as
     long as factors interact in pairs at most. The contributions of a row always add up to its
-    ``probability`` minus ``typical_probability``.
+    ``probability`` minus ``typical_probability``. Factors that the model ignores get 0 unscored.
     """
     layout = classifier.layout
     slot_factors = [("attribute", AGE), *[("attribute", GENDER)] * len(layout.genders)]
     slot_factors += [("measurement", feature.code) for feature in layout.features]
-    factors = sorted(set(slot_factors))
-    places = {factor: place for place, factor in enumerate(factors)}
-    slot_places = constant_array((places[factor] for factor in slot_factors), "int")
-    typical, step = constant_array(typical_inputs, "double"), F.col("step")
-
-    def mixed(is_own: Callable[[Column, Column], Column]) -> Column:
-        """Own inputs where ``is_own(place of the factor, step)``, else typical ones."""
-        return F.transform(
-            "own",
-            lambda own, slot: F.when(is_own(slot_places[slot], step), own).otherwise(typical[slot]),
-        )
+    used = sorted({slot_factors[slot] for slot in classifier.used_slots})
+    places = {factor: place for place, factor in enumerate(used)}
+    slot_places = [places.get(factor) for factor in slot_factors]
 
-    row_key = [PATIENT, AGE, GENDER]
     rows = classifier.encode(summary.unlabelled().with_filled_attributes())
     # Each row is scored dozens of times, so Spark must not merge partitions by their small size.
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    steps = rows.repartition(partitions, *row_key).select(
-        *row_key,
+    steps = rows.repartition(partitions, *_ROW_KEY).select(
+        *_ROW_KEY,
         F.col("inputs").alias("own"),
-        F.explode(F.sequence(F.lit(0), F.lit(len(factors)))).alias("step"),
+        F.explode(F.sequence(F.lit(0), F.lit(len(used)))).alias("step"),
     )
-    steps = classifier.with_probability(steps.withColumn("inputs", mixed(lt)), "own_before")
-    steps = classifier.with_probability(steps.withColumn("inputs", mixed(ge)), "own_onwards")
+    score = _sum_steps if classifier.family == LOGISTIC else _score_steps
+    steps = score(steps, classifier, slot_places, typical_inputs)
 
-    factor = F.get(constant_array(factors, "array<string>"), step)
-    walk = Window.partitionBy(*row_key).orderBy("step")
+    walk = Window.partitionBy(*_ROW_KEY).orderBy("step")
     gained = F.lead("own_before").over(walk) - F.col("own_before")
     lost = F.col("own_onwards") - F.lead("own_onwards").over(walk)
+    # The last step switches nothing, so it stands for all the factors that the model ignores.
+    factors = [*([factor] for factor in used), sorted(set(slot_factors) - set(used))]
     explained = steps.select(
-        *row_key,
-        factor[0].alias("factor_kind"),
-        factor[1].alias("factor_name"),
-        ((gained + lost) / 2).alias("contribution"),
+        *_ROW_KEY,
+        "step",
+        F.coalesce((gained + lost) / 2, F.lit(0.0)).alias("contribution"),
         F.first("own_onwards").over(walk).alias("probability"),
         F.first("own_before").over(walk).alias("typical_probability"),
+    ).withColumn("factor", F.explode(F.get(constant_array(factors, "array<array<string>>"), "step")))
+    return explained.select(
+        *_ROW_KEY,
+        F.col("factor")[0].alias("factor_kind"),
+        F.col("factor")[1].alias("factor_name"),
+        *("contribution", "probability", "typical_probability"),
+    )
+
+
+def _score_steps(
+    steps: DataFrame, classifier: Classifier, places: Sequence[int | None], typical: Sequence[float]
+) -> DataFrame:
+    """Add the probabilities with own values in the factors before each step, and from it onwards."""
+    place, usual = constant_array(places, "int"), constant_array(typical, "double")
+
+    def mixed(is_own: Callable[[Column, Column], Column]) -> Column:
+        return F.transform(
+            "own",
+            lambda own, slot: F.when(is_own(place[slot], F.col("step")), own).otherwise(usual[slot]),
+        )
+
+    steps = classifier.with_probability(steps.withColumn("inputs", mixed(lt)), "own_before")
+    return classifier.with_probability(steps.withColumn("inputs", mixed(ge)), "own_onwards")
+
+
+def _sum_steps(
+    steps: DataFrame, classifier: Classifier, places: Sequence[int | None], typical: Sequence[float]
+) -> DataFrame:
+    """``_score_steps`` for a logistic model, where a step only adds its own factor's terms."""
+    weights, slots = classifier.model.coefficients.toArray(), defaultdict(list)
+    for slot, place in enumerate(places):
+        slots[place].append(slot)
+    own_slots = constant_array([slots[step] for step in range(len(slots) + 1)], "array<int>")
+    weight, usual = constant_array(weights.tolist(), "double"), constant_array(typical, "double")
+    part = F.aggregate(
+        F.get(own_slots, "step"),
+        F.lit(0.0),
+        lambda total, slot: total + weight[slot] * (F.col("own")[slot] - usual[slot]),
+    )
+    row = Window.partitionBy(*_ROW_KEY)
+    earlier = row.orderBy("step").rowsBetween(Window.unboundedPreceding, -1)
+    start = classifier.model.intercept + float(weights @ typical)
+    before = F.coalesce(F.sum("part").over(earlier), F.lit(0.0))
+    onwards = F.sum("part").over(row) - before
+    return steps.withColumn("part", part).withColumns(
+        {"own_before": sigmoid(start + before), "own_onwards": sigmoid(start + onwards)}
     )
-    return explained.where(F.col("factor_kind").isNotNull())

@@ -6,11 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vitalspark.functions.arrays import constant_array
-from vitalspark.functions.values import filled, is_positive
+from vitalspark.functions.values import bounded, filled, is_positive
 from vitalspark.operators.features import (
-    MAX_CODES,
     PACKED,
-    STATISTICS,
     Feature,
     discover_features,
     fill_zero,
@@ -24,10 +22,7 @@ AGE_INPUT = "AGE"
 GENDER_PREFIX = "GENDER_NAME="
 
 MAX_GENDERS = 10_000
-MAX_INPUTS = 1 + MAX_GENDERS + len(STATISTICS) * MAX_CODES
-
-# Far beyond any measurement, yet small enough for sums of squares to stay finite.
-INPUT_LIMIT = 1e100
+MAX_INPUTS = 250_000
 
 _NAMES_KEY = "input_names"
 
@@ -119,9 +114,7 @@ def prepare_examples(summary: PatientSummary, keep_unknown_labels: bool = False)
 
 def bound_inputs(rows: DataFrame) -> DataFrame:
     """Keep inputs finite. An absurd reading overflows a deviation, which would fail a fit."""
-    lowest, highest = F.lit(-INPUT_LIMIT), F.lit(INPUT_LIMIT)
-    bounded = F.transform("inputs", lambda value: F.greatest(F.least(value, highest), lowest))
-    return rows.withColumn("inputs", bounded)
+    return rows.withColumn("inputs", F.transform("inputs", bounded))
 
 
 def describe_inputs(rows: DataFrame) -> DataFrame:

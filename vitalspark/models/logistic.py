@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 from vitalspark.errors import SizeLimitError
 from vitalspark.functions.risk import as_risk, sigmoid
-from vitalspark.functions.values import filled
+from vitalspark.functions.values import bounded, filled
 from vitalspark.models.inputs import AGE_INPUT, GENDER_PREFIX, MAX_INPUTS
-from vitalspark.operators.features import LEAKAGE_MARK, STATISTICS, Feature
+from vitalspark.operators.features import STATISTICS, Feature
 from vitalspark.operators.patients import PatientSummary, distinct_attributes
 from vitalspark.operators.statistics import PAIR, is_measured, value_statistics
 from vitalspark.runtime import small_table
@@ -60,14 +60,8 @@ class LogisticModel:
 
     def with_code_logit(self, statistics: DataFrame, name: str = "code_logit") -> DataFrame:
         """Add to each row of statistics the part of the log-odds that comes from its code."""
-        rows = [
-            (code, *(self.weights.get(Feature(statistic, code).name) for statistic in STATISTICS))
-            for code in self.codes
-        ]
-        schema = ", ".join([f"{CODE} string", *(f"weight_{each} double" for each in STATISTICS)])
-        weights = small_table(statistics.sparkSession, rows, schema)
-        weighted = statistics.join(F.broadcast(weights), CODE, "left")
-        return weighted.select(*statistics.columns, _code_logit().alias(name))
+        weighted = _with_weights(statistics, [self])
+        return weighted.select(*statistics.columns, _code_logit(0).alias(name))
 
     def predict(self, summary: PatientSummary) -> DataFrame:
         """A prediction and probability for each recorded age and gender of a measured patient."""
@@ -116,50 +110,37 @@ def logistic_risks(
     return statistics.groupBy(*by, PATIENT).agg(*risks, scored).where("scored").drop("scored")
 
 
-def catalog_risks(summary: PatientSummary, intercepts: DataFrame, terms: DataFrame) -> DataFrame:
-    """Each measured patient's ``risk`` under many models, which ``model_no`` tells apart.
+def catalog_risks(summary: PatientSummary, models: Sequence[LogisticModel]) -> DataFrame:
+    """Each measured patient's ``risk`` under each of several models, numbered in ``model_no``.
 
-    Inputs and terms are joined by name, the intercept being one more input. So the models may be
-    any number: Spark broadcasts them only while they are small, and the sums then need no shuffle.
+    All models are summed side by side in a patient's one row, so only patients are ever shuffled.
     """
+    code_logits = (F.sum(_code_logit(number)) for number in range(len(models)))
     from_codes = (
-        summary.statistics.where(is_measured())
-        .repartition(PATIENT)
-        .join(_code_weights(terms), CODE)
-        .groupBy(PATIENT, "model_no")
-        .agg(F.sum(_code_logit()).alias("code_logit"))
+        _with_weights(summary.statistics.where(is_measured()), models)
+        .groupBy(PATIENT)
+        .agg(F.array(*code_logits).alias("codes"))
     )
-    unnamed = F.lit("").alias("feature_name")
-    weights = terms.where(F.col("feature_name") != "").select("model_no", "feature_name", "weight")
-    weights = weights.union(intercepts.select("model_no", unnamed, "intercept"))
-    names = F.array(unnamed, F.lit(AGE_INPUT), F.concat(F.lit(GENDER_PREFIX), filled(GENDER)))
-    inputs = F.map_from_arrays(names, F.array(F.lit(1), filled(AGE), F.lit(1)))
-    from_attributes = (
-        distinct_attributes(summary.measured_details().repartition(PATIENT))
-        .select("*", F.explode(inputs).alias("feature_name", "input"))
-        .join(weights, "feature_name")
-        .groupBy(PATIENT, "model_no", AGE, GENDER)
-        .agg(F.sum(F.col("weight") * F.col("input")).alias("attribute_logit"))
-        .groupBy(PATIENT, "model_no")
-        .agg(F.max("attribute_logit").alias("attribute_logit"))
-    )
-    logit = F.col("attribute_logit") + F.zeroifnull("code_logit")
-    scored = from_attributes.join(from_codes, [PATIENT, "model_no"], "left")
-    return scored.select(PATIENT, "model_no", as_risk(sigmoid(logit)).alias("risk"))
-
-
-def _code_weights(terms: DataFrame) -> DataFrame:
-    """Per model and code that does not leak, the weight of each statistic."""
-    pattern = rf"(?s)\A({'|'.join(STATISTICS)})_(.*)"
-    statistic, code = (F.regexp_extract("feature_name", pattern, group) for group in (1, 2))
-    weights = [
-        F.max(F.when(statistic == name, F.col("weight"))).alias(f"weight_{name}")
-        for name in STATISTICS
+    highest = F.array(*(F.max(model.attribute_logit()) for model in models))
+    from_attributes = summary.details.groupBy(PATIENT).agg(highest.alias("attributes"))
+    risks = F.zip_with("attributes", "codes", lambda one, other: as_risk(sigmoid(one + other)))
+    scored = from_attributes.join(from_codes, PATIENT)
+    return scored.select(PATIENT, F.posexplode(risks).alias("model_no", "risk"))
+
+
+def _with_weights(statistics: DataFrame, models: Sequence[LogisticModel]) -> DataFrame:
+    """Bound the statistics, and add the ``weights`` of their code, one model after the other."""
+    codes = sorted({code for model in models for code in model.codes})
+    names = {code: [Feature(each, code).name for each in STATISTICS] for code in codes}
+    rows = [
+        (code, [model.weights.get(name, 0.0) for model in models for name in names[code]])
+        for code in codes
     ]
-    usable = terms.where((statistic != "") & ~code.contains(LEAKAGE_MARK))
-    return usable.groupBy("model_no", code.alias(CODE)).agg(*weights)
+    weights = small_table(statistics.sparkSession, rows, f"{CODE} string, weights array<double>")
+    inputs = {column: bounded(F.col(column)) for column in STATISTICS.values()}
+    return statistics.withColumns(inputs).join(F.broadcast(weights), CODE, "left")
 
 
-def _code_logit() -> Column:
-    products = (F.col(column) * F.col(f"weight_{name}") for name, column in STATISTICS.items())
-    return sum(map(F.zeroifnull, products))
+def _code_logit(model_no: int) -> Column:
+    slots = enumerate(STATISTICS.values(), model_no * len(STATISTICS))
+    return F.zeroifnull(sum(F.col(column) * F.col("weights")[slot] for slot, column in slots))

@@ -40,7 +40,7 @@ STATISTICS = {
 LEAKAGE_MARK = "READ"
 
 # Every row holds every feature, and the list of codes is broadcast. Spark's pivot has this limit.
-MAX_CODES = 10_000
+MAX_CODES_SETTING = "spark.sql.pivotMaxValues"
 
 PACKED = "feature_values"
 _NAME_KEY = "feature_name"
@@ -136,15 +136,19 @@ def feature_inventory(statistics: DataFrame) -> DataFrame:
 
 
 def discover_features(statistics: DataFrame, keep_leaking: bool = False) -> list[Feature]:
-    """The features that some patient has, in name order. A deviation needs two values."""
-    per_code = statistics.where(is_measured()).groupBy(CODE).agg(F.max("value_count"))
-    features = [
+    """The features that some patient has, in name order. A deviation needs two values.
+
+    Fails beyond ``spark.sql.pivotMaxValues`` codes, not counting those that are left out.
+    """
+    is_wanted = F.lit(keep_leaking) | ~F.col(CODE).contains(LEAKAGE_MARK)
+    per_code = statistics.where(is_measured() & is_wanted).groupBy(CODE).agg(F.max("value_count"))
+    codes = collect_bounded(per_code, _max_codes(statistics), "measurement codes")
+    return sorted(
         Feature(statistic, code)
-        for code, most_values in collect_bounded(per_code, MAX_CODES, "measurement codes")
+        for code, most_values in codes
         for statistic in STATISTICS
         if statistic != "OBS_std" or most_values > 1
-    ]
-    return sorted(feature for feature in features if keep_leaking or not feature.leaks)
+    )
 
 
 def feature_vectors(statistics: DataFrame, features: Sequence[Feature]) -> DataFrame:
@@ -165,8 +169,8 @@ def feature_vectors(statistics: DataFrame, features: Sequence[Feature]) -> DataF
 
 def with_code_slots(rows: DataFrame, codes: Sequence[str]) -> DataFrame:
     """Add each row's ``slot``, the place of its code in a list, or null for any other code."""
-    if len(codes) > MAX_CODES:
-        raise SizeLimitError(f"found more than {MAX_CODES} measurement codes")
+    if len(codes) > _max_codes(rows):
+        raise SizeLimitError(f"found more than {_max_codes(rows)} measurement codes")
     slots = small_table(rows.sparkSession, enumerate(codes), f"slot int, {CODE} string")
     return rows.join(F.broadcast(slots), CODE, "left")
 
@@ -251,5 +255,9 @@ def feature_cells(rows: DataFrame) -> DataFrame:
     )
 
 
+def _max_codes(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get(MAX_CODES_SETTING))
+
+
 def _packed(values: Column, features: Sequence[Feature]) -> Column:
     return values.alias(PACKED, metadata={_NAMES_KEY: [feature.name for feature in features]})

@@ -3,14 +3,21 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vitalspark.functions.values import filled, is_usable
-from vitalspark.operators.statistics import code_statistics, is_measured
+from vitalspark.operators.statistics import (
+    PAIR,
+    STATISTIC_COLUMNS,
+    accumulate_statistics,
+    code_statistics,
+    is_measured,
+)
 from vitalspark.runtime import concurrently, materialize
 from vitalspark.schema import (
     AGE,
+    CODE,
     GENDER,
     LABEL,
     PATIENT,
@@ -51,6 +58,11 @@ class PatientSummary:
         """The details of the patients who have a usable row."""
         return self.details.join(self.statistics.where(is_measured()), PATIENT, "left_semi")
 
+    def only(self, patients: DataFrame) -> "PatientSummary":
+        """The summary of the given patients."""
+        tables = (self.statistics, self.details)
+        return PatientSummary(*(table.join(patients, PATIENT, "left_semi") for table in tables))
+
     def without(self, patients: DataFrame) -> "PatientSummary":
         """The summary of everyone but the given patients."""
         tables = (self.statistics, self.details)
@@ -64,6 +76,29 @@ def summarize(observations: DataFrame, labelled: bool = True) -> PatientSummary:
     return PatientSummary(code_statistics(observations), details)
 
 
+def summarize_until(observations: DataFrame, period: str, cutoffs: DataFrame) -> PatientSummary:
+    """For each patient and ``cutoff`` listed, a summary of their rows with ``period`` up to it.
+
+    The summary's patient is a struct of both, so any model can score it. Rows are reduced once per
+    period, and these statistics are then merged and carried forward.
+    """
+    require_columns(observations, SCORING_COLUMNS)
+    dated = observations.where(F.col(period).isNotNull())
+    following = F.lead(period).over(Window.partitionBy(*PAIR).orderBy(period))
+    cutoff, key = F.col("cutoff"), F.struct(PATIENT, "cutoff").alias(PATIENT)
+    statistics = (
+        accumulate_statistics(code_statistics(dated, [period]), period)
+        .withColumn("following", following)
+        .join(cutoffs, PATIENT)
+        .where((F.col(period) <= cutoff) & ~(F.col("following") <= cutoff).eqNullSafe(True))
+    )
+    first_seen = dated.groupBy(PATIENT, AGE, GENDER).agg(F.min(period).alias(period))
+    details = first_seen.join(cutoffs, PATIENT).where(F.col(period) <= cutoff)
+    return PatientSummary(
+        statistics.select(key, CODE, *STATISTIC_COLUMNS), details.select(key, AGE, GENDER)
+    )
+
+
 def distinct_patients(rows: DataFrame) -> DataFrame:
     """Each patient number once."""
     return _distinct(rows, (PATIENT,))

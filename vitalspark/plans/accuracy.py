@@ -64,7 +64,7 @@ def metric_confidence_intervals(spark: SparkSession, data_dir: str) -> DataFrame
 def permutation_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ROC area that the model loses when a code's features are shuffled among patients."""
     data = DataFolder(spark, data_dir)
-    model = Catalog.in_folder(data).published().logistic()
+    model = Catalog.in_folder(data).published().model
     return code_importance(data.inference(), data.read("outcome_reports"), model)
 
 

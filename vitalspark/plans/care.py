@@ -36,7 +36,7 @@ def prediction_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_risk_trajectory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each patient's risk at the end of every measured day."""
     data = DataFolder(spark, data_dir)
-    return care.daily_risks(data.inference(), Catalog.in_folder(data).published().logistic())
+    return care.daily_risks(data.inference(), Catalog.in_folder(data).published().model)
 
 
 def model_swap_impact(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from vitalspark.models import standardized, trees, validation
 from vitalspark.models.classifier import RANDOM_FOREST, Classifier, fit_classifier
 from vitalspark.models.explanations import explain_predictions
 from vitalspark.models.inputs import Examples, prepare_examples
-from vitalspark.models.selection import FULL_SEARCH, QUICK_SEARCH, compare_candidates
+from vitalspark.models.selection import FULL_SEARCH, compare_candidates
 from vitalspark.operators.patients import summarize
 from vitalspark.runtime import scratch_folder
 from vitalspark.sources.inputs import DataFolder
@@ -78,6 +78,6 @@ def scheduled_retraining_backtest(spark: SparkSession, data_dir: str) -> DataFra
 def selected_model_explanations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Choose and fit a classifier, and split each inference prediction into its causes."""
     examples = _examples(spark, data_dir)
-    classifier = fit_classifier(examples, compare_candidates(examples, QUICK_SEARCH).winner)
+    classifier = fit_classifier(examples, compare_candidates(examples, FULL_SEARCH).winner)
     patients = summarize(DataFolder(spark, data_dir).inference(), labelled=False)
     return explain_predictions(patients, classifier, [mean for mean, _ in examples.moments()])

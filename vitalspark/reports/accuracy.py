@@ -4,13 +4,15 @@ A ``judged`` table has one row per patient, with their ``risk`` and their 0/1 ``
 """
 
 from collections.abc import Sequence
+from functools import reduce
+from itertools import batched
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vitalspark.functions.values import age_band
 from vitalspark.models.catalog import Catalog, StoredModel
-from vitalspark.models.logistic import catalog_risks
+from vitalspark.models.logistic import LogisticModel, catalog_risks
 from vitalspark.operators.metrics import (
     highest_risks,
     metrics_for_each,
@@ -18,15 +20,20 @@ from vitalspark.operators.metrics import (
     risk_metrics,
 )
 from vitalspark.operators.ordering import ranked, running_totals
-from vitalspark.operators.outcomes import with_outcomes
-from vitalspark.operators.patients import summarize
+from vitalspark.operators.outcomes import latest_outcomes
+from vitalspark.operators.patients import PatientSummary, summarize, summarize_until
 from vitalspark.runtime import collect_bounded, materialize, small_table
 from vitalspark.schema import GENDER, PATIENT
 
 _ALERT_COUNTS = ("patients", "readmitted", "flagged", "true_positives")
 
-# Each saved Spark ML model is loaded and becomes a branch of the plan.
-MAX_LOADED_VERSIONS = 1000
+# So many versions are loaded and judged together; a catalog may hold any number.
+VERSIONS_AT_ONCE = 20
+_VERSION_NAMES = "model_no int, model_id string, model_name string"
+_VERSION_METRICS = (
+    "model_id string, model_name string,"
+    " patients bigint, accuracy double, brier_score double, roc_area double"
+)
 
 
 def roc_curve(judged: DataFrame) -> DataFrame:
@@ -86,10 +93,14 @@ def by_horizon(
     horizons: Sequence[int] = (0, 3, 7, 14, 30),
 ) -> DataFrame:
     """Accuracy if only the rows up to each number of days after discharge were known."""
-    known_by = observations.withColumn("horizon_days", F.explode(F.lit(list(horizons)))).where(
-        F.col("days_since_discharge") <= F.col("horizon_days")
-    )
-    judged = with_outcomes(model.risks(known_by, ["horizon_days"]), reports)
+    # A row is reduced only once, in the first horizon that it falls within.
+    within = (F.when(F.col("days_since_discharge") <= days, days) for days in sorted(horizons))
+    banded = observations.withColumn("band", F.coalesce(*within))
+    outcomes = latest_outcomes(reports).select(PATIENT, "outcome")
+    cutoffs = outcomes.select(PATIENT, F.explode(F.lit(sorted(set(horizons)))).alias("cutoff"))
+    risks = highest_risks(model.predict(summarize_until(banded, "band", cutoffs)))
+    judged = risks.select(f"{PATIENT}.*", "risk").join(outcomes, PATIENT)
+    judged = judged.withColumnRenamed("cutoff", "horizon_days")
     listed = small_table(judged.sparkSession, [(days,) for days in horizons], "horizon_days int")
     metrics = metrics_for_each(listed, judged, "horizon_days")
     return metrics.select("horizon_days", *_ALERT_COUNTS, "roc_area")
@@ -97,15 +108,23 @@ def by_horizon(
 
 def by_version(observations: DataFrame, reports: DataFrame, catalog: Catalog) -> DataFrame:
     """The accuracy of every version in the catalog, on the same patients."""
-    # Every patient is grouped with every version, and a number is far cheaper for that than an id.
-    versions = materialize(catalog.versions.withColumn("model_no", F.monotonically_increasing_id()))
-    summary = summarize(observations, labelled=False).materialized()
-    logistic = versions.where(F.col("intercept").isNotNull())
-    risks = catalog_risks(summary, logistic, catalog.terms.join(logistic, "model_id"))
-    others = versions.where(F.col("intercept").isNull()).select("model_id", "model_no")
-    for model_id, number in collect_bounded(others, MAX_LOADED_VERSIONS, "versions without terms"):
-        loaded = highest_risks(catalog.load(model_id).predict(summary))
-        risks = risks.unionByName(loaded.withColumn("model_no", F.lit(number)))
-    metrics = metrics_for_each(versions, with_outcomes(risks, reports), "model_no")
-    measures = ["patients", "accuracy", "brier_score", "roc_area"]
-    return metrics.select("model_id", "model_name", *measures)
+    outcomes = materialize(latest_outcomes(reports).select(PATIENT, "outcome"))
+    summary = summarize(observations, labelled=False).only(outcomes).materialized()
+    results = small_table(outcomes.sparkSession, [], _VERSION_METRICS)
+    for versions in batched(catalog.versions.toLocalIterator(), VERSIONS_AT_ONCE):
+        # Logistic versions come first, so that their places in the group number them in both lists.
+        versions = sorted(versions, key=lambda version: version.intercept is None)
+        judged = _risks(summary, catalog.load_all(versions)).join(outcomes, PATIENT)
+        names = [(number, each.model_id, each.model_name) for number, each in enumerate(versions)]
+        listed = small_table(judged.sparkSession, names, _VERSION_NAMES)
+        metrics = metrics_for_each(listed, judged, "model_no").select(*results.columns)
+        results = materialize(results).union(metrics)
+    return results
+
+
+def _risks(summary: PatientSummary, versions: Sequence[StoredModel]) -> DataFrame:
+    logistic = [each.model for each in versions if isinstance(each.model, LogisticModel)]
+    risks = [catalog_risks(summary, logistic)] if logistic else []
+    for number, stored in enumerate(versions[len(logistic) :], len(logistic)):
+        risks.append(highest_risks(stored.predict(summary)).withColumn("model_no", F.lit(number)))
+    return reduce(DataFrame.unionByName, risks)

@@ -4,10 +4,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vitalspark.functions.risk import as_risk, is_flagged, sigmoid
+from vitalspark.functions.values import is_usable
 from vitalspark.models.catalog import StoredModel, risks_under
+from vitalspark.models.classifier import Classifier
 from vitalspark.models.logistic import LogisticModel, scoring_statistics
+from vitalspark.operators.metrics import highest_risks
 from vitalspark.operators.ordering import top_per_group
-from vitalspark.operators.patients import latest_details
+from vitalspark.operators.patients import latest_details, summarize_until
 from vitalspark.operators.statistics import PAIR, accumulate_statistics, is_measured
 from vitalspark.schema import PATIENT
 
@@ -54,14 +57,27 @@ def changed_alerts(
     return differing.withColumn("change_kind", change)
 
 
-def daily_risks(observations: DataFrame, model: LogisticModel) -> DataFrame:
+def daily_risks(observations: DataFrame, model: LogisticModel | Classifier) -> DataFrame:
     """Each patient's risk at the end of every measured day, from what was known by then.
 
-    Log-odds are a sum over codes. So a day only needs the change in the codes measured on it, and
-    no history is joined to later days. Windows hold one row per day, not per measurement.
+    Windows and joins hold one row per day, not per measurement.
     """
     day = "observed_day"
     dated = observations.withColumn(day, F.col("observed_at").cast("date")).dropna(subset=day)
+    if isinstance(model, LogisticModel):
+        risks = _summed_risks(dated, model, day)
+    else:
+        days = dated.where(is_usable()).select(PATIENT, F.col(day).alias("cutoff")).distinct()
+        scored = highest_risks(model.predict(summarize_until(dated, day, days)))
+        risks = scored.select(f"{PATIENT}.*", "risk").withColumnRenamed("cutoff", day)
+    previous = F.lag("risk").over(Window.partitionBy(PATIENT).orderBy(day))
+    was_flagged = F.coalesce(is_flagged("previous_risk"), F.lit(False))
+    trajectory = risks.withColumn("previous_risk", previous)
+    return trajectory.withColumn("newly_flagged", is_flagged() & ~was_flagged)
+
+
+def _summed_risks(dated: DataFrame, model: LogisticModel, day: str) -> DataFrame:
+    """Log-odds are a sum over codes, so a day needs only the change in the codes measured on it."""
     daily = scoring_statistics(dated, [model.attribute_logit()], [day])
     so_far = accumulate_statistics(daily.withColumn("measured", is_measured()), day)
     earlier_logit = F.lag("code_logit", default=0.0).over(Window.partitionBy(*PAIR).orderBy(day))
@@ -77,10 +93,5 @@ def daily_risks(observations: DataFrame, model: LogisticModel) -> DataFrame:
     )
     history = Window.partitionBy(PATIENT).orderBy(day)
     logit = F.max("attributes").over(history) + F.sum("change").over(history)
-    was_flagged = F.coalesce(is_flagged("previous_risk"), F.lit(False))
-    return (
-        days.withColumn("risk", as_risk(sigmoid(logit)))
-        .where("measured")
-        .select(PATIENT, day, "risk", F.lag("risk").over(history).alias("previous_risk"))
-        .withColumn("newly_flagged", is_flagged() & ~was_flagged)
-    )
+    risks = days.withColumn("risk", as_risk(sigmoid(logit)))
+    return risks.where("measured").select(PATIENT, day, "risk")

@@ -1,10 +1,11 @@
 """What the labelled history shows before any model is fitted."""
 
+from collections.abc import Iterator
+from functools import reduce
 from itertools import product
 
 import numpy as np
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.stat import Correlation
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -16,6 +17,8 @@ from vitalspark.operators.features import PACKED, features_of
 from vitalspark.runtime import materialize, small_table
 from vitalspark.schema import AGE, GENDER, LABEL, PATIENT
 
+BLOCK_CELLS = 4_000_000
+
 _CUBE_COLUMNS = ("age_band", GENDER, "condition_name")
 
 
@@ -56,26 +59,45 @@ def _cube_group(rolled_up: int, kept: tuple[bool, ...]) -> Column:
     return F.struct(F.lit(rolled_up).alias("rolled_up"), *values)
 
 
-def correlations(feature_rows: DataFrame) -> DataFrame:
+def correlations(feature_rows: DataFrame, block_cells: int = BLOCK_CELLS) -> DataFrame:
     """The Pearson correlation of every two of label, age and the features; null if one is constant.
 
-    Tasks add up one matrix of products, whose size depends on the features and not on the rows.
+    Tasks add up products for a block of at most ``block_cells`` pairs at a time. The sums are merged
+    by pair, so no process ever holds the whole matrix.
     """
     names = [LABEL.upper(), AGE.upper(), *(feature.name for feature in features_of(feature_rows))]
     values = F.concat(F.array(LABEL, AGE).cast("array<double>"), PACKED)
     rows = materialize(feature_rows.select(values.alias("values")))
     moments = array_moments(rows, "values", len(names))
-    matrix = np.full((len(names), len(names)), np.nan)
-    if any(deviation >= NEGLIGIBLE for _, deviation in moments):
-        vector = array_to_vector(standardized(F.col("values"), moments))
-        (pearson,) = Correlation.corr(rows.select(vector.alias("vector")), "vector").first()
-        matrix = pearson.toArray().clip(-1, 1)
-
-    schema = "first_name string, row array<double>"
-    partners = F.explode(F.map_from_arrays(constant_array(names, "string"), "row"))
+    # A row of zeros adds nothing to any sum, but gives every pair one even without patients.
+    zeros = small_table(rows.sparkSession, [([0.0] * len(names),)], "values array<double>")
+    scaled = zeros.union(rows.select(standardized(F.col("values"), moments)))
+    height = max(block_cells // len(names), 1)
+    blocks = (_product_sums(scaled, start, height) for start in range(0, len(names), height))
+
+    varies = constant_array((deviation >= NEGLIGIBLE for _, deviation in moments), "boolean")
+    pair = F.array("first", "second")
+    named = F.sort_array(F.transform(pair, lambda slot: constant_array(names, "string")[slot]))
+    pearson = F.greatest(F.least(F.sum("total") / max(rows.count() - 1, 1), F.lit(1)), F.lit(-1))
     return (
-        small_table(rows.sparkSession, zip(names, matrix), schema)
-        .select("first_name", partners.alias("second_name", "correlation"))
-        .where(F.col("first_name") < F.col("second_name"))
-        .replace(np.nan, None)
+        reduce(DataFrame.union, blocks)
+        .groupBy("first", "second")
+        .agg(F.when(F.forall(pair, lambda slot: varies[slot]), pearson).alias("correlation"))
+        .select(named[0].alias("first_name"), named[1].alias("second_name"), "correlation")
     )
+
+
+def _product_sums(rows: DataFrame, start: int, height: int) -> DataFrame:
+    """Per task, the summed products of ``height`` slots from ``start`` with all later slots."""
+
+    def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = None
+        for batch in batches:
+            matrix = batch["values"].flatten().to_numpy().reshape(batch.num_rows, -1)[:, start:]
+            sums = matrix[:, :height].T @ matrix + (0 if sums is None else sums)
+        if sums is not None:
+            first, second = np.triu_indices(len(sums), 1, sums.shape[1])
+            columns = [first + start, second + start, sums[first, second]]
+            yield pa.record_batch(columns, ["first", "second", "total"])
+
+    return rows.mapInArrow(multiply, "first long, second long, total double")

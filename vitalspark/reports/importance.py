@@ -1,18 +1,21 @@
 """Which measurements a model's accuracy depends on."""
 
 import random
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vitalspark.functions.arrays import collect_slots
+from vitalspark.functions.arrays import collect_slots, constant_array
 from vitalspark.functions.risk import as_risk, sigmoid
 from vitalspark.functions.sampling import SEED
+from vitalspark.models.classifier import Classifier
 from vitalspark.models.logistic import LogisticModel, scoring_statistics
 from vitalspark.operators.features import with_code_slots
 from vitalspark.operators.metrics import risk_metrics
 from vitalspark.operators.ordering import ranked
 from vitalspark.operators.outcomes import with_outcomes
+from vitalspark.operators.patients import summarize
 from vitalspark.operators.statistics import is_measured
 from vitalspark.runtime import materialize, small_table
 from vitalspark.schema import CODE, PATIENT
@@ -21,7 +24,7 @@ from vitalspark.schema import CODE, PATIENT
 def code_importance(
     observations: DataFrame,
     reports: DataFrame,
-    model: LogisticModel,
+    model: LogisticModel | Classifier,
     shuffles: int = 5,
     seed: int = SEED,
 ) -> DataFrame:
@@ -31,22 +34,19 @@ def code_importance(
     features from the patient a random number of places on. That is a true permutation, and one
     equi-join serves all codes and shuffles.
     """
-    judged = with_outcomes(_logit_parts(observations, model), reports)
+    scorer = _SummedScorer(model) if isinstance(model, LogisticModel) else _GeneralScorer(model)
+    judged = with_outcomes(scorer.patients(observations), reports)
     ring = materialize(ranked(judged, [F.xxhash64(PATIENT, F.lit(seed)), PATIENT]))
-    actual = risk_metrics(ring.withColumn("risk", as_risk(sigmoid(F.col("logit")))))
-    size, area = actual.select("patients", "roc_area").first()
+    unshuffled = ring.withColumns({"donated": F.col("parts"), "slot": F.lit(0), "shuffle": F.lit(0)})
+    size, area = risk_metrics(scorer.risks(unshuffled)).select("patients", "roc_area").first()
 
     distances = random.Random(seed).choices(range(max(size, 1)), k=shuffles)
     receivers = [(F.col("rank") + distance) % F.col("row_count") + 1 for distance in distances]
     donors = ring.select(
         F.col("parts").alias("donated"), F.posexplode(F.array(*receivers)).alias("shuffle", "rank")
     )
-    change = F.col("donated")[F.col("slot")] - F.col("part")
-    shuffled = (
-        ring.join(donors, "rank")
-        .select("*", F.posexplode("parts").alias("slot", "part"))
-        .withColumn("risk", as_risk(sigmoid(F.col("logit") + change)))
-    )
+    slots = F.explode(constant_array(range(len(model.codes)), "int"))
+    shuffled = scorer.risks(ring.join(donors, "rank").withColumn("slot", slots))
     roc_area = F.lit(area).cast("double")
     drops = (
         risk_metrics(shuffled, ["slot", "shuffle"])
@@ -60,16 +60,58 @@ def code_importance(
     )
 
 
-def _logit_parts(observations: DataFrame, model: LogisticModel) -> DataFrame:
-    """Each measured patient's log-odds, and in ``parts`` what each code of the model adds to it."""
-    statistics = model.with_code_logit(scoring_statistics(observations, [model.attribute_logit()]))
-    return (
-        with_code_slots(statistics, model.codes)
-        .groupBy(PATIENT)
-        .agg(
-            (F.max(F.col("attributes")[0]) + F.sum("code_logit")).alias("logit"),
-            collect_slots("slot", F.col("code_logit"), len(model.codes), F.lit(0.0)).alias("parts"),
-            F.bool_or(is_measured()).alias("scored"),
+@dataclass(frozen=True)
+class _SummedScorer:
+    """For a logistic model, ``parts`` is what each code adds to the log-odds."""
+
+    model: LogisticModel
+
+    def patients(self, observations: DataFrame) -> DataFrame:
+        """One row per measured patient, with the ``parts`` that they can donate."""
+        codes = self.model.codes
+        statistics = scoring_statistics(observations, [self.model.attribute_logit()])
+        return (
+            with_code_slots(self.model.with_code_logit(statistics), codes)
+            .groupBy(PATIENT)
+            .agg(
+                (F.max(F.col("attributes")[0]) + F.sum("code_logit")).alias("logit"),
+                collect_slots("slot", F.col("code_logit"), len(codes), F.lit(0.0)).alias("parts"),
+                F.bool_or(is_measured()).alias("scored"),
+            )
+            .where("scored")
         )
-        .where("scored")
-    )
+
+    def risks(self, swaps: DataFrame) -> DataFrame:
+        """Add the ``risk`` when the code at ``slot`` is taken from the ``donated`` parts."""
+        change = F.zeroifnull(F.get("donated", "slot") - F.get("parts", "slot"))
+        return swaps.withColumn("risk", as_risk(sigmoid(F.col("logit") + change)))
+
+
+@dataclass(frozen=True)
+class _GeneralScorer:
+    """For any other model, ``parts`` is the features themselves, and each swap is scored anew."""
+
+    model: Classifier
+
+    def patients(self, observations: DataFrame) -> DataFrame:
+        features = len(self.model.features)
+        attributes = len(self.model.layout.names) - features
+        return (
+            self.model.encode(summarize(observations, labelled=False))
+            .groupBy(PATIENT, F.slice("inputs", attributes + 1, features).alias("parts"))
+            .agg(F.collect_set(F.slice("inputs", 1, attributes)).alias("recorded"))
+        )
+
+    def risks(self, swaps: DataFrame) -> DataFrame:
+        places = {code: slot for slot, code in enumerate(self.model.codes)}
+        slots = constant_array((places[feature.code] for feature in self.model.features), "int")
+        features = F.transform(
+            "parts",
+            lambda own, at: F.when(slots[at] == F.col("slot"), F.col("donated")[at]).otherwise(own),
+        )
+        rows = swaps.withColumn("attributes", F.explode("recorded"))
+        scored = self.model.with_probability(
+            rows.withColumn("inputs", F.concat("attributes", features))
+        )
+        highest = as_risk(F.max("probability")).alias("risk")
+        return scored.groupBy("rank", "slot", "shuffle", "outcome").agg(highest)

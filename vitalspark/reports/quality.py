@@ -189,17 +189,21 @@ def value_quantiles(
 def monthly_patient_counts(observations: DataFrame) -> DataFrame:
     """Usable rows and estimated distinct patients per month and code, with all subtotals.
 
-    Rows are sketched once, and subtotals are unions of those sketches. A theta sketch is exact up
-    to 16,384 patients and within about 1% beyond, and neither order nor repeats change it.
+    Rows are first counted per patient, as Spark would sort them to keep so many sketches. Subtotals
+    are unions of sketches. A theta sketch is exact up to 16,384 patients and within about 1%
+    beyond, and neither order nor repeats change it.
     """
     size_bits = 14
     month = F.trunc(F.col("observed_at").cast("date"), "month").alias("month_start")
     return (
         observations.where(is_usable() & F.col("observed_at").isNotNull())
+        .groupBy(month, CODE, PATIENT)
+        .agg(F.count("*").alias("row_count"))
         .withColumn("merge_group", _merge_group())
-        .groupBy(month, CODE, "merge_group")
+        .groupBy("month_start", CODE, "merge_group")
         .agg(
-            F.count("*").alias("row_count"), F.theta_sketch_agg(PATIENT, size_bits).alias("sketch")
+            F.sum("row_count").alias("row_count"),
+            F.theta_sketch_agg(PATIENT, size_bits).alias("sketch"),
         )
         .cube("month_start", CODE)
         .agg(
