@@ -1,3 +1,4 @@
+from itertools import cycle
 from pathlib import Path
 
 import pyarrow as pa
@@ -38,9 +39,10 @@ def odd_corpus_dir(tmp_path_factory):
         (7, prose(7, 200)),
         (8, edited(prose(7, 200), 8, 2)),
     ]
+    details = zip(cycle(["aa", None]), cycle(["s", "t", None]))
     return _write(
         tmp_path_factory.mktemp("odd_corpus"),
-        documents=[(*row, ["aa", None][i % 2], ["s", "t", None][i % 3]) for i, row in enumerate(rows)],
+        documents=[row + more for row, more in zip(rows, details)],
         benchmark=[
             *[(2, item), (2, item), (10, item[20:]), (3, "two words"), (4, ""), (5, None)],
             *[(None, "one"), (6, "ΟΔΟΣ  ")],

@@ -10,7 +10,7 @@ def test_notices_are_labelled_and_their_loose_words_are_not(spark):
     # Made-up files that quote the usual licence lines.
     cases = {
         "Licensed under CC BY-NC 4.0.": ["cc-by", "cc-by-nc"],
-        "This work is licensed under the GNU General Public License, version 3.": ["gpl", "gpl-3.0"],
+        "It is licensed under the GNU General Public License, version 3.": ["gpl", "gpl-3.0"],
         "General Public License, version 2": ["gpl", "gpl-2.0"],
         f"{prose(1, 5000)}\n# Licensed under the Apache License,\n# Version 2.0": ["apache-2.0"],
         "Licensed under the Apache License, Version 1.1": [],
@@ -33,8 +33,8 @@ def test_rare_words_outweigh_common_ones_but_never_a_key_phrase(spark):
         "use freely if the horse and rider wish": [],
         "use sparingly if the zebra and quokka agree": [],
     }
-    common = ["if the and"] * 60
-    scanned = scan_licenses(documents(spark, enumerate([*texts, *common])), [template], rare_words=5)
+    docs = documents(spark, enumerate([*texts, *["if the and"] * 60]))
+    scanned = scan_licenses(docs, [template], rare_words=5)
     assert_same_rows(scanned.where("doc_id < 4").select("text", "notices.start"), texts.items())
 
 

@@ -15,9 +15,10 @@ def messages(spark, rows):
 @pytest.mark.parametrize("slice_messages", [2, 4096])
 def test_quotes_lead_to_the_message_that_they_come_from(spark, slice_messages):
     long_text = "\n".join(prose(seed, 8) for seed in range(3000))
+    question = "Is it safe to\nupgrade?\n\nThanks"
     # Each text with its body, parent, quote level, thread and depth.
     cases = [
-        ("Is it safe to\nupgrade?\n\nThanks", "Is it safe to\nupgrade?\n\nThanks", None, None, 0, 0),
+        (question, question, None, None, 0, 0),
         ("Lunch anyone?\n\nThanks", "Lunch anyone?\n\nThanks", None, None, 1, 0),
         ("Kim wrote:\r\n\r\n> IS it\tsafe\r\n>to  upgrade?\n>\n> Thanks\nYes.", "Yes.", 0, 1, 0, 1),
         ("> > Is it safe to upgrade?\n> Yes.\n\nReally? 2 > 1", "Really? 2 > 1", 2, 1, 0, 2),

@@ -33,7 +33,8 @@ def write_foreign_package(path, warc_method=zipfile.ZIP_STORED):
 
 def test_pages_come_back_exactly_and_ordinary_tools_can_open_the_packages(spark, tmp_path):
     rows = [(page_id, f"http://example.org/{page_id}", html) for page_id, html in ODD_ROWS]
-    rows += [(1, None, "WARC/1.1\r\n\r\nContent-Length: 0\r\n\r\n"), (2, "http://é/a b\r\nX: y", "")]
+    rows += [(1, None, "WARC/1.1\r\n\r\nContent-Length: 0\r\n\r\n")]
+    rows += [(2, "http://é/a b\r\nX: y", "")]
     pages = with_clashing_columns(small_table(spark, rows, PAGES), "payload", "sha1")
     manifest = write_archives(pages, str(tmp_path / "a b"), revisit_bytes=1, package_bytes=2000)
     records = resolve_revisits(read_records(manifest, range_bytes=500)).collect()
@@ -50,7 +51,7 @@ def test_pages_come_back_exactly_and_ordinary_tools_can_open_the_packages(spark,
 
 
 def test_the_largest_id_is_the_response_and_the_others_revisit_it(spark, tmp_path):
-    rows = [(1, "u", "é"), (7, "u", "é"), (7, "u", "é"), (None, "u", "é"), (2, "", None), (3, "", "")]
+    rows = [(page_id, "u", "é") for page_id in (1, 7, 7, None)] + [(2, "", None), (3, "", "")]
     small_table(spark, rows, PAGES).write.parquet(str(tmp_path / "pages.parquet"))
     full, empty = (base64.b32encode(hashlib.sha1(t.encode()).digest()).decode() for t in ("é", ""))
     assert_same_rows(

@@ -91,7 +91,7 @@ def _repeat_filters(keys: DataFrame, rows: int, shards: int, filter_bytes: int)
             columns = [distinct[new] % shards, distinct[new], counts[new] > 1]
             yield pa.record_batch(columns, ["shard", "key", "twice"])
 
-    def sift(shard: tuple[pa.Scalar], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def sift(key: tuple[pa.Scalar], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen, suspects = np.zeros(seen_words, np.uint64), np.empty(0, np.int64)
         for batch in batches:
             arrived = batch["key"].to_numpy()
@@ -102,10 +102,11 @@ def _repeat_filters(keys: DataFrame, rows: int, shards: int, filter_bytes: int)
             np.bitwise_or.at(seen, word, bits)
         repeats = np.zeros(min(len(suspects) // _KEYS_PER_WORD + 1, most_words), np.uint64)
         np.bitwise_or.at(repeats, *_probe(suspects, len(repeats)))
-        yield pa.record_batch([[shard[0].as_py()], [repeats.tobytes()]], ["shard", "words"])
+        yield pa.record_batch([[key[0].as_py()], [repeats.tobytes()]], ["shard", "words"])
 
     condensed = keys.mapInArrow(condense, "shard long, key long, twice boolean")
-    built = dict(condensed.groupBy("shard").applyInArrow(sift, "shard long, words binary").collect())
+    sifted = condensed.groupBy("shard").applyInArrow(sift, "shard long, words binary")
+    built = dict(sifted.collect())
     return [np.frombuffer(built.get(shard, bytes(8)), np.uint64) for shard in range(shards)]
 
 

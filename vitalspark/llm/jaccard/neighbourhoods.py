@@ -83,7 +83,7 @@ def neighbourhoods(sets: DataFrame) -> DataFrame:
     firsts = entries.groupBy("slot").agg(F.min("node").alias("first"), F.count("*").alias("texts"))
     links = splittable_join(entries, firsts.where("texts > 1"), "slot").select("node", "first")
     regions = connected_components(links).toDF("node", "region")
-    return sets.where(F.col("shingles").isNotNull()).select("node", "shingles").join(regions, "node")
+    return sets.select("node", "shingles").dropna().join(regions, "node")
 
 
 def _block_counts(block: int, slots: np.ndarray) -> pa.RecordBatch:

@@ -1,4 +1,4 @@
-"""Language identification by compression: a text is smallest under its own language's dictionary."""
+"""Language identification by compression: a text is smallest under its language's dictionary."""
 
 from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping, Sequence

@@ -113,7 +113,8 @@ def _schedule(blocks: DataFrame, seed: int) -> DataFrame:
     used = F.col("used")
     # A complete epoch takes every document, also one without tokens at its very end.
     allowance = F.when((epoch + 1) * tokens <= budget, size + 1).otherwise(budget - used)
-    visit = F.struct(epoch.cast("int").alias("epoch"), (used / budget).alias("progress"), "allowance")
+    progress = (used / budget).alias("progress")
+    visit = F.struct(epoch.cast("int").alias("epoch"), progress, "allowance")
     return (
         blocks.where(budget > 0)
         .select("*", F.explode(F.sequence(F.lit(0), last_epoch)).alias("epoch"))

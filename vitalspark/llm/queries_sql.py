@@ -64,7 +64,8 @@ JACCARD_GROUPS = f"""
 WITH RECURSIVE {_PLACES.format(words=_SPACED_WORDS)},
 postings AS MATERIALIZED (
     SELECT *, count(*) OVER (PARTITION BY row_id) AS n
-    FROM (SELECT DISTINCT row_id, ahead[:5] AS shingle FROM places WHERE len(ahead) >= 5 OR start = 0)
+    FROM (SELECT DISTINCT row_id, ahead[:5] AS shingle
+          FROM places WHERE len(ahead) >= 5 OR start = 0)
 ),
 links AS MATERIALIZED (
     SELECT a.row_id AS here, b.row_id AS there

@@ -82,7 +82,7 @@ class _Packer:
         uri = f"{self.folder}/{uuid.uuid4().hex}.zip"
         file_system, path = locate(uri)
         file_system.create_dir(path.rpartition("/")[0])
-        date, stamp = (f"{self.captured_at:{form}}" for form in ("%FT%TZ", "%Y%m%d%H%M%S"))
+        stamp = f"{self.captured_at:%Y%m%d%H%M%S}"
         index, offset = [], 0
         with (
             file_system.open_output_stream(path, buffer_size=1024**2) as file,
@@ -92,7 +92,7 @@ class _Packer:
                 for page_id, url, payload, sha1, leads in rows:
                     url = _UNSAFE_IN_URL.sub(lambda unsafe: quote(unsafe[0]), url or "about:blank")
                     digest = f"sha1:{records.base32(sha1)}"
-                    length = warc.write(self._record(page_id, url, date, payload, digest, leads))
+                    length = warc.write(self._record(page_id, url, payload, digest, leads))
                     place = {"filename": _WARC_NAME, "offset": offset, "length": length}
                     entry = json.dumps({"url": url, "digest": digest, **place})
                     index.append(f"{_sort_key(url)} {stamp} {entry}\n")
@@ -103,15 +103,15 @@ class _Packer:
         return uri, len(index)
 
     def _record(
-        self, page_id: int | None, url: str, date: str, payload: bytes, digest: str, leads: bool | None
+        self, page_id: int | None, url: str, payload: bytes, digest: str, leads: bool | None
     ) -> bytes:
-        """``leads`` is None for a payload too small to share. Others find their response by digest."""
+        """``leads`` is None for a payload too small to share. Revisits refer by digest."""
         is_revisit = leads is False
         shared_id = f"<{uuid.uuid5(uuid.NAMESPACE_URL, self.folder + digest).urn}>"
         fields = {
             "WARC-Type": records.REVISIT if is_revisit else records.RESPONSE,
             "WARC-Record-ID": shared_id if leads else f"<{uuid.uuid4().urn}>",
-            "WARC-Date": date,
+            "WARC-Date": f"{self.captured_at:%Y-%m-%dT%H:%M:%SZ}",
             "WARC-Target-URI": url,
             "WARC-Payload-Digest": digest,
             "WARC-Refers-To": shared_id if is_revisit else None,
@@ -123,7 +123,8 @@ class _Packer:
             "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n"
             f"Content-Length: {len(payload)}\r\n\r\n"
         ).encode()
-        return records.encode_record(fields, http if is_revisit else http + payload, self.gzip_level)
+        block = http if is_revisit else http + payload
+        return records.encode_record(fields, block, self.gzip_level)
 
 
 def _sort_key(url: str) -> str:

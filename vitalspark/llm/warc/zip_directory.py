@@ -39,7 +39,8 @@ def list_members(file) -> Iterator[ZipMember]:
         name = directory[position:name_end].decode("utf-8" if flags & _UTF8_NAME else "cp437")
         if flags & _ENCRYPTED:
             raise ArchiveError(f"{name} is encrypted")
-        _, length, header = _widen([size, length, header], directory[name_end : name_end + widths[1]])
+        extra = directory[name_end : name_end + widths[1]]
+        _, length, header = _widen([size, length, header], extra)
         # The local header's extra field need not be as long as the directory's.
         local = _unpack(_LOCAL_HEADER, read_range(file, header, _size(_LOCAL_HEADER)))
         yield ZipMember(name, method, header + _size(_LOCAL_HEADER) + sum(local), length)
