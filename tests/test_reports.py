@@ -36,7 +36,8 @@ def ward(spark):
     """Odd patients return, and only their highest heart rate shows it."""
     rates = {0: (70.0, 70.0, 40.0), 1: (100.0, 40.0, 40.0)}
     rows = [(n, 50, "F", "HR", rate, n % 2) for n in range(400) for rate in rates[n % 2]]
-    return observations(spark, rows + [(n, 50, "F", "BP", float(n // 2), n % 2) for n in range(400)])
+    rows += [(n, 50, "F", "BP", float(n // 2), n % 2) for n in range(400)]
+    return observations(spark, rows)
 
 
 @pytest.fixture(scope="module")
@@ -54,7 +55,8 @@ def test_a_day_is_scored_on_all_that_was_known_by_then(spark, boosted, family):
         " obsv_value_numeric double, observed_at timestamp_ntz"
     )
     dated = small_table(spark, [*rows, (7, 50, "F", "HR", 999.0, None)], schema)
-    expected = [(1, LOW, None, False), (3, HIGH, LOW, True), *((d, HIGH, HIGH, False) for d in (4, 5))]
+    expected = [(1, LOW, None, False), (3, HIGH, LOW, True)]
+    expected += [(4, HIGH, HIGH, False), (5, HIGH, HIGH, False)]
     assert_same_rows(
         daily_risks(dated, model), [(7, date(2025, 1, day), *rest) for day, *rest in expected]
     )
@@ -93,9 +95,9 @@ def test_drift_of_raw_values_and_of_features(spark):
 
 def test_deciles_of_twenty_patients(spark):
     rows = [(n, 1 - n / 20, int(n in (0, 1, 2, 19))) for n in range(20)]
-    deciles = decile_calibration(small_table(spark, rows, "patient_num int, risk double, outcome int"))
+    judged = small_table(spark, rows, "patient_num int, risk double, outcome int")
     assert_same_rows(
-        deciles.where("decile IN (1, 2, 3, 10)"),
+        decile_calibration(judged).where("decile IN (1, 2, 3, 10)"),
         [
             (1, 2, 2, 0.975, 1.0, 5.0, 0.5),
             (2, 2, 1, 0.875, 0.5, 2.5, 0.75),
@@ -107,7 +109,9 @@ def test_deciles_of_twenty_patients(spark):
 
 def test_a_patient_counts_once_in_each_group_of_the_cube(spark):
     rows = [(1, 69, "F", "flu", 1), (1, 70, "F", "flu", 0), (2, 71, "F", "flu", 0)]
-    schema = "patient_num int, age int, gender_name string, condition_name string, readmission_flg int"
+    schema = (
+        "patient_num int, age int, gender_name string, condition_name string, readmission_flg int"
+    )
     cube = rate_cube(small_table(spark, [*rows, (3, 72, "F", "flu", None)], schema))
     assert_same_rows(
         cube.where("rolled_up IN (3, 7)").drop("gender_name", "condition_name"),

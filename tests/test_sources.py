@@ -116,12 +116,13 @@ def test_extract_with_a_damaged_number_or_another_header_fails(spark, tmp_path,
 
 def test_one_file_with_quoted_line_breaks_is_read_by_many_tasks(spark, tmp_path):
     notes = ["".join(letters) for letters in product('a",\n', repeat=4)] + ["x\r\n\n" * 400]
+    rows = list(zip(notes, range(len(notes)), notes[::-1]))
     with (tmp_path / "a.csv").open("w", newline="") as file:
-        csv.writer(file).writerows([("A", "PATIENT_NUM", "B"), *zip(notes, range(999), notes[::-1])])
+        csv.writer(file).writerows([("A", "PATIENT_NUM", "B"), *rows])
     with setting(spark, "spark.sql.files.maxPartitionBytes", 700):
         extract = read_extract(spark, str(tmp_path))
     assert extract.rdd.getNumPartitions() > 10
-    assert_same_rows(extract, zip(notes, range(999), notes[::-1]))
+    assert_same_rows(extract, rows)
 
 
 def test_unreadable_records_are_set_aside_and_further_columns_typed(spark, tmp_path):

@@ -80,10 +80,11 @@ class Classifier:
 
     @property
     def used_slots(self) -> list[int]:
-        """The inputs that can change a prediction: those with a weight, or that a tree splits on."""
+        """The inputs that can change a prediction: those with a weight, or that trees split on."""
         if self.model is None:
             return []
-        effects = self.model.coefficients if self.family == LOGISTIC else self.model.featureImportances
+        is_linear = self.family == LOGISTIC
+        effects = self.model.coefficients if is_linear else self.model.featureImportances
         return effects.toArray().nonzero()[0].tolist()
 
     def with_probability(self, rows: DataFrame, name: str = "probability") -> DataFrame:
@@ -134,7 +135,8 @@ class Classifier:
     def load(cls, spark: SparkSession, folder: str) -> "Classifier":
         """Read the last complete model that ``save`` wrote."""
         saves = (f"{folder}/{name}" for name in files.matching_names(spark, folder, _SAVES))
-        folder = next((each for each in saves if files.exists(spark, f"{each}/inputs.json")), folder)
+        complete = (each for each in saves if files.exists(spark, f"{each}/inputs.json"))
+        folder = next(complete, folder)
         manifest = json.loads(files.read_text(spark, f"{folder}/inputs.json"))
         layout, family = InputLayout.from_names(manifest["inputs"]), manifest["family"]
         if family == BASELINE:
@@ -197,8 +199,8 @@ class TrainingSet:
 def training_set(examples: Examples) -> Iterator[TrainingSet]:
     """Cache examples for one or more fits, in partitions sized for iterative learning.
 
-    Tree learners draw random numbers by row position. Hashing and sorting make the positions, and so
-    the model, depend only on these examples and ``PARTITIONS_SETTING``, never on the cluster.
+    Tree learners draw random numbers by row position. Hashing and sorting make the positions, and
+    so the model, depend only on these examples and ``PARTITIONS_SETTING``, never on the cluster.
     """
     counts = ClassCounts.of(examples.rows)
     cells = counts.total * len(examples.layout.names)

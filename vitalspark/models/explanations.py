@@ -86,8 +86,9 @@ def explain_predictions(
         F.coalesce((gained + lost) / 2, F.lit(0.0)).alias("contribution"),
         F.first("own_onwards").over(walk).alias("probability"),
         F.first("own_before").over(walk).alias("typical_probability"),
-    ).withColumn("factor", F.explode(F.get(constant_array(factors, "array<array<string>>"), "step")))
-    return explained.select(
+    )
+    switched = F.get(constant_array(factors, "array<array<string>>"), "step")
+    return explained.withColumn("factor", F.explode(switched)).select(
         *_ROW_KEY,
         F.col("factor")[0].alias("factor_kind"),
         F.col("factor")[1].alias("factor_name"),
@@ -98,13 +99,14 @@ def explain_predictions(
 def _score_steps(
     steps: DataFrame, classifier: Classifier, places: Sequence[int | None], typical: Sequence[float]
 ) -> DataFrame:
-    """Add the probabilities with own values in the factors before each step, and from it onwards."""
+    """Add the probabilities with own values in the factors before each step, and from it on."""
     place, usual = constant_array(places, "int"), constant_array(typical, "double")
+    step = F.col("step")
 
     def mixed(is_own: Callable[[Column, Column], Column]) -> Column:
         return F.transform(
             "own",
-            lambda own, slot: F.when(is_own(place[slot], F.col("step")), own).otherwise(usual[slot]),
+            lambda own, slot: F.when(is_own(place[slot], step), own).otherwise(usual[slot]),
         )
 
     steps = classifier.with_probability(steps.withColumn("inputs", mixed(lt)), "own_before")

@@ -62,8 +62,8 @@ def _cube_group(rolled_up: int, kept: tuple[bool, ...]) -> Column:
 def correlations(feature_rows: DataFrame, block_cells: int = BLOCK_CELLS) -> DataFrame:
     """The Pearson correlation of every two of label, age and the features; null if one is constant.
 
-    Tasks add up products for a block of at most ``block_cells`` pairs at a time. The sums are merged
-    by pair, so no process ever holds the whole matrix.
+    Tasks add up products for a block of at most ``block_cells`` pairs at a time. The sums are
+    merged by pair, so no process ever holds the whole matrix.
     """
     names = [LABEL.upper(), AGE.upper(), *(feature.name for feature in features_of(feature_rows))]
     values = F.concat(F.array(LABEL, AGE).cast("array<double>"), PACKED)

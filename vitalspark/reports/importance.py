@@ -37,7 +37,7 @@ def code_importance(
     scorer = _SummedScorer(model) if isinstance(model, LogisticModel) else _GeneralScorer(model)
     judged = with_outcomes(scorer.patients(observations), reports)
     ring = materialize(ranked(judged, [F.xxhash64(PATIENT, F.lit(seed)), PATIENT]))
-    unshuffled = ring.withColumns({"donated": F.col("parts"), "slot": F.lit(0), "shuffle": F.lit(0)})
+    unshuffled = ring.selectExpr("*", "parts AS donated", "0 AS slot", "0 AS shuffle")
     size, area = risk_metrics(scorer.risks(unshuffled)).select("patients", "roc_area").first()
 
     distances = random.Random(seed).choices(range(max(size, 1)), k=shuffles)
