@@ -22,6 +22,7 @@ def test_the_whole_text_decides_and_narrow_margins_are_rejected(spark, model):
     cases = {
         speech(100, 50, "aa").upper(): ("aa", False),
         f"{speech(101, 5000, 'aa')} {speech(102, 40_000, 'bb')}": ("bb", False),
+        speech(103, 2, "aa"): ("aa", False),
         "日本語": ("bb", True),
         "12 + 3 → 15 😀": ("und", True),
         "": ("und", True),

@@ -24,6 +24,8 @@ _LEVEL = 5
 # A long text would soon be its own best dictionary, so it is compressed in independent chunks.
 _CHUNK_BYTES = 4096
 _FRAME_OVERHEAD = 9
+# zstandard seeks no match in its last bytes and stores tiny inputs raw, which would tie them all.
+_PADDING = b" " * 24
 _LETTERS_ONLY = bytes(code if code > 127 or chr(code).isalpha() else 32 for code in range(256))
 _VERDICT = "lang string, margin double"
 
@@ -119,7 +121,7 @@ def _verdict(
 ) -> tuple[str | None, float]:
     if text is None or not languages:
         return None, 0.0
-    data = b" ".join([b"", *_words(text.decode(errors="replace")), b""])
+    data = b" ".join([b"", *_words(text.decode(errors="replace")), _PADDING])
     chunks = [data[start : start + _CHUNK_BYTES] for start in range(0, len(data), _CHUNK_BYTES)]
     sizes = [
         sum(len(compressor.compress(chunk)) - _FRAME_OVERHEAD for chunk in chunks)
