@@ -34,7 +34,7 @@ def test_the_whole_text_decides_and_narrow_margins_are_rejected(spark, model):
     assert {row.text: (row.lang_pred, row.rejected) for row in predicted} == cases
     assert all(0 <= row.score <= 1 for row in predicted)
     kept = model.drop_rejected(docs.union(docs))
-    assert_same_rows(kept.select("doc_id"), [(0,), (0,), (1,), (1,)])
+    assert_same_rows(kept.select("doc_id"), [(0,), (1,), (2,)] * 2)
     assert_columns_survive(kept, "verdict", "score", "lang")
 
 
