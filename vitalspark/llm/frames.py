@@ -51,6 +51,11 @@ def row_hash(table: DataFrame) -> Column:
     return F.xxhash64(*(F.col(quoted(name)).cast("string") for name in table.columns))
 
 
+def uniform_hash(*columns: str) -> Column:
+    """A number between 0 and 1 that looks random, but is the same when a task is retried."""
+    return F.xxhash64(*columns) / 2.0**64 + 0.5
+
+
 def splittable_join(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """Join rows to a table with one row per key, so that adaptive execution can split hot keys.
 

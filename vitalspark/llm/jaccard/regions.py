@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vitalspark.llm.arrow import arrow_schema, as_batches, as_rows, clustered
-from vitalspark.llm.frames import checkpointed, splittable_join
+from vitalspark.llm.frames import checkpointed, splittable_join, uniform_hash
 from vitalspark.llm.jaccard.voronoi import (
     PIVOT_CANDIDATES,
     STALLED_SHARE,
@@ -69,6 +69,7 @@ def _measure(
         F.sum(load).alias("load"),
         F.sum(F.when(F.col("resident"), load)).alias("resident_load"),
         F.sum(F.when(F.col("probe"), load)).alias("probe_load"),
+        F.count_if("resident").alias("residents"),
         (F.count_if("resident").cast("double") * F.count_if("probe")).alias("work"),
     )
     split = F.lit(may_split) & (F.col("load") > task_shingles)
@@ -102,8 +103,10 @@ def _split(members: DataFrame, large: DataFrame, rule: JoinRule, task_shingles:
 
     own_piece, all_pieces = _piece("load", task_shingles)
     members = splittable_join(members, large, "region")
-    order = [F.xxhash64("node", "region"), "node"]
-    drawn = top_per_group(members.where("resident"), ["region"], order, PIVOT_CANDIDATES, "draw")
+    # A safe excess over the candidates enters the draw, however large the region is.
+    lot = uniform_hash("node", "region")
+    entrants = members.where(F.col("resident") & (lot * F.col("residents") <= 8 * PIVOT_CANDIDATES))
+    drawn = top_per_group(entrants, ["region"], [lot, "node"], PIVOT_CANDIDATES, "draw")
     # Naming the columns anew lets Spark tell the two sides apart.
     keys = ("region", "piece")
     pieces, candidates = (
