@@ -2,6 +2,7 @@ import hashlib
 from collections import Counter
 from itertools import groupby
 
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
@@ -50,7 +51,7 @@ def test_suffixes_share_a_pointer_exactly_if_they_agree(part, copies, length):
 @given(few_letters, st.integers(1, 20), st.integers(0, 20))
 def test_equal_windows_get_the_same_anchor(part, gram, extra):
     data, length = part * 2, gram + extra
-    anchors, starts, counts, _ = anchored_runs(data, length, gram)
+    anchors, starts, counts, _ = np.array([*anchored_runs(data, length, gram)]).T
     assert (starts + counts).tolist() == [*starts[1:], len(data) - length + 1]
     anchored = {(data[i : i + length], anchor) for i, anchor in enumerate(anchors.repeat(counts))}
     assert len(anchored) == len(dict(anchored))

@@ -57,10 +57,8 @@ def cut_contaminated_spans(
     word, separator = f"[{WORD_CHARACTERS}]", f"[^{WORD_CHARACTERS}]"
     is_hit = F.col(found).isNotNull()
     split = F.when(is_hit, F.regexp_extract_all("text", F.lit(f"{word}+{separator}*"), 0))
-    kept = F.transform(
-        spans.gaps(F.col(found), F.size(pieces)),
-        lambda gap: F.slice(pieces, gap["start"] + 1, gap["end"] - gap["start"]),
-    )
+    clean = spans.gaps(F.col(found), F.size(pieces))
+    kept = F.transform(clean, lambda gap: spans.elements(F.col(pieces), gap))
     rest = F.concat_ws("", F.regexp_extract("text", f"^{separator}*", 0), F.flatten(kept))
     return (
         _with_spans(docs, benchmark, window_words, found)

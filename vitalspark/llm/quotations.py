@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vitalspark.llm.frames import checkpointed, numbered, splittable_join
+from vitalspark.llm.spans import elements, span
 
 MESSAGES_PER_PART = 64
 # A passage that very many messages share is searched in slices of this many messages.
@@ -97,10 +98,11 @@ def _parse(messages: DataFrame) -> DataFrame:
         return F.struct(level.alias("level"), digest.alias("hash"), F.length(normal).alias("chars"))
 
     def paragraph(first: Column, last: Column) -> Column:
-        words = F.slice(lines, first + 1, last - first + 1)["normal"]
-        return passage(F.get(lines, first)["level"], F.concat_ws(" ", words))
+        """Null for a paragraph of one line, which is a passage already."""
+        normal = F.concat_ws(" ", elements(lines, span(first, last + 1))["normal"])
+        return F.when(first < last, passage(F.get(lines, first)["level"], normal))
 
-    passages = F.array_union(
+    passages = F.concat(
         F.transform(lines, lambda line: passage(line["level"], line["normal"])),
         F.zip_with(paragraph_bounds(-1), paragraph_bounds(1), paragraph),
     )

@@ -3,11 +3,29 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from vitalspark.functions.arrays import with_value
+
 
 def span(start: Column, end: Column) -> Column:
     return F.struct(start.cast("int").alias("start"), end.cast("int").alias("end"))
 
 
+def elements(values: Column, part: Column) -> Column:
+    """A non-empty span of an array. Inside a lambda, ``slice`` would copy the whole array first."""
+    return F.transform(F.sequence(part["start"], part["end"] - 1), lambda at: F.get(values, at))
+
+
+def byte_ranges(data: Column, spans: Column) -> Column:
+    """The bytes of each span. The value is bound once, as every other access would copy it."""
+
+    def cut(whole: Column) -> Column:
+        return F.transform(
+            spans, lambda each: F.substring(whole, each["start"] + 1, each["end"] - each["start"])
+        )
+
+    return with_value(data, cut)
+
+
 def merge_adjacent(starts: Column, ends: Column) -> Column:
     """The maximal runs, in order, of spans that may touch but do not overlap."""
     run_starts = F.sort_array(F.array_except(starts, ends))

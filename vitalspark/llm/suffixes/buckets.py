@@ -3,38 +3,30 @@
 A *window* is a suffix cut to the length that counts as a repeat.
 """
 
+from collections.abc import Iterator
+
 import numpy as np
 
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _WORD_BYTES = 8
 # In periodic text the anchor never changes; such runs are cut after this many windows.
 _LONGEST_RUN = 1024
+# A long text is hashed in slabs of this many windows, so its length costs no memory.
+_SLAB_WINDOWS = 2**17
 
 
-def anchored_runs(
-    data: bytes, length: int, gram: int
-) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+def anchored_runs(data: bytes, length: int, gram: int) -> Iterator[tuple[int, int, int, bool]]:
     """Cut the windows of a text into runs of neighbours that have the same initial bucket.
 
     A window's bucket is its *anchor*, the smallest hash among its q-grams of ``gram`` bytes. Equal
     windows have equal anchors, as they would have equal first q-grams, but so do most neighbours,
-    which can therefore travel together. Returns each run's anchor, first window and number of
-    windows, and whether the anchor recurs in the text, without which a run cannot repeat itself.
+    which can therefore travel together. Yields each run's anchor, first window and number of
+    windows, and whether the anchor recurs nearby, without which a run cannot repeat itself.
     """
-    grams = _gram_hashes(data, gram)
-    anchors, covered = grams, gram
-    while covered < length:
-        step = min(covered - gram + 1, length - covered)
-        anchors = np.minimum(anchors[:-step], anchors[step:])
-        covered += step
-    bounds = np.flatnonzero(np.concatenate([[True], anchors[1:] != anchors[:-1], [True]]))
-    if np.diff(bounds).max() > _LONGEST_RUN:
-        cuts = [np.arange(start, end, _LONGEST_RUN) for start, end in zip(bounds, bounds[1:])]
-        bounds = np.concatenate([*cuts, bounds[-1:]])
-    anchors = anchors[bounds[:-1]]
-    low = np.sort(grams[grams <= anchors.max()])
-    recurs = low.searchsorted(anchors, "right") - low.searchsorted(anchors) > 1
-    return anchors.view(np.int64), bounds[:-1], np.diff(bounds), recurs
+    for base in range(0, len(data) - length + 1, _SLAB_WINDOWS):
+        slab = data[base : base + _SLAB_WINDOWS + length - 1]
+        anchors, starts, windows, recurs = _slab_runs(slab, length, gram)
+        yield from zip(*(each.tolist() for each in (anchors, base + starts, windows, recurs)))
 
 
 def bucket_pointers(data: bytes, length: int) -> np.ndarray:
@@ -68,6 +60,23 @@ def bucket_pointers(data: bytes, length: int) -> np.ndarray:
     return pointers
 
 
+def _slab_runs(data: bytes, length: int, gram: int) -> tuple[np.ndarray, ...]:
+    grams = _gram_hashes(data, gram)
+    anchors, covered = grams, gram
+    while covered < length:
+        step = min(covered - gram + 1, length - covered)
+        anchors = np.minimum(anchors[:-step], anchors[step:])
+        covered += step
+    bounds = np.flatnonzero(np.concatenate([[True], anchors[1:] != anchors[:-1], [True]]))
+    if np.diff(bounds).max() > _LONGEST_RUN:
+        cuts = [np.arange(start, end, _LONGEST_RUN) for start, end in zip(bounds, bounds[1:])]
+        bounds = np.concatenate([*cuts, bounds[-1:]])
+    anchors = anchors[bounds[:-1]]
+    low = np.sort(grams[grams <= anchors.max()])
+    recurs = low.searchsorted(anchors, "right") - low.searchsorted(anchors) > 1
+    return anchors.view(np.int64), bounds[:-1], np.diff(bounds), recurs
+
+
 def _leading_bytes(data: bytes, width: int) -> np.ndarray:
     """The first bytes, at most eight, of every suffix that has so many, each as one number."""
     words = np.ndarray(len(data) - width + 1, "<u8", data + bytes(_WORD_BYTES), strides=(1,))

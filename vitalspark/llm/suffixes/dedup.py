@@ -51,7 +51,7 @@ def remove_repeats(
     if repeat_bytes < 1:
         raise ValueError("a repeat needs at least one byte")
     data = text_or_empty().cast("binary")
-    size = F.octet_length(data)
+    size = F.octet_length(text_or_empty())
     pieces = docs.where(size >= repeat_bytes).select(
         *(document_key()[name].alias(name) for name in _DOCUMENT),
         F.lit(0).alias("offset"),
@@ -65,10 +65,7 @@ def remove_repeats(
         .agg(spans.merge_adjacent(F.collect_list("start"), F.collect_list("end")).alias(unique))
     )
     kept = F.col(unique)
-    parts = F.transform(
-        kept, lambda run: F.substring(data, run["start"] + 1, run["end"] - run["start"])
-    )
-    joined = F.concat_ws("", parts.cast("array<string>"))
+    joined = F.concat_ws("", spans.byte_ranges(data, kept).cast("array<string>"))
     return (
         attach(docs, document_key(), runs)
         .withColumn(unique, _kept_spans(F.col(unique), size, repeat_bytes))
@@ -113,8 +110,7 @@ def _runs(pieces: DataFrame, length: int, gram: int) -> DataFrame:
     def cut(rows: Iterable[tuple]) -> Iterator[tuple]:
         as_longs = struct.Struct("<qq").unpack
         for id_hash, text_hash, offset, repeated, data in rows:
-            runs = zip(*(each.tolist() for each in anchored_runs(data, length, gram)))
-            for anchor, start, windows, recurs in runs:
+            for anchor, start, windows, recurs in anchored_runs(data, length, gram):
                 digest = xxhash.xxh3_128_digest(data[start : start + windows + length - 1])
                 place = (id_hash, text_hash, offset, start, windows)
                 yield *place, anchor, *as_longs(digest), recurs, repeated
@@ -155,16 +151,18 @@ def _classify(runs: DataFrame, length: int, bucket_bytes: float) -> DataFrame:
 def _fetch(pieces: DataFrame, verdicts: DataFrame, length: int) -> DataFrame:
     """The contested runs as pieces of their own, with their bytes."""
     wanted = verdicts.where(F.size("contested") > 0).select(*_PIECE, "contested")
-    start = F.col("start")
+    runs = F.col("contested")
+    extents = F.transform(
+        runs, lambda run: spans.span(run["start"], run["start"] + run["windows"] + length - 1)
+    )
+    contents = spans.byte_ranges(F.col("data"), extents)
+    filled = F.zip_with(runs, contents, lambda run, data: run.withField("data", data))
     return (
         pieces.select(*_PIECE, "data")
         .join(wanted, list(_PIECE))
-        .select(*_PIECE, "data", F.inline("contested"))
-        .select(
-            *("anchor", "oversized", "repeated", *_DOCUMENT),
-            (F.col("offset") + start).alias("offset"),
-            F.substring("data", start + 1, F.col("windows") + length - 1).alias("data"),
-        )
+        .select(*_PIECE, F.inline(filled))
+        .withColumn("offset", F.col("offset") + F.col("start"))
+        .drop("start", "windows")
     )
 
 
