@@ -10,10 +10,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vitalspark.llm.arrow import arrow_schema
-from vitalspark.llm.frames import spare_name, unwrapped, wrapped
+from vitalspark.llm.frames import spare_name, uniform_hash, unwrapped, wrapped
 from vitalspark.llm.text import has_letter
 from vitalspark.operators.ordering import top_per_group
-from vitalspark.runtime import collect_bounded
+from vitalspark.runtime import collect_bounded, small_table
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 1000
@@ -43,8 +43,7 @@ class LanguageModel:
         """Learn from the rows that have a ``lang`` and a ``text`` with a letter.
 
         Each language's dictionary lists the words that most of its sampled documents use. The
-        sample has at most ``sample_documents`` per language, drawn by hash from all its rows, and
-        each task passes on only its own best draws.
+        sample has at most ``sample_documents`` per language, drawn by hash from all its rows.
         """
 
         def build(sample: pa.Table) -> pa.Table:
@@ -53,15 +52,19 @@ class LanguageModel:
 
         usable = labelled.where(F.col("lang").isNotNull() & has_letter()).select(
             F.col("lang").cast("string"),
-            F.xxhash64("doc_id", "text").alias("draw"),
+            uniform_hash("doc_id", "text").alias("draw"),
             F.make_valid_utf8(F.left("text", F.lit(SAMPLE_CHARACTERS))).alias("text"),
         )
-        sample = top_per_group(usable, ["lang"], ["draw"], sample_documents, "rank")
+        counts = collect_bounded(usable.groupBy("lang").count(), MAX_LANGUAGES, "languages")
+        counts.sort(key=lambda row: (-row["count"], row.lang))
+        # Only a safe excess over the sample is let through, so the shuffle does not grow.
+        shares = [(lang, (2 * sample_documents + 50) / count) for lang, count in counts]
+        limits = small_table(labelled.sparkSession, shares, "lang string, share double")
+        drawn = usable.join(F.broadcast(limits), "lang").where(F.col("draw") <= F.col("share"))
+        sample = top_per_group(drawn, ["lang"], ["draw"], sample_documents, "rank")
         built = sample.groupBy("lang").applyInArrow(build, "lang string, content binary")
-        counted = built.join(usable.groupBy("lang").agg(F.count("*").alias("documents")), "lang")
-        rows = collect_bounded(counted, MAX_LANGUAGES, "languages")
-        rows.sort(key=lambda row: (-row.documents, row.lang))
-        return cls({row.lang: bytes(row.content) for row in rows})
+        contents = dict(built.collect())
+        return cls({lang: bytes(contents[lang]) for lang, _ in counts if lang in contents})
 
     def predict(self, docs: DataFrame, min_margin: float = 0.02) -> DataFrame:
         """Add ``lang_pred``, ``score`` and ``rejected``, from the whole ``text`` and nothing else.
