@@ -53,7 +53,8 @@ def resolve_revisits(captures: DataFrame, inherited: str = "payload") -> DataFra
     is_revisit = F.col("record_type").eqNullSafe(records.REVISIT)
     originals = captures.where(~is_revisit)
     targets = originals.select("record_id", "page_id", inherited)
-    targets = targets.toDF("refers_to_record", "refers_to", inherited)
+    # Spark estimates the records by the short list of packages, and would broadcast all of them.
+    targets = targets.toDF("refers_to_record", "refers_to", inherited).hint("merge")
     revisits = captures.where(is_revisit).drop(inherited)
     resolved = splittable_join(revisits, targets, "refers_to_record", "left")
     return originals.unionByName(resolved, allowMissingColumns=True)
