@@ -123,13 +123,17 @@ def _runs(pieces: DataFrame, length: int, gram: int) -> DataFrame:
 def _classify(runs: DataFrame, length: int, bucket_bytes: float) -> DataFrame:
     """For each piece, its ``unique`` windows and the ``contested`` runs that need refining.
 
-    Equal runs are merged before the shuffle. Their windows all repeat, so it does not matter which
-    of them stands for the rest.
+    Equal runs are merged before the shuffle. Their windows all repeat, so any of them may stand for
+    the rest; the checkpoint keeps a retried task from choosing another one half way through.
     """
-    variants = runs.groupBy("anchor", "digest_high", "digest_low").agg(
-        *(F.first(name).alias(name) for name in (*_PIECE, "start", "windows")),
-        F.max("recurs").alias("recurs"),
-        (F.max("repeated") | (F.count("*") > 1)).alias("repeated"),
+    variants = checkpointed(
+        runs.groupBy("anchor", "digest_high", "digest_low")
+        .agg(
+            *(F.first(name).alias(name) for name in (*_PIECE, "start", "windows")),
+            F.max("recurs").alias("recurs"),
+            (F.max("repeated") | (F.count("*") > 1)).alias("repeated"),
+        )
+        .drop("digest_high", "digest_low")
     )
     repeated = F.col("repeated")
     is_open = F.max(~repeated) & ((F.count("*") > 1) | F.max("recurs"))
