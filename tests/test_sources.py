@@ -245,12 +245,13 @@ def test_a_result_folder_takes_the_place_only_of_an_earlier_result(spark, tmp_pa
         FolderTable(spark, str(tmp_path), "results").replace(pairs(spark))
 
 
-@pytest.mark.parametrize("kind", ["stored", "folder", "catalog"])
+@pytest.mark.parametrize("kind", ["stored", "folder", "catalog", "located"])
 def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path, kind):
     table = {
         "stored": StoredTable(spark, str(tmp_path)),
         "folder": FolderTable(spark, str(tmp_path), "results"),
         "catalog": CatalogTable(spark, "failing_results"),
+        "located": CatalogTable(spark, "failing_located", str(tmp_path / "a ward's 100%")),
     }[kind]
     table.replace(pairs(spark, ("old", 1)))
     failing = spark.range(100).select(F.assert_true(F.col("id") < 99).cast("string").alias("key"))
@@ -261,6 +262,17 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path, kind):
     assert as_rows(table.read()) == [("old", 2)]
 
 
+def test_a_reader_of_a_catalog_table_is_not_disturbed_by_its_replacement(spark, tmp_path):
+    table = CatalogTable(spark, "switched_results", str(tmp_path / "results"))
+    table.replace(pairs(spark, ("old", 1)))
+    reading = spark.sql("SELECT * FROM switched_results")
+    table.replace(pairs(spark, ("new", 2)))
+    assert as_rows(reading) == [("old", 1)]
+    assert as_rows(spark.sql("SELECT * FROM switched_results")) == [("new", 2)]
+    table.replace(spark.range(1))
+    assert table.read().columns == ["id"] and as_rows(table.read()) == [(0,)]
+
+
 def test_reading_an_absent_table_fails_clearly(spark, tmp_path):
     with pytest.raises(StorageError, match="no table is stored"):
         StoredTable(spark, str(tmp_path)).read()

@@ -12,6 +12,7 @@ from vitalspark.runtime import materialize, scratch_folder
 from vitalspark.sources import files
 
 _RESULT_MARK = "_RESULT"
+_RESULTS = "_table_results"
 
 
 class Table(Protocol):
@@ -81,7 +82,12 @@ class FolderTable:
 
 @dataclass(frozen=True)
 class CatalogTable:
-    """A table in the session's SQL catalog, with its files at ``location`` if one is given."""
+    """A table in the session's SQL catalog, with its files under ``location`` if one is given.
+
+    There, every result goes to a new folder, and only then is the table pointed at it. So readers
+    see the old rows or the new, wherever a job stops; only a change of columns empties the table
+    for a moment. Without a location, Spark overwrites the table once its rows are computed.
+    """
 
     spark: SparkSession
     name: str
@@ -93,12 +99,17 @@ class CatalogTable:
         return cls(spark, f"{purpose}_{uuid.uuid4().hex}", scratch_folder(spark, purpose))
 
     def replace(self, rows: DataFrame) -> None:
-        """Compute the rows first, so that a failure in them leaves the old table in place."""
-        options = {}
-        if self.location:
-            files.claim_export_folder(rows, self.location)
-            options["path"] = files.absolute_path(self.spark, self.location)
-        materialize(rows).write.saveAsTable(self.name, mode="overwrite", **options)
+        if self.location is None:
+            materialize(rows).write.saveAsTable(self.name, mode="overwrite")
+            return
+        files.claim_export_folder(rows, self.location)
+        folder = files.absolute_path(self.spark, f"{self.location}/{_RESULTS}/{uuid.uuid4().hex}")
+        rows.write.parquet(folder)
+        stored = self.spark.read.parquet(folder)
+        if not self._has_layout_of(stored):
+            blank = stored.limit(0).write
+            blank.saveAsTable(self.name, "parquet", "overwrite", path=f"{folder}-columns")
+        self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION {{folder}}", folder=folder)
 
     def create(self, rows: DataFrame) -> None:
         if not self.spark.catalog.tableExists(self.name):
@@ -107,6 +118,13 @@ class CatalogTable:
     def read(self) -> DataFrame:
         return self.spark.table(self.name)
 
+    def _has_layout_of(self, rows: DataFrame) -> bool:
+        """Whether the table has these columns, and is an earlier result of this class."""
+        if not self.spark.catalog.tableExists(self.name) or self.read().dtypes != rows.dtypes:
+            return False
+        facts = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name}").collect()
+        return any(name == "Location" and f"/{_RESULTS}/" in value for name, value, _ in facts)
+
 
 @dataclass(frozen=True)
 class JdbcTable:
