@@ -51,6 +51,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
     score = commands.add_parser("score", parents=[common], help="apply the published model")
     score.add_argument("--registry", help="output folder of the training run (default: output)")
     score.add_argument("--results-table", help="SQL table to replace, instead of one in output")
+    score.add_argument(
+        "--describe-records", action="store_true", help="add each patient's record count and dates"
+    )
     score.set_defaults(run=_score)
 
     options = parser.parse_args(arguments)
@@ -78,7 +81,9 @@ def _score(spark: SparkSession, options: argparse.Namespace) -> None:
     registry = Registry(spark, options.registry or options.output, _pointers(spark, options))
     table = _sql_table(spark, options, options.results_table)
     places = options.source, options.output, options.model_name, options.format
-    results = run_scoring(spark, *places, registry.catalog(), table)
+    results = run_scoring(
+        spark, *places, registry.catalog(), table, describe_records=options.describe_records
+    )
     _report_rejects(spark, options, SCORING_REJECTS)
     destination = options.results_table or f"{options.output}/{RESULTS_TABLE}"
     print(f"Stored {results.count()} predictions in {destination}")

@@ -146,6 +146,17 @@ def record_variants(observations: DataFrame) -> DataFrame:
     return variants.withColumn("feature_rows", feature_rows.otherwise(0)).drop("measured")
 
 
+def record_extents(observations: DataFrame) -> DataFrame:
+    """Per patient, how many records there are, usable or not, and the time that they span."""
+    require_columns(observations, (PATIENT, "onset_date", "observed_at", "days_since_discharge"))
+    return observations.groupBy(PATIENT).agg(
+        F.count("*").alias("record_count"),
+        F.min("onset_date").alias("first_onset_date"),
+        F.max("observed_at").alias("last_observed_at"),
+        F.max("days_since_discharge").alias("days_since_discharge"),
+    )
+
+
 def latest_details(observations: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per patient, the latest non-null value of each column.
 
