@@ -17,6 +17,7 @@ from vitalspark.operators.patients import summarize
 from vitalspark.plans.incremental import outcome_merge
 from vitalspark.reports.accuracy import decile_calibration
 from vitalspark.reports.care import daily_risks
+from vitalspark.reports.dependence import dependence_curves
 from vitalspark.reports.drift import feature_shift, value_shift
 from vitalspark.reports.history import correlations, rate_cube
 from vitalspark.reports.importance import code_importance
@@ -67,6 +68,36 @@ def test_shuffling_the_only_code_that_boosted_trees_use_leaves_chance(spark, war
     assert sorted(importance.collect()) == [("BP", 1, 0), ("HR", 1, pytest.approx(0.5, abs=0.05))]
 
 
+def test_dependence_of_boosted_trees_follows_only_the_input_that_they_use(ward, boosted):
+    curves = dependence_curves(summarize(ward), boosted, [50, 55])
+    assert_same_rows(
+        curves.where("feature_name IN ('AGE', 'OBS_MAX_HR', 'OBS_MAX_BP')").selectExpr(
+            "* EXCEPT (mean_probability)", "round(mean_probability, 6)"
+        ),
+        [
+            ("AGE", 50, 400, 50.0, 0.5),
+            ("AGE", 55, 400, 50.0, 0.5),
+            ("OBS_MAX_BP", 50, 400, 99.0, 0.5),
+            ("OBS_MAX_BP", 55, 400, 109.0, 0.5),
+            ("OBS_MAX_HR", 50, 400, 70.0, LOW),
+            ("OBS_MAX_HR", 55, 400, 100.0, HIGH),
+        ],
+    )
+
+
+def test_dependence_keeps_the_other_terms_beside_an_absurd_reading(spark):
+    rows = readings(spark, (1, "A", 1e30), (1, "B", 2.0), (2, "A", 1.0), (3, "B", 2.0))
+    model = LogisticModel(-1.0, {"OBS_MAX_A": 1.0, "OBS_MAX_B": 1.0, "OBS_MAX_NEVER": 1.0})
+    raised, lower = (1 / (1 + math.exp(-logit)) for logit in (2, 1))
+    assert_same_rows(
+        dependence_curves(summarize(rows), model, [50]),
+        [
+            ("OBS_MAX_A", 50, 2, 1.0, (raised + 0.5 + raised) / 3),
+            ("OBS_MAX_B", 50, 2, 2.0, (1 + raised + lower) / 3),
+        ],
+    )
+
+
 def test_reasons_are_the_weighted_gaps_above_the_mean(spark):
     rows = readings(spark, (1, "A", 10.0), (1, "B", 4.0), (2, "A", 2.0), (2, "C", 6.0))
     model = LogisticModel(-10.0, {"OBS_MAX_A": 1.0, "OBS_MAX_B": 3.0, "OBS_MAX_C": 0.5})

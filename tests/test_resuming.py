@@ -15,6 +15,7 @@ from tests.support import (
     held_out_area,
     stop_before_completing,
 )
+from vitalspark.errors import ModelNotFoundError
 from vitalspark.jobs.ingest import BucketMirror
 from vitalspark.models.catalog import Catalog
 from vitalspark.models.registry import Registry, Version
@@ -146,6 +147,29 @@ def test_a_running_stream_rescores_everyone_when_the_pointer_moves(spark, data,
     assert_same_rows(live.read(), registry.catalog().load("m.old").predict(patients))
 
 
+def test_a_rollout_resumes_after_stops_around_the_move_and_needs_its_pointer(spark, tmp_path):
+    (data_dir, deliver), output = growing(tmp_path, "observation_feed"), str(tmp_path / "output")
+    with stop_before_completing("MODELS_INFO", 2), pytest.raises(Stopped):
+        streams.stream_model_rollout(spark, data_dir, output)
+    deliver()
+    with stop_before_completing("move"), pytest.raises(Stopped):
+        streams.stream_model_rollout(spark, data_dir, output)
+    result = streams.stream_model_rollout(spark, data_dir, output)
+    assert_matches_sql(result, streams_sql.STREAM_MODEL_ROLLOUT, data_dir)
+
+    pointers = StoredTable(spark, f"{output}/MODELS_INFO")
+    results = StoredTable(spark, f"{output}/READMISSION_ANALYSIS")
+    assert_same_rows(
+        pointers.read(),
+        [("readmission", "m.twin"), ("Readmission", "m.tie.b"), ("Gone", "m.missing")],
+    )
+    before = results.live_folders()
+    pointers.replace(pointers.read().limit(0))
+    with pytest.raises(ModelNotFoundError):
+        streams.stream_model_rollout(spark, data_dir, output)
+    assert results.live_folders() == before
+
+
 def test_late_and_repeated_notices_change_nothing(spark, data, tmp_path):
     notices, lines = data.read("upload_events"), data.read("upload_lines")
     mirror = BucketMirror(spark, str(tmp_path))

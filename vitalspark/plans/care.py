@@ -7,6 +7,7 @@ from vitalspark.models.catalog import MODEL_NAME, Catalog
 from vitalspark.models.explanations import strongest_reasons
 from vitalspark.operators.patients import summarize
 from vitalspark.reports import care
+from vitalspark.reports.dependence import dependence_curves
 from vitalspark.sources.inputs import DataFolder
 
 
@@ -33,6 +34,13 @@ def prediction_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
     return strongest_reasons(summarize(data.inference(), labelled=False), model)
 
 
+def partial_dependence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The average risk if everyone had a given age or feature value, across its measured range."""
+    data = DataFolder(spark, data_dir)
+    model = Catalog.in_folder(data).published().model
+    return dependence_curves(summarize(data.inference(), labelled=False), model)
+
+
 def daily_risk_trajectory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each patient's risk at the end of every measured day."""
     data = DataFolder(spark, data_dir)

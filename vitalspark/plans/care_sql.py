@@ -70,3 +70,34 @@ SELECT patient_num, p.risk AS published_risk, c.risk AS challenger_risk,
 FROM {shared.risks()} p JOIN {shared.risks(model_ids=_CHALLENGER_ID)} c USING (patient_num)
 WHERE (p.risk > 0.5) <> (c.risk > 0.5)
 """
+
+PARTIAL_DEPENDENCE = f"""
+WITH terms AS (FROM model_terms WHERE model_id = {shared.PUBLISHED_ID}),
+people AS MATERIALIZED (
+    SELECT row_number() OVER () AS row_no, *
+    FROM (SELECT DISTINCT patient_num, age, gender_name FROM infer_observations)
+    JOIN {shared.measured_patients("infer_observations")} USING (patient_num)),
+inputs AS MATERIALIZED (
+    FROM (SELECT row_no, feature_name, feature_value
+          FROM people JOIN {shared.feature_values("infer_observations")} USING (patient_num)
+          WHERE NOT excluded
+          UNION ALL SELECT row_no, 'AGE', age FROM people WHERE age IS NOT NULL
+          UNION ALL SELECT row_no, 'GENDER_NAME=' || coalesce(gender_name, '0'), 1 FROM people)
+    JOIN terms USING (feature_name)),
+ranges AS (
+    SELECT feature_name, weight, count(*) AS measured_rows,
+        list(feature_value ORDER BY feature_value) AS ordered
+    FROM inputs WHERE NOT starts_with(feature_name, 'GENDER_NAME=') GROUP BY ALL),
+grid AS (
+    SELECT feature_name, weight, p::INT AS percentile_no, measured_rows,
+        ordered[(p * measured_rows + 99) // 100] AS grid_value
+    FROM ranges, range(5, 100, 5) percentiles(p)),
+other_terms AS (
+    SELECT r.feature_name, p.row_no, coalesce(sum(i.weight * i.feature_value)
+        FILTER (i.feature_name <> r.feature_name), 0) AS rest
+    FROM people p LEFT JOIN inputs i USING (row_no), ranges r GROUP BY ALL)
+SELECT feature_name, percentile_no, measured_rows, grid_value,
+    avg(1 / (1 + exp(least(-(intercept + rest + weight * grid_value), 700)))) AS mean_probability
+FROM grid JOIN other_terms USING (feature_name), model_catalog
+WHERE model_id = {shared.PUBLISHED_ID} GROUP BY ALL
+"""

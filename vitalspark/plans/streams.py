@@ -3,18 +3,24 @@
 Given the ``output`` folder of a run that was stopped, a query carries on where that one left off.
 """
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from vitalspark.models.catalog import Catalog
 from vitalspark.models.registry import Registry
 from vitalspark.runtime import scratch_folder
 from vitalspark.sources.inputs import DataFolder
+from vitalspark.sources.stored_table import StoredTable
 from vitalspark.streaming import feed
 from vitalspark.streaming.outcomes import monitor_outcomes
 from vitalspark.streaming.retraining import retrain_on_append, retrain_on_upload
+from vitalspark.streaming.rollout import Rollout
 from vitalspark.streaming.runner import replay
 from vitalspark.streaming.uploads import mirror_buckets
 
+ROLLOUT_TIME = datetime(2025, 3, 1)
+
 
 def _replayed(data: DataFolder, table: str, output: str | None) -> tuple[DataFrame, str]:
     output = output or scratch_folder(data.spark, "stream")
@@ -55,6 +61,40 @@ def stream_patient_scoring(
     return live.result()
 
 
+def stream_model_rollout(
+    spark: SparkSession, data_dir: str, output: str | None = None, at: datetime = ROLLOUT_TIME
+) -> DataFrame:
+    """Score extract and feed in one running stream, during which the newest version takes over.
+
+    The pointer moves, in a copy of its table, once the rows loaded before ``at`` are scored.
+    ``previous_probability`` is each patient's highest probability at that moment, if they had one.
+    """
+    data, output = DataFolder(spark, data_dir), output or scratch_folder(spark, "stream")
+    pointers = StoredTable(spark, f"{output}/MODELS_INFO")
+    if not pointers.exists():
+        catalog = Catalog.in_folder(data)
+        # A broken pointer must fail before it is copied, or mending the original would not help.
+        catalog.published()
+        pointers.replace(catalog.pointers)
+
+    def release(period: str) -> DataFrame:
+        return replay(spark, data.path("observation_feed"), f"{output}/replay", 2, period)
+
+    early = f"loaded_at < TIMESTAMP_NTZ '{at.isoformat()}'"
+    rollout = Rollout(spark, lambda: Catalog.in_folder(data), pointers, output)
+    query = rollout.start(data.inference(), release(early), "100 milliseconds")
+    try:
+        query.processAllAvailable()
+        rollout.move_pointer()
+        release(f"({early}) IS NOT TRUE")
+        # The first wait may end on a look at the folder that began before the release.
+        for _ in range(2):
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    return rollout.read()
+
+
 def stream_upload_ingest(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:

@@ -25,6 +25,20 @@ FROM (SELECT DISTINCT ON (feed_id) * FROM observation_feed) GROUP BY ALL
 
 STREAM_PATIENT_SCORING = f"SELECT * FROM {shared.scores(shared.delivered('inference'))}"
 
+_NEWEST_ID = f"""(SELECT coalesce(
+    (SELECT model_id FROM model_catalog WHERE model_name = 'Readmission'
+     ORDER BY created_at DESC, model_id DESC LIMIT 1), {shared.PUBLISHED_ID}))"""
+
+STREAM_MODEL_ROLLOUT = f"""
+WITH until_move AS MATERIALIZED (
+    SELECT {shared.NEEDED} FROM infer_observations
+    UNION ALL
+    SELECT {shared.NEEDED} FROM {shared.delivered("inference")} WHERE loaded_at < '2025-03-01')
+SELECT * FROM {shared.scores(shared.with_feed("infer_observations", "inference"), _NEWEST_ID)}
+LEFT JOIN (SELECT patient_num, max(probability) AS previous_probability
+           FROM {shared.scores("until_move")} GROUP BY ALL) USING (patient_num)
+"""
+
 STREAM_UPLOAD_INGEST = f"""
 SELECT bucket_name, object_name, upload_id, count(line_no) AS row_count,
     count(DISTINCT patient_num) AS patients, max(obsv_value_numeric) AS max_value

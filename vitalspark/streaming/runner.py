@@ -71,19 +71,24 @@ def start_batches(
         return writer.start(checkpointLocation=f"{folder}/progress")
 
 
-def replay(spark: SparkSession, path: str, copy_path: str, batches: int = 3) -> DataFrame:
+def replay(
+    spark: SparkSession, path: str, copy_path: str, batches: int = 3, period: str | None = None
+) -> DataFrame:
     """A Parquet table as a stream of about ``batches`` micro-batches, for backfills.
 
     A batch consists of whole files, however large. So each call copies the files that are new or
     changed since the last into smaller ones at ``copy_path``, and the stream reads those. To follow
     a folder where it lies, give a job ``spark.readStream`` instead.
+
+    ``period`` is a SQL condition that releases only part of the rows. A call with the next period
+    adds its rows to the same stream, also while that is running.
     """
     table, ready = spark.read.parquet(path), f"{copy_path}/ready"
     copies = [f"{ready}/{name}" for name in files.matching_names(spark, ready, "[0-9]*")]
     about = F.col("_metadata")
     changed_at = F.unix_micros(about.file_modification_time)
-    source = F.concat_ws(" ", about.file_path, about.file_size, changed_at).alias(_SOURCE)
-    rows = table.select("*", source)
+    source = F.concat_ws(" ", about.file_path, about.file_size, changed_at, F.lit(period))
+    rows = table.select("*", source.alias(_SOURCE)).where(period or "true")
     unseen = rows.select(_SOURCE).distinct()
     if copies:
         seen = spark.read.parquet(*(f"{copy}/_sources/list" for copy in copies))
