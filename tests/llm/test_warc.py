@@ -2,6 +2,7 @@ import base64
 import gzip
 import hashlib
 import json
+import tracemalloc
 import zipfile
 
 import pyarrow as pa
@@ -15,7 +16,7 @@ from vitalspark.llm.warc.reader import find_packages, read_records, resolve_revi
 from vitalspark.llm.warc.records import decode_record, encode_record
 from vitalspark.llm.warc.storage import ArchiveError
 from vitalspark.llm.warc.writer import write_archives
-from vitalspark.llm.warc.zip_directory import list_members
+from vitalspark.llm.warc.zip_directory import list_members, member_lines
 from vitalspark.runtime import small_table
 
 PAGES = "page_id long, url string, html string"
@@ -83,6 +84,35 @@ def test_members_are_located_through_either_directory(tmp_path, monkeypatch, zip
             list(list_members(pa.BufferReader(damaged)))
 
 
+def only_member(path, name, content, method):
+    with zipfile.ZipFile(path, "w") as package:
+        package.writestr(name, content, method)
+    file = pa.BufferReader(path.read_bytes())
+    return file, *list_members(file)
+
+
+@pytest.mark.parametrize("method", [zipfile.ZIP_STORED, zipfile.ZIP_DEFLATED])
+@pytest.mark.parametrize("name", ["a.cdx", "a.cdx.gz"])
+@pytest.mark.parametrize("chunk_bytes", [1, 7, 4096])
+def test_lines_are_whole_wherever_chunks_and_gzip_blocks_end(tmp_path, method, name, chunk_bytes):
+    blocks = [b"one\r\n\n" + b"two " * 900, b"", b"goes on\nlast"]
+    content = b"".join(map(gzip.compress, blocks) if name.endswith(".gz") else blocks)
+    file, member = only_member(tmp_path / "a.zip", name, content, method)
+    assert list(member_lines(file, member, chunk_bytes)) == b"".join(blocks).splitlines()
+
+
+def test_a_large_index_is_never_held_whole_and_a_cut_one_is_refused(tmp_path):
+    content = gzip.compress((b"x" * 999 + b"\n") * 50_000, 1)
+    file, member = only_member(tmp_path / "a.zip", "a.cdx.gz", content, zipfile.ZIP_STORED)
+    tracemalloc.start()
+    lines = sum(1 for _ in member_lines(file, member))
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert lines == 50_000 and peak < 10_000_000
+    with pytest.raises(ArchiveError, match="cut off"):
+        list(member_lines(file, member._replace(length=100)))
+
+
 def test_foreign_packages_are_read_unless_their_warc_is_deflated(spark, tmp_path):
     folder = tmp_path / "crawl 1"
     folder.mkdir()

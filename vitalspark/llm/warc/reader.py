@@ -1,6 +1,5 @@
 """Reading WARC records out of ZIP packages, such as WACZ files, without extracting them."""
 
-import gzip
 import json
 import zlib
 from collections.abc import Callable, Iterable, Iterator
@@ -14,7 +13,7 @@ from vitalspark.llm.arrow import arrow_schema, as_batches, as_rows
 from vitalspark.llm.frames import checkpointed, splittable_join
 from vitalspark.llm.warc import records
 from vitalspark.llm.warc.storage import ArchiveError, open_for_ranges, read_range
-from vitalspark.llm.warc.zip_directory import DEFLATED, STORED, ZipMember, list_members
+from vitalspark.llm.warc.zip_directory import STORED, ZipMember, list_members, member_lines
 
 RANGE_BYTES = 4 * 1024 * 1024
 _LOCATIONS = "path string, offset long, length long"
@@ -93,17 +92,12 @@ def _locate_records(file, path: str, _: Iterable[tuple]) -> Iterator[tuple]:
 
 
 def _index_entries(file, index: ZipMember) -> Iterator[tuple[str, int, int]]:
-    data = read_range(file, index.offset, index.length)
     try:
-        if index.method == DEFLATED:
-            data = zlib.decompress(data, -zlib.MAX_WBITS)
-        if index.name.endswith(".gz"):
-            data = gzip.decompress(data)
-        for line in data.splitlines():
+        for line in member_lines(file, index):
             if line and not line.startswith(b"!"):
                 entry = json.loads(line.split(b" ", 2)[-1])
                 yield entry["filename"], int(entry["offset"]), int(entry["length"])
-    except (zlib.error, OSError, EOFError, KeyError, TypeError, ValueError) as error:
+    except (zlib.error, KeyError, TypeError, ValueError) as error:
         raise ArchiveError(f"{index.name} is not a CDXJ index: {error}") from error
 
 

@@ -1,12 +1,16 @@
-"""Locating the members of a ZIP file from its central directory, by a few range reads."""
+"""Locating the members of a ZIP file from its central directory, and reading them by range."""
 
 import struct
-from collections.abc import Iterator
+import zlib
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 from vitalspark.llm.warc.storage import ArchiveError, read_range
 
 STORED, DEFLATED = 0, 8
+CHUNK_BYTES = 1024 * 1024
+# How zlib is told which wrapping to expect.
+_BARE, _GZIP = -zlib.MAX_WBITS, 16 + zlib.MAX_WBITS
 
 # Signatures and layouts of the ZIP format; x skips a field that is not needed.
 _END = b"PK\x05\x06", "<4xHH4xIIH"
@@ -47,6 +51,44 @@ def list_members(file) -> Iterator[ZipMember]:
         position += sum(widths)
 
 
+def member_lines(file, member: ZipMember, chunk_bytes: int = CHUNK_BYTES) -> Iterator[bytes]:
+    """The lines of a stored or deflated member, gunzipped too if its name ends in ``.gz``.
+
+    Only a chunk and a line are held at a time, so the member may be larger than a task's memory.
+    """
+    if member.method not in (STORED, DEFLATED):
+        raise ArchiveError(f"compression method {member.method} is not supported")
+    end = member.offset + member.length
+    starts = range(member.offset, end, chunk_bytes)
+    chunks = (read_range(file, start, min(chunk_bytes, end - start)) for start in starts)
+    if member.method == DEFLATED:
+        chunks = _inflated(chunks, _BARE, chunk_bytes)
+    if member.name.endswith(".gz"):
+        chunks = _inflated(chunks, _GZIP, chunk_bytes)
+    unfinished = b""
+    for chunk in chunks:
+        whole, ending, unfinished = (unfinished + chunk).rpartition(b"\n")
+        yield from (whole + ending).splitlines()
+    yield from unfinished.splitlines()
+
+
+def _inflated(chunks: Iterable[bytes], wrapping: int, chunk_bytes: int) -> Iterator[bytes]:
+    """Decompress one stream after another, as a large index consists of many gzip blocks."""
+    stream = None
+    for chunk in chunks:
+        while chunk:
+            stream = stream or zlib.decompressobj(wrapping)
+            yield stream.decompress(chunk, chunk_bytes)
+            if stream.eof:
+                chunk, stream = stream.unused_data, None
+            else:
+                chunk = stream.unconsumed_tail
+    if stream:
+        yield stream.flush()
+        if not stream.eof:
+            raise ArchiveError("the compressed data are cut off")
+
+
 def _find_directory(file) -> tuple[int, int]:
     """The offset and length of the central directory."""
     longest_tail = _size(_ZIP64_LOCATOR) + _size(_END) + _LONGEST_COMMENT
