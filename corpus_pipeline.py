@@ -13,6 +13,7 @@ from vitalspark.llm.mixing import resample
 from vitalspark.llm.sharding import assign_shards
 from vitalspark.runtime import scratch_folder
 from vitalspark.sources.inputs import DataFolder
+from vitalspark.sources.warehouse import FolderTable
 
 SHARDS = 24
 
@@ -52,10 +53,14 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
-    """Apply the stages to ``documents``, storing each result as Parquet for the next to read."""
+    """Apply the stages to ``documents``, storing each result as Parquet for the next to read.
+
+    A stage's folder appears only once it is complete, and a rerun into ``output`` replaces it.
+    """
     folder = output or scratch_folder(spark, "corpus")
     docs = DataFolder(spark, sf_dir).read("documents")
     for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
-        docs = spark.read.parquet(f"{folder}/{name}")
+        result = FolderTable(spark, folder, name)
+        result.replace(stage(spark, docs, sf_dir))
+        docs = result.read()
     return docs

@@ -1,8 +1,10 @@
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 import corpus_pipeline
 from tests.llm.corpus import ODD_ROWS, edited, speech
+from tests.support import Stopped, as_rows, stop_before_completing
 
 
 def test_every_stage_takes_effect_and_leaves_clean_documents_alone(spark, tmp_path):
@@ -41,6 +43,17 @@ def test_every_stage_takes_effect_and_leaves_clean_documents_alone(spark, tmp_pa
     assert set(sharded.score) == {"own"}
 
 
+def test_a_stopped_run_can_be_repeated_on_a_changed_corpus(spark, tmp_path, monkeypatch):
+    stages = [(name, lambda spark, docs, sf_dir: docs) for name in ("first", "second")]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
+    pq.write_table(pa.table({"doc_id": [1]}), tmp_path / "documents.parquet")
+    with stop_before_completing("second"), pytest.raises(Stopped):
+        corpus_pipeline.run(spark, str(tmp_path), str(tmp_path / "out"))
+    assert not (tmp_path / "out" / "second").exists()
+    pq.write_table(pa.table({"doc_id": [2]}), tmp_path / "documents.parquet")
+    assert as_rows(corpus_pipeline.run(spark, str(tmp_path), str(tmp_path / "out"))) == [(2,)]
+
+
 def test_an_empty_corpus_passes_through(spark, empty_corpus_dir):
     result = corpus_pipeline.run(spark, empty_corpus_dir)
     assert result.count() == 0 and result.columns[-2:] == ["shard", "slot"]
