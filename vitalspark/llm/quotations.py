@@ -3,8 +3,10 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from vitalspark.functions.arrays import with_value
 from vitalspark.llm.frames import checkpointed, numbered, splittable_join
 from vitalspark.llm.spans import elements, span
+from vitalspark.llm.text import text_or_empty
 
 MESSAGES_PER_PART = 64
 # A passage that very many messages share is searched in slices of this many messages.
@@ -71,19 +73,15 @@ def _parse(messages: DataFrame) -> DataFrame:
     lines = F.col("lines")
 
     def parse_line(line: Column) -> Column:
-        marks = F.regexp_extract(line, _QUOTE_MARKS, 0)
-        content = F.regexp_replace(line, _QUOTE_MARKS, "")
-        return F.struct(
-            F.regexp_count(marks, F.lit(">")).alias("level"),
-            content.alias("content"),
-            F.lower(F.trim(F.regexp_replace(content, r"\s{2,}|[\t-\r]", " "))).alias("normal"),
-        )
+        marks = F.when(line.contains(">"), F.regexp_extract(line, _QUOTE_MARKS, 0)).otherwise("")
+        return with_value(marks, lambda found: _parsed_line(line, found))
 
     def is_attribution(line: Column, index: Column) -> Column:
         following = F.get(lines, index + 1)
         opens = F.when((following["level"] <= line["level"]) & (following["normal"] == ""), 2)
         is_deeper = F.get(lines, index + opens.otherwise(1))["level"] > line["level"]
-        return is_deeper.eqNullSafe(True) & line["content"].rlike(_ATTRIBUTION)
+        introduces = line["normal"].endswith(":") & line["content"].rlike(_ATTRIBUTION)
+        return introduces & is_deeper.eqNullSafe(True)
 
     def paragraph_bounds(direction: int) -> Column:
         def is_bound(index: Column) -> Column:
@@ -107,7 +105,7 @@ def _parse(messages: DataFrame) -> DataFrame:
         F.zip_with(paragraph_bounds(-1), paragraph_bounds(1), paragraph),
     )
     own = F.concat_ws("\n", F.filter(lines, lambda line: line["level"] == 0)["content"])
-    split = F.split(F.coalesce("text", F.lit("")), r"\r?\n")
+    split = F.split(F.replace(text_or_empty(), F.lit("\r\n"), F.lit("\n")), "\n")
     return (
         messages.withColumn("lines", F.transform(split, parse_line))
         .withColumn("lines", F.filter(lines, lambda line, index: ~is_attribution(line, index)))
@@ -117,6 +115,21 @@ def _parse(messages: DataFrame) -> DataFrame:
     )
 
 
+def _parsed_line(line: Column, marks: Column) -> Column:
+    """A line's ``level``, its ``content`` after the marks, and the ``normal`` form to compare.
+
+    Most lines are singly spaced already, which is much cheaper to test than to bring about.
+    """
+    content = F.substr(line, F.length(marks) + 1)
+    is_ragged = line.contains("  ") | line.rlike(r"[\t-\r]")
+    spaced = F.when(is_ragged, F.regexp_replace(content, r"\s+", " ")).otherwise(content)
+    return F.struct(
+        (F.length(marks) - F.length(F.replace(marks, F.lit(">")))).alias("level"),
+        content.alias("content"),
+        F.lower(F.trim(spaced)).alias("normal"),
+    )
+
+
 def _parents(parsed: DataFrame, slice_messages: int) -> DataFrame:
     """Join each quoted passage to its latest earlier original, and let the passages vote.
 
