@@ -1,5 +1,6 @@
 """Small corpora. Every text here is made up for the tests."""
 
+import re
 from collections.abc import Iterable, Sequence
 from pathlib import Path
 from random import Random
@@ -72,6 +73,11 @@ def assert_columns_survive(result: DataFrame, *names: str) -> None:
         assert {row[name] for row in rows} == {f"own {name}"}
 
 
+def shuffles(table: DataFrame) -> list[str]:
+    """The partitioning of each shuffle in a table's plan since its last checkpoint."""
+    return re.findall(r"\bExchange (.*)", table._jdf.queryExecution().executedPlan().toString())
+
+
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as connection:
         for table in ("documents", "benchmark"):

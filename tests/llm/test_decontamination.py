@@ -1,6 +1,12 @@
 import pytest
 
-from tests.llm.corpus import assert_columns_survive, documents, prose, with_clashing_columns
+from tests.llm.corpus import (
+    assert_columns_survive,
+    documents,
+    prose,
+    shuffles,
+    with_clashing_columns,
+)
 from tests.support import assert_same_rows
 from vitalspark.llm.decontamination import (
     cut_contaminated_spans,
@@ -56,3 +62,7 @@ def test_dropping_leaves_clean_documents_alone_even_if_they_share_an_id(docs, be
     kept = drop_contaminated(docs, benchmark)
     assert kept.columns == docs.columns
     assert_same_rows(kept.select("doc_id", "text"), [ROWS[1], *ROWS[3:]])
+
+
+def test_dropping_a_few_documents_shuffles_no_text(docs, benchmark):
+    assert shuffles(drop_contaminated(docs, benchmark)) == []

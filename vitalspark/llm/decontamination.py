@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vitalspark.llm import spans
-from vitalspark.llm.frames import attach, checkpointed, spare_name
+from vitalspark.llm.frames import attach, checkpointed, filter_by_keys, spare_name
 from vitalspark.llm.text import WORD_CHARACTERS, document_key, words
 
 WINDOW_WORDS = 10
@@ -40,10 +40,12 @@ def find_contamination(
 def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, window_words: int = WINDOW_WORDS
 ) -> DataFrame:
-    """The documents, unchanged, in which no word is hit. Null and empty texts stay."""
-    found = spare_name(docs, "found")
-    marked = _with_spans(docs, benchmark, window_words, found)
-    return marked.where(F.col(found).isNull()).drop(found)
+    """The documents, unchanged, in which no word is hit. Null and empty texts stay.
+
+    Only the keys of hit documents are gathered; while they fit a broadcast, no text is shuffled.
+    """
+    hits = _occurrences(docs, benchmark, window_words, INDEX_BYTES).dropna(subset="positions")
+    return filter_by_keys(docs, document_key(), hits.select("key").distinct(), "anti")
 
 
 def cut_contaminated_spans(
@@ -78,23 +80,9 @@ def _findings(
     docs: DataFrame, benchmark: DataFrame, window_words: int, index_bytes: int
 ) -> DataFrame:
     """The result columns for each document key."""
-    if window_words < 1:
-        raise ValueError("a window needs at least one word")
-    windows = checkpointed(_benchmark_windows(benchmark, window_words))
-    text_bytes = F.octet_length(F.concat_ws("", "item_id", "window"))
-    size, lengths = windows.agg(
-        F.sum(text_bytes + _WORD_OVERHEAD * F.size("window") + _ROW_OVERHEAD),
-        F.collect_set(F.size("window")),
-    ).first()
-    passes = ceil((size or 1) / index_bytes)
-    turn = F.pmod(F.xxhash64("hash", "item_id"), F.lit(passes))
-    hits = [
-        checkpointed(_scan(docs, windows.where(turn == each), lengths or [window_words]))
-        for each in range(passes)
-    ]
     covered = F.col("covered")
     return (
-        reduce(DataFrame.union, hits)
+        _occurrences(docs, benchmark, window_words, index_bytes)
         .groupBy("key", "n_words")
         .agg(
             F.array_distinct(F.flatten(F.collect_set("positions"))).alias("covered"),
@@ -110,6 +98,27 @@ def _findings(
     )
 
 
+def _occurrences(
+    docs: DataFrame, benchmark: DataFrame, window_words: int, index_bytes: int
+) -> DataFrame:
+    """The rows of ``_scan`` for the whole benchmark, in as many passes as its size requires."""
+    if window_words < 1:
+        raise ValueError("a window needs at least one word")
+    windows = checkpointed(_benchmark_windows(benchmark, window_words))
+    text_bytes = F.octet_length(F.concat_ws("", "item_id", "window"))
+    size, lengths = windows.agg(
+        F.sum(text_bytes + _WORD_OVERHEAD * F.size("window") + _ROW_OVERHEAD),
+        F.collect_set(F.size("window")),
+    ).first()
+    passes = ceil((size or 1) / index_bytes)
+    turn = F.pmod(F.xxhash64("hash", "item_id"), F.lit(passes))
+    hits = [
+        checkpointed(_scan(docs, windows.where(turn == each), lengths or [window_words]))
+        for each in range(passes)
+    ]
+    return reduce(DataFrame.union, hits)
+
+
 def _benchmark_windows(benchmark: DataFrame, window_words: int) -> DataFrame:
     items = benchmark.select(F.col("item_id").cast("string"), words().alias("words"))
     last_start = F.greatest(F.size("words") - window_words + 1, F.lit(1))

@@ -6,6 +6,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from vitalspark.operators.joins import BROADCAST_BYTES, fits_broadcast
 from vitalspark.runtime import materialize, small_table
 from vitalspark.schema import quoted
 
@@ -75,6 +76,21 @@ def attach(rows: DataFrame, key: Column, results: DataFrame) -> DataFrame:
     return splittable_join(keyed, results.withColumnRenamed("key", name), name, "left").drop(name)
 
 
+def filter_by_keys(
+    rows: DataFrame, key: Column, keys: DataFrame, how: str, broadcast_bytes: int = BROADCAST_BYTES
+) -> DataFrame:
+    """The rows, unchanged, whose ``key`` is (``semi``) or is not (``anti``) among ``keys``.
+
+    Keys that measure at most ``broadcast_bytes`` are broadcast, so the rows stay where they are.
+    Beyond that both sides are shuffled, and hot keys are split.
+    """
+    name = spare_name(rows, "key")
+    keyed, keys = rows.withColumn(name, key), checkpointed(keys.toDF(name))
+    if fits_broadcast(keys, broadcast_bytes):
+        return keyed.join(F.broadcast(keys), name, how).drop(name)
+    return splittable_join(keyed, keys, name, how).drop(name)
+
+
 def numbered(rows: DataFrame, order: Sequence[str], name: str) -> tuple[DataFrame, int]:
     """Number all rows from 0 in the given order, nulls first, and count them.
 
