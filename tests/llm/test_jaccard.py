@@ -113,6 +113,14 @@ def test_one_row_of_each_group_stays_and_the_threshold_is_inclusive(spark):
     assert_same_rows(kept.select("doc_id"), zip(ids))
 
 
+def test_the_same_one_of_many_rows_with_one_id_and_text_stays_in_any_partitioning(spark):
+    rows = [(doc_id, prose(str(doc_id), 20), n) for doc_id in (1, None) for n in range(300)]
+    docs = small_table(spark, [*rows, (2, prose(2, 20), 0)], "doc_id long, text string, row int")
+    kept = JaccardJoin().drop_near_copies(docs).collect()
+    assert len(kept) == 3 and {row.doc_id for row in kept} == {1, 2, None}
+    assert_same_rows(JaccardJoin().drop_near_copies(docs.repartition(5)), kept)
+
+
 def test_components_of_a_scrambled_chain_and_a_hub(spark):
     chain = [number * 31 % 67 for number in range(67)]
     links = [*zip(chain, chain[1:]), *((999, leaf) for leaf in range(100, 400)), (500, 500)]

@@ -3,15 +3,16 @@
 from dataclasses import dataclass
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vitalspark.llm.components import connected_components
-from vitalspark.llm.frames import attach, checkpointed, row_hash, spare_name, splittable_join
+from vitalspark.llm.frames import attach, checkpointed, filter_by_keys, row_hash, splittable_join
 from vitalspark.llm.jaccard.neighbourhoods import BLOCK_BYTES, neighbourhoods, shingle_sets
 from vitalspark.llm.jaccard.regions import join_regions
 from vitalspark.llm.jaccard.voronoi import JoinRule
 from vitalspark.llm.text import text_or_empty
+from vitalspark.schema import quoted
 
 
 @dataclass(frozen=True)
@@ -51,19 +52,29 @@ class JaccardJoin:
         return marked.withColumn("component_id", component.otherwise(F.col("doc_id")))
 
     def drop_near_copies(self, docs: DataFrame) -> DataFrame:
-        """Exactly one row of each group, that with the smallest id, and all rows without words."""
-        key, copy = spare_name(docs, "key"), spare_name(docs, "copy")
+        """Exactly one row of each group, that with the smallest id, and all rows without words.
+
+        A chosen id and text can be on several rows only if that id repeats. Those rows alone are
+        reduced to one, within each task first; all others are merely filtered.
+        """
         firsts = self._grouped_texts(docs).where(F.col("key") == F.col("first_key"))
-        chosen = firsts.select(_row_key(F.col("component_id"), F.col("key")).alias(key))
-        has_words = text_or_empty().rlike(r"\S")
-        kept = (
-            docs.where(has_words)
-            .withColumn(key, _row_key(F.col("doc_id"), _digest()))
-            .join(chosen, key, "semi")
-            .withColumn(copy, F.row_number().over(Window.partitionBy(key).orderBy(row_hash(docs))))
-            .where(F.col(copy) == 1)
+        repeated_ids = docs.groupBy("doc_id").count().where(F.col("count") > 1)
+        chosen = checkpointed(
+            firsts.where(F.col("n_shingles") > 0)
+            .join(repeated_ids, F.col("component_id").eqNullSafe(F.col("doc_id")), "left")
+            .select(
+                _row_key(F.col("component_id"), F.col("key")).alias("key"),
+                F.col("count").isNotNull().alias("repeats"),
+            )
         )
-        return kept.drop(key, copy).union(docs.where(~has_words))
+        key = _row_key(F.col("doc_id"), _digest())
+        kept = filter_by_keys(docs, key, chosen.where(~F.col("repeats")).select("key"), "semi")
+        ambiguous = chosen.where("repeats").select("key")
+        if not ambiguous.isEmpty():
+            one = F.min_by(F.struct(*map(quoted, docs.columns)), row_hash(docs)).alias("row")
+            copies = filter_by_keys(docs, key, ambiguous, "semi")
+            kept = kept.union(copies.groupBy(key.alias("key")).agg(one).select("row.*"))
+        return kept.union(docs.where(~text_or_empty().rlike(r"\S")))
 
     def pairs(self, docs: DataFrame) -> tuple[DataFrame, DataFrame]:
         """Every link between two different texts, and which text each document has.
