@@ -2,6 +2,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.corpus import ODD_ROWS, assert_columns_survive, prose, with_clashing_columns
 from tests.support import assert_same_rows
@@ -49,6 +50,25 @@ def test_each_source_gets_its_budget_in_whole_epochs_and_a_rest(spark):
     assert_same_rows(mix_sources(docs.repartition(3), target, block_rows=50), draws)
 
 
+def test_a_budget_may_end_among_identical_rows_which_stay_spread_over_tasks(spark):
+    docs = spark.range(6000, numPartitions=12).select(
+        F.lit(1).alias("doc_id"), F.lit("one two three").alias("text"), F.lit("web").alias("source")
+    )
+    draws = mix_sources(docs, MixTarget(budget=0.7001))
+    per_task = [count for _, count in draws.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 4201 and max(per_task) < 4201 / 2
+
+
+def test_only_the_block_in_which_the_budget_ends_leaves_its_task(spark):
+    docs = spark.range(4000, numPartitions=4).select(
+        F.col("id").alias("doc_id"), F.lit("word").alias("text"), F.lit("web").alias("source")
+    )
+    draws = mix_sources(docs, MixTarget(budget=1.5), block_rows=20)
+    places = draws.select("doc_id", F.spark_partition_id()).collect()
+    assert len(places) == 6000
+    assert sum(task != doc_id // 1000 for doc_id, task in places) < 50
+
+
 def test_a_target_that_is_already_met_keeps_every_row_once(spark):
     rows = [(*row, [None, "web"][number % 2]) for number, row in enumerate(ODD_ROWS)]
     docs = with_clashing_columns(small_table(spark, rows, SCHEMA), "weight", "block", "epoch")

@@ -6,8 +6,9 @@ from math import ceil
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from vitalspark.llm.frames import checkpointed, row_hash, spare_name, unwrapped, wrapped
+from vitalspark.llm.frames import checkpointed, unwrapped, wrapped
 from vitalspark.llm.text import text_or_empty
+from vitalspark.operators.joins import join_lookup
 from vitalspark.schema import quoted
 
 # Each pass over the sources evaluates every midpoint that this many bisection steps can reach.
@@ -15,6 +16,8 @@ _STEPS_PER_PASS, _PASSES = 6, 4
 _SLACK = 1e-12
 # A source's blocks are ordered by one task, as one small row each.
 MAX_BLOCKS = 2**18
+# A block's rank in an epoch is 32 random bits, followed by its number so that no two are tied.
+_RANKS = 2**32 * MAX_BLOCKS
 
 
 @dataclass(frozen=True)
@@ -35,9 +38,9 @@ class MixTarget:
             raise ValueError("need 0 <= entropy <= 1 and 0 < budget <= max_epochs")
 
 
-def token_count() -> Column:
-    """The number of tokens of ``text``, taken as runs without ASCII white space."""
-    return F.regexp_count(text_or_empty(), F.lit(r"\S+")).cast("long")
+def token_count(name: str = "text") -> Column:
+    """The number of tokens of a text, taken as runs without ASCII white space."""
+    return F.regexp_count(text_or_empty(name), F.lit(r"\S+")).cast("long")
 
 
 def source_weights(totals: DataFrame, target: MixTarget = MixTarget()) -> DataFrame:
@@ -64,7 +67,10 @@ def mix_sources(
     A source's documents are hashed into blocks, which each epoch visits in a new seeded order.
     Documents are drawn while the source's budget lasts, so it is exceeded by less than one
     document, and no document is drawn twice before all are drawn once. ``progress``, from 0 to 1,
-    is the share of the budget used when the block begins; ordering by it interleaves the sources.
+    is how far along its source's draws the block lies; ordering by it interleaves the sources.
+
+    A document computes its block's rank by itself, so it needs to know only where its source's
+    budget ends. Just the one block in which that happens is shuffled; all others stay in place.
 
     A null source is a source of its own. Null and empty texts cost nothing and are drawn with
     their neighbours, but a source without any token gets no draws. Repeated rows are separate
@@ -72,28 +78,30 @@ def mix_sources(
     """
     docs = docs.drop("n_tokens", "weight", "epoch", "progress")
     blocks = min(max(ceil(docs.count() / block_rows), 1), MAX_BLOCKS)
-    number = F.pmod(F.xxhash64("doc_id", "text", F.lit(seed)), F.lit(blocks))
-    block, turn, visits, before = (spare_name(docs, n) for n in ("block", "turn", "visits", "used"))
-    # As a field of a struct, a null source joins like any other.
-    key = F.struct(F.struct("source").alias("origin"), number.alias("number"))
-    placed = docs.withColumns({block: key, turn: row_hash(docs), "n_tokens": token_count()})
-
-    sizes = checkpointed(
-        placed.groupBy(F.col(block).alias("block")).agg(F.sum("n_tokens").alias("size"))
-    ).withColumn("origin", F.col("block.origin"))
+    placed = docs.select(
+        F.struct(*map(quoted, docs.columns)).alias("row"),
+        # As a field of a struct, a null source joins like any other.
+        F.struct("source").alias("origin"),
+        F.pmod(F.xxhash64("doc_id", "text", F.lit(seed)), F.lit(blocks)).alias("block"),
+    )
+    n_tokens = token_count("row.text")
+    sizes = checkpointed(placed.groupBy("origin", "block").agg(F.sum(n_tokens).alias("size")))
     weights = source_weights(sizes.groupBy("origin").agg(F.sum("size").alias("tokens")), target)
-    schedule = _schedule(sizes.join(weights, "origin"), seed).toDF(block, "weight", visits)
-
-    in_block = Window.partitionBy(block).orderBy(turn)
-    earlier = in_block.rowsBetween(Window.unboundedPreceding, -1)
-    draws = F.transform(
-        F.filter(visits, lambda visit: F.col(before) < visit["allowance"]),
-        lambda visit: visit.dropFields("allowance"),
+    planned = join_lookup(placed, _stops(sizes.join(weights, "origin"), seed), "origin")
+
+    epochs, epoch, stop = F.col("epochs"), F.col("epoch"), F.col("stop")
+    last_rank = _rank(epochs, seed)
+    visits = epochs + F.when(last_rank < stop, 1).otherwise(0)
+    whole_blocks = (
+        planned.where(visits > 0)
+        .withColumn("n_tokens", n_tokens)
+        .withColumn("epoch", F.explode(F.sequence(F.lit(0), visits - 1)))
     )
-    return (
-        placed.join(schedule, block)
-        .withColumn(before, F.zeroifnull(F.sum("n_tokens").over(earlier)))
-        .select(*map(quoted, docs.columns), "n_tokens", "weight", F.inline(draws))
+    last_blocks = _within_allowance(planned.where(last_rank == stop)).withColumn("epoch", epochs)
+    end = epochs + F.zeroifnull(stop / _RANKS + 1 / blocks)
+    progress = (epoch + _rank(epoch, seed) / _RANKS) / end
+    return whole_blocks.unionByName(last_blocks).select(
+        "row.*", "n_tokens", "weight", "epoch", progress.alias("progress")
     )
 
 
@@ -102,27 +110,51 @@ def resample(docs: DataFrame, target: MixTarget = MixTarget(), seed: int = 0) ->
     return unwrapped(mix_sources(wrapped(docs), target, seed), docs)
 
 
-def _schedule(blocks: DataFrame, seed: int) -> DataFrame:
-    """For each block that is reached, its visits and the tokens that each may take from it."""
-    tokens, budget, epoch, size = map(F.col, ("tokens", "budget", "epoch", "size"))
-    last_epoch = F.call_function("div", budget - 1, tokens)
-    permutation = Window.partitionBy("origin", "epoch").orderBy(
-        F.xxhash64("block", "epoch", F.lit(seed)), "block"
+def _rank(epoch: Column, seed: int) -> Column:
+    """A number below ``_RANKS`` by which an epoch orders the blocks of a source."""
+    draw = F.xxhash64("origin", "block", epoch, F.lit(seed))
+    return F.shiftrightunsigned(draw, 32) * MAX_BLOCKS + F.col("block")
+
+
+def _stops(blocks: DataFrame, seed: int) -> DataFrame:
+    """Where each source's budget ends: after so many whole ``epochs``, and then in some block.
+
+    ``stop`` is that block's rank and ``allowance`` the tokens left for it. Both are null if the
+    whole epochs use the budget up.
+    """
+    permutation = Window.partitionBy("origin").orderBy("stop")
+    used = F.zeroifnull(F.sum("size").over(permutation.rowsBetween(Window.unboundedPreceding, -1)))
+    last = F.max(F.when(F.col("allowance") > 0, F.struct("stop", "allowance")))
+    return (
+        blocks.withColumn("epochs", F.expr("budget div tokens").cast("int"))
+        .withColumn("stop", _rank(F.col("epochs"), seed))
+        .withColumn("allowance", F.col("budget") % F.col("tokens") - used)
+        .groupBy("origin", "weight", "epochs")
+        .agg(last["stop"].alias("stop"), last["allowance"].alias("allowance"))
     )
-    earlier = permutation.rowsBetween(Window.unboundedPreceding, -1)
-    used = F.col("used")
-    # A complete epoch takes every document, also one without tokens at its very end.
-    allowance = F.when((epoch + 1) * tokens <= budget, size + 1).otherwise(budget - used)
-    progress = (used / budget).alias("progress")
-    visit = F.struct(epoch.cast("int").alias("epoch"), progress, "allowance")
+
+
+def _within_allowance(block: DataFrame) -> DataFrame:
+    """Of one block per source, the rows that begin before its ``allowance`` is used up.
+
+    Identical rows are counted in each input partition, ordered as those counts, and spread over
+    tasks again before they are repeated. So even a third of all rows never meet in one task.
+    """
+    n_tokens, copies, left = F.col("n_tokens"), F.col("count"), F.col("left")
+    order = Window.partitionBy("origin").orderBy(F.xxhash64(F.col("row").cast("string")), "piece")
+    used = F.sum(n_tokens * copies).over(order.rowsBetween(Window.unboundedPreceding, -1))
+    tasks = int(block.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
-        blocks.where(budget > 0)
-        .select("*", F.explode(F.sequence(F.lit(0), last_epoch)).alias("epoch"))
-        .withColumn("used", epoch * tokens + F.zeroifnull(F.sum(size).over(earlier)))
-        .withColumn("allowance", allowance)
-        .where(F.col("allowance") > 0)
-        .groupBy("block", "weight")
-        .agg(F.collect_list(visit).alias("visits"))
+        block.withColumn("piece", F.spark_partition_id())
+        .groupBy(*block.columns, "piece")
+        .count()
+        .withColumn("n_tokens", token_count("row.text"))
+        .withColumn("left", F.col("allowance") - F.zeroifnull(used))
+        .where(left > 0)
+        .withColumn("count", F.least(copies, F.ceil(F.try_divide(left, n_tokens))))
+        .repartition(tasks, "origin", F.when(copies > 1, F.col("piece")))
+        .withColumn("copy", F.explode(F.sequence(F.lit(1), copies)))
+        .select(*block.columns, "n_tokens")
     )
 
 
