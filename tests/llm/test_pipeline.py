@@ -3,8 +3,9 @@ import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
-from tests.llm.corpus import ODD_ROWS, edited, speech
-from tests.support import Stopped, as_rows, stop_before_completing
+from tests.llm.corpus import ODD_ROWS, edited, run_sql, speech
+from tests.support import Stopped, as_rows, assert_same_rows, stop_before_completing
+from vitalspark.llm.queries_sql import BENCHMARK_CONTAMINATION, JACCARD_GROUPS
 
 
 def test_every_stage_takes_effect_and_leaves_clean_documents_alone(spark, tmp_path):
@@ -43,6 +44,22 @@ def test_every_stage_takes_effect_and_leaves_clean_documents_alone(spark, tmp_pa
     assert set(sharded.score) == {"own"}
 
 
+@pytest.mark.parametrize(
+    "stage, sql, condition",
+    [
+        (corpus_pipeline.remove_near_duplicates, JACCARD_GROUPS, "doc_id = component_id"),
+        (corpus_pipeline.decontaminate, BENCHMARK_CONTAMINATION, "NOT contaminated"),
+    ],
+    ids=["near_duplicates", "decontamination"],
+)
+def test_a_filtering_stage_keeps_what_sql_keeps(spark, medium_dir, stage, sql, condition):
+    docs = spark.read.parquet(f"{medium_dir}/documents.parquet")
+    kept = f"SELECT doc_id FROM ({sql}) WHERE {condition}"
+    expected = run_sql(f"FROM documents WHERE doc_id IN ({kept})", medium_dir)
+    assert 0 < expected.num_rows < docs.count()
+    assert_same_rows(stage(spark, docs, medium_dir), expected)
+
+
 def test_a_stopped_run_can_be_repeated_on_a_changed_corpus(spark, tmp_path, monkeypatch):
     stages = [(name, lambda spark, docs, sf_dir: docs) for name in ("first", "second")]
     monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
