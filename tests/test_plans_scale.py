@@ -13,6 +13,8 @@ from vitalspark.errors import StorageError
 from vitalspark.operators.features import PACKED
 from vitalspark.plans import accuracy, care, extracts, features, quality
 from vitalspark.runtime import materialize, shared_folder
+from vitalspark.streaming.feed import monitor_codes, track_statistics
+from vitalspark.streaming.runner import replay
 
 
 def plan_of(table) -> str:
@@ -62,6 +64,20 @@ def test_no_cross_join_python_step_or_single_partition(spark, small_dir, query):
     assert not re.findall(r"Cartesian|NestedLoop|EvalPython|InPandas|InArrow|SinglePartition", plan)
 
 
+@pytest.mark.parametrize(
+    "job, first_key", [(track_statistics, "dataset_name"), (monitor_codes, "observed_day")]
+)
+def test_a_stream_reduces_its_rows_before_each_shuffle(spark, small_dir, tmp_path, job, first_key):
+    feed = replay(spark, f"{small_dir}/observation_feed.parquet", f"{tmp_path}/copy", batches=1)
+    query = job(feed, str(tmp_path)).query
+    query.awaitTermination()
+    plan = query._jsq.explainInternal(False)
+    below_shuffle = dict(re.findall(r"Exchange hashpartitioning\((\w+).*\n(.*)", plan))
+    assert list(below_shuffle) == [first_key, "delivery"]
+    assert "partial_" in below_shuffle[first_key] and "MapInArrow" in below_shuffle["delivery"]
+    assert not re.findall(r"EvalPython|InPandas|SinglePartition|patient_name", plan)
+
+
 def test_a_backtest_shuffles_on_no_code_or_input_name(spark, small_dir):
     with setting(spark, "spark.sql.autoBroadcastJoinThreshold", -1):
         plan = plans_behind(accuracy.catalog_backtest, spark, small_dir)
