@@ -69,6 +69,14 @@ def test_only_the_block_in_which_the_budget_ends_leaves_its_task(spark):
     assert sum(task != doc_id // 1000 for doc_id, task in places) < 50
 
 
+def test_sources_too_many_to_broadcast_give_the_same_draws(spark, monkeypatch):
+    rows = [(n, prose(n, 1 + n % 9), ["big", "big", "small", None][n % 4]) for n in range(200)]
+    docs = small_table(spark, rows, SCHEMA)
+    draws = mix_sources(docs, block_rows=20).collect()
+    monkeypatch.setattr("vitalspark.operators.joins.fits_broadcast", lambda table, limit: False)
+    assert_same_rows(mix_sources(docs, block_rows=20), draws)
+
+
 def test_a_target_that_is_already_met_keeps_every_row_once(spark):
     rows = [(*row, [None, "web"][number % 2]) for number, row in enumerate(ODD_ROWS)]
     docs = with_clashing_columns(small_table(spark, rows, SCHEMA), "weight", "block", "epoch")
