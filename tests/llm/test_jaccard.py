@@ -16,6 +16,7 @@ from tests.llm.corpus import (
 )
 from tests.support import assert_same_rows
 from vitalspark.llm.components import connected_components
+from vitalspark.llm.jaccard import regions
 from vitalspark.llm.jaccard.join import JaccardJoin
 from vitalspark.llm.jaccard.sets import shingle_set
 from vitalspark.llm.jaccard.voronoi import JoinRule, Member, join_region
@@ -74,6 +75,55 @@ def test_recursive_splits_lose_no_link(shapes, threshold):
     assert smallest_reachable(sets, spanning) == smallest_reachable(sets, expected)
 
 
+@settings(max_examples=150, deadline=None, derandomize=True)
+@given(
+    st.lists(
+        st.tuples(
+            st.integers(0, 40),
+            st.integers(12, 24),
+            st.sampled_from([(True, False), (False, True), (True, True)]),
+        ),
+        min_size=20,
+        max_size=70,
+    ),
+    st.sampled_from([Fraction(3, 4), Fraction(9, 10), Fraction(1, 3), Fraction(1)]),
+)
+def test_every_probe_meets_every_resident_in_any_mix_of_roles(shapes, threshold):
+    members = [
+        Member(n, np.arange(start, start + size, dtype=np.uint64), *roles)
+        for n, (start, size, roles) in enumerate(shapes)
+    ]
+    sets = {each.node: set(each.shingles.tolist()) for each in members}
+    true = all_links(sets, threshold)
+    owed = {
+        (a, b)
+        for a, b in true
+        if (members[a].probe and members[b].resident) or (members[b].probe and members[a].resident)
+    }
+    links = join_region(members, JoinRule(threshold, spanning=False))
+    found = {(min(a, b), max(a, b)): score for a, b, score in links if a != b}
+    assert owed <= found.keys() and found.items() <= true.items()
+    groups = smallest_reachable(sets, join_region(members, JoinRule(threshold, spanning=True)))
+    true_groups = smallest_reachable(sets, true)
+    assert all(groups[a] == groups[b] for a, b in owed)
+    assert all(true_groups[node] == true_groups[first] for node, first in groups.items())
+
+
+def test_tiles_lose_no_link_and_break_no_chain(spark, monkeypatch):
+    monkeypatch.setattr(regions, "_DEEPEST_SPLIT", 0)
+    nodes = [100 * chain + place for chain in range(10) for place in range(40)]
+    sets = {n: set(range(2 * n, 2 * n + 20)) for n in nodes}
+    rows = [(n // 100, n, np.array(sorted(sets[n]), np.uint64).tobytes()) for n in nodes]
+    members = small_table(spark, rows, "region long, node long, shingles binary")
+    links, spanning = (
+        regions.join_regions(members, JoinRule(Fraction(3, 4), spanning), 1700).collect()
+        for spanning in (False, True)
+    )
+    expected = all_links(sets)
+    assert {(min(a, b), max(a, b)): score for a, b, score in links if a != b} == expected
+    assert smallest_reachable(sets, spanning) == smallest_reachable(sets, expected)
+
+
 def test_a_group_of_near_copies_is_spanned_without_all_its_pairs():
     texts = [edited(prose(1, 300), seed, 2).encode() for seed in range(500)]
     members = [Member(n, shingle_set(text, 5), True, True) for n, text in enumerate(texts)]

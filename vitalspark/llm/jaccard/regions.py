@@ -88,12 +88,13 @@ def _piece(load: str, task_shingles: int) -> tuple[Column, Column]:
 def _split(members: DataFrame, large: DataFrame, rule: JoinRule, task_shingles: int) -> DataFrame:
     """One row for each child that a member enters, and one for each link to a ``pivot``.
 
-    Every piece of a region gets the same candidates, and so derives the same pivots.
+    Every piece of a region gets the same candidates, and so derives the same pivots. These regions
+    are all mutual: every resident probes at first, and a split ends that only for a whole core.
     """
     schema = arrow_schema(_ROUTED)
 
     def route(key: tuple[pa.Scalar, ...], piece: pa.Table, candidates: pa.Table) -> pa.Table:
-        pivots = Pivots(_members(sorted(as_rows([candidates.select(_MEMBER)]))), rule)
+        pivots = Pivots(_members(sorted(as_rows([candidates.select(_MEMBER)]))), rule, mutual=True)
         region, rows = key[0].as_py(), []
         for places, links in map(pivots.route, _members(as_rows([piece.select(_MEMBER)]))):
             for child, (node, shingles, resident, probe) in places:

@@ -57,9 +57,12 @@ class JoinRule:
 
 
 class Pivots:
-    """Central, well separated residents among some candidates, and the children they define."""
+    """Central, well separated residents among some candidates, and the children they define.
 
-    def __init__(self, candidates: Sequence[Member], rule: JoinRule) -> None:
+    A region is ``mutual`` if its residents either all probe or all do not.
+    """
+
+    def __init__(self, candidates: Sequence[Member], rule: JoinRule, mutual: bool) -> None:
         index = SetIndex([each.shingles for each in candidates])
         apart = 1 - np.array([rule.measure(index, each.shingles)[0] for each in candidates])
         self._reach = max(0.5, rule.radius)
@@ -68,13 +71,15 @@ class Pivots:
             if (apart[candidate, chosen] > self._reach).all():
                 chosen.append(candidate)
         self._rule = rule
+        self._mutual = mutual
         self._nodes = np.array([candidates[each].node for each in chosen])
         self._index = SetIndex([candidates[each].shingles for each in chosen])
 
     def route(self, member: Member) -> tuple[list[tuple[int, Member]], list[Link]]:
         """The children that a member enters, and the links that spare it others.
 
-        Of two members that have both roles, only the one in the later child visits the other.
+        Of two residents of a mutual region, only the one in the later child visits the other.
+        Elsewhere the later one may not probe, so a probe visits the later children as well.
         When spanning, a core is connected through its pivot, so whoever is linked to the pivot
         need not probe it.
         """
@@ -89,7 +94,9 @@ class Pivots:
         if member.resident:
             home = self._home(distance, linked)
             places.append((home, member._replace(probe=member.probe and bool(visits[home]))))
-            visits[home:] = False
+            visits[home] = False
+            if self._mutual:
+                visits[home:] = False
         if member.probe:
             guest = member._replace(resident=False)
             places += [(child, guest) for child in np.flatnonzero(visits).tolist()]
@@ -115,7 +122,8 @@ def join_region(members: Sequence[Member], rule: JoinRule) -> Iterator[Link]:
     work = _comparisons(members)
     if work > _FEW_COMPARISONS:
         residents = [each for each in members if each.resident]
-        pivots = Pivots(Random(work).sample(residents, min(PIVOT_CANDIDATES, len(residents))), rule)
+        candidates = Random(work).sample(residents, min(PIVOT_CANDIDATES, len(residents)))
+        pivots = Pivots(candidates, rule, mutual=len({each.probe for each in residents}) == 1)
         children, links = defaultdict(list), []
         for places, shortcuts in map(pivots.route, members):
             links += shortcuts
