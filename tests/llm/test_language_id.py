@@ -38,6 +38,28 @@ def test_the_whole_text_decides_and_narrow_margins_are_rejected(spark, model):
     assert_columns_survive(kept, "verdict", "score", "lang")
 
 
+def test_words_after_a_long_shared_opening_are_learned(spark):
+    # The opening and both languages are made up for this test.
+    opening = "shared notice " * 1000
+    labels = enumerate(["aa", "bb"] * 5)
+    rows = [(n, opening + speech(n, 200, lang), lang) for n, lang in labels]
+    model = LanguageModel.fit(small_table(spark, rows, "doc_id long, text string, lang string"))
+    for _, text, lang in rows:
+        assert set(text.encode().split()) <= set(model.dictionaries[lang].split())
+    docs = documents(spark, [(0, speech(100, 50, "aa")), (1, speech(101, 50, "bb"))])
+    predicted = model.predict(docs).select("doc_id", "lang_pred", "rejected")
+    assert_same_rows(predicted, [(0, "aa", False), (1, "bb", False)])
+
+
+@pytest.mark.parametrize("size", [4, 7, 100])
+def test_a_dictionary_ends_with_the_words_that_most_different_texts_use(spark, size):
+    texts = ["a a a z é", "a a a z é", "a a a z é", "B z é c", "b, c d", "b"]
+    rows = [(n, text, "aa") for n, text in enumerate(texts)]
+    labelled = small_table(spark, rows, "doc_id long, text string, lang string")
+    model = LanguageModel.fit(labelled, dictionary_bytes=size)
+    assert model.dictionaries == {"aa": " a d c z é b ".encode()[-size:]}
+
+
 def test_filtering_classifies_each_text_once(spark, model):
     kept = model.drop_rejected(documents(spark, [(1, "abc")]))
     assert kept._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1

@@ -1,6 +1,5 @@
 """Language identification by compression: a text is smallest under its language's dictionary."""
 
-from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
@@ -9,7 +8,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vitalspark.llm.arrow import arrow_schema
+from vitalspark.llm.arrow import arrow_schema, as_batches, as_rows
 from vitalspark.llm.frames import spare_name, uniform_hash, unwrapped, wrapped
 from vitalspark.llm.text import has_letter
 from vitalspark.operators.ordering import top_per_group
@@ -17,8 +16,6 @@ from vitalspark.runtime import collect_bounded, small_table
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 1000
-# Training reads at most this much of one sampled document, so that no document dominates.
-SAMPLE_CHARACTERS = 4096
 
 _LEVEL = 5
 # A long text would soon be its own best dictionary, so it is compressed in independent chunks.
@@ -28,6 +25,7 @@ _FRAME_OVERHEAD = 9
 _PADDING = b" " * 24
 _LETTERS_ONLY = bytes(code if code > 127 or chr(code).isalpha() else 32 for code in range(256))
 _VERDICT = "lang string, margin double"
+_WORD_USES = "lang string, word binary"
 
 
 @dataclass(frozen=True)
@@ -44,16 +42,17 @@ class LanguageModel:
 
         Each language's dictionary lists the words that most of its sampled documents use. The
         sample has at most ``sample_documents`` per language, drawn by hash from all its rows.
+        Each is read whole and counts once for a word, however often it repeats it.
         """
 
-        def build(sample: pa.Table) -> pa.Table:
-            content = _dictionary(sample["text"].to_pylist(), dictionary_bytes)
-            return pa.table({"lang": sample["lang"][:1], "content": [content]})
+        def build(words: pa.Table) -> pa.Table:
+            content = _dictionary(as_rows([words.select(["count", "word"])]), dictionary_bytes)
+            return pa.table({"lang": words["lang"][:1], "content": [content]})
 
         usable = labelled.where(F.col("lang").isNotNull() & has_letter()).select(
             F.col("lang").cast("string"),
             uniform_hash("doc_id", "text").alias("draw"),
-            F.make_valid_utf8(F.left("text", F.lit(SAMPLE_CHARACTERS))).alias("text"),
+            "text",
         )
         counts = collect_bounded(usable.groupBy("lang").count(), MAX_LANGUAGES, "languages")
         counts.sort(key=lambda row: (-row["count"], row.lang))
@@ -62,7 +61,11 @@ class LanguageModel:
         limits = small_table(labelled.sparkSession, shares, "lang string, share double")
         drawn = usable.join(F.broadcast(limits), "lang").where(F.col("draw") <= F.col("share"))
         sample = top_per_group(drawn, ["lang"], ["draw"], sample_documents, "rank")
-        built = sample.groupBy("lang").applyInArrow(build, "lang string, content binary")
+        # A word and its space take two bytes at least, so no further word could fit.
+        room = dictionary_bytes // 2 + 1
+        widest_first = [F.desc("count"), F.desc("word")]
+        words = top_per_group(_word_usage(sample), ["lang"], widest_first, room, "rank")
+        built = words.groupBy("lang").applyInArrow(build, "lang string, content binary")
         contents = dict(built.collect())
         return cls({lang: bytes(contents[lang]) for lang, _ in counts if lang in contents})
 
@@ -107,10 +110,21 @@ def _words(text: str) -> list[bytes]:
     return text.lower().encode().translate(_LETTERS_ONLY).split()
 
 
-def _dictionary(texts: Iterable[str], size: int) -> bytes:
+def _word_usage(sample: DataFrame) -> DataFrame:
+    """For each ``lang`` and ``word``, the ``count`` of different texts that use it."""
+    schema = arrow_schema(_WORD_USES)
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        uses = ((lang, word) for lang, text in as_rows(batches) for word in set(_words(text)))
+        return as_batches(uses, schema)
+
+    texts = sample.select("lang", F.make_valid_utf8("text").alias("text")).distinct()
+    return texts.mapInArrow(split, _WORD_USES).groupBy("lang", "word").count()
+
+
+def _dictionary(usage: Iterable[tuple[int, bytes]], size: int) -> bytes:
     """The most widely used words come last, where matches are cheapest."""
-    usage = Counter(word for text in set(texts) for word in set(_words(text)))
-    return b" ".join([b"", *sorted(usage, key=lambda word: (usage[word], word)), b""])[-size:]
+    return b" ".join([b"", *(word for _, word in sorted(usage)), b""])[-size:]
 
 
 def _compressor(content: bytes) -> zstandard.ZstdCompressor:
