@@ -2,6 +2,7 @@ import csv
 import json
 from datetime import date, datetime
 from itertools import product
+from random import Random
 
 import pytest
 from pyspark.errors import PySparkException
@@ -16,9 +17,9 @@ from vitalspark.operators.patients import summarize
 from vitalspark.operators.uploads import MAX_LISTED_UPLOADS, parse_uploads
 from vitalspark.plans.extracts import warehouse_table_replace
 from vitalspark.plans.extracts_sql import WAREHOUSE_TABLE_REPLACE
-from vitalspark.runtime import small_table
+from vitalspark.runtime import materialize, small_table
 from vitalspark.schema import TRAINING_COLUMNS
-from vitalspark.sources import stored_table
+from vitalspark.sources import csv_records, stored_table
 from vitalspark.sources.csv_files import parse_extract, read_extract, write_snapshot
 from vitalspark.sources.inputs import read_observations
 from vitalspark.sources.payloads import write_payloads
@@ -125,6 +126,40 @@ def test_one_file_with_quoted_line_breaks_is_read_by_many_tasks(spark, tmp_path)
     assert_same_rows(extract, rows)
 
 
+def test_no_task_gathers_the_quoted_line_breaks_of_a_file(spark, tmp_path, monkeypatch):
+    records, steps = [f'{number},"a\nb"' for number in range(2000)], []
+    (tmp_path / "a.csv").write_text("\n".join(records))
+
+    def recorded(table):
+        steps.append(materialize(table))
+        return steps[-1]
+
+    monkeypatch.setattr(csv_records, "materialize", recorded)
+    with (
+        setting(spark, "spark.sql.files.maxPartitionBytes", 1000),
+        setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", False),
+    ):
+        found = csv_records.read_records(spark, str(tmp_path))
+    assert_same_rows(found.drop("file"), [(2 * n, text) for n, text in enumerate(records)])
+    loads = (step.groupBy(F.spark_partition_id()).count().collect() for step in steps)
+    assert max(count for load in loads for _, count in load) < len(records)
+
+
+def test_records_do_not_depend_on_where_files_are_split(spark, tmp_path):
+    # Made-up lines with deliberately stray quotes.
+    lines = ['a,"b', 'b",c', '"', '",', ',"', 'a"b', '"a","b"', "", "plain", "x" * 50]
+    for seed in range(6):
+        (tmp_path / f"{seed}.csv").write_text("\n".join(Random(seed).choices(lines, k=50)))
+    long_record = 'a,"b' + "\nmore" * 30 + '"'
+    (tmp_path / "open.csv").write_text(f'{long_record}\nc,"d' + "\nalone" * 20)
+    whole = as_rows(csv_records.read_records(spark, str(tmp_path)))
+    with setting(spark, "spark.sql.files.maxPartitionBytes", 30):
+        pieces = csv_records.read_records(spark, str(tmp_path)).collect()
+    assert sorted(map(tuple, pieces)) == sorted(whole)
+    unclosed = [text for file, _, text in sorted(pieces) if file.endswith("open.csv")]
+    assert unclosed == [long_record, 'c,"d', *["alone"] * 20]
+
+
 def test_unreadable_records_are_set_aside_and_further_columns_typed(spark, tmp_path):
     # Made-up records, some of them damaged on purpose.
     lines = [
