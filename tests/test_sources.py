@@ -2,6 +2,7 @@ import csv
 import json
 from datetime import date, datetime
 from itertools import product
+from pathlib import Path
 from random import Random
 
 import pytest
@@ -17,10 +18,10 @@ from vitalspark.operators.patients import summarize
 from vitalspark.operators.uploads import MAX_LISTED_UPLOADS, parse_uploads
 from vitalspark.plans.extracts import warehouse_table_replace
 from vitalspark.plans.extracts_sql import WAREHOUSE_TABLE_REPLACE
-from vitalspark.runtime import materialize, small_table
+from vitalspark.runtime import materialize, shared_folder, small_table
 from vitalspark.schema import TRAINING_COLUMNS
 from vitalspark.sources import csv_records, stored_table
-from vitalspark.sources.csv_files import parse_extract, read_extract, write_snapshot
+from vitalspark.sources.csv_files import parse_extract, read_extract, read_snapshot, write_snapshot
 from vitalspark.sources.inputs import read_observations
 from vitalspark.sources.payloads import write_payloads
 from vitalspark.sources.stored_table import StoredTable
@@ -145,6 +146,27 @@ def test_no_task_gathers_the_quoted_line_breaks_of_a_file(spark, tmp_path, monke
     assert max(count for load in loads for _, count in load) < len(records)
 
 
+def test_reading_records_stores_no_copy_of_the_lines(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("".join(f'{number},"a\nb"\nc,d\n' for number in range(20_000)))
+    shared = Path(shared_folder(spark).removeprefix("file:"))
+    before = set(shared.rglob("part-*"))
+    records = csv_records.read_records(spark, str(tmp_path))
+    assert records.count() == 40_000
+    stored = sum(part.stat().st_size for part in set(shared.rglob("part-*")) - before)
+    assert 0 < stored < (tmp_path / "a.csv").stat().st_size / 10
+
+
+def test_a_header_may_span_splits_and_invalid_bytes_are_not_repaired(spark, tmp_path):
+    # The last record is made up, and corrupted on purpose.
+    (tmp_path / "a.csv").write_bytes(b'AGE,"' + b"long\n" * 20 + b'name"\n1,a\n2,"\xff"')
+    with setting(spark, "spark.sql.files.maxPartitionBytes", 30):
+        extract = parse_extract(spark, str(tmp_path))
+    assert extract.accepted.columns == ["age", "long\n" * 20 + "name"]
+    assert as_rows(extract.accepted) == [(1, "a")]
+    rejected = extract.rejected.select("line_no", F.col("line_text").cast("binary"))
+    assert as_rows(rejected) == [(22, b'2,"\xff"')]
+
+
 def test_records_do_not_depend_on_where_files_are_split(spark, tmp_path):
     # Made-up lines with deliberately stray quotes.
     lines = ['a,"b', 'b",c', '"', '",', ',"', 'a"b', '"a","b"', "", "plain", "x" * 50]
@@ -192,6 +214,14 @@ def test_snapshot_is_ordinary_csv(spark, tmp_path):
         assert list(csv.reader(file)) == [[*TRAINING_COLUMNS], ["1", "", ' "a"\\,\n', "", "", "0"]]
 
 
+def test_a_compressed_snapshot_replaces_a_plain_one_and_holds_the_same_rows(spark, tmp_path):
+    rows = observations(spark, [(1, None, ' "a"\\,\n', "HR", 1 / 3, 0)])
+    write_snapshot(rows, str(tmp_path))
+    write_snapshot(rows, str(tmp_path), "gzip")
+    assert {part.suffix for part in tmp_path.glob("part-*")} == {".gz"}
+    assert_same_rows(read_snapshot(spark, str(tmp_path), rows.schema), rows)
+
+
 def test_an_export_replaces_nothing_but_an_earlier_export(spark, tmp_path):
     rows = observations(spark, [(1, 2, "F", "HR", 3.0, 0)])
     foreign, annotated = str(tmp_path / "foreign [1]"), str(tmp_path / "annotated")
