@@ -10,9 +10,11 @@ from pyspark.sql.classic.dataframe import DataFrame
 
 from tests.support import setting
 from vitalspark.errors import StorageError
+from vitalspark.operators import joins
 from vitalspark.operators.features import PACKED
 from vitalspark.plans import accuracy, care, extracts, features, quality
 from vitalspark.runtime import materialize, shared_folder
+from vitalspark.sources.csv_records import read_records
 from vitalspark.streaming.feed import monitor_codes, track_statistics
 from vitalspark.streaming.runner import replay
 
@@ -92,6 +94,14 @@ def test_raw_rows_go_straight_into_a_hash_aggregate(spark, small_dir, query):
     assert readers and all(step.startswith("HashAggregate") for step in readers)
 
 
+def test_only_the_lines_of_long_csv_records_are_shuffled(spark, tmp_path, monkeypatch):
+    (tmp_path / "a.csv").write_text('a,b\n1,"two\nlines"\n2,one\n')
+    monkeypatch.setattr(joins, "fits_broadcast", lambda _: False)
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", -1):
+        plan = plan_of(read_records(spark, str(tmp_path)))
+    assert re.findall(r"hashpartitioning\(file#\d+, (\w+)", plan) == ["first_line"]
+
+
 def test_correlations_stay_distributed(spark, small_dir):
     assert "hashpartitioning(first" in plan_of(quality.feature_correlations(spark, small_dir))
 
