@@ -206,6 +206,19 @@ def test_copies_of_one_delivery_are_thinned_out_before_the_shuffle(spark, tmp_pa
     assert state.customMetrics["numDroppedDuplicateRows"] < 20
 
 
+def test_a_small_batch_of_a_stateful_stream_is_stored_as_one_file(spark, tmp_path):
+    spark.range(0, 1000, 1, 1).write.parquet(f"{tmp_path}/rows")
+    rows = replay(spark, f"{tmp_path}/rows", f"{tmp_path}/copy", batches=2).dropDuplicates()
+    table = StoredTable(spark, f"{tmp_path}/counts", key=["id"])
+
+    def store(batch_rows, batch):
+        table.add(batch_rows.groupBy("id").count().hint("rebalance"), batch)
+
+    start_batches(rows, store, str(tmp_path)).awaitTermination()
+    assert table.read().count() == 1000
+    assert len(list(tmp_path.glob("counts/_versions/*/part-*"))) == 2
+
+
 def test_a_stream_with_an_interval_keeps_taking_new_files(spark, data, tmp_path):
     rows, inbox = data.read("observation_feed"), str(tmp_path / "inbox")
     rows.where("feed_id % 2 = 0").write.parquet(inbox)

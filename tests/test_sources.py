@@ -304,6 +304,21 @@ def test_small_upserts_neither_read_nor_rewrite_a_large_history(spark, tmp_path,
     assert table.read().agg(F.count("*"), F.sum("n")).first() == (400_000, 3)
 
 
+@pytest.mark.parametrize("few_keys", [True, False])
+def test_no_task_reads_back_a_whole_shuffled_history(spark, tmp_path, monkeypatch, few_keys):
+    table = StoredTable(spark, str(tmp_path), key=["id"])
+    table.add(spark.range(0, 50_000, 1, 1).withColumn("n", F.lit(0)), "all")
+    table.add(spark.range(100).withColumn("n", F.lit(1)), "some")
+    if not few_keys:
+        monkeypatch.setattr(stored_table, "fits_broadcast", lambda _: False)
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", 3000):
+        total = table.read().agg(F.count("*"), F.sum("n"))
+        assert total.collect() == [(50_000, 100)]
+    plan = total._jdf.queryExecution().executedPlan().toString().partition("Initial Plan")[0]
+    assert ("BroadcastHashJoin" in plan) == few_keys
+    assert ("hashpartitioning(coalesce(id" in plan) != few_keys
+
+
 def test_a_result_folder_takes_the_place_only_of_an_earlier_result(spark, tmp_path):
     pairs(spark, ("foreign", 1)).write.parquet(str(tmp_path / "results"))
     with pytest.raises(StorageError, match="earlier result"):

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from vitalspark.errors import StorageError
+from vitalspark.operators.joins import fits_broadcast
 from vitalspark.runtime import small_table
 from vitalspark.sources import files
 
@@ -138,14 +139,18 @@ class StoredTable:
         return reader.option("basePath", f"{self.path}/_versions").parquet(*folders)
 
     def _without_replaced(self, rows: DataFrame, oldest: int) -> DataFrame:
-        # Only the upserted keys are aggregated. Should they be too many to broadcast, rebalancing
-        # gives the join a shuffle of its own, which lets Spark split a key with very many rows.
         upserted = (
             rows.where(F.col(_VERSION) > oldest)
             .groupBy(*(F.col(name).alias(f"new_{name}") for name in self.key))
             .agg(F.max(_VERSION).alias("new_version"))
-            .hint("rebalance")
         )
+        # Left to choose, Spark may shuffle all rows, then broadcast after all, and have one task
+        # read back the output of all the largest files.
+        if fits_broadcast(upserted):
+            upserted = F.broadcast(upserted)
+        else:
+            # A shuffle of the join's own lets Spark split a key with very many rows.
+            upserted = upserted.hint("rebalance").hint("merge")
         same_key = [F.col(name).eqNullSafe(F.col(f"new_{name}")) for name in self.key]
         return rows.join(upserted, [*same_key, F.col(_VERSION) < F.col("new_version")], "left_anti")
 

@@ -17,6 +17,7 @@ from vitalspark.sources import files
 
 BATCH_PREFIX = "stream-"
 _SOURCE = "replayed_file"
+_ADAPTIVE = "spark.sql.adaptive.enabled"
 
 # State grows with the delivered rows, so it is kept on disk and only its changes are uploaded.
 _STATE_DEFAULTS = {
@@ -59,7 +60,14 @@ def start_batches(
 
     def handle_batch(rows: DataFrame, number: int) -> None:
         # Stateful steps must run exactly once, however often the handler reads the rows, if at all.
-        handle(materialize(rows), f"{BATCH_PREFIX}{number}")
+        computed, settings = materialize(rows), rows.sparkSession.conf
+        # They turn adaptive planning off, so the handler would write a tiny file per partition.
+        in_stream = settings.get(_ADAPTIVE)
+        settings.set(_ADAPTIVE, stream.sparkSession.conf.get(_ADAPTIVE))
+        try:
+            handle(computed, f"{BATCH_PREFIX}{number}")
+        finally:
+            settings.set(_ADAPTIVE, in_stream)
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").foreachBatch(handle_batch).trigger(**trigger)
