@@ -175,6 +175,12 @@ def test_a_forest_does_not_depend_on_the_size_of_the_cluster(spark, monkeypatch)
     assert_same_rows(predictions(1), predictions(7))
 
 
+def test_fits_read_cached_vectors_without_converting_them_again(spark):
+    with families.training_set(prepare_examples(summarize(noise(spark, 30)))) as training:
+        plan = training.vectors.select("*")._jdf.queryExecution().optimizedPlan()
+        assert plan.nodeName() == "InMemoryRelation" and "inputs" not in training.vectors.columns
+
+
 def test_out_of_fold_predictions_cover_every_row(spark, medium_dir):
     scores = learning.out_of_fold_predictions(spark, medium_dir)
     expected = run_sql(shared.feature_rows("train_observations"), medium_dir)

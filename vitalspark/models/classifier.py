@@ -59,6 +59,11 @@ class Candidate:
 RANDOM_FOREST = Candidate(FOREST, {"numTrees": 30, "maxDepth": 6, "minInstancesPerNode": 10})
 
 
+def with_vectors(rows: DataFrame) -> DataFrame:
+    """Add the ``inputs`` as the ``features`` vector that Spark ML reads."""
+    return rows.withColumn("features", array_to_vector("inputs"))
+
+
 @dataclass(frozen=True)
 class Classifier:
     """A fitted ``model``, or in the baseline family a ``constant`` probability for everyone."""
@@ -89,12 +94,13 @@ class Classifier:
 
     def with_probability(self, rows: DataFrame, name: str = "probability") -> DataFrame:
         """Add the probability of label 1 to rows that have ``inputs`` in this layout."""
+        return self.score_vectors(with_vectors(rows), name).drop("features")
+
+    def score_vectors(self, rows: DataFrame, name: str) -> DataFrame:
+        """``with_probability`` for rows that already have their inputs as ``features`` vectors."""
         if self.model is None:
             return rows.withColumn(name, F.lit(self.constant))
-        scored = self.model.transform(
-            rows.withColumn("features", array_to_vector("inputs")),
-            {self.model.probabilityCol: "class_probabilities"},
-        )
+        scored = self.model.transform(rows, {self.model.probabilityCol: "class_probabilities"})
         return scored.select(*rows.columns, vector_to_array("class_probabilities")[1].alias(name))
 
     def apply(self, rows: DataFrame) -> DataFrame:
@@ -174,17 +180,12 @@ class ClassCounts:
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """Examples arranged for fitting; see ``training_set``."""
+    """Examples arranged for fitting, with ``features`` for ``inputs``; see ``training_set``."""
 
     layout: InputLayout
-    rows: DataFrame
+    vectors: DataFrame
     counts: ClassCounts
 
-    @property
-    def vectors(self) -> DataFrame:
-        """The rows with the ``features`` column that Spark ML reads."""
-        return self.rows.withColumn("features", array_to_vector("inputs"))
-
     def fit(self, candidate: Candidate) -> Classifier:
         """Fit a candidate. Without both classes there is nothing to learn but the majority."""
         if candidate.family == BASELINE or not self.counts.has_both:
@@ -201,6 +202,7 @@ def training_set(examples: Examples) -> Iterator[TrainingSet]:
 
     Tree learners draw random numbers by row position. Hashing and sorting make the positions, and
     so the model, depend only on these examples and ``PARTITIONS_SETTING``, never on the cluster.
+    The cache holds vectors, since each fit makes several passes and would convert arrays in all.
     """
     counts = ClassCounts.of(examples.rows)
     cells = counts.total * len(examples.layout.names)
@@ -208,8 +210,8 @@ def training_set(examples: Examples) -> Iterator[TrainingSet]:
     worthwhile = min(wanted, 2 + cells // _MIN_PARTITION_CELLS)
     partitions = max(worthwhile, math.ceil(cells / _MAX_PARTITION_CELLS))
     arranged = examples.rows.repartition(partitions, PATIENT).sortWithinPartitions(*ROW_COLUMNS)
-    with cached(arranged) as rows:
-        yield TrainingSet(examples.layout, rows, counts)
+    with cached(with_vectors(arranged).drop("inputs")) as vectors:
+        yield TrainingSet(examples.layout, vectors, counts)
 
 
 def fit_classifier(examples: Examples, candidate: Candidate = RANDOM_FOREST) -> Classifier:

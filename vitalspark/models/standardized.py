@@ -7,11 +7,11 @@ from dataclasses import dataclass
 from itertools import count
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.feature import VectorSlicer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vitalspark.functions.arrays import constant_array, pick
+from vitalspark.functions.arrays import constant_array
 from vitalspark.functions.values import NEGLIGIBLE
 from vitalspark.models.classifier import TrainingSet, training_set
 from vitalspark.models.inputs import Examples
@@ -39,12 +39,14 @@ class _RidgeProblem:
     def solve(self, names: Sequence[str]) -> tuple[float, dict[str, float]]:
         """The intercept and weights at the optimum, using only the named inputs."""
         slots = {name: slot for slot, name in enumerate(self.training.layout.names)}
-        vector = array_to_vector(pick(F.col("inputs"), (slots[name] for name in names)))
+        wanted = [slots[name] for name in names]
+        slicer = VectorSlicer(inputCol="all", outputCol="features", indices=wanted)
+        rows = self.training.vectors.select("label", F.col("features").alias("all"))
         # Spark's penalty is half of regParam times the squared weights.
         learner = LogisticRegression(
             regParam=2 * self.penalty, standardization=False, tol=1e-7, maxIter=1000
         )
-        model = learner.fit(self.training.rows.select("label", vector.alias("features")))
+        model = learner.fit(slicer.transform(rows))
         return model.intercept, dict(zip(names, model.coefficients.toArray().tolist(), strict=True))
 
 

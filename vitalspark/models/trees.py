@@ -69,7 +69,7 @@ def fit_boosted_trees(examples: Examples, settings: Mapping[str, object] = BOOST
     """
     examples = examples.with_column("set_aside", fold_number(5, "stopping") == 0)
     with training_set(examples) as training:
-        fitting = ClassCounts.of(training.rows.where(~F.col("set_aside")))
+        fitting = ClassCounts.of(training.vectors.where(~F.col("set_aside")))
         if fitting.has_both and fitting.total < training.counts.total:
             settings = {**settings, "validationIndicatorCol": "set_aside", "validationTol": 0.0}
         return training.fit(Candidate(BOOSTED, settings))
