@@ -22,6 +22,7 @@ from tests.support import (
 )
 from vitalspark.functions.sampling import fold_number
 from vitalspark.models import classifier as families
+from vitalspark.models import selection
 from vitalspark.models.classifier import Candidate, Classifier, fit_classifier
 from vitalspark.models.explanations import explain_predictions
 from vitalspark.models.inputs import InputLayout, prepare_examples
@@ -135,6 +136,25 @@ def test_ensembles_replace_an_earlier_model_and_beat_chance(
     assert "OBS_MAX_HR " in max(tmp_path.glob("*/inputs.json")).read_text()
 
 
+def test_large_fits_take_turns_and_give_the_same_areas(spark, monkeypatch):
+    examples = prepare_examples(summarize(noise(spark)))
+    search = selection.Search([Candidate(families.TREE, {"maxDepth": depth}) for depth in (1, 2)])
+    side_by_side = selection.compare_candidates(examples, search)
+    running, peaks, fit = [], [], families.TrainingSet.fit
+
+    def counted(training, candidate):
+        running.append(candidate)
+        peaks.append(len(running))
+        fitted = fit(training, candidate)
+        running.pop()
+        return fitted
+
+    monkeypatch.setattr(families.TrainingSet, "fit", counted)
+    monkeypatch.setattr(selection, "_CELLS_PER_CORE", 1)
+    assert selection.compare_candidates(examples, search) == side_by_side
+    assert peaks == [1] * 6
+
+
 def test_boosting_stops_early_when_there_is_nothing_to_learn(spark):
     boosted = fit_boosted_trees(prepare_examples(summarize(noise(spark))))
     assert 1 <= tree_count(boosted) < BOOSTING["maxIter"] / 2
