@@ -224,6 +224,14 @@ def test_out_of_fold_models_cannot_memorise_labels(spark):
     assert_same_rows(after, before)
 
 
+def test_held_out_rows_become_vectors_once_for_all_candidates(spark, monkeypatch):
+    converted, convert = [], families.array_to_vector
+    monkeypatch.setattr(families, "array_to_vector", lambda x: converted.append(x) or convert(x))
+    stumps = selection.Search([Candidate(families.TREE, {"maxDepth": 1})] * 3, held_out_folds=1)
+    board = selection.compare_candidates(prepare_examples(summarize(noise(spark))), stumps)
+    assert None not in board.areas and len(converted) == 2
+
+
 def test_unknown_labels_are_not_trained_as_negative(spark):
     rows = [(1, 5, "F", "HR", 1.0, 1), (1, 5, "F", "HR", 1.0, None)]
     rows += [(2, None, None, "HR", 1.0, None), (2, 0, "0", "HR", 1.0, None)]
