@@ -25,6 +25,9 @@ MAX_PENDING_UPSERTS = 16
 # Up to this many wanted keys are handed to the scan, which then skips the pages of all others.
 MAX_LISTED_KEYS = 1000
 
+# A negative value says that the session wants no broadcast joins.
+_BROADCAST_SETTING = "spark.sql.autoBroadcastJoinThreshold"
+
 _VERSION = "version"
 _WHOLE, _CHANGE, _FOLD = "whole", "change", "fold"
 
@@ -146,7 +149,8 @@ class StoredTable:
         )
         # Left to choose, Spark may shuffle all rows, then broadcast after all, and have one task
         # read back the output of all the largest files.
-        if fits_broadcast(upserted):
+        may_broadcast = not self.spark.conf.get(_BROADCAST_SETTING).startswith("-")
+        if may_broadcast and fits_broadcast(upserted):
             upserted = F.broadcast(upserted)
         else:
             # A shuffle of the join's own lets Spark split a key with very many rows.
