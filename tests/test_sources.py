@@ -148,15 +148,13 @@ def test_no_task_gathers_the_quoted_line_breaks_of_a_file(spark, tmp_path, monke
 
 def test_reading_records_stores_no_copy_of_the_lines(spark, tmp_path):
     (tmp_path / "a.csv").write_text("".join(f'{number},"a\nb"\nc,d\n' for number in range(20_000)))
-    folders = (shared_folder(spark), spark.sparkContext.getCheckpointDir())
-
-    def parts():
-        return {part for top in folders for part in Path(top.removeprefix("file:")).rglob("part-*")}
-
-    before = parts()
+    shared_folder(spark)
+    # Other sessions may write to the shared folder, but not to this one's checkpoints.
+    checkpoints = Path(spark.sparkContext.getCheckpointDir().removeprefix("file:"))
+    before = set(checkpoints.rglob("part-*"))
     records = csv_records.read_records(spark, str(tmp_path))
     assert records.count() == 40_000
-    stored = sum(part.stat().st_size for part in parts() - before)
+    stored = sum(part.stat().st_size for part in set(checkpoints.rglob("part-*")) - before)
     assert 0 < stored < (tmp_path / "a.csv").stat().st_size / 10
 
 
