@@ -201,6 +201,42 @@ def test_fits_read_cached_vectors_without_converting_them_again(spark):
         assert plan.nodeName() == "InMemoryRelation" and "inputs" not in training.vectors.columns
 
 
+def rarely_measured(spark):
+    """Patients who each have one of twelve codes."""
+    rows = [(n, 50, "F", f"C{n % 12}", n % 7 - 3.0, int(n % 7 > 3)) for n in range(120)]
+    return observations(spark, rows)
+
+
+def test_training_vectors_store_nothing_for_unmeasured_codes(spark):
+    examples = prepare_examples(summarize(rarely_measured(spark)))
+    with families.training_set(examples) as training:
+        vectors = dict(training.vectors.select("patient_num", "features").collect())
+    assert max(len(vector.values) for vector in vectors.values()) == 5
+    inputs = dict(examples.rows.select("patient_num", "inputs").collect())
+    assert {patient: vector.toArray().tolist() for patient, vector in vectors.items()} == inputs
+
+
+@EVERY_FAMILY
+def test_sparse_vectors_give_the_same_model_as_dense_ones(spark, monkeypatch, candidate):
+    examples = prepare_examples(summarize(rarely_measured(spark)))
+    sparse = fit_classifier(examples, candidate)
+    monkeypatch.setattr(families, "_compact_vectors", lambda each: families.with_vectors(each.rows))
+    dense = fit_classifier(examples, candidate)
+    assert_same_rows(sparse.apply(examples.rows), dense.apply(examples.rows))
+
+
+def test_inputs_are_filled_and_bounded_without_a_pass_over_every_cell(spark):
+    rows = [(1, None, "F", "A", 1e200, 0), (2, 50, None, "B", -2.0, 1)]
+    summary = summarize(observations(spark, rows))
+    encoded = Classifier(InputLayout.discover(summary)).encode(summary)
+    assert dict(encoded.select("patient_num", "inputs").collect()) == {
+        1: [0.0, 0.0, 1.0, *[1e100, 0.0] * 3],
+        2: [50.0, 1.0, 0.0, *[0.0, -2.0] * 3],
+    }
+    plan = encoded._jdf.queryExecution().optimizedPlan().toString()
+    assert "lambdafunction(greatest" not in plan and "coalesce(lambda" not in plan
+
+
 def test_out_of_fold_predictions_cover_every_row(spark, medium_dir):
     scores = learning.out_of_fold_predictions(spark, medium_dir)
     expected = run_sql(shared.feature_rows("train_observations"), medium_dir)

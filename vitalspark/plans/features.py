@@ -99,7 +99,7 @@ def aligned_scoring_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def encoded_model_input(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store label and numeric inputs, without the patient, and describe each input."""
     dataset = StoredTable(spark, output or scratch_folder(spark, "examples"))
-    examples = encode_examples(_training_summary(spark, data_dir))
+    examples = encode_examples(_training_summary(spark, data_dir), fill=F.zeroifnull)
     dataset.replace(examples.rows.select("label", "inputs"))
     return describe_inputs(dataset.read())
 

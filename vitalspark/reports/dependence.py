@@ -9,9 +9,9 @@ from vitalspark.functions.arrays import constant_array
 from vitalspark.functions.risk import sigmoid
 from vitalspark.functions.values import bounded
 from vitalspark.models.classifier import Classifier
-from vitalspark.models.inputs import AGE_INPUT, InputLayout, bound_inputs
+from vitalspark.models.inputs import AGE_INPUT, InputLayout
 from vitalspark.models.logistic import LogisticModel
-from vitalspark.operators.features import defined_features, feature_rows
+from vitalspark.operators.features import defined_features
 from vitalspark.operators.joins import broadcast_if_small
 from vitalspark.operators.ordering import running_totals
 from vitalspark.operators.patients import PatientSummary, distinct_attributes
@@ -56,8 +56,7 @@ def dependence_curves(
 
     # Each row is scored thousands of times, so Spark must not merge partitions by their size.
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    rows = bound_inputs(layout.encode(feature_rows(summary, layout.features)))
-    rows = rows.repartition(partitions, PATIENT, AGE, GENDER)
+    rows = layout.encode(summary).repartition(partitions, PATIENT, AGE, GENDER)
     settings = broadcast_if_small(materialize(grid.select(_SETTING).distinct()))
     means = (
         score(rows, settings, sorted(set(slots.values())), model)
