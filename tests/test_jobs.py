@@ -22,12 +22,21 @@ from tests.support import (
 from vitalspark.cli import main
 from vitalspark.errors import MissingColumnError, ModelNotFoundError
 from vitalspark.jobs.scoring import run_scoring, score
-from vitalspark.jobs.training import TrainingSettings, challenge_published, run_training, train
+from vitalspark.jobs.training import (
+    TrainingSettings,
+    challenge_published,
+    run_training,
+    split_examples,
+    train,
+    train_side,
+)
+from vitalspark.models import classifier as families
 from vitalspark.models.catalog import Catalog
 from vitalspark.models.classifier import LOGISTIC, TREE, Candidate, fit_classifier
 from vitalspark.models.inputs import prepare_examples
 from vitalspark.models.logistic import LogisticModel
 from vitalspark.models.registry import Registry, Version
+from vitalspark.models.selection import Search, compare_candidates
 from vitalspark.operators.patients import summarize
 from vitalspark.plans import registry as registry_plans
 from vitalspark.plans import shared_sql as shared
@@ -124,6 +133,20 @@ def test_training_can_leave_unknown_labels_out(spark, tmp_path):
     assert {row.accuracy for row in run.holdout_metrics().collect()} == {1.0}
 
 
+def test_training_converts_its_rows_once_for_all_fits_and_scores(spark, tmp_path, monkeypatch):
+    rows = [(n, 50, "F", f"C{n % 6}", n % 7 - 3.0, int(n % 7 > 3)) for n in range(120)]
+    history, search = observations(spark, rows), Search([Candidate(TREE, {"maxDepth": 2})])
+    converted, convert = [], families.array_to_vector
+    monkeypatch.setattr(families, "array_to_vector", lambda x: converted.append(x) or convert(x))
+    run = train(history, str(tmp_path), settings=TrainingSettings(search))
+    assert len(converted) == 1
+
+    arrays = split_examples(summarize(history))
+    assert run.leaderboard == compare_candidates(train_side(arrays), search)
+    expected = fit_classifier(train_side(arrays), run.leaderboard.winner).apply(arrays.rows)
+    assert_same_rows(run.scores, expected.withColumn("baseline_prediction", F.lit(0)))
+
+
 def test_held_out_labels_do_not_influence_the_model(spark, trained, medium_dir, tmp_path):
     run, _ = trained
     held_out = run.scores.where("side = 'test'").select("patient_num", "side").distinct()

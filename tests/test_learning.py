@@ -268,6 +268,21 @@ def test_held_out_rows_become_vectors_once_for_all_candidates(spark, monkeypatch
     assert None not in board.areas and len(converted) == 2
 
 
+def test_the_search_counts_all_folds_in_one_pass(spark, monkeypatch):
+    examples = prepare_examples(summarize(noise(spark, 60)))
+    count, fit = families.ClassCounts.of, families.TrainingSet.fit
+    counted_again, agreed = [], []
+
+    def checked(training, candidate):
+        agreed.append(training.counts == count(training.vectors))
+        return fit(training, candidate)
+
+    monkeypatch.setattr(families.ClassCounts, "of", lambda x: counted_again.append(x) or count(x))
+    monkeypatch.setattr(families.TrainingSet, "fit", checked)
+    selection.compare_candidates(examples, selection.Search([Candidate(families.BASELINE)]))
+    assert agreed == [True] * 3 and not counted_again
+
+
 def test_unknown_labels_are_not_trained_as_negative(spark):
     rows = [(1, 5, "F", "HR", 1.0, 1), (1, 5, "F", "HR", 1.0, None)]
     rows += [(2, None, None, "HR", 1.0, None), (2, 0, "0", "HR", 1.0, None)]
