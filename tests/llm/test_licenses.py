@@ -1,11 +1,18 @@
 import pytest
 
 from tests.llm.corpus import assert_columns_survive, documents, prose, with_clashing_columns
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, setting
 from vitalspark.llm.license_templates import Template
 from vitalspark.llm.licenses import scan_licenses
 
 
+def shuffled_rows(plan) -> int:
+    """How many rows the shuffles of an executed plan have written."""
+    written, children = plan.metrics().get("shuffleRecordsWritten"), plan.children()
+    below = sum(shuffled_rows(children.apply(place)) for place in range(children.size()))
+    return below + (written.get().value() if written.isDefined() else 0)
+
+
 def test_notices_are_labelled_and_their_loose_words_are_not(spark):
     # Made-up files that quote the usual licence lines.
     cases = {
@@ -38,6 +45,40 @@ def test_rare_words_outweigh_common_ones_but_never_a_key_phrase(spark):
     assert_same_rows(scanned.where("doc_id < 4").select("text", "notices.start"), texts.items())
 
 
+def test_stray_words_of_notices_are_not_shuffled(spark):
+    def shuffled_for(text: str) -> int:
+        scanned = scan_licenses(documents(spark, enumerate([text] * 10)))
+        assert not any(row.notices for row in scanned.collect())
+        return shuffled_rows(scanned._jdf.queryExecution().executedPlan())
+
+    with setting(spark, "spark.sql.adaptive.enabled", False):
+        assert shuffled_for("the license by all public under " * 200) == shuffled_for("quokka")
+
+
+def test_odd_rows_and_notices_at_the_edges_of_a_text(spark):
+    # A made-up notice. All its words occur in the same texts, so each carries a sixth of the score.
+    template = Template("own", "please [use freely] and [share] alike")
+    whole = "please use freely and share alike"
+    expected = [
+        (1, whole, 6, [0], 1.0),
+        (1, whole, 6, [0], 1.0),
+        (1, f"{whole} {whole}", 12, [0, 6], 1.0),
+        (None, f"share {whole}", 7, [1], 1.0),
+        (2, "use freely and share alike please", 6, [-1], 0.833333),
+        (3, "alike please use freely and share", 6, [1], 0.833333),
+        (4, "share alike please use freely and", 6, [], 0.0),
+        (5, "please use it and share alike freely", 7, [], 0.0),
+        (6, "?!", 0, [], 0.0),
+        (7, "", 0, [], 0.0),
+        (8, None, 0, [], 0.0),
+        (None, None, 0, [], 0.0),
+    ]
+    scanned = scan_licenses(documents(spark, [row[:2] for row in expected]), [template])
+    found = scanned.select("doc_id", "text", "n_words", "notices.start", "score")
+    assert_same_rows(found, expected)
+    assert scan_licenses(documents(spark, []), [template]).isEmpty()
+
+
 def test_a_template_needs_a_key_phrase():
     with pytest.raises(ValueError, match="no key phrase"):
         Template("vague", "do as you like [!]").parse()

license_scan: drop stray votes before the shuffle

Symptom: Scanning 0.51 GB of documents wrote and read 322 MB of shuffle for a result of one short row per document.
Evidence: Short templates post words like "the", and each occurrence was shuffled as a vote: 28,321,948 rows and 300 MB for 256,410 documents.
Fix: The join with the template index keeps a vote only if key words that the notice needs stand at the voted place. Notices and scores are unchanged, and no further table is broadcast.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 568 -> 367 s, shuffle 0.35 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 1.81 -> 1.81 GB, longest task 16 -> 13 s, peak JVM execution memory of a task 1879 -> 143 MB; at 6 GB of input CPU 4015 -> 2096 s, shuffle 3.41 -> 0.44 GB, spill 14.72 -> 0.00 GB, read 18.11 -> 18.11 GB, longest task 58 -> 41 s, peak JVM execution memory of a task 4094 -> 336 MB; with hot keys, at 0.6 GB of input CPU 288 -> 273 s, shuffle 0.17 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.53 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 671 -> 143 MB.

@@ -12,12 +12,12 @@ from vitalspark.llm.license_templates import TEMPLATES, Template
 from vitalspark.llm.text import document_key, words
 from vitalspark.runtime import small_table
 
-# The index is broadcast, and holds each word of a template at most twice.
+# The index is broadcast, and holds at most two words for each word of a template.
 MAX_TEMPLATE_BYTES = 16 * 1024 * 1024
 
 _POSTINGS = (
     "word string, template int, label string, phrases int, offset int, weight double, "
-    "phrase array<string>, phrase_offset int"
+    "verifies boolean, needed array<string>, needed_offset int"
 )
 
 
@@ -47,7 +47,7 @@ def scan_licenses(
     places = (
         _votes(docs, index)
         .groupBy("key", "n_words", "start", "template", "label", "phrases")
-        .agg(F.round(F.sum("weight"), 6).alias("score"), F.count_if("verified").alias("verified"))
+        .agg(F.round(F.sum("weight"), 6).alias("score"), F.count_if("verifies").alias("verified"))
     )
     is_notice = (F.col("verified") == F.col("phrases")) & (F.col("score") >= min_score)
     notice = F.when(is_notice, F.struct("start", "template", "label", "score"))
@@ -73,38 +73,46 @@ def inverse_document_frequencies(docs: DataFrame, vocabulary: Sequence[str]) ->
 def _postings(
     templates: Sequence[Template], idf: Mapping[str, float], rare_words: int
 ) -> Iterator[tuple]:
-    """The rows of the index. The rarest word of a key phrase carries that phrase."""
+    """The rows of the index, each with key words that are ``needed`` at the place it votes for.
+
+    The rarest word of a key phrase needs that whole phrase, and so ``verifies`` it. Any other word
+    needs the template's rarest key word, without which the place cannot be a notice.
+    """
     for number, template in enumerate(templates):
         tokens, phrases = template.parse()
         rarity = [idf[token] for token in tokens]
         guards = {max(phrase, key=rarity.__getitem__): phrase for phrase in phrases}
+        rarest_guard = max(guards, key=rarity.__getitem__)
         by_rarity = sorted(range(len(tokens)), key=rarity.__getitem__, reverse=True)
         posted = sorted({*by_rarity[:rare_words], *guards})
         total = sum(rarity[offset] for offset in posted)
         for offset in posted:
-            phrase = guards.get(offset)
-            guard = (tokens[phrase.start : phrase.stop], phrase.start) if phrase else (None, None)
+            needed = guards.get(offset, range(rarest_guard, rarest_guard + 1))
+            guard = offset in guards, tokens[needed.start : needed.stop], needed.start
             weight = rarity[offset] / total
             yield tokens[offset], number, template.label, len(phrases), offset, weight, *guard
 
 
 def _votes(docs: DataFrame, index: DataFrame) -> DataFrame:
-    """One row per posting that a word of a document meets, and at least one per document."""
+    """One row per vote whose needed words are in place, and at least one per document.
+
+    Short templates post even words like 'the'. Their stray votes end here, before any shuffle.
+    """
     tokens = docs.select(document_key().alias("key"), words().alias("words")).select(
         "*", F.posexplode_outer("words").alias("position", "word")
     )
     start = F.col("position") - F.col("offset")
-    phrase_start = start + F.col("phrase_offset")
-    in_text = F.when(phrase_start >= 0, F.slice("words", phrase_start + 1, F.size("phrase")))
+    needed_start = start + F.col("needed_offset")
+    in_text = F.when(needed_start >= 0, F.slice("words", needed_start + 1, F.size("needed")))
+    is_vote = (tokens["word"] == index["word"]) & (in_text == F.col("needed"))
     return (
-        tokens.join(F.broadcast(index), "word", "left")
+        tokens.join(F.broadcast(index), is_vote, "left")
         .where(F.col("template").isNotNull() | (F.zeroifnull("position") == 0))
         .select(
             "key",
             F.size("words").cast("long").alias("n_words"),
             start.alias("start"),
-            *("template", "label", "phrases", "offset", "weight"),
-            (in_text == F.col("phrase")).alias("verified"),
+            *("template", "label", "phrases", "offset", "weight", "verifies"),
         )
         # One shuffle serves every grouping that follows. Repeated rows must vote only once.
         .repartition("key")
