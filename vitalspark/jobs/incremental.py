@@ -43,21 +43,36 @@ def apply_new_deliveries(
         apply(new, following)
 
 
+def touched_patients(observations: DataFrame) -> DataFrame:
+    """The patients of a batch, found once although a lookup measures, lists and joins them."""
+    return broadcast_if_small(materialize(distinct_patients(observations)))
+
+
 class MergedTable(ABC):
     """Rows per patient that are reduced from observations, and can be combined batch by batch."""
 
     def __init__(self, spark: SparkSession, path: str):
         self._table = StoredTable(spark, path, key=[PATIENT])
 
-    def merge(self, observations: DataFrame, batch: str) -> DataFrame:
-        """Take in a batch, and return all rows of its patients as they are afterwards."""
+    def merge(
+        self, observations: DataFrame, batch: str, touched: DataFrame | None = None
+    ) -> DataFrame:
+        """Take in a batch, and return all rows of its patients as they are afterwards.
+
+        Tables that take the same batch can share its ``touched_patients`` as ``touched``.
+        """
         rows = self._reduce(observations)
-        if self._table.exists() and not self._table.holds(batch):
-            touched = broadcast_if_small(distinct_patients(observations))
+        if self.needs_history(batch):
+            if touched is None:
+                touched = touched_patients(observations)
             rows = self._combine(self._table.read(touched), rows)
         self._table.add(rows, batch)
         return self._table.read_batch(batch)
 
+    def needs_history(self, batch: str) -> bool:
+        """Whether a batch has yet to be combined with earlier ones."""
+        return self._table.exists() and not self._table.holds(batch)
+
     def read(self) -> DataFrame:
         return self._table.read()
 
@@ -102,7 +117,9 @@ class SummaryStore:
         """Take in a batch of observations, and return the whole summary of its patients."""
         require_columns(observations, self._columns)
         rows = observations.select(*self._columns)
-        merges = [partial(table.merge, rows, batch) for table in self._tables]
+        needs_history = any(table.needs_history(batch) for table in self._tables)
+        touched = touched_patients(rows) if needs_history else None
+        merges = [partial(table.merge, rows, batch, touched) for table in self._tables]
         return PatientSummary(*concurrently(rows.sparkSession, merges))
 
     def read(self) -> PatientSummary:
