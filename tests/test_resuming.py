@@ -23,6 +23,7 @@ from vitalspark.operators.feed import deliveries
 from vitalspark.operators.patients import summarize
 from vitalspark.plans import incremental, incremental_sql, streams, streams_sql
 from vitalspark.plans import shared_sql as shared
+from vitalspark.runtime import small_table
 from vitalspark.schema import SCORING_COLUMNS
 from vitalspark.sources.inputs import DataFolder
 from vitalspark.sources.stored_table import StoredTable
@@ -206,6 +207,18 @@ def test_copies_of_one_delivery_are_thinned_out_before_the_shuffle(spark, tmp_pa
     assert state.customMetrics["numDroppedDuplicateRows"] < 20
 
 
+def test_each_delivery_is_looked_up_once_and_remembered_after_a_restart(spark, tmp_path):
+    inbox, table = str(tmp_path / "feed"), StoredTable(spark, str(tmp_path / "table"))
+    for ids in ([1, 2, None], [None, 2, 3, 4]):
+        small_table(spark, zip(ids), "feed_id bigint").write.parquet(inbox, mode="append")
+        stream = spark.readStream.schema("feed_id bigint").parquet(inbox)
+        query = start_batches(deliveries(stream, None, ["feed_id"]), table.add, str(tmp_path))
+        query.awaitTermination()
+        (state,) = query.lastProgress.stateOperators
+        assert state.customMetrics["rocksdbGetCount"] == len(ids)
+    assert_same_rows(table.read(), zip([1, 2, 3, 4, None]))
+
+
 def test_a_small_batch_of_a_stateful_stream_is_stored_as_one_file(spark, tmp_path):
     spark.range(0, 1000, 1, 1).write.parquet(f"{tmp_path}/rows")
     rows = replay(spark, f"{tmp_path}/rows", f"{tmp_path}/copy", batches=2).dropDuplicates()
